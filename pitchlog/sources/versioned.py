@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ class VersionedTable:
             raise ValueError(f"{self.location} exists but is not a versioned table")
         self._read_newest_version()
 
+    def newest(self) -> Self:
+        """The table as other writers have left it by now. This object keeps its version."""
+        return type(self)(self.spark, self.location)
+
     def _read_newest_version(self) -> None:
         newest = self._folder.last_name("versions/*.json")
         manifest = {"version": 0, "datasets": {}, "state": {}}
