@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitchlog.functions.reuse import bind
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# What a bare NaN turns into where the shape asks for text.
+_NAN_AS_TEXT = '"NaN"'
 
 
 def parse_strictly(text: Column, shape: str, *, allow_nan: bool = False) -> Column:
@@ -38,24 +40,21 @@ def parse_embedded(text: Column, shape: str) -> Column:
 
     Spark allows NaN only together with the infinities, the only tokens with a capital I.
     """
-    infinite = (text.contains("Inf") | text.contains("INF")) & (
-        F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
-    )
+    infinite = (text.contains("Inf") | text.contains("INF")) & F.regexp_replace(text, _STRING_LITERAL, "").contains("I")
     return F.when(~infinite, parse_strictly(text, shape, allow_nan=True))
 
 
-def shaped(document: Column, text: Column, shape: str) -> Column:
-    """Fit the variant ``document`` parsed from ``text`` to a shape; misfitting parts become null.
+def read_object(text: Column, shape: str) -> Column:
+    """The embedded JSON object in ``text`` fitted to a struct shape, or null if it is unreadable.
 
-    A variant cannot hold repeated keys. A text with some is parsed straight into the shape, where
-    the last one counts.
+    The first attempt builds only what the shape asks for, and of repeated keys the last counts. It fails
+    where a part does not fit. The whole text is then read as a variant, and such parts become null.
     """
-    return F.coalesce(F.try_variant_get(document, "$", shape), parse_embedded(text, shape))
 
+    def fitted(json: Column) -> Column:
+        return F.coalesce(parse_embedded(json, shape), F.try_variant_get(parse_embedded(json, "variant"), "$", shape))
 
-def read_object(text: Column, shape: str) -> Column:
-    """The embedded JSON object in ``text`` fitted to a struct shape, or null if it is unreadable."""
-    return bind(text, lambda t: shaped(parse_embedded(t, "variant"), t, shape))
+    return bind(text, fitted)
 
 
 def last_entry_wins(mapping: Column) -> Column:
@@ -69,43 +68,42 @@ def last_entry_wins(mapping: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < size, F.map_from_entries(last_entries)).otherwise(mapping)
 
 
+def narrowed(leaf: Column, kind: str) -> Column:
+    """A leaf parsed as ``string`` or ``double`` in its final type; null if it is NaN or does not fit."""
+    if kind == "string":
+        return F.nullif(leaf, F.lit(_NAN_AS_TEXT))
+    if kind == "double":
+        return F.nanvl(leaf, F.lit(None))
+    return F.when(leaf % 1 == 0, leaf.try_cast(kind))
+
+
 def is_unset(leaf: Column) -> Column:
-    """Whether a leaf is absent or a JSON null."""
+    """Whether a variant leaf is absent or a JSON null."""
     return F.isnull(leaf) | F.is_variant_null(leaf)
 
 
 def is_no_number(leaf: Column) -> Column:
-    """Whether a leaf holds something other than a number. Absent, null and NaN leaves do not."""
-    return F.coalesce(~F.substring(F.schema_of_variant(leaf), 1, 3).isin("BIG", "DEC", "DOU", "VOI"), F.lit(False))
+    """Whether a variant leaf holds something other than a number, a NaN or a null; null if it is absent."""
+    return ~F.substring(F.schema_of_variant(leaf), 1, 3).isin("BIG", "DEC", "DOU", "VOI")
 
 
 def list_length(leaf: Column) -> Column:
-    """The number of items in a leaf that is a list, else null."""
+    """The number of items in a variant leaf that is a list, else null."""
     return F.array_size(F.try_variant_get(leaf, "$", "array<variant>"))
 
 
 def as_integer(leaf: Column) -> Column:
-    """A leaf written as an integer: neither ``5.0`` nor ``"5"``."""
+    """A variant leaf written as an integer: neither ``5.0`` nor ``"5"``."""
     return F.when(F.schema_of_variant(leaf) == "BIGINT", F.try_variant_get(leaf, "$", "bigint"))
 
 
-def as_number(leaf: Column, kind: str) -> Column:
-    """A numeric leaf as ``double``, ``int`` or ``bigint``; null if it is NaN or does not fit."""
-    number = F.try_variant_get(leaf, "$", "double")
-    if kind == "double":
-        fitted = F.nanvl(number, F.lit(None))
-    else:
-        fitted = F.when(number % 1 == 0, F.try_variant_get(leaf, "$", kind))
-    return F.when(~is_no_number(leaf), fitted)
+def as_whole_number(leaf: Column, kind: str) -> Column:
+    """A numeric variant leaf as ``int`` or ``bigint``; null if it has a fraction or does not fit."""
+    is_whole = ~is_no_number(leaf) & (F.try_variant_get(leaf, "$", "double") % 1 == 0)
+    return F.when(is_whole, F.try_variant_get(leaf, "$", kind))
 
 
 def as_text(leaf: Column) -> Column:
-    """A text leaf decoded, any other as compact JSON; null if it is absent, null or NaN."""
-    kind = F.schema_of_variant(leaf)
+    """A variant leaf that is text decoded, any other as compact JSON; null if it is absent, null or NaN."""
     text = F.try_variant_get(leaf, "$", "string")
-    return (
-        F.when(kind == "STRING", text)
-        # A variant prints 4.0 as 4. Integers become decimals only from 19 digits on.
-        .when(kind.like("DECIMAL(%,0)") & (F.length(text) < 19), F.concat(text, F.lit(".0")))
-        .when(text != "NaN", text)
-    )
+    return F.when((text != "NaN") | (F.schema_of_variant(leaf) == "STRING"), text)

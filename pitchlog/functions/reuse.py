@@ -1,6 +1,6 @@
 """Ways to use a costly expression several times while evaluating it once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters read rather than recompute.
+    """Add a column that later filters and lambdas read rather than recompute.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it. A
-    one-element ``explode`` stops that for this column; filters on other columns still reach the scan.
+    Catalyst copies a projected expression into the filters and lambdas that use it. A one-element
+    ``explode`` stops that for this column; filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_columns_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """``with_column_once`` for several new columns."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

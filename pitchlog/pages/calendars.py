@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlog.functions.json_values import as_number, as_text, is_unset, read_object
+from pitchlog.functions.json_values import as_text, as_whole_number, is_unset, read_object
 from pitchlog.functions.markup import anchors, attribute, script_body
 from pitchlog.functions.reuse import with_column_once
 from pitchlog.pages.inventory import visible_pages
@@ -37,11 +37,11 @@ def fixtures(pages: DataFrame) -> DataFrame:
             *page_columns,
             "tournament_pos",
             "fixture_pos",
-            as_number(F.col("game.id"), "bigint").alias("match_id"),
+            as_whole_number(F.col("game.id"), "bigint").alias("match_id"),
             as_text(F.col("game.homeTeamName")).alias("home_name"),
             as_text(F.col("game.awayTeamName")).alias("away_name"),
-            as_number(F.col("game.homeScore"), "int").alias("home_score"),
-            as_number(F.col("game.awayScore"), "int").alias("away_score"),
+            as_whole_number(F.col("game.homeScore"), "int").alias("home_score"),
+            as_whole_number(F.col("game.awayScore"), "int").alias("away_score"),
         )
     )
 

@@ -1,7 +1,7 @@
 """The reasons for which a readable match page is rejected. One bad event rejects its whole page.
 
-The checks read the working columns that ``match_pages.parse_pages`` sets up: ``document`` (the
-payload as a variant), ``page`` (the same, shaped), ``folded`` (each event's qualifier map) and
+The checks read the working columns that ``match_pages.parse_pages`` sets up: ``page`` (the typed
+payload), ``suspects`` (the doubtful events as written), ``folded`` (each event's qualifier map) and
 ``events`` (the finished rows).
 """
 
@@ -16,7 +16,7 @@ from pitchlog.functions.football import exceeds_length_limits
 from pitchlog.functions.json_values import is_no_number, list_length
 from pitchlog.functions.qualifiers import OVERRIDE_NAMES
 from pitchlog.functions.text import plain_number
-from pitchlog.pages.page_events import NUMERIC_COLUMNS, REQUIRED_COLUMNS, leaf_of
+from pitchlog.pages.page_events import NUMERIC_COLUMNS, REQUIRED_COLUMNS, VERBATIM_QUALIFIERS, leaf_of, names_of
 
 # Keys below matchCentreData without which a page has no usable header.
 HEADER_KEYS = (
@@ -32,8 +32,6 @@ HEADER_KEYS = (
 # Qualifier names that would collide with the columns added to every event.
 RESERVED_NAMES = ("matchId", "match_date", "player_name", "team_name")
 
-_RAW_EVENTS = "page.matchCentreData.events"
-
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
@@ -47,23 +45,38 @@ def _lacks_required_key(event: Column) -> Column:
     return _any(F.isnull(leaf_of(event, column)) for column in REQUIRED_COLUMNS)
 
 
-def _has_bad_qualifiers(event: Column, position: Column) -> Column:
-    # Shaping turns an absent list and something that is no list both into null; the document knows.
-    path = F.concat(F.lit("$.matchCentreData.events["), position, F.lit("].qualifiers"))
-    unnamed = F.exists(event["qualifiers"]["type"]["displayName"], F.isnull)
-    return F.coalesce(unnamed, F.isnotnull(F.try_variant_get("document", path, "variant")))
+def _numbers(event: Column) -> Column:
+    return F.array(*(leaf_of(event, column) for column in NUMERIC_COLUMNS))
 
 
-def _has_list_value(event: Column) -> Column:
-    return F.exists(event["qualifiers"]["value"], lambda value: list_length(value) >= 2)
+def is_doubtful(event: Column) -> Column:
+    """Whether a typed event may hide a fault; true or null if so.
 
+    Typing makes an absent key look like a null, a list like a text, and the text "NaN" like a number.
+    """
+    qualifiers, numbers = event["qualifiers"], _numbers(event)
+    return (
+        _lacks_required_key(event)
+        | F.isnan((F.array_max(numbers) - F.array_min(numbers)) * 0)
+        | F.exists(names_of(qualifiers), F.isnull)
+        | F.exists(qualifiers["value"], lambda value: F.isnotnull(value) & value.startswith("["))
+    )
+
+
+def _qualifier_list(suspect: Column) -> Column:
+    return F.try_variant_get(suspect["qualifiers"], "$", VERBATIM_QUALIFIERS)
 
-def _has_reserved_name(qualifiers: Column) -> Column:
-    return _any(F.map_contains_key(qualifiers, name) for name in RESERVED_NAMES)
 
+def _has_bad_qualifiers(suspect: Column) -> Column:
+    return F.coalesce(F.exists(names_of(_qualifier_list(suspect)), F.isnull), F.isnotnull(suspect["qualifiers"]))
 
-def _has_bad_number(event: Column) -> Column:
-    return _any(is_no_number(leaf_of(event, column)) for column in NUMERIC_COLUMNS)
+
+def _has_list_value(suspect: Column) -> Column:
+    return F.exists(_qualifier_list(suspect)["value"], lambda value: list_length(value) >= 2)
+
+
+def _has_reserved_name(qualifiers: Column) -> Column:
+    return F.exists(F.map_keys(qualifiers), lambda key: key.isin(*RESERVED_NAMES))
 
 
 def _has_bad_override(qualifiers: Column) -> Column:
@@ -78,20 +91,20 @@ def page_fault(*, for_wide_archive: bool) -> Column:
     """The first reason that applies, or null. A wide archive also takes lists and long texts."""
     violations = [
         F.isnull("match_id"),
-        F.exists(_RAW_EVENTS, _has_bad_number),
+        F.exists("suspects", lambda suspect: F.exists(_numbers(suspect), is_no_number)),
         F.exists("folded", _has_bad_override),
     ]
     if not for_wide_archive:
         violations.append(F.exists("events", exceeds_length_limits))
     checks = {
         "MISSING_KEY": lacks_header_key(),
-        "BAD_EVENT": F.exists(_RAW_EVENTS, _lacks_required_key),
-        "BAD_QUALIFIER": F.array_contains(F.transform(_RAW_EVENTS, _has_bad_qualifiers), True),
-        "LIST_VALUE": F.lit(False) if for_wide_archive else F.exists(_RAW_EVENTS, _has_list_value),
-        "EMPTY_EVENTS": F.size(_RAW_EVENTS) == 0,
+        "BAD_EVENT": F.exists("suspects", _lacks_required_key),
+        "BAD_QUALIFIER": F.exists("suspects", _has_bad_qualifiers),
+        "LIST_VALUE": F.lit(False) if for_wide_archive else F.exists("suspects", _has_list_value),
+        "EMPTY_EVENTS": F.size("folded") == 0,
         "RESERVED_NAME": F.exists("folded", _has_reserved_name),
         "BAD_DATE": F.isnull("match_date"),
-        "BAD_PLAYER_ID": F.exists(_RAW_EVENTS, lambda event: is_no_number(event["playerId"])),
+        "BAD_PLAYER_ID": F.exists("suspects.playerId", is_no_number),
         "CONSTRAINT": _any(violations),
     }
     return F.coalesce(*(F.when(applies, reason) for reason, applies in checks.items()))

@@ -1,14 +1,22 @@
-"""Parse saved match pages. Every step works within the page's own row, so pages are never shuffled."""
+"""Parse saved match pages. Every step works within the page's own row, so pages are never shuffled.
+
+A page is read once, into plain typed values. Only if these leave room for a fault is it read again,
+verbatim, and then only its doubtful events are examined.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.functions.json_values import as_integer, as_number, as_text, last_entry_wins, parse_embedded, shaped
-from pitchlog.functions.reuse import with_column_once
+from pitchlog.functions import json_values
+from pitchlog.functions.json_values import as_integer, as_text, as_whole_number
+from pitchlog.functions.reuse import with_column_once, with_columns_once
 from pitchlog.functions.text import leading_date
-from pitchlog.pages.faults import lacks_header_key, page_fault
-from pitchlog.pages.page_events import EVENT_SHAPE, event_fields, folded_qualifiers, named_event, qualifier_names
+from pitchlog.pages import page_events
+from pitchlog.pages.faults import is_doubtful, lacks_header_key, page_fault
 from pitchlog.pages.payload import unreadable_reason, with_payload
+from pitchlog.schemas import EVENT_COLUMNS
 
 HEADER_COLUMNS = ("match_id", "match_date", "home_team_id", "home_name", "away_team_id", "away_name")
 
@@ -18,62 +26,75 @@ def _page_shape(event_shape: str) -> str:
         startDate:variant,
         home:struct<teamId:variant,name:variant>,
         away:struct<teamId:variant,name:variant>,
-        playerIdNameDictionary:map<string,variant>,
+        playerIdNameDictionary:map<string,string>,
         events:array<{event_shape}>>>"""
 
 
-def _with_header(pages: DataFrame, event_shape: str) -> DataFrame:
-    """Add the parsed payload as ``document`` and ``page``, the header columns and ``players``."""
-    payload = F.col("payload")
-    parsed = pages.transform(with_payload).withColumn("document", parse_embedded(payload, "variant"))
-    parsed = with_column_once(parsed, "page", shaped(F.col("document"), payload, _page_shape(event_shape)))
-    players = last_entry_wins(F.col("page.matchCentreData.playerIdNameDictionary"))
+def _events_of(page: str) -> Column:
+    return F.col(f"{page}.matchCentreData.events")
+
+
+def _header() -> dict[str, Column]:
+    """The header columns and the ``players`` dictionary of a parsed ``page``."""
+    players = json_values.last_entry_wins(F.col("page.matchCentreData.playerIdNameDictionary"))
     header = {
         "match_id": as_integer(F.col("page.matchId")),
         "match_date": leading_date(as_text(F.col("page.matchCentreData.startDate"))),
-        "players": F.transform_values(players, lambda _, name: as_text(name)),
+        "players": F.transform_values(players, lambda _, name: json_values.narrowed(name, "string")),
     }
     for side in ("home", "away"):
-        header[f"{side}_team_id"] = as_number(F.col(f"page.matchCentreData.{side}.teamId"), "bigint")
+        header[f"{side}_team_id"] = as_whole_number(F.col(f"page.matchCentreData.{side}.teamId"), "bigint")
         header[f"{side}_name"] = as_text(F.col(f"page.matchCentreData.{side}.name"))
-    return parsed.withColumns(header)
+    return header
 
 
 def read_headers(pages: DataFrame) -> DataFrame:
     """The header of every page that has one, with its numbers of events and of listed players."""
+    page = json_values.read_object(F.col("payload"), _page_shape("struct<>"))
     return (
-        _with_header(pages, event_shape="struct<>")
+        with_column_once(with_payload(pages), "page", page)
         .where(~lacks_header_key())
+        .withColumns(_header())
         .select(
             "file_path",
             *HEADER_COLUMNS,
-            F.size("page.matchCentreData.events").cast("bigint").alias("events"),
+            F.size(_events_of("page")).cast("bigint").alias("events"),
             F.size("players").cast("bigint").alias("players"),
         )
     )
 
 
+@cache
+def _parsing_steps(for_wide_archive: bool) -> list[dict[str, Column]]:
+    """The columns that lead from ``payload`` to ``events`` and ``reason``; each step reads the earlier ones."""
+    payload, typed_shape = F.col("payload"), _page_shape(page_events.TYPED_EVENT)
+    is_plain = F.forall("doubts", lambda doubt: ~doubt).eqNullSafe(True)
+    verbatim = json_values.read_object(payload, _page_shape(page_events.VERBATIM_EVENT))
+    suspects = F.filter(_events_of("verbatim"), lambda _, position: ~F.get("doubts", position).eqNullSafe(False))
+    fields = F.zip_with(_events_of("page"), "folded", page_events.event_fields)
+    return [
+        {"typed": json_values.parse_embedded(payload, typed_shape)},
+        {"doubts": F.transform(_events_of("typed"), is_doubtful)},
+        {"verbatim": F.when(~is_plain, verbatim)},
+        {"page": F.coalesce("typed", F.col("verbatim").try_cast(typed_shape)), "suspects": suspects},
+        {**_header(), "folded": F.transform(_events_of("page"), page_events.folded_qualifiers)},
+        {"events": F.transform(fields, page_events.named_event)},
+        {"reason": F.coalesce(unreadable_reason(F.col("page")), page_fault(for_wide_archive=for_wide_archive))},
+    ]
+
+
 def parse_pages(pages: DataFrame, *, for_wide_archive: bool = False) -> DataFrame:
     """Validate and decode pages that have their bytes in ``content``. No page can fail the job.
 
     Added to the given columns are the header, ``reason`` (null for a sound page), ``events`` (a list
     of event table rows), ``players`` (id text to name) and ``qualifier_names`` (a list per event).
     """
-    raw_events = F.col("page.matchCentreData.events")
-    decoded = (
-        _with_header(pages, EVENT_SHAPE)
-        .withColumn("folded", F.transform(raw_events, folded_qualifiers))
-        .withColumn("events", F.transform(F.zip_with(raw_events, "folded", event_fields), named_event))
-    )
-    reason = F.coalesce(unreadable_reason(F.col("page")), page_fault(for_wide_archive=for_wide_archive))
-    return with_column_once(decoded, "reason", reason).select(
-        *(column for column in pages.columns if column not in HEADER_COLUMNS),
-        *HEADER_COLUMNS,
-        "reason",
-        "events",
-        "players",
-        F.transform(raw_events, qualifier_names).alias("qualifier_names"),
-    )
+    given = pages.drop(*HEADER_COLUMNS)
+    parsed = with_payload(given)
+    for step in _parsing_steps(for_wide_archive):
+        parsed = with_columns_once(parsed, step)
+    names = F.transform(_events_of("page")["qualifiers"], lambda listed: F.array_compact(page_events.names_of(listed)))
+    return parsed.select(*given.columns, *HEADER_COLUMNS, "reason", "events", "players", names.alias("qualifier_names"))
 
 
 def sound_pages(parsed: DataFrame) -> DataFrame:
@@ -94,8 +115,9 @@ def one_page_per_match(parsed: DataFrame, *, first_by: Column) -> DataFrame:
 
 def flatten_events(parsed: DataFrame) -> DataFrame:
     """One row per event of every sound page, in page order; ``event_seq`` counts from 0."""
+    columns = (f"event.{name}" for name in (*EVENT_COLUMNS, "qualifiers"))
     return (
         sound_pages(parsed)
         .select("file_path", "match_id", "match_date", F.posexplode_outer("events").alias("event_seq", "event"))
-        .select("file_path", "event_seq", "match_id", "match_date", "event.*")
+        .select("file_path", "event_seq", "match_id", "match_date", *columns)
     )

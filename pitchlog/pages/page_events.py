@@ -4,18 +4,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import player_key
-from pitchlog.functions.json_values import as_number, as_text, is_unset
+from pitchlog.functions.json_values import narrowed
 from pitchlog.functions.qualifiers import FLAG_VALUE, OVERRIDE_NAMES, overridden, unique_keys
 from pitchlog.functions.reuse import bind
 from pitchlog.schemas import EVENT_COLUMNS
 
-QUALIFIER_SHAPE = "struct<type:struct<displayName:variant>,value:variant>"
-EVENT_SHAPE = f"""struct<
-    playerId:variant, teamId:variant, minute:variant, second:variant,
-    x:variant, y:variant, endX:variant, endY:variant,
-    type:struct<value:variant,displayName:variant>,
-    outcomeType:struct<displayName:variant>,
-    qualifiers:array<{QUALIFIER_SHAPE}>>"""
+
+def _event_shape(number: str, team: str, text: str, qualifiers: str) -> str:
+    return f"""struct<
+        playerId:{number}, teamId:{team}, minute:{number}, second:{number},
+        x:{number}, y:{number}, endX:{number}, endY:{number},
+        type:struct<value:{number},displayName:{text}>,
+        outcomeType:struct<displayName:{text}>,
+        qualifiers:{qualifiers}>"""
+
+
+def _qualifiers_shape(text: str) -> str:
+    return f"array<struct<type:struct<displayName:{text}>,value:{text}>>"
+
+
+# An event with plain values, which is quick to read, and with its values as written, for finding faults.
+TYPED_EVENT = _event_shape(number="double", team="bigint", text="string", qualifiers=_qualifiers_shape("string"))
+VERBATIM_EVENT = _event_shape(number="variant", team="variant", text="variant", qualifiers="variant")
+VERBATIM_QUALIFIERS = _qualifiers_shape("variant")
 
 # Event columns and where a page's event holds them.
 EVENT_PATHS = {
@@ -37,55 +48,42 @@ NUMERIC_COLUMNS = tuple(column for column in EVENT_PATHS if EVENT_COLUMNS[column
 
 
 def leaf_of(event: Column, column: str) -> Column:
-    """The JSON leaf from which an event column is read."""
+    """The JSON leaf from which an event column is read. Given a list of events, the list of those leaves."""
     for key in EVENT_PATHS[column]:
         event = event[key]
     return event
 
 
-def qualifier_names(event: Column) -> Column:
-    """An event's qualifier names as the page spells them, repeats included and nulls left out."""
-    return F.array_compact(F.transform(event["qualifiers"]["type"]["displayName"], as_text))
+def names_of(qualifiers: Column) -> Column:
+    """The names in a qualifier list as the page spells them, repeats and nulls included."""
+    return qualifiers["type"]["displayName"]
 
 
 def folded_qualifiers(event: Column) -> Column:
-    """An event's qualifiers as a map with unique keys. A NaN takes its key and has a null value."""
+    """A typed event's qualifiers as a map with unique keys. A NaN takes its key and has a null value."""
 
-    def decoded(entry: Column) -> Column:
-        value = F.when(is_unset(entry["value"]), FLAG_VALUE).otherwise(as_text(entry["value"]))
-        return F.struct(as_text(entry["type"]["displayName"]).alias("name"), value.alias("value"))
+    def value(given: Column) -> Column:
+        return narrowed(F.coalesce(given, F.lit(FLAG_VALUE)), "string")
 
-    entries = F.coalesce(F.transform(event["qualifiers"], decoded), F.array())
     return bind(
-        F.filter(entries, lambda entry: F.isnotnull(entry["name"])),
-        lambda named: F.map_from_arrays(unique_keys(named["name"]), named["value"]),
+        F.filter(F.coalesce(event["qualifiers"], F.array()), lambda entry: F.isnotnull(names_of(entry))),
+        lambda named: F.map_from_arrays(unique_keys(names_of(named)), F.transform(named["value"], value)),
     )
 
 
 def event_fields(event: Column, qualifiers: Column) -> Column:
-    """The fixed fields of an event after overrides, and the qualifiers that remain."""
+    """The fixed fields of a typed event after overrides, and the qualifiers that remain."""
     fields = (
-        overridden(qualifiers, column, _typed(leaf_of(event, column), EVENT_COLUMNS[column])).alias(column)
+        overridden(qualifiers, column, narrowed(leaf_of(event, column), EVENT_COLUMNS[column])).alias(column)
         for column in EVENT_PATHS
     )
-    remaining = F.map_filter(
-        qualifiers, lambda key, value: F.isnotnull(value) & ~key.isin(*OVERRIDE_NAMES.values())
-    )
+    remaining = F.map_filter(qualifiers, lambda key, value: F.isnotnull(value) & ~key.isin(*OVERRIDE_NAMES.values()))
     return F.struct(*fields, remaining.alias("qualifiers"))
 
 
-def _typed(leaf: Column, kind: str) -> Column:
-    return as_text(leaf) if kind == "string" else as_number(leaf, kind)
-
-
 def named_event(fields: Column) -> Column:
     """Add the player's and the team's name from the header columns of the event's own page."""
-    team_id = fields["team_id"]
-    names = {
-        "player_name": F.col("players")[player_key(fields["player_id"])],
-        "team_name": F.when(team_id == F.col("away_team_id"), F.col("away_name")).when(
-            team_id == F.col("home_team_id"), F.col("home_name")
-        ),
-    }
-    columns = (*EVENT_COLUMNS, "qualifiers")
-    return F.struct(*((names[name] if name in names else fields[name]).alias(name) for name in columns))
+    is_away, is_home = (fields["team_id"] == F.col(f"{side}_team_id") for side in ("away", "home"))
+    team_name = F.when(is_away, F.col("away_name")).when(is_home, F.col("home_name"))
+    player_name = F.col("players")[player_key(fields["player_id"])]
+    return fields.withField("player_name", player_name).withField("team_name", team_name)

@@ -1,13 +1,16 @@
 """The data object that a match page embeds in one of its scripts."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.functions.json_values import as_integer, parse_embedded
 from pitchlog.functions.reuse import bind, with_column_once
 
-# The assignment that holds the data. It runs to the next semicolon, even one inside a string.
-PAYLOAD_PATTERN = r'require\.config\.params\["args"\][^\r\n]=[^\r\n]([^;]*;)'
+# The assignment that holds the data. It runs to the next semicolon, even one inside a string, and
+# includes that semicolon unless it follows a closing brace.
+PAYLOAD_PATTERN = r'require\.config\.params\["args"\][^\r\n]=[^\r\n]([^;]*(?:(?<=\})(?=;)|;))'
 
 # The top-level keys, which pages write without quotes.
 BARE_KEYS = ("matchId", "matchCentreData", "matchCentreEventTypeJson", "formationIdNameMappings")
@@ -21,9 +24,8 @@ def page_text(content: Column) -> Column:
 def repaired_payload(html: Column) -> Column:
     """Cut the first data object out of a page and repair it into JSON; null if there is none."""
     payload = bind(F.regexp_extract(html, PAYLOAD_PATTERN, 1), lambda found: F.when(found != "", found))
-    repairs = {"\r\n": "\n", "\r": "\n", **{key: f'"{key}"' for key in BARE_KEYS}, "};": "}"}
-    for old, new in repairs.items():
-        payload = F.replace(payload, F.lit(old), F.lit(new))
+    for key in BARE_KEYS:
+        payload = F.replace(payload, F.lit(key), F.lit(f'"{key}"'))
     return payload
 
 
@@ -43,16 +45,21 @@ def _top_level(payload: Column) -> Column:
     return parse_embedded(payload, "struct<matchId:variant>")
 
 
-def payload_match_id(content: Column) -> Column:
-    """The integer match id of a page with a readable payload, whatever else is wrong with it."""
-    return bind(bind(repaired_payload(page_text(content)), _top_level)["matchId"], as_integer)
+@cache
+def payload_match_id() -> Column:
+    """The integer match id of a ``content`` with a readable payload, whatever else is wrong with it."""
+    return bind(bind(repaired_payload(page_text(F.col("content"))), _top_level)["matchId"], as_integer)
 
 
 def extract_payloads(pages: DataFrame) -> DataFrame:
-    """Each page's status, the size and hash of its repaired payload, and the payload if readable."""
+    """Each page's status, the size and hash of its repaired payload, and the payload if readable.
+
+    Line endings mean nothing to JSON, but would to a hash, so here they all become line feeds.
+    """
     payload = F.col("payload")
     status = F.coalesce(unreadable_reason(_top_level(payload)), F.lit("OK"))
-    return with_column_once(with_payload(pages), "status", status).select(
+    unified = with_column_once(with_payload(pages), "payload", F.regexp_replace(payload, r"\r\n?", "\n"))
+    return with_column_once(unified, "status", status).select(
         "file_path",
         "status",
         F.length(payload).cast("bigint").alias("payload_chars"),
