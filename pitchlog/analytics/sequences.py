@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchlog.functions.football import BALL_ACTIONS, SHOTS, clock, is_completed_pass, is_type, metres_to_goal, season
 from pitchlog.functions.qualifiers import has_key, qualifier, with_qualifier_map
 from pitchlog.operators.ordered import look_back
-from pitchlog.operators.skew import salted_join
+from pitchlog.operators.reach import look_ahead
 from pitchlog.sources.scratch import materialize
 
 ASSIST_SECONDS = 15
@@ -92,44 +92,26 @@ def shots_with_assists(events: DataFrame) -> DataFrame:
     )
 
 
-def _last_ids_within_reach(set_pieces: DataFrame, shots: DataFrame) -> DataFrame:
-    """For each match, team and clock of a set piece, the highest shot and goal id in the next 20 seconds.
-
-    The clock is cut into slots of that length. What a moment can reach is the rest of its own slot and
-    the same stretch at the start of the next, so two running maxima replace a join of all pairs.
-    """
-    moment = ["match_id", "team_id", "clock"]
-    ids = {"shot": F.col("id"), "goal": F.when(is_type("Goal"), F.col("id"))}
-    in_place = shots.select(*moment, *(value.alias(f"{name}_here") for name, value in ids.items()))
-    pulled_back = shots.withColumn("clock", F.col("clock") - SET_PIECE_SECONDS).select(
-        *moment, *(value.alias(f"{name}_next") for name, value in ids.items())
-    )
-    marks = set_pieces.select(*moment).unionByName(in_place, True).unionByName(pulled_back, True)
-    moments = marks.groupBy(*moment).agg(*(F.max(name).alias(name) for name in marks.drop(*moment).columns))
-    slot = Window.partitionBy("match_id", "team_id", F.floor(F.col("clock") / SET_PIECE_SECONDS))
-    from_here_on, up_to_here = slot.orderBy(F.desc("clock")), slot.orderBy("clock")
-    return moments.select(
-        *moment,
-        *(
-            F.greatest(F.max(f"{name}_here").over(from_here_on), F.max(f"{name}_next").over(up_to_here)).alias(f"last_{name}")
-            for name in ids
-        ),
-    )
-
-
 def set_piece_yield(events: DataFrame) -> DataFrame:
     """Per team and kind: set pieces taken, and those followed by a shot or a goal within 20 seconds."""
+    side = ["match_id", "team_id"]
     played = events.where(F.isnotnull("team_id")).withColumn("clock", clock())
-    kind = F.coalesce(*(F.when(has_key(key), key) for key in SET_PIECE_KINDS))
+    kind = F.coalesce(*(F.when(has_key(key), key) for key in SET_PIECE_KINDS)).alias("kind")
     passes = with_qualifier_map(played.where(is_type("Pass")), *SET_PIECE_KINDS)
-    set_pieces = materialize(passes.select("match_id", "team_id", "clock", "id", kind.alias("kind")).dropna(subset=["kind"]))
-    reach = _last_ids_within_reach(set_pieces, played.where(is_type(*SHOTS)))
-    return (
-        salted_join(set_pieces, reach, ["match_id", "team_id", "clock"], "left", spread_by=["id"])
-        .groupBy("team_id", "kind")
-        .agg(
-            F.count("*").alias("taken"),
-            F.count_if(F.col("last_shot") > F.col("id")).alias("with_shot"),
-            F.count_if(F.col("last_goal") > F.col("id")).alias("with_goal"),
-        )
+    set_pieces = materialize(passes.select(*side, "clock", "id", kind).where(F.isnotnull("kind")))
+    ids = {"last_shot": F.col("id"), "last_goal": F.when(is_type("Goal"), F.col("id"))}
+    shots = played.where(is_type(*SHOTS)).withColumns(ids)
+    followed = look_ahead(
+        set_pieces,
+        shots,
+        side,
+        time="clock",
+        span=SET_PIECE_SECONDS,
+        measures=dict.fromkeys(ids, "max"),
+        spread_by=["id"],
+    )
+    return followed.groupBy("team_id", "kind").agg(
+        F.count("*").alias("taken"),
+        F.count_if(F.col("last_shot") > F.col("id")).alias("with_shot"),
+        F.count_if(F.col("last_goal") > F.col("id")).alias("with_goal"),
     )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from pitchlog.events.qualifier_usage import distinct_keys
 from pitchlog.functions.text import file_name, is_visible_page
 from pitchlog.pages.match_pages import sound_pages
-
-INBOX_FOLDER = "_inbox"
+from pitchlog.schemas import INBOX_FOLDER
 
 
 def visible_pages(files: DataFrame) -> DataFrame:

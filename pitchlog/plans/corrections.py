@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.sources.buckets import TouchedBuckets, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
 from pitchlog.sources.scratch import checkpoint
 from pitchlog.sources.versioned import VersionedTable
 
@@ -27,7 +27,7 @@ def merge_deliveries(table: VersionedTable, deliveries: DataFrame) -> None:
         *_EVENT, *_VERSIONED, F.lit(1).cast("bigint").alias("versions"), F.col("received_at").alias("first_received")
     )
     with table.transaction():
-        touched = TouchedBuckets(table, load, "match_id")
+        touched = TouchedBuckets(table, load, id_stripe("match_id"))
         seen = touched.read("seen", like=load.select("delivery_id"))
         fresh = checkpoint(load.distinct().join(seen, "delivery_id", "left_anti"))
         if fresh.isEmpty():

@@ -57,6 +57,9 @@ ORIGINAL_WIDE_KEYS = (
 
 WIDE_FIXED_COLUMNS = {"match_id": "bigint", "match_date": "timestamp_ntz", **EVENT_COLUMNS}
 
+# The top folder, in a folder of saved pages, of those that have been fetched but not yet loaded.
+INBOX_FOLDER = "_inbox"
+
 _CODED_NAME = "struct<code:int,display_name:string>"
 
 INPUT_TABLES = {

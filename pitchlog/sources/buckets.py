@@ -1,4 +1,4 @@
-"""Upserts into a versioned table that rewrite only the buckets a load touches."""
+"""Upserts into a versioned table that read and rewrite only the buckets a load touches."""
 
 from collections.abc import Sequence
 
@@ -7,30 +7,46 @@ from pyspark.sql import functions as F
 
 from pitchlog.sources.versioned import VersionedTable
 
-# Ids are handed out over time, so a load's ids lie close together and share few buckets.
-IDS_PER_STRIPE = 2048
-BUCKETS = 1024
+# These three are part of the stored layout. Ids are handed out over time, so the ids of a load lie
+# close together and share few buckets.
+IDS_PER_STRIPE = 16_384
+DAYS_PER_STRIPE = 7
+BUCKETS = 16_384
+
+# Appends are folded together once the touched buckets average this many folders.
+FOLDERS_PER_BUCKET = 32
+
+
+def id_stripe(column: str) -> Column:
+    return F.floor(F.col(column) / IDS_PER_STRIPE)
+
+
+def time_stripe(column: str) -> Column:
+    return F.floor(F.unix_date(F.col(column).cast("date")) / DAYS_PER_STRIPE)
 
 
 class TouchedBuckets:
-    """The part of a table that holds the same ids, in column ``by``, as the rows of ``load``."""
+    """The part of a table that shares a ``stripe`` with some row of ``load``."""
 
-    def __init__(self, table: VersionedTable, load: DataFrame, by: str):
+    def __init__(self, table: VersionedTable, load: DataFrame, stripe: Column):
         self._table = table
-        self._bucket = F.pmod(F.floor(F.col(by) / IDS_PER_STRIPE), F.lit(BUCKETS))
+        self._bucket = F.pmod(stripe, F.lit(BUCKETS))
         self._buckets = {bucket for (bucket,) in load.select(self._bucket).distinct().collect()}
 
     def read(self, dataset: str, like: DataFrame) -> DataFrame:
         return self._table.read(dataset, like.schema, self._buckets)
 
     def append(self, dataset: str, rows: DataFrame) -> None:
-        if self._buckets:
+        if len(self._table.locations(dataset, self._buckets)) < FOLDERS_PER_BUCKET * len(self._buckets):
             self._table.append_to_buckets(dataset, rows, self._bucket)
+        else:
+            self.replace(dataset, self.read(dataset, rows).unionByName(rows))
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
-        with self._table.transaction():
-            self._table.clear(dataset, self._buckets)
-            self.append(dataset, rows)
+        if self._buckets:
+            with self._table.transaction():
+                self._table.clear(dataset, self._buckets)
+                self._table.append_to_buckets(dataset, rows, self._bucket)
 
     def merge(self, dataset: str, changes: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> DataFrame:
         """Combine stored and changed rows key by key with the ``merged`` aggregates, and read them back."""

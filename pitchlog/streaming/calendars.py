@@ -1,13 +1,14 @@
 """Streams of captured calendar pages: the latest fixture scores, and links that yield no data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlog.functions.instants import seconds, to_instant
+from pitchlog.functions.instants import to_instant
+from pitchlog.operators.reach import look_ahead
 from pitchlog.pages.calendars import DEFAULT_SITE, fixtures, match_links
 from pitchlog.pages.captures import has_match_data
-from pitchlog.sources.buckets import TouchedBuckets, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming.runner import cached, start_updating
 
@@ -23,7 +24,7 @@ _VERDICT_SCHEMA = "calendar_id bigint, url string, attempts bigint, capture_id b
 def _merge_fixtures(table: VersionedTable, sightings: DataFrame) -> None:
     merged = [*newest_values(F.struct(*_SIGHTING), _SHOWN), F.min("first_scored_at").alias("first_scored_at")]
     with cached(sightings):
-        TouchedBuckets(table, sightings, "match_id").merge("fixtures", sightings, ["match_id"], merged)
+        TouchedBuckets(table, sightings, id_stripe("match_id")).merge("fixtures", sightings, ["match_id"], merged)
 
 
 def start_fixture_scores(pages: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
@@ -41,57 +42,37 @@ def read_fixtures(table: VersionedTable) -> DataFrame:
     return table.read("fixtures", _FIXTURE_SCHEMA)
 
 
-def _time_slot(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / ANSWER_WITHIN_SECONDS)
-
-
-def _merge_verdicts(table: VersionedTable, news: DataFrame) -> None:
-    merged = [
-        F.sum("attempts").alias("attempts"),
-        F.min("capture_id").alias("capture_id"),
-        F.bool_and("timed_out").alias("timed_out"),
-    ]
+def _judge_links(table: VersionedTable, news: DataFrame) -> None:
     with cached(news):
-        TouchedBuckets(table, news, "calendar_id").merge("verdicts", news, ["calendar_id", "url"], merged)
+        touched = TouchedBuckets(table, news, id_stripe("run_id"))
+        touched.append("visits", news)
+    visits = touched.read("visits", news)
+    verdicts = look_ahead(
+        visits.where(F.isnotnull("calendar_id")).select("run_id", "url", "micros", "calendar_id"),
+        visits.where(F.isnull("calendar_id")),
+        ["run_id", "url"],
+        time="micros",
+        span=ANSWER_WITHIN_SECONDS * 1_000_000,
+        measures={"attempts": "sum", "capture_id": "min"},
+        spread_by=["calendar_id"],
+    )
+    touched.replace("verdicts", verdicts.withColumn("timed_out", F.isnull("capture_id")))
 
 
 def start_link_verdicts(
-    pages: DataFrame,
-    captures: DataFrame,
-    table: VersionedTable,
-    every: str | None = None,
-    *,
-    site: str = DEFAULT_SITE,
-    disorder: str = "1 hour",
+    pages: DataFrame, captures: DataFrame, table: VersionedTable, every: str | None = None, site: str = DEFAULT_SITE
 ) -> StreamingQuery:
     """Match every calendar link with the captures of it that its run makes within ten minutes.
 
-    Each stream must follow ``captured_at`` to within ``disorder``; one may run any way ahead of the
-    other. A link is stored as timed out when it appears, and stays so until a capture with data answers.
+    Links and captures are kept in the table without their HTML, and each batch judges the runs it
+    touches afresh. Either stream may therefore run ahead of the other by any distance. A link counts
+    as timed out until a capture with data answers it.
     """
-    links = (
-        pages.withColumn("shown", to_instant(F.col("captured_at")))
-        .withWatermark("shown", disorder)
-        .select("calendar_id", "run_id", "shown", F.explode(match_links(F.col("html"), site)).alias("url"))
-    )
-    attempts = captures.select(
-        "run_id",
-        "url",
-        to_instant(F.col("captured_at")).alias("taken"),
-        F.when(has_match_data(F.col("html")), F.col("capture_id")).alias("capture_id"),
-    ).withWatermark("taken", disorder)
-    # With the time slot in the key, a url that is visited all day is spread out and meets only near partners.
-    reachable_slots = F.explode(F.array(_time_slot("shown"), _time_slot("shown") + 1))
-    taken, shown = F.col("taken"), F.col("shown")
-    answers = (
-        links.withColumn("slot", reachable_slots)
-        .join(attempts.withColumn("slot", _time_slot("taken")), ["run_id", "url", "slot"])
-        .where((taken >= shown) & (taken <= shown + seconds(ANSWER_WITHIN_SECONDS)))
-        .select("calendar_id", "url", F.lit(1).cast("bigint").alias("attempts"), "capture_id")
-    )
-    appeared = links.select("calendar_id", "url", F.lit(0).alias("attempts"))
-    news = answers.unionByName(appeared, allowMissingColumns=True).withColumn("timed_out", F.isnull("capture_id"))
-    return start_updating(table, news, _merge_verdicts, "verdicts", every)
+    micros = F.unix_micros(to_instant(F.col("captured_at"))).alias("micros")
+    links = pages.select("run_id", micros, "calendar_id", F.explode(match_links(F.col("html"), site)).alias("url"))
+    with_data = F.when(has_match_data(F.col("html")), F.col("capture_id")).alias("capture_id")
+    attempts = captures.select("run_id", micros, "url", with_data, F.lit(1).alias("attempts"))
+    return start_updating(table, links.unionByName(attempts, allowMissingColumns=True), _judge_links, "verdicts", every)
 
 
 def read_verdicts(table: VersionedTable) -> DataFrame:

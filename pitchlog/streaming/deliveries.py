@@ -1,12 +1,14 @@
 """Store each delivery of the event feed once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlog.functions.instants import seconds, to_instant
+from pitchlog.functions.instants import seconds
 from pitchlog.schemas import INPUT_TABLES, ddl
-from pitchlog.streaming.runner import triggered
+from pitchlog.sources.buckets import TouchedBuckets, time_stripe
+from pitchlog.sources.versioned import VersionedTable
+from pitchlog.streaming.runner import start_updating
 
 LATE_AFTER_SECONDS = 600
 
@@ -16,25 +18,25 @@ def is_late() -> Column:
     return F.col("received_at") > F.col("occurred_at") + seconds(LATE_AFTER_SECONDS)
 
 
-def start_distinct_deliveries(
-    deliveries: DataFrame, location: str, every: str | None = None, *, disorder: str | None = "1 hour"
-) -> StreamingQuery:
-    """Append each delivery to the table at ``location`` the first time it comes, however late that is.
+def _append_unseen(table: VersionedTable, deliveries: DataFrame) -> None:
+    touched = TouchedBuckets(table, deliveries, time_stripe("received_at"))
+    earliest = deliveries.agg(F.min("received_at").cast("string")).first()[0]
+    recent = touched.read("deliveries", deliveries).where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    touched.append("deliveries", deliveries.distinct().join(recent.select("delivery_id"), "delivery_id", "left_anti"))
 
-    Copies agree in ``received_at``, which is also the order of the feed. An id is therefore forgotten
-    once the feed is ``disorder`` past it, which bounds the state. For a feed in no particular order
-    pass ``None``, and all ids are remembered.
+
+def start_distinct_deliveries(deliveries: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
+    """Append each delivery to the table the first time it comes, however late that is.
+
+    Copies agree in ``received_at``, so a batch is checked only against the stored deliveries that are
+    no older than its own. Unlike a watermark this drops nothing, and a flood of copies of one
+    delivery is combined before the shuffle.
     """
-    keyed = deliveries.withColumn("arrival", to_instant(F.col("received_at")))
-    if disorder:
-        keyed = keyed.withWatermark("arrival", disorder)
-    distinct = keyed.dropDuplicates(["delivery_id", "arrival"]).drop("arrival")
-    writer = triggered(distinct, every).option("checkpointLocation", f"{location}/progress")
-    return writer.start(f"{location}/deliveries", format="parquet")
+    return start_updating(table, deliveries, _append_unseen, "deliveries", every)
 
 
-def stored_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES["raw_events"])).parquet(f"{location}/deliveries")
+def read_deliveries(table: VersionedTable) -> DataFrame:
+    return table.read("deliveries", ddl(INPUT_TABLES["raw_events"]))
 
 
 def delivery_health(deliveries: DataFrame) -> DataFrame:

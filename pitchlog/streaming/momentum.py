@@ -1,4 +1,8 @@
-"""Each team's attacking pressure in sliding windows of event time."""
+"""Each team's attacking pressure in sliding windows of event time.
+
+A stream cannot count distinct values, but it can set bits. Each event owns one bit in a 64-bit word of
+its window, so the counts are exact, the state is small, and repeats combine before the shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlog.functions.football import SHOTS
 from pitchlog.functions.instants import to_instant, to_utc
 from pitchlog.schemas import INPUT_TABLES, ddl
-from pitchlog.sources.buckets import TouchedBuckets
+from pitchlog.sources.buckets import TouchedBuckets, id_stripe
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming.deliveries import LATE_AFTER_SECONDS, is_late
 from pitchlog.streaming.runner import cached, start_updating
@@ -17,25 +21,26 @@ ATTACKING_FROM_X = 70
 
 _WINDOW = ["match_id", "team_id", "window_start"]
 _MEASURES = ("events", "attacking", "shots")
-_SCHEMA = "match_id bigint, team_id bigint, window_start timestamp_ntz, events bigint, attacking bigint, shots bigint"
+_SCHEMA = "match_id bigint, team_id bigint, window_start timestamp_ntz, events int, attacking int, shots int"
 
 
 def _counts() -> Column:
     return F.isnotnull("team_id") & is_late().eqNullSafe(False)
 
 
-def _first_sightings(deliveries: DataFrame, delay: str) -> DataFrame:
-    """A row each time an event first counts towards a measure of a window."""
+def _counts_per_word(deliveries: DataFrame, delay: str) -> DataFrame:
     applies = (F.lit(True), F.col("x") >= ATTACKING_FROM_X, F.col("event_kind.display_name").isin(*SHOTS))
-    measures = F.array_compact(F.array(*map(F.when, applies, _MEASURES)))
+    bit = F.expr("shiftleft(1L, event_seq & 63)")
+    counts = (F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0))) for condition in applies)
+    window = F.window("occurred", WINDOW_LENGTH, WINDOW_STEP)
     return (
         deliveries.where(_counts())
         .withColumn("occurred", to_instant(F.col("occurred_at")))
         .withWatermark("occurred", delay)
-        .withColumn("measure", F.explode(measures))
-        .select("match_id", "team_id", F.window("occurred", WINDOW_LENGTH, WINDOW_STEP), "event_seq", "measure")
-        .dropDuplicates()
-        .select("match_id", "team_id", to_utc(F.col("window.start")).alias("window_start"), "measure")
+        .groupBy("match_id", "team_id", window, F.shiftright("event_seq", 6).alias("word"))
+        .agg(*(count.alias(name) for name, count in zip(_MEASURES, counts, strict=True)))
+        .withColumn("window_start", to_utc(F.col("window.start")))
+        .drop("window")
     )
 
 
@@ -48,17 +53,15 @@ def _set_aside(deliveries: DataFrame, delay: str) -> DataFrame:
     arrivals = deliveries.withColumn("arrival", to_instant(F.col("received_at"))).withWatermark("arrival", delay)
     # Reading the time back from the watermark's column keeps the filter from moving in front of it.
     timed = arrivals.withColumn("received_at", to_utc(F.col("arrival")))
-    return timed.where(~_counts()).select(F.struct(*deliveries.columns).alias("delivery"))
+    return timed.where(~_counts()).select("match_id", F.struct(*deliveries.columns).alias("delivery"))
 
 
 def _apply_batch(table: VersionedTable, batch: DataFrame) -> None:
     with cached(batch):
-        increments = batch.where(F.isnotnull("measure")).select(
-            *_WINDOW, *((F.col("measure") == name).cast("bigint").alias(name) for name in _MEASURES)
-        )
-        sums = [F.sum(name).alias(name) for name in _MEASURES]
-        TouchedBuckets(table, increments, "match_id").merge("windows", increments, _WINDOW, sums)
-        table.append("set_aside", batch.where(F.isnotnull("delivery")).select("delivery.*"))
+        touched = TouchedBuckets(table, batch, id_stripe("match_id"))
+        grown = batch.where(F.isnull("delivery")).drop("delivery")
+        touched.merge("windows", grown, [*_WINDOW, "word"], [F.max(name).alias(name) for name in _MEASURES])
+        touched.append("set_aside", batch.where(F.isnotnull("delivery")).select("delivery.*"))
 
 
 def start_momentum(
@@ -71,12 +74,12 @@ def start_momentum(
     go to a side table.
     """
     delay = f"{LATE_AFTER_SECONDS + disorder_seconds} seconds"
-    both = _first_sightings(deliveries, delay).unionByName(_set_aside(deliveries, delay), allowMissingColumns=True)
+    both = _counts_per_word(deliveries, delay).unionByName(_set_aside(deliveries, delay), allowMissingColumns=True)
     return start_updating(table, both, _apply_batch, "momentum", every)
 
 
 def read_windows(table: VersionedTable) -> DataFrame:
-    return table.read("windows", _SCHEMA)
+    return table.read("windows", _SCHEMA).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
 def read_set_aside(table: VersionedTable) -> DataFrame:

@@ -33,10 +33,10 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each delivery once, and show every match's corrections, gaps and late arrivals."""
-    location = scratch_path(spark, "deliveries")
+    table = VersionedTable(spark, scratch_path(spark, "deliveries"))
     feed = _tables(spark, data_dir, "raw_events")
-    replay_tables(feed, "received_at", lambda stream: deliveries.start_distinct_deliveries(stream, location))
-    return deliveries.delivery_health(deliveries.stored_deliveries(spark, location))
+    replay_tables(feed, "received_at", lambda stream: deliveries.start_distinct_deliveries(stream, table))
+    return deliveries.delivery_health(deliveries.read_deliveries(table.newest()))
 
 
 def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ The history is handed over in periods, oldest first. After each one the job is s
 arrived and stops, so every later period is a restart from the checkpoint.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,21 @@ from pitchlog.sources.scratch import materialize, scratch_path
 from pitchlog.streaming.runner import read_feed
 
 PERIODS = 3
+# Every state partition writes its own files in every batch, which only pays from about this many rows on.
+_ROWS_PER_STATE_PARTITION = 20_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def replay_tables(
@@ -25,12 +41,18 @@ def replay_tables(
     """Feed input tables, given by name, in order of column ``time``. ``start`` gets a stream for each."""
     times = reduce(DataFrame.union, (rows.select(time) for rows in tables.values()))
     spark = times.sparkSession
+    # Adaptive execution cannot merge state partitions, but a replay knows its size beforehand.
+    partitions = min(int(spark.conf.get(_PARTITIONS)), times.count() // _ROWS_PER_STATE_PARTITION + 2)
+    settings = {_PARTITIONS: str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     feeds = {name: scratch_path(spark, f"{name}-feed") for name in tables}
     for period in equal_periods(times, time, periods):
         for name, rows in tables.items():
             rows.where(period).write.parquet(feeds[name], mode="append")
-        # The files of one period are in no order, so they have to form a single batch.
-        start(*(read_feed(spark, feeds[name], name, max_bytes_per_batch=None) for name in tables)).awaitTermination()
+        # A stream copies the session's settings when it starts.
+        with _settings(spark, settings):
+            # The files of one period are in no order, so they have to form a single batch.
+            query = start(*(read_feed(spark, feeds[name], name, max_bytes_per_batch=None) for name in tables))
+        query.awaitTermination()
 
 
 def replay_files(files: DataFrame, start: Callable[[DataFrame], StreamingQuery], periods: int = PERIODS) -> None:

@@ -5,7 +5,7 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.schemas import INPUT_TABLES, ddl
 from pitchlog.sources.versioned import PROGRESS_FOLDER, VersionedTable
@@ -17,18 +17,14 @@ def read_feed(spark: SparkSession, location: str, table: str, max_bytes_per_batc
     return spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**limit).parquet(location)
 
 
-def triggered(stream: DataFrame, every: str | None) -> DataStreamWriter:
-    """A writer that runs a batch at the given interval, or with none takes what has arrived and stops."""
-    return stream.writeStream.trigger(processingTime=every) if every else stream.writeStream.trigger(availableNow=True)
-
-
 def start_updating[Table: VersionedTable](
     table: Table, stream: DataFrame, apply_batch: Callable[[Table, DataFrame], None], name: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream whose every batch becomes one version of the table.
 
     That version also records the batch number. When Spark offers the batch again after a crash, it
-    is recognised and changes nothing. The checkpoint lives inside the table's folder.
+    is recognised and changes nothing. The checkpoint lives inside the table's folder. ``every`` is the
+    interval between batches; without one the stream takes what has arrived and stops.
     """
     query_id: Future[str] = Future()
 
@@ -43,8 +39,13 @@ def start_updating[Table: VersionedTable](
             apply_batch(current, batch)
             current.state[mark] = number
 
-    writer = triggered(stream, every).option("checkpointLocation", f"{table.location}/{PROGRESS_FOLDER}/{name}")
-    query = writer.foreachBatch(handle).start()
+    query = (
+        stream.writeStream.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .outputMode("update")
+        .option("checkpointLocation", f"{table.location}/{PROGRESS_FOLDER}/{name}")
+        .foreachBatch(handle)
+        .start()
+    )
     query_id.set_result(str(query.id))
     return query
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.functions.football import SHOTS, is_type
-from pitchlog.sources.buckets import TouchedBuckets, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming.runner import start_updating
 
@@ -20,7 +20,7 @@ _SCHEMA = """match_id bigint, team_id bigint, events bigint, goals bigint, own_g
 
 
 def _apply_batch(table: VersionedTable, deliveries: DataFrame) -> None:
-    touched = TouchedBuckets(table, deliveries, "match_id")
+    touched = TouchedBuckets(table, deliveries, id_stripe("match_id"))
     current = touched.merge("events", deliveries, _EVENT, newest_values("delivery_id", _VERSIONED))
     scores = (
         current.where(F.isnotnull("team_id"))
