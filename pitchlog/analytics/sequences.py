@@ -1,10 +1,10 @@
 """Statistics that depend on the order of play, which within a match is the order of ``id``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import BALL_ACTIONS, SHOTS, clock, is_completed_pass, is_type, metres_to_goal, season
-from pitchlog.functions.qualifiers import has_key, qualifier, with_qualifier_map
+from pitchlog.functions.qualifiers import has_any_key, has_key, qualifier, where_qualifiers, with_qualifier_map
 from pitchlog.operators.ordered import look_back
 from pitchlog.operators.reach import look_ahead
 from pitchlog.sources.scratch import materialize
@@ -64,31 +64,28 @@ def shots_with_assists(events: DataFrame) -> DataFrame:
 
     The assist is the team's last completed pass, if a team-mate played it at most 15 seconds earlier.
     """
-    common = ["match_id", "team_id", "id", "player_id", clock().alias("clock")]
-    shots = with_qualifier_map(events.where(is_type(*SHOTS))).select(
-        *common,
+    is_shot = is_type(*SHOTS)
+    shot = F.struct(
         is_type("Goal").alias("is_goal"),
         metres_to_goal(F.col("start_x"), F.col("start_y")).alias("distance_m"),
         qualifier("BodyPart").alias("body_part"),
     )
-    passes = events.where(is_completed_pass() & F.isnotnull("team_id")).select(*common)
-    is_pass = F.isnull("is_goal")
-    rows = look_back(
-        shots.unionByName(passes, allowMissingColumns=True),
-        ["match_id", "team_id"],
-        latest={"pass": F.when(is_pass, F.struct("id", "player_id", "clock"))},
-    )
+    rows = with_qualifier_map(events.where(is_shot | (is_completed_pass() & F.isnotnull("team_id"))), "BodyPart")
+    rows = rows.withColumns({"clock": clock(), "is_shot": is_shot, "shot": F.when(is_shot, shot)})
+    last_pass = F.when(~F.col("is_shot"), F.struct("id", "player_id", "clock"))
     delay = F.col("clock") - F.col("pass.clock")
     assisted = (F.col("pass.player_id") != F.col("player_id")) & delay.between(0, ASSIST_SECONDS)
-    return rows.where(~is_pass).select(
-        "id",
-        "match_id",
-        "player_id",
-        "is_goal",
-        "distance_m",
-        "body_part",
-        F.when(assisted, F.col("pass.id")).alias("assist_id"),
-        F.when(assisted, F.col("pass.player_id")).alias("assist_player_id"),
+    return (
+        look_back(rows, ["match_id", "team_id"], latest={"pass": last_pass})
+        .where("is_shot")
+        .select(
+            "id",
+            "match_id",
+            "player_id",
+            "shot.*",
+            F.when(assisted, F.col("pass.id")).alias("assist_id"),
+            F.when(assisted, F.col("pass.player_id")).alias("assist_player_id"),
+        )
     )
 
 
@@ -97,8 +94,8 @@ def set_piece_yield(events: DataFrame) -> DataFrame:
     side = ["match_id", "team_id"]
     played = events.where(F.isnotnull("team_id")).withColumn("clock", clock())
     kind = F.coalesce(*(F.when(has_key(key), key) for key in SET_PIECE_KINDS)).alias("kind")
-    passes = with_qualifier_map(played.where(is_type("Pass")), *SET_PIECE_KINDS)
-    set_pieces = materialize(passes.select(*side, "clock", "id", kind).where(F.isnotnull("kind")))
+    passes = where_qualifiers(played.where(is_type("Pass")), has_any_key(SET_PIECE_KINDS), *SET_PIECE_KINDS)
+    set_pieces = materialize(passes.select(*side, "clock", "id", kind))
     ids = {"last_shot": F.col("id"), "last_goal": F.when(is_type("Goal"), F.col("id"))}
     shots = played.where(is_type(*SHOTS)).withColumns(ids)
     followed = look_ahead(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import is_completed_pass, is_type
-from pitchlog.functions.qualifiers import qualifier, with_qualifier_map
+from pitchlog.functions.qualifiers import qualifier, where_qualifiers
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def most_recent_matches(events: DataFrame, matches: int = 10) -> DataFrame:
 def completed_passes(events: DataFrame, team_name: str, pass_length: str) -> DataFrame:
     """A team's completed passes of one length class. Only rows that pass the plain filters are parsed."""
     passes = events.where(is_completed_pass() & (F.col("team_name") == team_name))
-    return with_qualifier_map(passes).where(qualifier("PassLength") == pass_length)
+    return where_qualifiers(passes, qualifier("PassLength") == pass_length)
 
 
 def preview(events: DataFrame, event_type: str, rows: int = 1000) -> DataFrame:

@@ -21,7 +21,8 @@ HOT_QUALIFIERS = {
 
 def qualifier_entries(events: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per event and qualifier: the carried columns, ``qualifier_key`` and ``qualifier_value``."""
-    entry = F.explode("qualifiers").alias("qualifier_key", "qualifier_value")
+    # Exploding the map column itself would make Catalyst add a filter that parses the text again.
+    entry = F.inline(F.map_entries("qualifiers")).alias("qualifier_key", "qualifier_value")
     return with_qualifier_map(events).select(*carried, entry)
 
 

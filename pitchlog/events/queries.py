@@ -59,14 +59,14 @@ def canonical_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualifiers_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events with a column for every key in the data, and show the commonly read ones."""
     shown = wide.name_columns(["Zone", "Length", "PassLength", "Accurate", "BodyPart", "Opponent_1", "Off Ball"])
-    events = read_for_parsing(spark, data_dir, "match_events")
+    events = with_qualifier_map(read_for_parsing(spark, data_dir, "match_events"))
     columns = wide.discover_columns(events)
-    table = write_table(wide.to_wide(events, columns), scratch_path(spark, "wide-events"))
+    rows = wide.to_wide(events.withColumn("filled", F.size("qualifiers")), columns)
     cells = (
         (F.col(columns[key]) if key in columns else F.lit(None).cast("string")).alias(name)
         for key, name in shown.items()
     )
-    return wide.count_filled(table, columns).select("id", "match_id", *cells, "filled")
+    return write_table(rows, scratch_path(spark, "wide-events")).select("id", "match_id", *cells, "filled")
 
 
 def qualifier_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ def discover_columns(events: DataFrame, named: Mapping[str, str] | None = None)
 
 def to_wide(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace ``qualifiers`` by the given columns. Unlike a pivot this needs no shuffle."""
-    qualifiers = F.col("qualifiers")
-    cells = (qualifiers[key].alias(name) for key, name in columns.items())
-    return with_qualifier_map(events).select(*events.drop("qualifiers").columns, *cells)
+    fixed = events.drop("qualifiers").columns
+    cells = (F.try_element_at("qualifiers", F.lit(key)) for key in columns)
+    return with_qualifier_map(events).select(*fixed, *cells).toDF(*fixed, *columns.values())
 
 
 def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -56,11 +56,6 @@ def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return wide.withColumns(changed).drop(*columns.values())
 
 
-def count_filled(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add ``filled``, the number of a row's qualifier cells that are not null."""
-    return wide.withColumn("filled", F.size(F.array_compact(F.array(*columns.values()))))
-
-
 def union_stores(long: DataFrame, wide: DataFrame, wide_columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """All rows of both stores, marked by ``store``, with a column for each of the given keys."""
     named = name_columns(keys, wide_columns)

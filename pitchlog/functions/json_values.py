@@ -14,6 +14,10 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _NAN_AS_TEXT = '"NaN"'
 
 
+def _strict_options(*, allow_nan: bool = False) -> dict[str, str]:
+    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan)}
+
+
 def parse_strictly(text: Column, shape: str, *, allow_nan: bool = False) -> Column:
     """Parse a text that is exactly one JSON value of the given shape; anything else gives null.
 
@@ -23,11 +27,7 @@ def parse_strictly(text: Column, shape: str, *, allow_nan: bool = False) -> Colu
     parsed = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
         f"items array<{shape}>, malformed string",
-        {
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_nan),
-            "columnNameOfCorruptRecord": "malformed",
-        },
+        {**_strict_options(allow_nan=allow_nan), "columnNameOfCorruptRecord": "malformed"},
     )
     return bind(
         parsed,
@@ -57,15 +57,28 @@ def read_object(text: Column, shape: str) -> Column:
     return bind(text, fitted)
 
 
+def parse_flat_object(text: Column) -> Column:
+    """A JSON object with a single closing brace and no null, as a map of texts; null for anything else.
+
+    Nothing can follow such an object, so it needs none of the care of ``parse_strictly``.
+    """
+    ends_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_flat = text.startswith("{") & ends_once & ~text.contains("null")
+    return F.when(is_flat, F.from_json(text, "map<string,string>", _strict_options()))
+
+
+def has_repeated_keys(mapping: Column) -> Column:
+    return F.array_size(F.array_distinct(F.map_keys(mapping))) < F.size(mapping)
+
+
 def last_entry_wins(mapping: Column) -> Column:
     """Resolve the repeated keys that ``from_json`` leaves in a map."""
-    keys = F.map_keys(mapping)
-    size = F.size(mapping)
-    last_entries = F.filter(
-        F.map_entries(mapping),
-        lambda entry, position: ~F.array_contains(F.slice(keys, position + 2, size), entry["key"]),
-    )
-    return F.when(F.size(F.array_distinct(keys)) < size, F.map_from_entries(last_entries)).otherwise(mapping)
+
+    def is_last(entry: Column, position: Column) -> Column:
+        return ~F.array_contains(F.slice(F.map_keys(mapping), position + 2, F.size(mapping)), entry["key"])
+
+    last_entries = F.map_from_entries(F.filter(F.map_entries(mapping), is_last))
+    return F.when(has_repeated_keys(mapping), last_entries).otherwise(mapping)
 
 
 def narrowed(leaf: Column, kind: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from pitchlog.functions.json_values import last_entry_wins, parse_strictly
+from pitchlog.functions.json_values import has_repeated_keys, last_entry_wins, parse_flat_object, parse_strictly
 from pitchlog.functions.reuse import bind, with_column_once
 from pitchlog.functions.text import plain_number
 from pitchlog.schemas import EVENT_COLUMNS, QUALIFIER_MAP
@@ -72,16 +72,28 @@ def with_qualifier_map(events: DataFrame, *wanted: str) -> DataFrame:
     """Make ``qualifiers`` a map, whether the table stores a map or JSON text.
 
     Null and text that is no JSON object give an empty map; JSON nulls count as absent keys. A caller
-    that only reads some keys names them as ``wanted``, and texts that cannot hold any of them, even
-    escaped, are then not parsed at all.
+    that only looks for some keys or values names them as ``wanted``. Texts that cannot hold any of them,
+    even escaped, are then not parsed at all.
     """
     if isinstance(events.schema["qualifiers"].dataType, MapType):
         return events
-    text = F.col("qualifiers")
-    parsed = without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
+    text, flat = F.col("qualifiers"), F.col("_flat")
     if wanted:
-        parsed = F.when(reduce(or_, (text.contains(f'"{key}"') for key in wanted)) | text.contains("\\"), parsed)
-    return with_column_once(events, "qualifiers", F.coalesce(parsed, F.create_map().cast(QUALIFIER_MAP)))
+        may_hold = reduce(or_, (text.contains(f'"{word}"') for word in wanted), text.contains("\\"))
+        events = events.withColumn("qualifiers", F.when(may_hold, text))
+    # Nearly all texts are flat objects with distinct keys, and skip the general way.
+    general = without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
+    parsed = F.when(~has_repeated_keys(flat), flat).when(F.isnotnull(text), general)
+    return (
+        events.withColumn("_flat", parse_flat_object(text))
+        .withColumn("qualifiers", F.coalesce(parsed, F.create_map().cast(QUALIFIER_MAP)))
+        .drop("_flat")
+    )
+
+
+def where_qualifiers(events: DataFrame, condition: Column, *wanted: str) -> DataFrame:
+    """The events whose qualifier map meets a condition, with their JSON text parsed only once."""
+    return with_column_once(with_qualifier_map(events, *wanted), "_met", condition).where("_met").drop("_met")
 
 
 def qualifier(key: str) -> Column:

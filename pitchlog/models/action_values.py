@@ -5,6 +5,7 @@ models judge the state after each action. The state before it is the state after
 seen from the other side if the other team acted. A tackle thus earns the danger it removed.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,19 +21,39 @@ from pitchlog.functions.football import (
     on_pitch,
     season,
 )
-from pitchlog.models.logistic import FIRST_TEST_DATE, Evaluation, is_test, learn_chance
+from pitchlog.models.logistic import FIRST_TEST_DATE, Evaluation, count_examples, is_test, learn_chance, rounded
 from pitchlog.operators.ordered import look_back
-from pitchlog.sources.scratch import materialize
 
 # A goal within this many seconds counts as soon; an action longer ago no longer sets the state.
 HORIZON_SECONDS = 20
 
+_CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id", "event_type")
 
-def _features() -> dict[str, Column]:
-    """Where an action leaves the ball, whether it came off, and what kind it was."""
+
+@dataclass(frozen=True)
+class ActionValues:
+    """Actions with their ``offensive_value`` and ``defensive_value``, and how well the two models did."""
+
+    rows: DataFrame
+    scoring: Evaluation
+    conceding: Evaluation
+
+
+def _states(events: DataFrame) -> DataFrame:
+    """Timed team events with where they leave the ball, whether it was ``kept``, and whether they are ``valued``."""
     moved = is_type("Pass") & on_pitch("end")
-    x, y = (F.when(moved, F.col(f"end_{axis}")).otherwise(F.col(f"start_{axis}")) for axis in "xy")
-    kept = F.coalesce(is_successful() & ~is_type("Shot"), F.lit(False)).cast("double")
+    ball = {axis: F.when(moved, F.col(f"end_{axis}")).otherwise(F.col(f"start_{axis}")) for axis in "xy"}
+    return events.dropna(subset=["team_id", "minuto"]).select(
+        *_CONTEXT,
+        clock().alias("clock"),
+        *(rounded(place, 2).alias(axis) for axis, place in ball.items()),
+        (is_successful() & ~is_type("Shot")).eqNullSafe(True).cast("double").alias("kept"),
+        (is_type(*BALL_ACTIONS) & on_pitch() & F.isnotnull("match_date")).alias("valued"),
+    )
+
+
+def _features() -> dict[str, Column]:
+    x, y, kept = F.col("x"), F.col("y"), F.col("kept")
     near_goal = F.exp(-metres_to_goal(x, y) / 20)
     return {
         "depth": x / 100,
@@ -42,55 +63,32 @@ def _features() -> dict[str, Column]:
         "kept": kept,
         "kept_depth": kept * x / 100,
         "kept_near_goal": kept * near_goal,
-        "shot": is_type("Shot"),
-        "duel": is_type("TakeOn", "Aerial"),
-        "defensive": is_type(*DEFENSIVE_ACTIONS),
-        "clearance": is_type("Clearance"),
+        "shot": is_type("Shot").cast("double"),
+        "duel": is_type("TakeOn", "Aerial").cast("double"),
+        "defensive": is_type(*DEFENSIVE_ACTIONS).cast("double"),
+        "clearance": is_type("Clearance").cast("double"),
     }
 
 
-def _labelled_actions(events: DataFrame, features: dict[str, Column], first_test_date: date) -> DataFrame:
-    """Ball actions with their features, and whether their team soon ``scores`` or ``concedes``."""
-    valued = is_type(*BALL_ACTIONS) & on_pitch() & F.isnotnull("match_date")
-    rows = events.where(F.isnotnull("team_id") & F.isnotnull("minuto") & (valued | is_type("Goal", "OwnGoal")))
+def _with_labels(states: DataFrame) -> DataFrame:
+    """The valued states other than goals, with whether their team soon ``scores`` or ``concedes``."""
+    is_goal = is_type("Goal", "OwnGoal")
+    goal = F.when(is_goal, F.struct("team_id", "clock", is_type("OwnGoal").alias("own")))
     # Looking back along the negated id looks ahead in the match.
-    rows = rows.withColumns({"clock": clock(), "countdown": -F.col("id")})
-    goal = F.when(is_type("Goal", "OwnGoal"), F.struct("team_id", "clock", is_type("OwnGoal").alias("own")))
+    rows = states.where(F.col("valued") | is_goal).withColumn("countdown", -F.col("id"))
     soon = (F.col("next_goal.clock") - F.col("clock")).between(0, HORIZON_SECONDS)
     ours = (F.col("next_goal.team_id") == F.col("team_id")) != F.col("next_goal.own")
     return (
         look_back(rows, ["match_id"], serial="countdown", latest={"next_goal": goal})
-        .where(valued)
-        .select(
-            "id",
-            "match_id",
-            "match_date",
-            "team_id",
-            "player_id",
-            "event_type",
-            "clock",
-            is_test(first_test_date),
-            (soon & ours).eqNullSafe(True).alias("scores"),
-            (soon & ~ours).eqNullSafe(True).alias("concedes"),
-            *(value.cast("double").alias(name) for name, value in features.items()),
-        )
+        .where(~is_goal)
+        .withColumns({"scores": (soon & ours).eqNullSafe(True), "concedes": (soon & ~ours).eqNullSafe(True)})
     )
 
 
-def value_actions(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> tuple[DataFrame, dict[str, Evaluation]]:
-    """Every dated, timed ball action with its ``offensive_value`` and ``defensive_value``.
-
-    Also returns how the ``scores`` and ``concedes`` models did on the test rows.
-    """
-    features = _features()
-    actions = materialize(_labelled_actions(events, features, first_test_date))
-    is_goal = is_type("Goal")
-    scoring, scoring_evaluation = learn_chance(actions.where(~is_goal), "scores", list(features))
-    conceding, conceding_evaluation = learn_chance(actions.where(~is_goal), "concedes", list(features))
-    after = {"scoring": F.when(is_goal, 1.0).otherwise(scoring), "conceding": F.when(is_goal, 0.0).otherwise(conceding)}
-    states = actions.withColumns(after).drop(*features)
+def _changes(states: DataFrame) -> DataFrame:
+    """Turn the ``scoring`` and ``conceding`` chances after each action into what the action changed."""
     # Play starts afresh after a goal, which is marked by leaving no clock behind.
-    left_behind = F.struct("team_id", F.when(~is_goal, F.col("clock")).alias("clock"), "scoring", "conceding")
+    left_behind = F.struct("team_id", F.when(~is_type("Goal"), F.col("clock")).alias("clock"), "scoring", "conceding")
     carries_on = (F.col("clock") - F.col("before.clock")).between(0, HORIZON_SECONDS)
     same_team = F.col("before.team_id") == F.col("team_id")
 
@@ -98,17 +96,26 @@ def value_actions(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) ->
         chance = F.when(same_team, F.col(f"before.{own}")).otherwise(F.col(f"before.{mirrored}"))
         return F.when(carries_on, chance).otherwise(0.0)
 
-    values = look_back(states, ["match_id"], latest={"before": left_behind}).select(
-        "id",
-        "match_id",
-        "match_date",
-        "team_id",
-        "player_id",
-        "event_type",
+    return look_back(states, ["match_id"], latest={"before": left_behind}).select(
+        *_CONTEXT,
         (F.col("scoring") - before("scoring", "conceding")).alias("offensive_value"),
         (before("conceding", "scoring") - F.col("conceding")).alias("defensive_value"),
     )
-    return values, {"scores": scoring_evaluation, "concedes": conceding_evaluation}
+
+
+def value_actions(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> ActionValues:
+    """Value every dated, timed ball action, with models learned from the matches before ``first_test_date``."""
+    states, features = _states(events), _features()
+    examples = _with_labels(states).withColumns(features).select("*", is_test(first_test_date))
+    counted = count_examples(examples, ["scores", "concedes"], list(features))
+    scoring, scoring_evaluation = learn_chance(counted, "scores", list(features))
+    conceding, conceding_evaluation = learn_chance(counted, "concedes", list(features))
+    chances = {
+        "scoring": F.when(is_type("Goal"), 1.0).otherwise(scoring),
+        "conceding": F.when(is_type("Goal"), 0.0).otherwise(conceding),
+    }
+    rows = _changes(states.where("valued").withColumns(features).withColumns(chances))
+    return ActionValues(rows, scoring_evaluation, conceding_evaluation)
 
 
 def rate_players(action_values: DataFrame) -> DataFrame:

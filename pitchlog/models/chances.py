@@ -1,63 +1,64 @@
 """The chance that a shot becomes a goal, and that a pass arrives."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.functions.football import METRES_PER_X, METRES_PER_Y, SHOTS, is_successful, is_type, metres_to_goal, on_pitch
+from pitchlog.functions.football import (
+    METRES_PER_X,
+    METRES_PER_Y,
+    SHOTS,
+    is_successful,
+    is_type,
+    metres_to_goal,
+    on_pitch,
+)
 from pitchlog.functions.qualifiers import contains_pairs, has_key, with_qualifier_map
-from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, is_test, learn_chance
-from pitchlog.sources.scratch import materialize
+from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, count_examples, is_test, learn_chance, rounded
 
 GOAL_WIDTH_METRES = 7.32
 SPECIAL_PASS_TYPES = ("Chipped", "Cross", "Through")
 
-_CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id")
+_CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id", "is_test")
+
+
+def _score(attempts: DataFrame, label: str, features: Mapping[str, Column], result: str) -> Scored:
+    examples = attempts.select(*_CONTEXT, label, *(value.cast("double").alias(name) for name, value in features.items()))
+    chance, evaluation = learn_chance(count_examples(examples, [label], list(features)), label, list(features))
+    return Scored(examples.select(*_CONTEXT, label, chance.alias(result)), evaluation)
 
 
 def expected_goals(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> Scored:
     """Give every dated shot from the pitch its ``xg``, from its place, body part and penalty mark."""
-    x, y = F.col("start_x"), F.col("start_y")
+    x, y = (rounded(F.col(f"start_{axis}"), 0.5) for axis in "xy")
     distance = metres_to_goal(x, y)
+    goal_angle = F.atan2(GOAL_WIDTH_METRES * METRES_PER_X * (100 - x), distance**2 - (GOAL_WIDTH_METRES / 2) ** 2)
     features = {
         "distance": distance,
-        "goal_angle": F.atan2(GOAL_WIDTH_METRES * METRES_PER_X * (100 - x), distance**2 - (GOAL_WIDTH_METRES / 2) ** 2),
+        "goal_angle": goal_angle,
         "header": contains_pairs({"BodyPart": "Head"}),
         "penalty": has_key("Penalty"),
     }
-    shots = materialize(
-        with_qualifier_map(events.where(is_type(*SHOTS) & F.isnotnull("match_date") & on_pitch())).select(
-            *_CONTEXT,
-            is_test(first_test_date),
-            is_type("Goal").alias("is_goal"),
-            *(value.cast("double").alias(name) for name, value in features.items()),
-        )
-    )
-    chance, evaluation = learn_chance(shots, "is_goal", list(features))
-    return Scored(shots.withColumn("xg", chance).drop(*features), evaluation)
+    shots = with_qualifier_map(events.where(is_type(*SHOTS) & F.isnotnull("match_date") & on_pitch()))
+    labelled = shots.select("*", is_test(first_test_date), is_type("Goal").alias("is_goal"))
+    return _score(labelled, "is_goal", features, "xg")
 
 
 def pass_completion(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> Scored:
     """Give every dated pass with a clear outcome its ``chance``, from its two points and its type."""
     forward = METRES_PER_X * (F.col("end_x") - F.col("start_x"))
-    length = F.hypot(forward, METRES_PER_Y * (F.col("end_y") - F.col("start_y")))
+    length = rounded(F.hypot(forward, METRES_PER_Y * (F.col("end_y") - F.col("start_y"))), 2)
     features = {
         "length": length,
         "log_length": F.log1p(length),
-        "forward": forward,
-        "target_depth": F.col("end_x"),
-        "target_width": F.abs(F.col("end_y") - 50),
+        "forward": rounded(forward, 5),
+        "target_depth": rounded(F.col("end_x"), 5),
+        "target_width": rounded(F.abs(F.col("end_y") - 50), 10),
         **{kind.lower(): contains_pairs({"PassType": kind}) for kind in SPECIAL_PASS_TYPES},
     }
     judged = is_type("Pass") & F.col("outcome").isin("Successful", "Unsuccessful") & F.isnotnull("match_date")
-    passes = materialize(
-        with_qualifier_map(events.where(judged & on_pitch("start") & on_pitch("end"))).select(
-            *_CONTEXT,
-            is_test(first_test_date),
-            is_successful().alias("completed"),
-            *(value.cast("double").alias(name) for name, value in features.items()),
-        )
-    )
-    chance, evaluation = learn_chance(passes, "completed", list(features))
-    return Scored(passes.withColumn("chance", chance).drop(*features), evaluation)
+    passes = with_qualifier_map(events.where(judged & on_pitch("start") & on_pitch("end")), *SPECIAL_PASS_TYPES)
+    labelled = passes.select("*", is_test(first_test_date), is_successful().alias("completed"))
+    return _score(labelled, "completed", features, "chance")

@@ -81,6 +81,7 @@ def forecast_outcomes(events: DataFrame, headers: DataFrame, first_test_date: da
     if len(seen) == len(OUTCOMES):
         rows = sum(seen.values())
         chances, shares = _fit(training, rows), [F.lit(seen[outcome] / rows) for outcome in OUTCOMES]
-    evaluation = evaluate("winner", examples, F.get(F.array(*chances), "label"), F.get(F.array(*shares), "label"))
+    of_truth = (F.get(F.array(*predicted), "label") for predicted in (chances, shares))
+    evaluation = evaluate("winner", examples.withColumn("count", F.lit(1)), *of_truth)
     named = (chance.alias(f"p_{outcome}") for outcome, chance in zip(OUTCOMES, chances, strict=True))
     return Scored(examples.where("is_test").select("match_id", "winner", *named), evaluation)

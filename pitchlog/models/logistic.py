@@ -5,23 +5,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.sources.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 FIRST_TEST_DATE = date(2024, 7, 1)
 
 # Log odds are held within this bound, which keeps every chance strictly between 0 and 1.
 _MAX_LOG_ODDS = 20.0
+# Counted examples are few, so more tasks would only add overhead to each pass of a fit.
+_FITTING_TASKS = 4
 
 
 def is_test(first_test_date: date) -> Column:
     return (F.col("match_date") >= first_test_date).alias("is_test")
 
 
+def rounded(value: Column, step: float) -> Column:
+    """A measurement on a grid, so that alike examples become equal and are counted together."""
+    return F.rint(value / step) * step
+
+
 def linear(intercept: float, weights: Mapping[str, float]) -> Column:
     """Bounded log odds as a weighted sum of columns. Scoring then needs no model object in the tasks."""
     total = sum((F.col(name) * float(weight) for name, weight in weights.items()), F.lit(float(intercept)))
@@ -45,31 +54,42 @@ class Scored:
     evaluation: Evaluation
 
 
-def evaluate(name: str, examples: DataFrame, chance_of_truth: Column, baseline_chance_of_truth: Column) -> Evaluation:
-    """Measure a model on the rows marked ``is_test`` and log the outcome."""
-    losses = (F.avg(-F.log(chance)) for chance in (chance_of_truth, baseline_chance_of_truth))
-    evaluation = Evaluation(*examples.where("is_test").agg(F.count("*"), *losses).first())
+def evaluate(name: str, counted: DataFrame, chance_of_truth: Column, baseline_chance_of_truth: Column) -> Evaluation:
+    """Measure a model on the rows marked ``is_test``, each standing for ``count`` examples, and log the outcome."""
+    rows = F.sum("count")
+    losses = (F.sum(-F.log(chance) * F.col("count")) / rows for chance in (chance_of_truth, baseline_chance_of_truth))
+    evaluation = Evaluation(*counted.where("is_test").agg(F.zeroifnull(rows), *losses).first())
     log.info("%s: %s", name, evaluation)
     return evaluation
 
 
-def learn_chance(examples: DataFrame, label: str, features: Sequence[str]) -> tuple[Column, Evaluation]:
-    """Fit the chance of a boolean label on the rows not marked ``is_test``, and evaluate it on the rest.
+def count_examples(examples: DataFrame, labels: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Equal examples as one row with their ``count``.
+
+    With rounded features the grid bounds this table. The events are then read once, and the many passes
+    of a fit cost the same however many events there are.
+    """
+    return materialize(examples.groupBy("is_test", *labels, *features).count())
+
+
+def learn_chance(counted: DataFrame, label: str, features: Sequence[str]) -> tuple[Column, Evaluation]:
+    """Fit the chance of a boolean label on the counted examples not marked ``is_test``; evaluate it on the rest.
 
-    The fit uses reweighted least squares, which needs a handful of passes where gradient methods need
-    dozens. If training lacks either class the chance is one half.
+    If training lacks either class the chance is one half.
     """
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    training = examples.where(~F.col("is_test")).select(F.col(label).cast("double").alias("label"), vector.alias("features"))
-    rows, rate = training.agg(F.count("*"), F.avg("label")).first()
+    training = counted.where(~F.col("is_test"))
+    seen = dict(training.groupBy(label).agg(F.sum("count")).collect())
     chance = baseline = F.lit(0.5)
-    if rate is not None and 0 < rate < 1:
+    if len(seen) == 2:
+        rows = sum(seen.values())
+        columns = {"label": F.col(label).cast("double"), "features": array_to_vector(F.array(*features))}
+        examples = training.withColumns(columns).coalesce(_FITTING_TASKS)
         # The penalty is a unit normal prior on the weights: it tames separable data and fades with size.
-        model = GeneralizedLinearRegression(family="binomial", regParam=1 / rows, tol=1e-4).fit(training)
+        model = LogisticRegression(weightCol="count", regParam=1 / rows, maxIter=40).fit(examples)
         chance = 1 / (1 + F.exp(-linear(model.intercept, dict(zip(features, model.coefficients, strict=True)))))
-        baseline = F.lit(rate)
+        baseline = F.lit(seen[True] / rows)
 
     def of_truth(predicted: Column) -> Column:
         return F.when(F.col(label), predicted).otherwise(1 - predicted)
 
-    return chance, evaluate(label, examples, of_truth(chance), of_truth(baseline))
+    return chance, evaluate(label, counted, of_truth(chance), of_truth(baseline))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlog.analytics.queries import match_results, pass_network
 from pitchlog.models import action_values, chances, elo, forecast, networks, scouting, threat
-from pitchlog.sources.tables import read_for_parsing, read_table
+from pitchlog.sources.tables import read_table
 
 
 def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass with its learned chance of being completed."""
-    passes = chances.pass_completion(read_for_parsing(spark, data_dir, "match_events")).rows
+    passes = chances.pass_completion(read_table(spark, data_dir, "match_events")).rows
     return passes.select("id", "is_test", "completed", "chance")
 
 
@@ -53,8 +53,8 @@ def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players rated per season by how their actions change the chances of scoring and conceding."""
-    values, _ = action_values.value_actions(read_table(spark, data_dir, "match_events"))
-    return action_values.rate_players(values)
+    values = action_values.value_actions(read_table(spark, data_dir, "match_events"))
+    return action_values.rate_players(values.rows)
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

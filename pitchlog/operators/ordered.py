@@ -34,10 +34,15 @@ def look_back(
     Each of ``totals`` becomes a column with the sum over the earlier rows, 0 if there are none.
     Each of ``latest`` becomes a column with the nearest earlier non-null value; wrap a value in a
     struct to get the previous row's even when it is null. Keys must not be null.
+
+    The block number stays in the result, so that a second call finds the rows already partitioned.
     """
     totals, latest = totals or {}, latest or {}
-    block = [*keys, "_block"]
-    blocked = rows.withColumns({"_block": F.shiftright(serial, BLOCK_BITS), **totals, **latest})
+    block_no = f"_{serial}_block"
+    if block_no not in rows.columns:
+        rows = rows.withColumn(block_no, F.shiftright(serial, BLOCK_BITS))
+    block = [*keys, block_no]
+    blocked = rows.withColumns({**totals, **latest})
 
     def running(partition: Sequence[str], order: str) -> dict[str, Column]:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +55,7 @@ def look_back(
         *(F.sum(name).alias(name) for name in totals),
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(serial))).alias(name) for name in latest),
     )
-    carries = {f"_carry_{name}": value for name, value in running(keys, "_block").items()}
+    carries = {f"_carry_{name}": value for name, value in running(keys, block_no).items()}
     # Most groups lie within one block and have nothing to carry.
     carried = summaries.withColumns(carries).select(*block, *carries).dropna("all", subset=list(carries))
 

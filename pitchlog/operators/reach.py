@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlog.operators.skew import salted_join
@@ -32,11 +32,18 @@ def look_ahead(
     same stretch at the start of the next, so two running totals over a slot's distinct moments do.
     """
     moment = [*keys, time]
-    in_own_slot = targets.select(*moment, *(F.col(name).alias(f"{name}_own") for name in measures))
-    in_next_slot = targets.withColumn(time, F.col(time) - span).select(
-        *moment, *(F.col(name).alias(f"{name}_next") for name in measures)
-    )
-    marks = origins.select(*moment).unionByName(in_own_slot, True).unionByName(in_next_slot, True)
+
+    def mark(shift: int, side: str) -> Column:
+        values = (
+            (F.col(name) if column == side else F.lit(None)).alias(f"{name}_{column}")
+            for name in measures
+            for column in ("own", "next")
+        )
+        return F.struct((F.col(time) - shift).alias(time), *values)
+
+    # A target counts at its own moment, and a span earlier for the origins of the slot before.
+    marks = targets.select(*keys, F.inline(F.array(mark(0, "own"), mark(span, "next"))))
+    marks = marks.unionByName(origins.select(*moment), allowMissingColumns=True)
 
     slot = Window.partitionBy(*keys, F.col(time) - F.pmod(time, F.lit(span)))
     from_here_on, up_to_here = slot.orderBy(F.desc(time)), slot.orderBy(time)

@@ -9,6 +9,7 @@ ROWS_PER_TASK = 200_000
 # A key outside the largest this many holds under a ten-thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4096
+MAX_BROADCAST_IDS = 2_000_000
 
 
 class SaltedRows:
@@ -16,7 +17,8 @@ class SaltedRows:
 
     Rows of a hot key are dealt into pieces by a hash of ``spread_by``, and only the partner rows
     of hot keys are copied to each piece. Null counts as a key, since outer joins send all nulls
-    to one task. Where no key is hot the join is left as it is.
+    to one task. Where no key is hot the join is left as it is. A caller that already has each key's
+    ``count`` passes these ``counts`` and saves a pass over the rows.
     """
 
     def __init__(
@@ -24,16 +26,18 @@ class SaltedRows:
         rows: DataFrame,
         keys: Sequence[str],
         spread_by: Sequence[str],
-        rows_per_task: int = ROWS_PER_TASK,
+        *,
+        rows_per_task: int | None = None,
+        counts: DataFrame | None = None,
     ):
+        rows_per_task = rows_per_task or ROWS_PER_TASK
+        counts = rows.groupBy(*keys).count() if counts is None else counts
         self._rows = rows
         self._keys = list(keys)
         self._spread_by = list(spread_by)
         pieces = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_PIECES)).cast("int")
         self._hot_keys = (
-            rows.groupBy(*keys)
-            .count()
-            .where(F.col("count") > rows_per_task)
+            counts.where(F.col("count") > rows_per_task)
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
             .select(F.xxhash64(*keys).alias("_key_hash"), pieces.alias("_pieces"))
@@ -73,3 +77,13 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to ``partners``, where none is."""
     return SaltedRows(rows, keys, spread_by).join(partners, how)
+
+
+def thin_out(rows: DataFrame, partners: DataFrame, id_column: str) -> DataFrame:
+    """Ahead of a shuffle, leave out the rows whose integer id no partner has.
+
+    That is done only while the ids are few enough to broadcast. Otherwise all rows go on, and the join
+    that follows has to drop them.
+    """
+    ids = partners.select(id_column).distinct()
+    return rows.join(F.broadcast(ids), id_column, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else rows

@@ -33,7 +33,7 @@ class PageArchive:
 
     def files(self) -> DataFrame:
         """Every packed file again, byte for byte."""
-        paths = SaltedRows(self.paths(), ["content_sha256"], ["file_path"], _COPIES_PER_TASK)
+        paths = SaltedRows(self.paths(), ["content_sha256"], ["file_path"], rows_per_task=_COPIES_PER_TASK)
         return paths.join(self.contents()).select("file_path", "modified_at", "content")
 
     def summary(self) -> DataFrame:

@@ -71,31 +71,31 @@ def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixtures and scores shown on every calendar page."""
-    return calendars.fixtures(read_table(spark, data_dir, "calendar_pages").select("calendar_id", "html"))
+    return calendars.fixtures(read_for_parsing(spark, data_dir, "calendar_pages").select("calendar_id", "html"))
 
 
 def calendar_all_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every calendar page, whether none of its matches has been played yet."""
-    pages = calendars.with_week_status(read_table(spark, data_dir, "calendar_pages"))
+    pages = calendars.with_week_status(read_for_parsing(spark, data_dir, "calendar_pages"))
     return pages.select("calendar_id", "readable", "fixtures", "all_future")
 
 
 def calendar_match_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to played matches on every calendar page, in page order."""
     links = F.posexplode(calendars.match_links(F.col("html"))).alias("link_pos", "url")
-    return read_table(spark, data_dir, "calendar_pages").select("calendar_id", links)
+    return read_for_parsing(spark, data_dir, "calendar_pages").select("calendar_id", links)
 
 
 def calendar_week_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar week that each weekly run works on."""
-    chosen = calendars.choose_weeks(read_table(spark, data_dir, "calendar_pages").drop("captured_at"))
+    chosen = calendars.choose_weeks(read_for_parsing(spark, data_dir, "calendar_pages").drop("captured_at"))
     return chosen.select("run_id", "calendar_id", "competition_id", "week_start", "stepped_back")
 
 
 def missing_match_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played fixtures that the event table lacks, so that missed weeks can be fetched."""
     return calendars.missing_matches(
-        read_table(spark, data_dir, "calendar_pages"),
+        read_for_parsing(spark, data_dir, "calendar_pages"),
         read_table(spark, data_dir, "match_events").select("match_id").distinct(),
         read_table(spark, data_dir, "match_files"),
     )

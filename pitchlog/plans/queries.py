@@ -57,7 +57,7 @@ def _known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _captured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "calendar_pages"), read_for_parsing(spark, data_dir, "page_captures")
+    return read_for_parsing(spark, data_dir, "calendar_pages"), read_for_parsing(spark, data_dir, "page_captures")
 
 
 def ingest_match_folder(spark: SparkSession, data_dir: str) -> DataFrame:

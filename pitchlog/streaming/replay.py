@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.operators.periods import equal_periods
-from pitchlog.sources.page_folder import PageFolder
+from pitchlog.sources.page_folder import LISTING_TASKS_SETTING, PageFolder
 from pitchlog.sources.scratch import materialize, scratch_path
 from pitchlog.streaming.runner import read_feed
 
@@ -61,10 +61,12 @@ def replay_files(files: DataFrame, start: Callable[[DataFrame], StreamingQuery],
     Not every file system can set a file's time or hold every name. Files therefore land under a hash
     of their path, and the stream gets path and time back from an index.
     """
-    folder = PageFolder(files.sparkSession, scratch_path(files.sparkSession, "landing"))
+    spark = files.sparkSession
+    folder = PageFolder(spark, scratch_path(spark, "landing"))
     landing_name = F.concat(F.sha1("file_path"), F.lit(".html"))
     index = materialize(files.select(landing_name.alias("landed_as"), "file_path", "modified_at"))
     for period in equal_periods(index, "modified_at", periods):
         folder.write(files.where(period).withColumn("file_path", landing_name))
         landed = folder.watch(max_bytes_per_batch=None).select(F.col("file_path").alias("landed_as"), "content")
-        start(landed.join(index.where(period), "landed_as").drop("landed_as")).awaitTermination()
+        with _settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+            start(landed.join(index.where(period), "landed_as").drop("landed_as")).awaitTermination()
