@@ -92,6 +92,24 @@ def team_matches(match_results: DataFrame) -> DataFrame:
     )
 
 
+def _record() -> list[Column]:
+    """Aggregates that total rows of ``team_matches``."""
+    points = F.col("points")
+    return [
+        F.count("*").alias("played"),
+        F.count_if(points == POINTS_FOR_WIN).alias("won"),
+        F.count_if(points == POINTS_FOR_DRAW).alias("drawn"),
+        F.count_if(points == 0).alias("lost"),
+        *(F.sum(name).alias(name) for name in ("goals_for", "goals_against")),
+    ]
+
+
+def records_by_opponent(match_results: DataFrame) -> DataFrame:
+    """Each team's record against each opponent over all dated matches, and when they last met."""
+    meetings = team_matches(match_results).groupBy("team_id", "opponent_id")
+    return meetings.agg(*_record(), F.max("match_date").alias("last_met"))
+
+
 def standings(match_results: DataFrame) -> DataFrame:
     """The table of every competition and season: by points, goal difference, goals, then team id."""
     league = ["competition_id", "season"]
@@ -99,13 +117,7 @@ def standings(match_results: DataFrame) -> DataFrame:
     records = (
         team_matches(match_results.where(F.isnotnull("competition_id")))
         .groupBy("competition_id", season(), "team_id")
-        .agg(
-            F.count("*").alias("played"),
-            F.count_if(points == POINTS_FOR_WIN).alias("won"),
-            F.count_if(points == POINTS_FOR_DRAW).alias("drawn"),
-            F.count_if(points == 0).alias("lost"),
-            *(F.sum(name).alias(name) for name in ("goals_for", "goals_against", "points")),
-        )
+        .agg(*_record(), F.sum(points).alias("points"))
     )
     order = [points.desc(), (F.col("goals_for") - F.col("goals_against")).desc(), F.desc("goals_for"), "team_id"]
     lined_up = number_in_order(records, "line", [*league, *order])
@@ -127,7 +139,8 @@ def rolling_form(match_results: DataFrame) -> DataFrame:
         latest={"previous_date": F.col("match_date"), "last_loss": F.when(lost, line)},
     )
     unbeaten = F.coalesce(line - F.col("last_loss"), F.col("played_before") + 1)
-    return trailing_sum(history, ["team_id"], serial="line", value="points", length=FORM_MATCHES, name="form_points").select(
+    form = trailing_sum(history, ["team_id"], serial="line", value="points", length=FORM_MATCHES, name="form_points")
+    return form.select(
         *games.columns,
         "form_points",
         F.datediff("match_date", "previous_date").alias("rest_days"),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlog.analytics import matches, players, sequences, teams, totals
+from pitchlog.analytics import coverage, matches, players, sequences, teams, totals
+from pitchlog.pages.calendars import played_fixtures
 from pitchlog.sources.scratch import scratch_path, write_table
 from pitchlog.sources.tables import read_for_parsing, read_table
 
@@ -31,6 +32,23 @@ def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.rolling_form(match_results(spark, data_dir))
 
 
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record against every opponent it has met."""
+    return matches.records_by_opponent(match_results(spark, data_dir))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each competition's played fixtures that the event table holds, week by week."""
+    known_ids = read_table(spark, data_dir, "match_events").select("match_id").distinct()
+    return coverage.weekly_coverage(played_fixtures(read_for_parsing(spark, data_dir, "calendar_pages")), known_ids)
+
+
+def published_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored match's goal events add up to the score that the calendar published."""
+    played = played_fixtures(read_for_parsing(spark, data_dir, "calendar_pages"))
+    return coverage.check_scores(played, match_results(spark, data_dir))
+
+
 def team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics sheet of each team in each match."""
     return teams.match_sheets(read_table(spark, data_dir, "match_events"))
@@ -63,7 +81,8 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best scorers of every competition and season, ties kept."""
-    return players.top_scorers(read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "match_headers"))
+    events, headers = read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "match_headers")
+    return players.top_scorers(events, headers)
 
 
 def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

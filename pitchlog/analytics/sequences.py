@@ -17,7 +17,7 @@ SET_PIECE_KINDS = ("Corner", "FreeKick", "ThrowIn")
 
 def passing_links(events: DataFrame) -> DataFrame:
     """Completed passes per season, team, passer and receiver: the team-mate who acts next."""
-    rows = events.select("match_id", "id", "team_id", "player_id", F.when(is_completed_pass(), season()).alias("season"))
+    rows = events.withColumn("season", F.when(is_completed_pass(), season()))
     received = (
         F.isnotnull("previous.season")
         & (F.col("previous.team_id") == F.col("team_id"))

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlog.functions.football import BALL_ACTIONS, SHOTS, grid_index, is_completed_pass, is_successful, is_type, on_pitch, season
+from pitchlog.functions.football import (
+    BALL_ACTIONS,
+    SHOTS,
+    grid_index,
+    is_completed_pass,
+    is_successful,
+    is_type,
+    on_pitch,
+    season,
+)
 from pitchlog.functions.qualifiers import has_key, qualifier, with_qualifier_map
 from pitchlog.functions.text import plain_number
 from pitchlog.operators.ordered import look_back
@@ -95,10 +104,11 @@ def by_game_state(events: DataFrame) -> DataFrame:
 
 def heatmaps(events: DataFrame) -> DataFrame:
     """Per season and team, the actions that start in each cell of the pitch and their share."""
+    cell = [grid_index(f"start_{axis}", HEATMAP_SIZE).alias(f"cell_{axis}") for axis in "xy"]
     cells = (
         _team_events(events)
         .where(is_type(*BALL_ACTIONS) & F.isnotnull("match_date") & on_pitch())
-        .groupBy(season(), "team_id", *(grid_index(f"start_{axis}", HEATMAP_SIZE).alias(f"cell_{axis}") for axis in "xy"))
+        .groupBy(season(), "team_id", *cell)
         .agg(F.count("*").alias("events"), F.count_if(is_successful()).alias("successful"))
     )
     # A partition of this window is one grid, a hundred rows at most.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.events import browse, deliveries, qualifier_usage, wide
 from pitchlog.events.audit import audit_matches
+from pitchlog.events.player_names import suggest_names
 from pitchlog.events.team_names import spelling_report
 from pitchlog.functions.qualifiers import contains_pairs, has_all_keys, has_any_key, with_qualifier_map
 from pitchlog.sources.scratch import scratch_path, write_table
@@ -116,3 +117,8 @@ def union_event_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored match: unresolved names, impossible places, broken clocks and conflicting dates."""
     return audit_matches(read_table(spark, data_dir, "match_events"))
+
+
+def missing_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player ids that some events leave unnamed, each with the name its other events suggest."""
+    return suggest_names(read_table(spark, data_dir, "match_events"))

@@ -11,7 +11,8 @@ def _with_alias(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
 
 def with_canonical_name(rows: DataFrame, aliases: DataFrame, name: str, result: str) -> DataFrame:
     """Add ``result``: the canonical form of column ``name``, or the name itself if it has none."""
-    return _with_alias(rows, aliases, name).withColumn(result, F.coalesce("canonical_name", name)).drop("canonical_name")
+    looked_up = _with_alias(rows, aliases, name)
+    return looked_up.withColumn(result, F.coalesce("canonical_name", name)).drop("canonical_name")
 
 
 def spelling_report(events: DataFrame, aliases: DataFrame) -> DataFrame:

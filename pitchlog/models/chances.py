@@ -14,6 +14,7 @@ from pitchlog.functions.football import (
     is_type,
     metres_to_goal,
     on_pitch,
+    season,
 )
 from pitchlog.functions.qualifiers import contains_pairs, has_key, with_qualifier_map
 from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, count_examples, is_test, learn_chance, rounded
@@ -25,7 +26,7 @@ _CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id", "is_test")
 
 
 def _score(attempts: DataFrame, label: str, features: Mapping[str, Column], result: str) -> Scored:
-    examples = attempts.select(*_CONTEXT, label, *(value.cast("double").alias(name) for name, value in features.items()))
+    examples = attempts.withColumns({name: value.cast("double") for name, value in features.items()})
     chance, evaluation = learn_chance(count_examples(examples, [label], list(features)), label, list(features))
     return Scored(examples.select(*_CONTEXT, label, chance.alias(result)), evaluation)
 
@@ -62,3 +63,22 @@ def pass_completion(events: DataFrame, first_test_date: date = FIRST_TEST_DATE)
     passes = with_qualifier_map(events.where(judged & on_pitch("start") & on_pitch("end")), *SPECIAL_PASS_TYPES)
     labelled = passes.select("*", is_test(first_test_date), is_successful().alias("completed"))
     return _score(labelled, "completed", features, "chance")
+
+
+def against_expectation(scored: DataFrame, label: str, chance: str) -> DataFrame:
+    """Per season and player: successes beside those that the chances led one to expect.
+
+    ``z_score`` is the surplus in standard deviations, so that a few lucky attempts do not top the list.
+    """
+    surplus = F.count_if(label) - F.sum(chance)
+    return (
+        scored.where(F.isnotnull("player_id"))
+        .groupBy(season(), "player_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(label).alias("successes"),
+            F.sum(chance).alias("expected"),
+            surplus.alias("surplus"),
+            (surplus / F.sqrt(F.sum(F.col(chance) * (1 - F.col(chance))))).alias("z_score"),
+        )
+    )

@@ -25,7 +25,8 @@ def pass_network_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team ids that belong to one club, across renamings and new ids."""
-    return networks.club_groups(read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "team_aliases"))
+    events, aliases = read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "team_aliases")
+    return networks.club_groups(events, aliases)
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,18 @@ def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.select("id", "is_test", "completed", "chance")
 
 
+def finishing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's goals in a season, beside what their shots were expected to yield."""
+    shots = chances.expected_goals(read_table(spark, data_dir, "match_events")).rows
+    return chances.against_expectation(shots, "is_goal", "xg")
+
+
+def passing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's completed passes in a season, beside what their difficulty led one to expect."""
+    passes = chances.pass_completion(read_table(spark, data_dir, "match_events")).rows
+    return chances.against_expectation(passes, "completed", "chance")
+
+
 def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of a home win, a draw and an away win for the matches of the test seasons."""
     events, headers = read_table(spark, data_dir, "match_events"), read_table(spark, data_dir, "match_headers")

@@ -122,7 +122,9 @@ def _every_tile(rows: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(f"{rows}_tiles") - 1)).alias(f"{rows}_tile")
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, *, recall: float = 0.97, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, *, recall: float = 0.97, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For each numeric ``id`` with a non-zero ``vector``, ``count`` other ids, or all if there are fewer.
 
     Returns ``id``, ``neighbour``, their true cosine ``similarity`` and its ``place`` from 1. About the

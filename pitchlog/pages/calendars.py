@@ -99,18 +99,21 @@ def choose_weeks(pages: DataFrame) -> DataFrame:
     )
 
 
-def missing_matches(pages: DataFrame, known_ids: DataFrame, files: DataFrame) -> DataFrame:
-    """Played fixtures that the store lacks, and whether a page file is already named for each."""
-    played = (
+def played_fixtures(pages: DataFrame) -> DataFrame:
+    """One row per match shown with a full score: as its newest such page has it, and its ``sightings``."""
+    shown = ("competition_id", "week_start", "home_score", "away_score")
+    newest = F.max_by(F.struct(*shown), F.struct("calendar_id", "tournament_pos", "fixture_pos"))
+    return (
         fixtures(pages)
         .dropna(subset=["match_id", "home_score", "away_score"])
         .groupBy("match_id")
-        .agg(
-            F.max_by("competition_id", "calendar_id").alias("competition_id"),
-            F.max_by("week_start", "calendar_id").alias("week_start"),
-            F.count_distinct("calendar_id").alias("sightings"),
-        )
+        .agg(*(newest[name].alias(name) for name in shown), F.count_distinct("calendar_id").alias("sightings"))
     )
+
+
+def missing_matches(pages: DataFrame, known_ids: DataFrame, files: DataFrame) -> DataFrame:
+    """Played fixtures that the store lacks, and whether a page file is already named for each."""
+    played = played_fixtures(pages).drop("home_score", "away_score")
     named = visible_pages(files).select(F.regexp_extract("file_name", r"\A(-?[0-9]+) - ", 1).alias("named_for"))
     return (
         played.join(known_ids, "match_id", "left_anti")

@@ -14,6 +14,7 @@ _SCHEMA = """match_id bigint, event_seq int, delivery_id bigint, event_type stri
 
 
 def current_events(table: VersionedTable) -> DataFrame:
+    """The current version of every merged event."""
     return table.read("events", _SCHEMA)
 
 

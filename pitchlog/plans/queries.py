@@ -168,7 +168,8 @@ def migrate_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _event_store(spark, data_dir)
     last_id = store.last_id
     history.migrate_archive(_wide_archive(spark, data_dir), store)
-    return store.events().where(F.col("id") > last_id).select("match_id", "match_date", *EVENT_COLUMNS, qualifier_text())
+    appended = store.events().where(F.col("id") > last_id)
+    return appended.select("match_id", "match_date", *EVENT_COLUMNS, qualifier_text())
 
 
 def replace_revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,8 @@ def replace_revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("match_id", "file_path")
         .agg(F.count("*").alias("events_after"), F.count_if(is_type("Goal")).alias("goals_after"))
     )
-    return after.join(before, "match_id").select("match_id", "file_path", "events_before", "events_after", "goals_after")
+    both = after.join(before, "match_id")
+    return both.select("match_id", "file_path", "events_before", "events_after", "goals_after")
 
 
 def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def stage_pages(
     links = materialize(judge_links(calendar_pages, captures, known_ids, inbox.pages(), site))
     saved = links.where(F.col("status") == "SAVED").select("capture_id", "file_name")
     if not saved.isEmpty():
-        inbox.add(captures.select("capture_id", F.col("html").cast("binary").alias("content")).join(saved, "capture_id"))
+        contents = captures.select("capture_id", F.col("html").cast("binary").alias("content"))
+        inbox.add(contents.join(saved, "capture_id"))
     return links
 
 

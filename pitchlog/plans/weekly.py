@@ -10,11 +10,11 @@ from pitchlog.pages.calendars import DEFAULT_SITE
 from pitchlog.plans.ingest import load_intake
 from pitchlog.plans.intake import LOADED, SKIPPED, Intake, intake_from_table
 from pitchlog.plans.staging import count_links, stage_pages
+from pitchlog.schemas import no_rows
 from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.inbox import Inbox
 from pitchlog.sources.quarantine import quarantine_pages
 from pitchlog.sources.scratch import materialize
-from pitchlog.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,28 +34,35 @@ def _examine(inbox: Inbox, known_ids: DataFrame) -> tuple[Intake, DataFrame]:
     return intake, materialize(intake.outcomes().withColumnRenamed("file_path", "file_name"))
 
 
-def run_weekly_update(
-    calendar_pages: DataFrame, captures: DataFrame, inbox: Inbox, store: EventStore, site: str = DEFAULT_SITE
-) -> InboxRun:
-    """Stage the pages of new matches and, if there were any, load and clear the whole inbox.
+def load_inbox(inbox: Inbox, store: EventStore) -> InboxRun:
+    """Load every waiting page, quarantine the faulty ones in the event table, and archive the others.
 
     The inbox is cleared only after the events are published. If the run dies in between, the pages
     stay, and the next load skips them as known.
     """
+    with inbox.transaction() as report:
+        with store.transaction():
+            intake, outcomes = _examine(inbox, store.match_ids())
+            report["files_cleared"] = load_intake(store, intake).files
+        inbox.clear_out(archive=outcomes.where(F.col("status").isin(SKIPPED, LOADED)))
+    return InboxRun(outcomes, report)
+
+
+def run_weekly_update(
+    calendar_pages: DataFrame, captures: DataFrame, inbox: Inbox, store: EventStore, site: str = DEFAULT_SITE
+) -> InboxRun:
+    """Stage the pages of new matches and, if there were any, load and clear the whole inbox."""
     links = stage_pages(calendar_pages, captures, store.match_ids(), inbox, site)
-    counts = {**count_links(links).first().asDict(), "files_cleared": 0}
-    files = no_rows(inbox.spark, _FILES_SCHEMA)
-    if counts["pages_saved"]:
+    run = InboxRun(no_rows(inbox.spark, _FILES_SCHEMA), {**count_links(links).first().asDict(), "files_cleared": 0})
+    if run.report["pages_saved"]:
         with inbox.transaction() as report:
-            with store.transaction():
-                intake, outcomes = _examine(inbox, store.match_ids())
-                counts["files_cleared"] = load_intake(store, intake).files
-            inbox.clear_out(archive=outcomes.where(F.col("status").isin(SKIPPED, LOADED)))
-            report.update(counts)
+            report.update(run.report)
+            outcomes = load_inbox(inbox, store).files
         staged = links.where(F.col("status") == "SAVED").select("file_name", F.lit("STAGED").alias("origin"))
-        files = outcomes.join(staged, "file_name", "left").fillna({"origin": "LEFTOVER"}).select(*files.columns)
-    log.info("Weekly update: %s", counts)
-    return InboxRun(files, counts)
+        files = outcomes.join(staged, "file_name", "left").fillna({"origin": "LEFTOVER"})
+        run = InboxRun(files.select(*run.files.columns), report)
+    log.info("Weekly update: %s", run.report)
+    return run
 
 
 def drain(inbox: Inbox, known_ids: DataFrame) -> InboxRun:

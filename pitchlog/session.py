@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from pitchlog.sources.page_folder import LISTING_TASKS_SETTING
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Long streams checkpoint every batch; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    LISTING_TASKS_SETTING: "256",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

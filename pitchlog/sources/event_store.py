@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import with_qualifier_map
 from pitchlog.operators.ordered import number_as_they_stand
-from pitchlog.schemas import EVENT_TABLE, INPUT_TABLES, ddl
+from pitchlog.schemas import EVENT_TABLE, INPUT_TABLES, ddl, no_rows
 from pitchlog.sources.scratch import checkpoint
-from pitchlog.sources.tables import no_rows
 from pitchlog.sources.versioned import VersionedTable
 
 # Where a row came from: its page, and its position in the page's event list.
@@ -89,10 +88,12 @@ class EventStore(VersionedTable):
             self.append("retired", self._index().join(replaced, "match_id", "left_semi"))
             self.append_events(settled, checkpointed=True)
 
-    def compact(self) -> None:
-        """Rewrite attached history and all loads as one load, leaving out the retired rows."""
+    def compact(self, without: DataFrame | None = None) -> None:
+        """Rewrite attached history and all loads as one load, less the retired rows and the ids ``without``."""
         with self.transaction():
             events = self.events(lineage=True)
+            if without is not None:
+                events = events.join(without.select("id"), "id", "left_anti")
             for dataset in ("history", "events", "matches", "retired"):
                 self.clear(dataset)
             self._write_by_match(events)

@@ -1,29 +1,38 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from pitchlog.schemas import INPUT_TABLES, ddl
+from pitchlog.schemas import INPUT_TABLES, ddl, no_rows
+from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.files import Folder
 
+# A data folder may hold the live event table under this name, in place of a copy of its events.
+STORE_FOLDER = "event_store"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read Parquet data under the declared schema of an input table."""
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(location)
+
+
+def _is_in_store(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name == "match_events" and Folder(spark, data_dir).exists(STORE_FOLDER)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    """Read an input table of a data folder."""
+    if _is_in_store(spark, data_dir, name):
+        return EventStore.open(spark, f"{data_dir}/{STORE_FOLDER}").events()
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that may not exist yet. Only absence counts as empty; other failures raise."""
-    if Folder(spark, table_path(data_dir, name)).exists():
+    if Folder(spark, table_path(data_dir, name)).exists() or _is_in_store(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     return no_rows(spark, ddl(INPUT_TABLES[name]))
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchlog.schemas import no_rows
 from pitchlog.sources.files import Folder
 from pitchlog.sources.scratch import write_table
-from pitchlog.sources.tables import no_rows
 
 # Where streams that feed the table keep their checkpoints.
 PROGRESS_FOLDER = "progress"
@@ -39,6 +39,14 @@ class VersionedTable:
             raise ValueError(f"{self.location} exists but is not a versioned table")
         self._read_newest_version()
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """A table that has to exist, so that a mistyped location is not taken for an empty table."""
+        table = cls(spark, location)
+        if table.version == 0:
+            raise FileNotFoundError(f"There is no table at {table.location}")
+        return table
+
     def newest(self) -> Self:
         """The table as other writers have left it by now. This object keeps its version."""
         return type(self)(self.spark, self.location)

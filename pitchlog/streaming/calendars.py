@@ -39,6 +39,7 @@ def start_fixture_scores(pages: DataFrame, table: VersionedTable, every: str | N
 
 
 def read_fixtures(table: VersionedTable) -> DataFrame:
+    """Every fixture with its latest score."""
     return table.read("fixtures", _FIXTURE_SCHEMA)
 
 
@@ -76,4 +77,5 @@ def start_link_verdicts(
 
 
 def read_verdicts(table: VersionedTable) -> DataFrame:
+    """Every calendar link with its attempts, and whether it timed out."""
     return table.read("verdicts", _VERDICT_SCHEMA)

@@ -36,6 +36,7 @@ def start_distinct_deliveries(deliveries: DataFrame, table: VersionedTable, ever
 
 
 def read_deliveries(table: VersionedTable) -> DataFrame:
+    """Every delivery that has arrived, once."""
     return table.read("deliveries", ddl(INPUT_TABLES["raw_events"]))
 
 

@@ -79,8 +79,10 @@ def start_momentum(
 
 
 def read_windows(table: VersionedTable) -> DataFrame:
+    """Events, attacking events and shots per match, team and window."""
     return table.read("windows", _SCHEMA).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
 def read_set_aside(table: VersionedTable) -> DataFrame:
+    """The deliveries that came too late for their window, or had no team or time."""
     return table.read("set_aside", ddl(INPUT_TABLES["raw_events"]))

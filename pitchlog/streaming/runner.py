@@ -11,7 +11,7 @@ from pitchlog.schemas import INPUT_TABLES, ddl
 from pitchlog.sources.versioned import PROGRESS_FOLDER, VersionedTable
 
 
-def read_feed(spark: SparkSession, location: str, table: str, max_bytes_per_batch: str | None = "64g") -> DataFrame:
+def read_feed(spark: SparkSession, location: str, table: str, max_bytes_per_batch: int | None = 64 << 30) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, under the declared schema of an input table."""
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
     return spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**limit).parquet(location)

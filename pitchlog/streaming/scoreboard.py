@@ -44,4 +44,5 @@ def start_scoreboard(deliveries: DataFrame, table: VersionedTable, every: str |
 
 
 def read_scoreboard(table: VersionedTable) -> DataFrame:
+    """Goals, shots and passes per match and team, as of the last batch."""
     return table.read("scoreboard", _SCHEMA)
