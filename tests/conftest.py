@@ -3,18 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from pitchlog.operators import ordered
 from pitchlog.session import build_session
+from pitchlog.sources.event_store import EventStore
+from pitchlog.sources.versioned import VersionedTable
+from tests.support.limits import shrink_limits
 from tests.support.made_up_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -34,6 +36,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -45,6 +52,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_blocks(monkeypatch):
-    """Cut ordered groups into blocks of four ids, so that small inputs cross many block borders."""
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
+def tiny_limits(monkeypatch):
+    shrink_limits(monkeypatch)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> EventStore:
+    return EventStore.create(spark, str(tmp_path / "event_store"))
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> VersionedTable:
+    return VersionedTable(spark, str(tmp_path / "table"))

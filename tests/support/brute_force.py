@@ -46,10 +46,11 @@ class BruteForce:
             row["page"] = Calendar(row["html"])
         self._files = sorted(table_rows(data_dir, "match_files"), key=itemgetter("file_path"))
         for row in self._files:
-            page = Page(row["content"])
-            row.update(page=page, match_id=page.match_id, reason=page.reason(), file_name=row["file_path"].split("/")[-1])
+            page, file_name = Page(row["content"]), row["file_path"].split("/")[-1]
+            row.update(page=page, match_id=page.match_id, reason=page.reason(), file_name=file_name)
         self._sound = [row for row in self._files if not row["reason"]]
-        self._visible = [row for row in self._files if re.fullmatch(r"([^./][^/]*/)*[^./][^/]*\.html", row["file_path"])]
+        visible = re.compile(r"([^./][^/]*/)*[^./][^/]*\.html")
+        self._visible = [row for row in self._files if visible.fullmatch(row["file_path"])]
         self._unique = [copies[0] for copies in grouped(self._visible, "file_name").values()]
         self._inbox = [row for row in self._visible if row["file_path"] == f"_inbox/{row['file_name']}"]
 
@@ -260,9 +261,32 @@ class BruteForce:
             back = len(weeks) > 1 and weeks[-1]["calendar_id"] in ahead
             yield {**pick(weeks[-1 - back], "run_id calendar_id competition_id week_start"), "stepped_back": back}
 
-    def missing_match_backlog(self):
+    def _played(self) -> dict:
         played = (row for row in self._sightings() if None not in pick(row, "match_id home_score away_score").values())
-        for match_id, rows in grouped(played, "match_id").items():
+        return grouped(played, "match_id")
+
+    def calendar_coverage(self):
+        newest = [rows[-1] for rows in self._played().values()]
+        for rows in grouped(newest, itemgetter("competition_id", "week_start")).values():
+            stored = sum(row["match_id"] in self._stored for row in rows)
+            counts = {"played": len(rows), "stored": stored, "coverage": stored / len(rows)}
+            yield {**pick(rows[0], "competition_id week_start"), **counts}
+
+    def published_score_check(self):
+        played = self._played()
+        for result in sql_rows(self._data_dir, plain_sql("analytics", "match_results")):
+            for shown in played.get(result["match_id"], [])[-1:]:
+                home, away = shown["home_score"], shown["away_score"]
+                verdicts = {(h, a): "GOALS_MISSING" for h in range(home + 1) for a in range(away + 1)}
+                verdicts |= {(2 * home, 2 * away): "DOUBLED"} | {(away, home): "SWAPPED"} | {(home, away): "AGREES"}
+                yield {
+                    **pick(shown, "match_id home_score away_score"),
+                    **pick(result, "home_goals away_goals"),
+                    "verdict": verdicts.get((result["home_goals"], result["away_goals"]), "DIFFERS"),
+                }
+
+    def missing_match_backlog(self):
+        for match_id, rows in self._played().items():
             if match_id not in self._stored:
                 yield {
                     **pick(rows[-1], "match_id competition_id week_start"),
@@ -313,7 +337,7 @@ class BruteForce:
         for row, info in zip(self._captures, self.captured_match_info(), strict=True):
             if info["status"] == "OK":
                 words = " - ".join(re.split(r'[\\/:"*?<>|]+', row["title"] or "")).split()
-                yield {"capture_id": row["capture_id"], "file_name": f"{info['match_id']} - {' '.join(words)[:180]}.html"}
+                yield {**pick(row, "capture_id"), "file_name": f"{info['match_id']} - {' '.join(words)[:180]}.html"}
 
     def stage_new_pages(self):
         infos = [{**row, **info} for row, info in zip(self._captures, self.captured_match_info(), strict=True)]

@@ -26,9 +26,14 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def column(result: DataFrame, name: str) -> list:
+    return sorted(value for (value,) in result.select(name).collect())
+
+
 def _sort_key(row: Mapping) -> list[str]:
     exact = [repr(row[name]) for name in sorted(row) if not isinstance(row[name], float)]
-    numbers = [row[name] + 0.0 for name in sorted(row, key=lambda name: (not name.endswith("id"), name)) if isinstance(row[name], float)]
+    ids_first = sorted(row, key=lambda name: (not name.endswith("id"), name))
+    numbers = [row[name] + 0.0 for name in ids_first if isinstance(row[name], float)]
     return exact + [f"{number:.6f}" for number in numbers]
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from pathlib import Path
 
 ABSENT = object()
 
@@ -50,6 +51,14 @@ def page(match_id=500, events=None, **centre) -> bytes:
     return page_text(match_id, events, **centre).encode()
 
 
+def save_files(folder: Path, files: dict[str, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def _with(*qualifiers: dict, **fields) -> bytes:
     return page(events=[event(), event(*qualifiers, **fields)])
 
@@ -94,6 +103,8 @@ PAGE_CASES = {
     "infinity inside a text": (_with(qualifier("Note", 'say "Infinity" or INF\\')), None),
     "repeated event key": (_edited(b'"minute": 3', b'"minute": 1, "minute": 88'), None),
     "repeated player key": (_edited(b'"12": "Bo', b'"11": "Later Name", "12": "Bo'), None),
+    "repeated key hides a text": (_edited(b'"minute": 3', b'"minute": "x", "minute": 4'), None),
+    "repeated qualifier key": (_with(qualifier("A", 77), x=None).replace(b"77}", b'77, "value": 2}'), None),
     "odd qualifier names": (_with(*map(qualifier, ["zone", "Zone", "Off Ball", "a.b", "a`b", "é", ""])), None),
     "bad bytes after the payload": (page() + b"\xff", "BAD_UTF8"),
     "encoded surrogate": (b"\xed\xa0\x80" + page(), "BAD_UTF8"),
@@ -126,6 +137,7 @@ PAGE_CASES = {
     "event is a number": (page(events=[event(), 7, event()]), "BAD_EVENT"),
     "bad event before bad date": (page(events=[None], startDate="soon"), "BAD_EVENT"),
     "qualifiers is null": (_with(qualifiers=None), "BAD_QUALIFIER"),
+    "null list and a repeated key": (_edited(b'"qualifiers": []', b'"y": 1, "qualifiers": null'), "BAD_QUALIFIER"),
     "qualifiers is an object": (_with(qualifiers={}), "BAD_QUALIFIER"),
     "qualifier without a name": (_with({"type": {"value": 1}}), "BAD_QUALIFIER"),
     "qualifier is a text": (_with(qualifier("A"), "B"), "BAD_QUALIFIER"),
@@ -142,6 +154,8 @@ PAGE_CASES = {
     "match id is a text": (page("500"), "CONSTRAINT"),
     "match id is a float": (page(500.0), "CONSTRAINT"),
     "coordinate is a text": (_with(x="10"), "CONSTRAINT"),
+    "coordinate is the text NaN": (_with(x="NaN"), "CONSTRAINT"),
+    "coordinate is the text -Infinity": (_with(endY="-Infinity"), "CONSTRAINT"),
     "numeric override is a flag": (_with(qualifier("Minuto")), "CONSTRAINT"),
     "long team name": (page(home={"teamId": 1, "name": "x" * 101}), "CONSTRAINT"),
     "long override": (_with(qualifier("Outcome", "x" * 51)), "CONSTRAINT"),
@@ -190,7 +204,8 @@ CALENDAR_CASES = [
     fixtures_script('{"tournaments": [null, {"matches": "none"}]}'),
     fixtures_script('{"tournaments": [], ' + fixtures_json([fixture(904)])[1:]),
     f"<!-- {fixtures_script('{}')} -->" + fixtures_script(fixtures_json([fixture(906, 0, 0)])) + FUTURE_WEEK,
-    f"<SCRIPT DATA-HYPERNOVA-KEY = 'tournamentfixtures' defer TYPE=application/json>{fixtures_json([fixture(907)])}</SCRIPT >",
+    "<SCRIPT DATA-HYPERNOVA-KEY = 'tournamentfixtures' defer TYPE=application/json>"
+    + f"{fixtures_json([fixture(907)])}</SCRIPT >",
     '<script data-type="application/json" data-hypernova-key="tournamentfixtures">{}</script>',
     '<script type="application/json" data-hypernova-key="TournamentFixtures">{}</script>',
     f"<!-- {link(1)} --><script>write('{link(2)}')</script><p title='{link(3)}'>1 < 2 {link(4)}<!-- {link(5)}",

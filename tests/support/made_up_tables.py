@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitchlog.schemas import EVENT_COLUMNS, INPUT_TABLES, ddl
+from pitchlog.schemas import INPUT_TABLES, ddl
 from tests.support import made_up_pages as pages
 
 # Clocks in the tests' time zone skip half an hour soon after this.
@@ -80,17 +80,19 @@ def _match_events(draw: random.Random) -> list[dict]:
     rows += [{"match_id": 30}, {"match_id": 30}, {"match_id": 31, "team_id": 7, "player_id": 1.0}]
     rows += [{"match_id": 31, "team_id": 8, "team_name": "Old"}, {"match_id": 31, "team_id": 9, "team_name": "New"}]
     on_page = {"event_type": "Pass", "outcome": "Successful", "minuto": 3, "team_id": 1, "player_id": 11.0}
-    rows += [{"match_id": 32, **on_page}] * 2 + [{"match_id": 33, "qualifiers": '{"Rare": "1"}', "match_date": _DATES[0]}]
+    rows += [{"match_id": 32, **on_page}] * 2
+    rows += [{"match_id": 33, "qualifiers": '{"Rare": "1"}', "match_date": _DATES[0]}]
     return [{**row, "id": 2 * place + draw.randrange(2)} for place, row in enumerate(rows)]
 
 
 def _wide_events(draw: random.Random) -> list[dict]:
+    cells = ("q_zone", "q_opponent", "q_opponent_1", "q_tapemark")
     rows = [
         {
             "match_id": draw.choice([1, 40, 40, 41, 42, 43, 601, None]),
             "match_date": draw.choice([datetime(2021, 10, 3, 2, 15), datetime(2021, 12, 31, 23, 59), None]),
             **_event_columns(draw),
-            **{name: draw.choice(["Yes", "", None, None]) for name in ("q_zone", "q_opponent", "q_opponent_1", "q_tapemark")},
+            **{name: draw.choice(["Yes", "", None, None]) for name in cells},
         }
         for _ in range(80)
     ]
@@ -126,7 +128,8 @@ def _raw_events(draw: random.Random) -> list[dict]:
     for delivery_id in draw.sample(range(1000), 400):
         occurred = START + timedelta(seconds=draw.randrange(0, 14400, 150))
         delay = timedelta(seconds=draw.choice([0, 5, 5, 5, 600, 600.000001, 90000]))
-        entries = [{"display_name": draw.choice(names), "raw_value": draw.choice(values)} for _ in range(draw.randrange(7))]
+        size = draw.randrange(7)
+        entries = [{"display_name": draw.choice(names), "raw_value": draw.choice(values)} for _ in range(size)]
         fields = _event_columns(draw)
         rows.append(
             {
@@ -253,9 +256,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow_table(name, rows))
+    return spark.createDataFrame(_arrow_table(name, rows), ddl(INPUT_TABLES[name]))
 
 
-def numbered_events(rows: list[dict]) -> list[dict]:
-    """Rows for ``match_events`` with ids in the given order; match 1 unless they name another."""
-    return [{"id": place, "match_id": 1, **dict.fromkeys(EVENT_COLUMNS), **row} for place, row in enumerate(rows, 1)]
+def event_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Stored events with ids in the given order; of match 1 unless they name another."""
+    return frame(spark, "match_events", [{"id": place, "match_id": 1, **row} for place, row in enumerate(rows, 1)])
