@@ -57,5 +57,6 @@ def roles(events: DataFrame) -> DataFrame:
         for name, (mean, spread) in zip(traits, moments, strict=True)
     )
     described = players.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=ROLES, predictionCol="role_no", maxIter=40, tol=0.02, seed=1).fit(described)
+    # Unlike the block solver, this one copes with fewer distinct players than roles.
+    model = KMeans(k=ROLES, predictionCol="role_no", solver="row", maxIter=40, tol=0.02, seed=1).fit(described)
     return model.transform(described).drop("features")

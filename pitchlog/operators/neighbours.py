@@ -98,7 +98,8 @@ def _learn_centres(members: DataFrame, size: int) -> np.ndarray:
     cells = min(max(math.isqrt(size), 2), MAX_CELLS)
     sample = members.sample(fraction=min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=1)
     training = sample.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=1).fit(training)
+    # Unlike the block solver, this one copes when copies leave fewer starting centres than asked for.
+    model = KMeans(k=cells, initMode="random", solver="row", maxIter=4, seed=1).fit(training)
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 

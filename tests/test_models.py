@@ -9,7 +9,7 @@ import pytest
 
 from pitchlog.analytics import queries as analytics
 from pitchlog.functions.football import BALL_ACTIONS
-from pitchlog.models import action_values, chances, elo, forecast
+from pitchlog.models import action_values, chances, elo, forecast, scouting
 from pitchlog.models import queries as models
 from pitchlog.plain_sql import plain_sql
 from pitchlog.sources.tables import read_table
@@ -137,6 +137,13 @@ def test_roles_explain_most_of_the_variation(spark, large_dir):
     assert np.mean(distances.argmin(axis=1) == players.role_no) >= 0.95
 
 
+@pytest.mark.parametrize("places", [[50.0], [50.0] * 8, [10.0, 90.0]])
+def test_fewer_distinct_players_than_roles(spark, places):
+    shots = [{**shot("Shot", x, TEST_DAY), "player_id": float(player)} for player, x in enumerate(places)]
+    roles = [row.role_no for row in scouting.roles(event_frame(spark, shots * scouting.MIN_ACTIONS)).collect()]
+    assert (len(roles), len(set(roles))) == (len(places), len(set(places)))
+
+
 def test_elo_by_joins_equals_elo_in_one_task(spark, odd_dir):
     results = analytics.match_results(spark, odd_dir)
     assert_rows(elo.monthly_ratings(results, max_pairings_per_task=0), rows_of(elo.monthly_ratings(results)))
@@ -189,8 +196,9 @@ def test_pass_length_quantiles_are_close_in_rank(request, spark, tables):
         models.player_role_clusters,
     ],
 )
-def test_models_cope_with_odd_and_empty_tables(spark, odd_dir, empty_dir, query):
+def test_models_cope_with_odd_tiny_and_empty_tables(spark, odd_dir, data_root, empty_dir, query):
     rows = query(spark, odd_dir).collect()
     assert rows
+    rows += query(spark, str(data_root / "sf0.001")).collect()
     assert all(value is not None and value == value for row in rows for value in row)
     assert query(spark, empty_dir).collect() == []

@@ -131,7 +131,7 @@ def test_neighbours_keep_their_recall_with_tiles_and_copies(spark):
     assert hits >= 0.95 * 900 * 5
 
 
-@pytest.mark.parametrize("size", [1, 3])
-def test_few_vectors_get_all_the_others(spark, size):
-    found = neighbours_of(spark, np.eye(size))
-    assert sum(map(len, found.values())) == size * (size - 1)
+@pytest.mark.parametrize("vectors", [np.eye(1), np.eye(3), np.ones((4, 2)), np.repeat(np.eye(2) + 1, 9, axis=0)])
+def test_few_or_equal_vectors_get_as_many_neighbours_as_there_are(spark, vectors):
+    found = neighbours_of(spark, vectors)
+    assert sum(map(len, found.values())) == len(vectors) * min(len(vectors) - 1, 5)
