@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ALIASES = 100_000
+
 
 def _with_alias(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
     """Add ``canonical_name`` where the aliases list the name exactly. It is not looked up again."""
+    if aliases.count() <= MAX_BROADCAST_ALIASES:
+        aliases = F.broadcast(aliases)
     return rows.join(aliases, F.col(name) == F.col("site_name"), "left").drop("site_name")
 
 

@@ -19,11 +19,11 @@ def inbox_pages(files: DataFrame) -> DataFrame:
     return visible_pages(files).where(F.col("file_path") == F.concat(F.lit(f"{INBOX_FOLDER}/"), "file_name"))
 
 
-def one_file_per_name(files: DataFrame) -> DataFrame:
-    """For each page name the smallest path that has it, and the number of copies."""
-    return visible_pages(files).groupBy("file_name").agg(
-        F.min("file_path").alias("file_path"), F.count("*").alias("copies")
-    )
+def one_file_per_name(files: DataFrame, *carried: str) -> DataFrame:
+    """For each page name the smallest path that has it, that file's ``carried`` columns, and the ``copies``."""
+    details = (F.min_by(column, "file_path").alias(column) for column in carried)
+    names = visible_pages(files).groupBy("file_name")
+    return names.agg(F.min("file_path").alias("file_path"), *details, F.count("*").alias("copies"))
 
 
 def player_directory(parsed: DataFrame) -> DataFrame:

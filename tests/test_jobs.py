@@ -1,6 +1,7 @@
 """What the batch jobs guarantee beyond their result: reruns, crashes and quarantines. All pages are made up."""
 
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -63,6 +64,18 @@ def test_ingest_survives_a_crash_and_a_rerun(spark, pages, store, monkeypatch):
     assert rejected.collect() == [("junk.html", "NO_ARGS", b"junk")]
 
 
+def test_later_runs_open_only_new_and_changed_files(spark, pages, store):
+    ingest.ingest_folder(spark, pages, store.location)
+    # Spoilt on purpose, but with its size and time kept: opening it again would show as an error.
+    loaded = Path(pages, "a.html")
+    before = loaded.stat()
+    loaded.write_bytes(b"?" * before.st_size)
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+    save_files(Path(pages), {"junk.html": page(4), "new.html": page(5)})
+    report = ingest.ingest_folder(spark, pages, store.location)
+    assert report == replace(LATER_RUN, files=4, errors=0, new_matches=2, new_events=2, total_events=5)
+
+
 def test_empty_folder_adds_nothing_and_an_absent_one_is_an_error(spark, store, tmp_path):
     assert ingest.ingest_folder(spark, save_files(tmp_path / "pages", {}), store.location) == IngestReport(*[0] * 7)
     with pytest.raises(FileNotFoundError):
