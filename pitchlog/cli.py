@@ -18,8 +18,11 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     """A function's parameters after the session become arguments; keyword-only ones become options."""
     signature = inspect.signature(function)
     for name, parameter in list(signature.parameters.items())[1:]:
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            parser.add_argument(f"--{name}", default=parameter.default, help=ARGUMENTS[name])
+        option = f"--{name.replace('_', '-')}"
+        if parameter.default is False:
+            parser.add_argument(option, action="store_true", help=ARGUMENTS[name])
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            parser.add_argument(option, default=parameter.default, help=ARGUMENTS[name])
         else:
             parser.add_argument(name, metavar=name.upper(), choices=CHOICES.get(name), help=ARGUMENTS[name])
         if name in CHOICES:

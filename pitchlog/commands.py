@@ -12,12 +12,14 @@ from pitchlog.catalog import all_queries
 from pitchlog.events.browse import run_sql
 from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.calendars import DEFAULT_SITE
+from pitchlog.pages.header_table import build_header_table
 from pitchlog.pages.inventory import visible_pages
 from pitchlog.plans import corrections, repairs, staging, weekly
 from pitchlog.plans.export import export_by_team
 from pitchlog.plans.history import migrate_archive, set_up_store
 from pitchlog.plans.ingest import ingest_folder, ingest_folder_to_database, ingest_folder_wide
 from pitchlog.plans.intake import IngestReport
+from pitchlog.schemas import INPUT_TABLES, ddl, no_rows
 from pitchlog.sources.database import EventDatabase
 from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.inbox import Inbox
@@ -47,6 +49,7 @@ ARGUMENTS = {
     "inbox": "location of the staging inbox",
     "journal": "location for rejected pages and run reports",
     "name": "which query to run",
+    "once_per_match": "load only one page of a new match that was saved under several names",
     "pages": "folder of saved match pages",
     "part": "what to read from the table",
     "properties": "JSON file of JDBC connection properties, such as user and password",
@@ -97,9 +100,9 @@ def create(spark: SparkSession, store: str, *, history: str | None = None) -> di
 
 
 @command
-def ingest(spark: SparkSession, pages: str, store: str) -> IngestReport:
+def ingest(spark: SparkSession, pages: str, store: str, *, once_per_match: bool = False) -> IngestReport:
     """Append the new matches of a page folder to the event table."""
-    return ingest_folder(spark, pages, store)
+    return ingest_folder(spark, pages, store, once_per_match=once_per_match)
 
 
 @command
@@ -176,11 +179,25 @@ def remove_copies(spark: SparkSession, store: str) -> dict[str, int]:
 
 
 @command
-def compact(spark: SparkSession, store: str) -> dict[str, list[str]]:
-    """Rewrite the event table in match order, and list the folders it no longer needs."""
+def compact(spark: SparkSession, store: str) -> dict[str, int]:
+    """Rewrite the event table in match order."""
     events = EventStore.open(spark, store)
     events.compact()
-    return {"unused_folders": events.unused_folders()}
+    return _size(events)
+
+
+@command
+def unused(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """List the folders that a table no longer needs. They may be deleted while no job uses the table."""
+    return {"folders": VersionedTable.open(spark, table).unused_folders()}
+
+
+@command
+def headers(spark: SparkSession, pages: str, *, calendars: str | None = None) -> DataFrame:
+    """Build the table of match headers from a page folder. Competitions need the calendars."""
+    name = "calendar_pages"
+    weeks = read_as(spark, calendars, name) if calendars else no_rows(spark, ddl(INPUT_TABLES[name]))
+    return build_header_table(visible_pages(PageFolder(spark, pages).files()), weeks)
 
 
 @command

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.events.qualifier_usage import distinct_keys
-from pitchlog.functions.qualifiers import with_qualifier_map, without_nulls
-from pitchlog.schemas import ORIGINAL_WIDE_KEYS, QUALIFIER_MAP
+from pitchlog.functions.qualifiers import with_qualifier_map
+from pitchlog.schemas import ORIGINAL_WIDE_KEYS
 
 ORIGINAL_COLUMNS = {key: f"q_{key.lower()}" for key in ORIGINAL_WIDE_KEYS}
 
@@ -50,8 +50,8 @@ def to_wide(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Collapse the given columns into a ``qualifiers`` map without nulls, and cut the date's time."""
-    keys, cells = F.array(*map(F.lit, columns)), F.array(*columns.values())
-    qualifiers = without_nulls(F.map_from_arrays(keys, cells).cast(QUALIFIER_MAP))
+    entries = F.arrays_zip(F.lit(list(columns)).alias("key"), F.array(*columns.values()).alias("cell"))
+    qualifiers = F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["cell"])))
     changed = {"match_date": F.col("match_date").cast("date"), "qualifiers": qualifiers}
     return wide.withColumns(changed).drop(*columns.values())
 

@@ -64,7 +64,7 @@ def overridden(qualifiers: Column, column: str, own_value: Column) -> Column:
     return F.when(replaced, override_value(qualifiers, column)).otherwise(own_value)
 
 
-def without_nulls(qualifiers: Column) -> Column:
+def _without_nulls(qualifiers: Column) -> Column:
     return F.map_filter(qualifiers, lambda _, value: F.isnotnull(value))
 
 
@@ -82,7 +82,7 @@ def with_qualifier_map(events: DataFrame, *wanted: str) -> DataFrame:
         may_hold = reduce(or_, (text.contains(f'"{word}"') for word in wanted), text.contains("\\"))
         events = events.withColumn("qualifiers", F.when(may_hold, text))
     # Nearly all texts are flat objects with distinct keys, and skip the general way.
-    general = without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
+    general = _without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
     parsed = F.when(~has_repeated_keys(flat), flat).when(F.isnotnull(text), general)
     return (
         events.withColumn("_flat", parse_flat_object(text))

@@ -49,18 +49,13 @@ def _header() -> dict[str, Column]:
 
 
 def read_headers(pages: DataFrame) -> DataFrame:
-    """The header of every page that has one, with its numbers of events and of listed players."""
+    """The pages that have a header: with it, their ``players`` and their number of ``events``, unchecked."""
     page = json_values.read_object(F.col("payload"), _page_shape("struct<>"))
     return (
         with_column_once(with_payload(pages), "page", page)
         .where(~lacks_header_key())
-        .withColumns(_header())
-        .select(
-            "file_path",
-            *HEADER_COLUMNS,
-            F.size(_events_of("page")).cast("bigint").alias("events"),
-            F.size("players").cast("bigint").alias("players"),
-        )
+        .withColumns({**_header(), "events": F.size(_events_of("page"))})
+        .select(*pages.columns, *HEADER_COLUMNS, "events", "players")
     )
 
 

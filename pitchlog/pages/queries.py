@@ -7,6 +7,7 @@ from pitchlog.functions.qualifiers import qualifier_text
 from pitchlog.pages import calendars, inventory
 from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.captures import identify_captures
+from pitchlog.pages.header_table import build_header_table
 from pitchlog.pages.match_pages import flatten_events, parse_pages, read_headers, rejected_pages
 from pitchlog.pages.payload import extract_payloads
 from pitchlog.pages.reconcile import compare_with_store
@@ -37,7 +38,16 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match id, date and teams of every page that has a header, sound events or not."""
-    return read_headers(read_for_parsing(spark, data_dir, "match_files"))
+    headers = read_headers(read_for_parsing(spark, data_dir, "match_files"))
+    sizes = {"events": F.col("events").cast("bigint"), "players": F.size("players").cast("bigint")}
+    return headers.withColumns(sizes).drop("modified_at", "content")
+
+
+def rebuild_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of match headers from the pages and calendars, and list it with the squad sizes."""
+    pages, weeks = (read_for_parsing(spark, data_dir, name) for name in ("match_files", "calendar_pages"))
+    headers = write_table(build_header_table(pages, weeks), scratch_path(spark, "match-headers"))
+    return headers.withColumn("players", F.size("players"))
 
 
 def page_player_directory(spark: SparkSession, data_dir: str) -> DataFrame:

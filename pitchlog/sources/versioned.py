@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,17 +68,18 @@ class VersionedTable:
     def transaction(self) -> Iterator[dict]:
         """Publish the changes made in the block as one version, with the yielded report.
 
-        Blocks may nest; the outermost publishes. If another writer has published meanwhile, this
-        one fails with ``FileExistsError`` and can be run again.
+        Blocks may nest; the outermost publishes, unless there is nothing to publish. If another writer
+        has published meanwhile, this one fails with ``FileExistsError`` and can be run again.
         """
         if self._report is not None:
             yield self._report
             return
         self._read_newest_version()
-        self._report = {}
+        self._report, before = {}, deepcopy((self._datasets, self.state))
         try:
             yield self._report
-            self._publish(self._report)
+            if self._report or (self._datasets, self.state) != before:
+                self._publish(self._report)
         except BaseException:
             self._read_newest_version()
             raise
@@ -135,7 +137,7 @@ class VersionedTable:
             self._datasets[dataset] = [] if buckets is None else [p for p in parts if p["bucket"] not in buckets]
 
     def reports(self) -> DataFrame:
-        """The ``version`` and ``report`` of every change that left a report."""
+        """The report of every run that left one, with the version it published."""
         manifests = self.spark.read.schema("version bigint, report map<string,bigint>").json(
             f"{self.location}/versions", pathGlobFilter="*.json"
         )

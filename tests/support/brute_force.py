@@ -83,6 +83,19 @@ class BruteForce:
                     "players": len(page.centre("playerIdNameDictionary")),
                 }
 
+    def rebuild_match_headers(self):
+        times = {row["file_path"]: row["modified_at"] for row in self._files}
+        competitions = {row["match_id"]: row["competition_id"] for row in self._sightings()}
+        for match_id, rows in grouped(self.page_match_headers(), "match_id").items():
+            newest = max(rows, key=lambda row: (times[row["file_path"]], row["file_path"]))
+            if match_id is not None:
+                yield {
+                    "header_id": match_id,
+                    "competition_id": competitions.get(match_id),
+                    "start_date": newest["match_date"] and newest["match_date"].isoformat(),
+                    **without(newest, "file_path", "match_date", "events"),
+                }
+
     def page_player_directory(self):
         listings = [
             (key, name, row["page"].match_date, row["match_id"])

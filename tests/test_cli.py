@@ -7,6 +7,7 @@ import pytest
 
 from pitchlog.cli import build_parser, main
 from pitchlog.commands import COMMANDS
+from pitchlog.sources.database import embedded_database_url
 from pitchlog.sources.tables import read_table, table_path
 from tests.support.made_up_pages import event, page, qualifier, save_files
 
@@ -41,14 +42,31 @@ def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
 
     save_files(tmp_path / "pages", {"revised.html": page(1, [event(kind="Goal")] * 3)})
     assert pitchlog("refresh", pages, store)["events"] == 3
-    assert pitchlog("compact", store)["unused_folders"]
-    pitchlog("query", "team_match_stats", tmp_path, "--output", tmp_path / "sheets")
-    assert pq.read_table(tmp_path / "sheets")["goals"].to_pylist() == [3]
+    assert pitchlog("compact", store)["events"] == 3
+    assert pitchlog("unused", store)["folders"]
+    pitchlog("headers", pages, "--output", tmp_path / "match_headers.parquet")
+    pitchlog("query", "match_results", tmp_path, "--output", tmp_path / "results")
+    assert pq.read_table(tmp_path / "results")["home_goals"].to_pylist() == [3]
     assert "files -> 2" in pitchlog("show", "reports", store)
     assert "/teams-" in pitchlog("export", store, table_path(odd_dir, "team_aliases"), tmp_path / "export")["folder"]
     assert "revised.html" in pitchlog("pack", pages, tmp_path / "packed")
 
 
+def test_from_older_stores_to_the_event_table(pitchlog, odd_dir, tmp_path):
+    pages, archive, store = save_files(tmp_path / "pages", {"a.html": page(77)}), tmp_path / "wide", tmp_path / "events"
+    created = pitchlog("create", store, "--history", table_path(odd_dir, "match_events"))
+    assert pitchlog("ingest-wide", pages, archive, "--history", table_path(odd_dir, "wide_events"))["known_matches"]
+    assert pitchlog("migrate", archive, store)["matches"] > created["matches"] > 0
+    assert pitchlog("merge-deliveries", table_path(odd_dir, "raw_events"), tmp_path / "current") == {"version": 1}
+
+
+def test_database_takes_its_properties_from_a_file(spark, pitchlog, tmp_path):
+    pages, properties = save_files(tmp_path / "pages", {"a.html": page()}), tmp_path / "connection.json"
+    properties.write_text('{"create": "true"}')
+    url = embedded_database_url(spark).removesuffix(";create=true")
+    assert pitchlog("ingest-database", pages, url, tmp_path / "journal", "--properties", properties)["new_events"] == 1
+
+
 def test_staging_and_loading_apart(pitchlog, odd_dir, tmp_path):
     captured = [table_path(odd_dir, name) for name in ("calendar_pages", "page_captures")]
     tables = tmp_path / "inbox", tmp_path / "event_store"

@@ -76,6 +76,13 @@ def test_later_runs_open_only_new_and_changed_files(spark, pages, store):
     assert report == replace(LATER_RUN, files=4, errors=0, new_matches=2, new_events=2, total_events=5)
 
 
+def test_each_match_can_be_loaded_from_one_sound_page_only(spark, store, tmp_path):
+    files = {"a.html": page(1, []), "b.html": page(1, [event()] * 2), "c.html": page(1), "d.html": page(2)}
+    report = ingest.ingest_folder(spark, save_files(tmp_path / "pages", files), store.location, once_per_match=True)
+    assert report == replace(FIRST_RUN, files=4, skipped=1)
+    assert column(store.newest().events(lineage=True), "file_path") == ["b.html", "b.html", "d.html"]
+
+
 def test_empty_folder_adds_nothing_and_an_absent_one_is_an_error(spark, store, tmp_path):
     assert ingest.ingest_folder(spark, save_files(tmp_path / "pages", {}), store.location) == IngestReport(*[0] * 7)
     with pytest.raises(FileNotFoundError):
@@ -199,6 +206,7 @@ def test_corrections_do_not_depend_on_load_order(spark, odd_dir, table, tiny_lim
     for period in reversed(equal_periods(deliveries, "received_at", 2)):
         corrections.merge_deliveries(table, deliveries.where(period))
     corrections.merge_deliveries(table, deliveries)
+    assert table.version == 2
     assert_rows(corrections.current_events(table), sql_rows(odd_dir, plain_sql("plans", "upsert_event_corrections")))
 
 
