@@ -1,11 +1,10 @@
 """The value of every action: how it changes the chances of soon scoring and of soon conceding.
 
-This follows Decroos, Bransen, Van Haaren and Davis, "Actions Speak Louder than Goals" (KDD 2019). Two
-models judge the state after each action. The state before it is the state after the previous action,
+This follows Decroos, Bransen, Van Haaren and Davis, "Actions Speak Louder than Goals" (KDD 2019). A
+model judges the state after each action. The state before it is the state after the previous action,
 seen from the other side if the other team acted. A tackle thus earns the danger it removed.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,24 +20,16 @@ from pitchlog.functions.football import (
     on_pitch,
     season,
 )
-from pitchlog.models.logistic import FIRST_TEST_DATE, Evaluation, count_examples, is_test, learn_chance, rounded
+from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, count_examples, is_test, learn_chances, rounded
 from pitchlog.operators.ordered import look_back
 
 # A goal within this many seconds counts as soon; an action longer ago no longer sets the state.
 HORIZON_SECONDS = 20
+SEQUELS = ("scores", "concedes", "neither")
 
 _CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id", "event_type")
 
 
-@dataclass(frozen=True)
-class ActionValues:
-    """Actions with their ``offensive_value`` and ``defensive_value``, and how well the two models did."""
-
-    rows: DataFrame
-    scoring: Evaluation
-    conceding: Evaluation
-
-
 def _states(events: DataFrame) -> DataFrame:
     """Timed team events with where they leave the ball, whether it was ``kept``, and whether they are ``valued``."""
     moved = is_type("Pass") & on_pitch("end")
@@ -70,8 +61,8 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_labels(states: DataFrame) -> DataFrame:
-    """The valued states other than goals, with whether their team soon ``scores`` or ``concedes``."""
+def _with_sequel(states: DataFrame) -> DataFrame:
+    """The valued states other than goals, with what soon follows for their team as ``sequel``."""
     is_goal = is_type("Goal", "OwnGoal")
     goal = F.when(is_goal, F.struct("team_id", "clock", is_type("OwnGoal").alias("own")))
     # Looking back along the negated id looks ahead in the match.
@@ -81,7 +72,7 @@ def _with_labels(states: DataFrame) -> DataFrame:
     return (
         look_back(rows, ["match_id"], serial="countdown", latest={"next_goal": goal})
         .where(~is_goal)
-        .withColumns({"scores": (soon & ours).eqNullSafe(True), "concedes": (soon & ~ours).eqNullSafe(True)})
+        .withColumn("sequel", F.when(soon & ours, "scores").when(soon, "concedes").otherwise("neither"))
     )
 
 
@@ -103,19 +94,17 @@ def _changes(states: DataFrame) -> DataFrame:
     )
 
 
-def value_actions(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> ActionValues:
-    """Value every dated, timed ball action, with models learned from the matches before ``first_test_date``."""
+def value_actions(events: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> Scored:
+    """Give every dated, timed ball action its ``offensive_value`` and ``defensive_value``."""
     states, features = _states(events), _features()
-    examples = _with_labels(states).withColumns(features).select("*", is_test(first_test_date))
-    counted = count_examples(examples, ["scores", "concedes"], list(features))
-    scoring, scoring_evaluation = learn_chance(counted, "scores", list(features))
-    conceding, conceding_evaluation = learn_chance(counted, "concedes", list(features))
+    examples = _with_sequel(states).withColumns(features).select("*", is_test(first_test_date))
+    counted = count_examples(examples, "sequel", list(features))
+    (scoring, conceding, _), evaluation = learn_chances(counted, "sequel", SEQUELS, list(features))
     chances = {
         "scoring": F.when(is_type("Goal"), 1.0).otherwise(scoring),
         "conceding": F.when(is_type("Goal"), 0.0).otherwise(conceding),
     }
-    rows = _changes(states.where("valued").withColumns(features).withColumns(chances))
-    return ActionValues(rows, scoring_evaluation, conceding_evaluation)
+    return Scored(_changes(states.where("valued").withColumns(features).withColumns(chances)), evaluation)
 
 
 def rate_players(action_values: DataFrame) -> DataFrame:

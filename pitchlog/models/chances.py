@@ -17,7 +17,7 @@ from pitchlog.functions.football import (
     season,
 )
 from pitchlog.functions.qualifiers import contains_pairs, has_key, with_qualifier_map
-from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, count_examples, is_test, learn_chance, rounded
+from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, count_examples, is_test, learn_chances, rounded
 
 GOAL_WIDTH_METRES = 7.32
 SPECIAL_PASS_TYPES = ("Chipped", "Cross", "Through")
@@ -27,7 +27,8 @@ _CONTEXT = ("id", "match_id", "match_date", "team_id", "player_id", "is_test")
 
 def _score(attempts: DataFrame, label: str, features: Mapping[str, Column], result: str) -> Scored:
     examples = attempts.withColumns({name: value.cast("double") for name, value in features.items()})
-    chance, evaluation = learn_chance(count_examples(examples, [label], list(features)), label, list(features))
+    counted = count_examples(examples, label, list(features))
+    (_, chance), evaluation = learn_chances(counted, label, (False, True), list(features))
     return Scored(examples.select(*_CONTEXT, label, chance.alias(result)), evaluation)
 
 

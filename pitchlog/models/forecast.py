@@ -2,14 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlog.analytics.matches import results, team_matches
 from pitchlog.functions.football import SHOTS, is_completed_pass, is_type
-from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, evaluate, is_test, linear
+from pitchlog.models.logistic import FIRST_TEST_DATE, Scored, is_test, learn_chances
 from pitchlog.operators.skew import salted_join
 from pitchlog.sources.scratch import materialize
 
@@ -57,31 +55,12 @@ def _examples(events: DataFrame, headers: DataFrame, first_test_date: date) -> D
     )
 
 
-def _fit(training: DataFrame, rows: int) -> list[Column]:
-    """The chances of the outcomes under a multinomial logistic model."""
-    regression = LogisticRegression(family="multinomial", regParam=_PRIOR_MATCHES / rows, maxIter=30, tol=1e-5)
-    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*STRENGTHS))))
-    odds = [
-        F.exp(linear(intercept, dict(zip(STRENGTHS, weights, strict=True))))
-        for intercept, weights in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
-    ]
-    return [one / sum(odds) for one in odds]
-
-
 def forecast_outcomes(events: DataFrame, headers: DataFrame, first_test_date: date = FIRST_TEST_DATE) -> Scored:
     """The three chances of every match from ``first_test_date`` on, learned from the matches before it.
 
     If training lacks one of the outcomes, each chance is a third.
     """
-    label = (F.array_position(F.lit(list(OUTCOMES)), F.col("winner")) - 1).cast("int")
-    examples = materialize(_examples(events, headers, first_test_date).withColumn("label", label))
-    training = examples.where(~F.col("is_test"))
-    seen = dict(training.groupBy("winner").count().collect())
-    chances = shares = [F.lit(1 / len(OUTCOMES))] * len(OUTCOMES)
-    if len(seen) == len(OUTCOMES):
-        rows = sum(seen.values())
-        chances, shares = _fit(training, rows), [F.lit(seen[outcome] / rows) for outcome in OUTCOMES]
-    of_truth = (F.get(F.array(*predicted), "label") for predicted in (chances, shares))
-    evaluation = evaluate("winner", examples.withColumn("count", F.lit(1)), *of_truth)
+    examples = materialize(_examples(events, headers, first_test_date)).withColumn("count", F.lit(1))
+    chances, evaluation = learn_chances(examples, "winner", OUTCOMES, STRENGTHS, prior_examples=_PRIOR_MATCHES)
     named = (chance.alias(f"p_{outcome}") for outcome, chance in zip(OUTCOMES, chances, strict=True))
     return Scored(examples.where("is_test").select("match_id", "winner", *named), evaluation)

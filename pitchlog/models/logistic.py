@@ -1,7 +1,7 @@
 """Logistic models that learn from earlier seasons and are judged on later ones."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 FIRST_TEST_DATE = date(2024, 7, 1)
 
 # Log odds are held within this bound, which keeps every chance strictly between 0 and 1.
-_MAX_LOG_ODDS = 20.0
+_MAX_LOG_ODDS = 12.0
 # Counted examples are few, so more tasks would only add overhead to each pass of a fit.
 _FITTING_TASKS = 4
 
@@ -31,12 +31,6 @@ def rounded(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
-def linear(intercept: float, weights: Mapping[str, float]) -> Column:
-    """Bounded log odds as a weighted sum of columns. Scoring then needs no model object in the tasks."""
-    total = sum((F.col(name) * float(weight) for name, weight in weights.items()), F.lit(float(intercept)))
-    return F.greatest(F.least(total, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-
-
 @dataclass(frozen=True)
 class Evaluation:
     """Mean log loss on the test rows, beside that of always predicting the training shares."""
@@ -54,42 +48,50 @@ class Scored:
     evaluation: Evaluation
 
 
-def evaluate(name: str, counted: DataFrame, chance_of_truth: Column, baseline_chance_of_truth: Column) -> Evaluation:
-    """Measure a model on the rows marked ``is_test``, each standing for ``count`` examples, and log the outcome."""
-    rows = F.sum("count")
-    losses = (F.sum(-F.log(chance) * F.col("count")) / rows for chance in (chance_of_truth, baseline_chance_of_truth))
-    evaluation = Evaluation(*counted.where("is_test").agg(F.zeroifnull(rows), *losses).first())
-    log.info("%s: %s", name, evaluation)
-    return evaluation
-
-
-def count_examples(examples: DataFrame, labels: Sequence[str], features: Sequence[str]) -> DataFrame:
+def count_examples(examples: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Equal examples as one row with their ``count``.
 
     With rounded features the grid bounds this table. The events are then read once, and the many passes
     of a fit cost the same however many events there are.
     """
-    return materialize(examples.groupBy("is_test", *labels, *features).count())
+    return materialize(examples.groupBy("is_test", label, *features).count()).coalesce(_FITTING_TASKS)
+
 
+def _fit(training: DataFrame, features: Sequence[str], penalty: float) -> list[Column]:
+    """Each outcome's chance as an expression over the features, so that scoring needs no model in the tasks."""
+    regression = LogisticRegression(family="multinomial", weightCol="count", regParam=penalty, maxIter=40, tol=1e-5)
+    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
+    odds = []
+    for intercept, weights in zip(model.interceptVector.tolist(), model.coefficientMatrix.toArray().tolist()):
+        log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
+        odds.append(F.exp(F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
+    return [one / sum(odds) for one in odds]
 
-def learn_chance(counted: DataFrame, label: str, features: Sequence[str]) -> tuple[Column, Evaluation]:
-    """Fit the chance of a boolean label on the counted examples not marked ``is_test``; evaluate it on the rest.
 
-    If training lacks either class the chance is one half.
+def _evaluate(test: DataFrame, chances: Sequence[Column], baseline: Sequence[Column]) -> Evaluation:
+    rows = F.sum("count")
+    of_truth = (F.get(F.array(*predicted), "label") for predicted in (chances, baseline))
+    losses = (F.sum(-F.log(chance) * F.col("count")) / rows for chance in of_truth)
+    return Evaluation(*test.agg(F.zeroifnull(rows), *losses).first())
+
+
+def learn_chances(
+    counted: DataFrame, label: str, outcomes: Sequence, features: Sequence[str], *, prior_examples: int = 1
+) -> tuple[list[Column], Evaluation]:
+    """The chance of each of a label's ``outcomes``, from rows that each stand for ``count`` examples.
+
+    The model is fitted on the rows not marked ``is_test``; its loss on the others is logged and returned.
+    A ridge penalty weighs like ``prior_examples`` in which the features made no difference. If training
+    lacks one of the outcomes, all get the same chance.
     """
-    training = counted.where(~F.col("is_test"))
+    numbered = counted.withColumn("label", (F.array_position(F.lit(list(outcomes)), F.col(label)) - 1).cast("int"))
+    training = numbered.where(~F.col("is_test"))
     seen = dict(training.groupBy(label).agg(F.sum("count")).collect())
-    chance = baseline = F.lit(0.5)
-    if len(seen) == 2:
+    chances = shares = [F.lit(1 / len(outcomes))] * len(outcomes)
+    if len(seen) == len(outcomes):
         rows = sum(seen.values())
-        columns = {"label": F.col(label).cast("double"), "features": array_to_vector(F.array(*features))}
-        examples = training.withColumns(columns).coalesce(_FITTING_TASKS)
-        # The penalty is a unit normal prior on the weights: it tames separable data and fades with size.
-        model = LogisticRegression(weightCol="count", regParam=1 / rows, maxIter=40).fit(examples)
-        chance = 1 / (1 + F.exp(-linear(model.intercept, dict(zip(features, model.coefficients, strict=True)))))
-        baseline = F.lit(seen[True] / rows)
-
-    def of_truth(predicted: Column) -> Column:
-        return F.when(F.col(label), predicted).otherwise(1 - predicted)
-
-    return chance, evaluate(label, counted, of_truth(chance), of_truth(baseline))
+        chances = _fit(training, features, prior_examples / rows)
+        shares = [F.lit(seen[outcome] / rows) for outcome in outcomes]
+    evaluation = _evaluate(numbered.where("is_test"), chances, shares)
+    log.info("%s: %s", label, evaluation)
+    return chances, evaluation

@@ -98,8 +98,7 @@ def test_forecast_learns_strength_from_earlier_days_only(spark):
 
 def test_action_values_reward_goals_and_winning_the_ball(spark, large_dir):
     values = action_values.value_actions(read_table(spark, large_dir, "match_events"))
-    assert values.scoring.loss < values.scoring.baseline_loss
-    assert values.conceding.loss < values.conceding.baseline_loss
+    assert values.evaluation.loss < 0.95 * values.evaluation.baseline_loss
     rows = values.rows.toArrow().to_pandas()
     rows["value"] = rows.offensive_value + rows.defensive_value
     means = rows.groupby("event_type").value.mean()
