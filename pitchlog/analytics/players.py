@@ -56,11 +56,9 @@ def top_scorers(events: DataFrame, headers: DataFrame, places: int = 10) -> Data
         .groupBy(*league, "player_id")
         .agg(F.sum("goals").alias("goals"), F.sum("penalties").alias("penalties"))
     )
-    # Places are worked out on the few distinct goal counts of a league, however many players share them.
-    better = Window.partitionBy(*league).orderBy(F.desc("goals")).rowsBetween(Window.unboundedPreceding, -1)
-    place = (F.zeroifnull(F.sum("count").over(better)) + 1).cast("int")
-    leading = scorers.groupBy(*league, "goals").count().withColumn("place", place).where(F.col("place") <= places)
-    return scorers.join(leading, [*league, "goals"]).select(*scorers.columns, "place")
+    # Spark applies this limit in every task before the shuffle, so a large league sends on only its leaders.
+    place = F.rank().over(Window.partitionBy(*league).orderBy(F.desc("goals")))
+    return scorers.withColumn("place", place).where(F.col("place") <= places)
 
 
 def minutes_played(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.catalog import all_queries
+from pitchlog.events import qualifier_usage, wide
 from pitchlog.events.browse import run_sql
 from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.calendars import DEFAULT_SITE
@@ -22,9 +23,10 @@ from pitchlog.plans.intake import IngestReport
 from pitchlog.schemas import INPUT_TABLES, ddl, no_rows
 from pitchlog.sources.database import EventDatabase
 from pitchlog.sources.event_store import EventStore
+from pitchlog.sources.files import Folder
 from pitchlog.sources.inbox import Inbox
 from pitchlog.sources.page_folder import PageFolder
-from pitchlog.sources.quarantine import quarantined_pages
+from pitchlog.sources.quarantine import quarantined_pages, quarantined_rows
 from pitchlog.sources.tables import read_as
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.sources.wide_archive import WideArchive
@@ -50,6 +52,7 @@ ARGUMENTS = {
     "journal": "location for rejected pages and run reports",
     "name": "which query to run",
     "once_per_match": "load only one page of a new match that was saved under several names",
+    "packed": "location that pack wrote to",
     "pages": "folder of saved match pages",
     "part": "what to read from the table",
     "properties": "JSON file of JDBC connection properties, such as user and password",
@@ -66,6 +69,7 @@ CHOICES = {
     "part": {
         "reports": VersionedTable.reports,
         "quarantine": quarantined_pages,
+        "quarantined-rows": quarantined_rows,
         "current-events": corrections.current_events,
         "deliveries": read_deliveries,
         "scoreboard": read_scoreboard,
@@ -215,6 +219,19 @@ def export(spark: SparkSession, store: str, aliases: str, target: str) -> dict[s
     return {"folder": export_by_team(events, read_as(spark, aliases, "team_aliases"), target)}
 
 
+@command
+def widen(spark: SparkSession, store: str) -> DataFrame:
+    """The events with one text column for every qualifier key that occurs."""
+    events = EventStore.open(spark, store).events()
+    return wide.to_wide(events, wide.discover_columns(events))
+
+
+@command
+def promote(spark: SparkSession, store: str) -> DataFrame:
+    """The events with their most queried qualifiers as typed columns, on which filters are cheap."""
+    return qualifier_usage.promote(EventStore.open(spark, store).events())
+
+
 @command
 def pack(spark: SparkSession, pages: str, target: str) -> DataFrame:
     """Pack a page folder into a few large files, storing equal content once."""
@@ -223,6 +240,14 @@ def pack(spark: SparkSession, pages: str, target: str) -> DataFrame:
     return packed.summary()
 
 
+@command
+def unpack(spark: SparkSession, packed: str, target: str) -> dict[str, int]:
+    """Restore packed pages, byte for byte, to a new folder."""
+    if Folder(spark, target).exists():
+        raise FileExistsError(target)
+    return {"files": PageFolder(spark, target).write(PageArchive(spark, packed).files())}
+
+
 @command
 def watch_pages(spark: SparkSession, pages: str, store: str, *, every: str | None = None) -> StreamingQuery:
     """Load match pages into the event table as they arrive in a folder."""

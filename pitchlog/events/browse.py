@@ -40,7 +40,12 @@ def completed_passes(events: DataFrame, team_name: str, pass_length: str) -> Dat
 
 
 def preview(events: DataFrame, event_type: str, rows: int = 1000) -> DataFrame:
-    """The first events of a type, by id, with all their columns. The result's shape is logged."""
+    """The first events of a type, by id, with all their columns. The result's shape is logged.
+
+    A scan of two columns finds the last id to show. The other columns are then read only where
+    Parquet's statistics allow such low ids.
+    """
     of_type = events.where(is_type(event_type))
-    log.info("Preview of %s: %d rows, %d columns", event_type, of_type.limit(rows).count(), len(events.columns))
-    return of_type.orderBy("id").limit(rows)
+    found, last_id = of_type.select("id").orderBy("id").limit(rows).agg(F.count("*"), F.max("id")).first()
+    log.info("Preview of %s: %d rows, %d columns", event_type, found, len(events.columns))
+    return of_type.where(F.col("id") <= F.lit(last_id)).orderBy("id").limit(rows)

@@ -97,6 +97,7 @@ class EventStore(VersionedTable):
             for dataset in ("history", "events", "matches", "retired"):
                 self.clear(dataset)
             self._write_by_match(events)
+            self.consolidate()
 
     def _require_no_ids(self) -> None:
         if "last_id" in self.state:

@@ -136,6 +136,15 @@ class VersionedTable:
             parts = self._datasets.get(dataset, [])
             self._datasets[dataset] = [] if buckets is None else [p for p in parts if p["bucket"] not in buckets]
 
+    def consolidate(self) -> None:
+        """Rewrite each unbucketed dataset that has grown by several appends as one folder."""
+        with self.transaction():
+            for dataset, parts in list(self._datasets.items()):
+                if len(parts) > 1 and "bucket" not in parts[0]:
+                    rows = self.spark.read.parquet(*self.locations(dataset), mergeSchema=True)
+                    self.clear(dataset)
+                    self.append(dataset, rows)
+
     def reports(self) -> DataFrame:
         """The report of every run that left one, with the version it published."""
         manifests = self.spark.read.schema("version bigint, report map<string,bigint>").json(

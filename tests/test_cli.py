@@ -39,6 +39,8 @@ def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
     assert pitchlog("remove-copies", store)["events"] == 1
     headers = pitchlog("sql", store, "SELECT player_name FROM match_events WHERE qualifiers['BodyPart'] = 'Head'")
     assert "Åsa Test" in headers
+    assert "q_bodypart" in pitchlog("widen", store)
+    assert "pass_length" in pitchlog("promote", store)
 
     save_files(tmp_path / "pages", {"revised.html": page(1, [event(kind="Goal")] * 3)})
     assert pitchlog("refresh", pages, store)["events"] == 3
@@ -50,6 +52,8 @@ def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
     assert "files -> 2" in pitchlog("show", "reports", store)
     assert "/teams-" in pitchlog("export", store, table_path(odd_dir, "team_aliases"), tmp_path / "export")["folder"]
     assert "revised.html" in pitchlog("pack", pages, tmp_path / "packed")
+    assert pitchlog("unpack", tmp_path / "packed", tmp_path / "restored") == {"files": 3}
+    assert (tmp_path / "restored" / "again.html").read_bytes() == goal
 
 
 def test_from_older_stores_to_the_event_table(pitchlog, odd_dir, tmp_path):

@@ -72,3 +72,11 @@ def test_no_window_holds_all_events_of_a_match(session, data_dir, plan_of, name)
     windows = re.findall(r"windowspecdefinition\(([^()]*?) id#\d+L ASC", plan_of(QUERIES[name](session, data_dir)))
     assert windows
     assert all("_id_block" in partition for partition in windows)
+
+
+def test_preview_reads_its_wide_columns_for_low_ids_only(session, data_dir, plan_of):
+    assert "LessThanOrEqual(id," in plan_of(QUERIES["pass_preview"](session, data_dir))
+
+
+def test_scorers_are_cut_down_before_a_league_is_gathered(session, data_dir, plan_of):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES["season_top_scorers"](session, data_dir)))

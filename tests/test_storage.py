@@ -2,8 +2,10 @@
 
 import os
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def test_slower_of_two_writers_fails(spark, table):
     assert numbers(table) == [7]
 
 
+def test_consolidating_keeps_the_rows_in_one_folder(spark, table):
+    for number in range(3):
+        table.append("numbers", spark.range(number, number + 1))
+    table.consolidate()
+    assert (numbers(table), len(table.locations("numbers")), len(table.unused_folders())) == ([0, 1, 2], 1, 3)
+
+
 def test_absent_and_foreign_folders_are_not_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         EventStore.open(spark, str(tmp_path / "mistyped"))
@@ -82,6 +91,16 @@ def test_replacing_and_compacting_never_reuse_an_id(spark, store):
     assert (sorted(map(tuple, store.matches().collect())), store.last_id) == ([(1, 2), (2, 1)], 7)
 
 
+def test_files_cover_ranges_of_matches_and_are_sorted_by_type(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    EventStore.create(session, str(tmp_path)).copy_history(read_table(session, data_dir, "match_events"))
+    parts = [pq.read_table(path).to_pydict() for path in sorted(tmp_path.glob("data/events-*/*.parquet"))]
+    assert len(parts) > 1
+    assert all(max(one["match_id"]) <= min(following["match_id"]) for one, following in pairwise(parts))
+    assert all(part["event_type"] == sorted(part["event_type"], key=lambda name: name or "") for part in parts)
+
+
 def test_absent_store_is_empty_but_a_damaged_one_is_an_error(spark, tmp_path):
     assert known_match_ids(spark, str(tmp_path)).collect() == []
     # Damaged on purpose.
