@@ -59,7 +59,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pitchlog").setLevel(logging.INFO)
 
-    result = function(spark or build_session(), **arguments)
+    try:
+        result = function(spark or build_session(), **arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"pitchlog: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:

@@ -244,7 +244,7 @@ def pack(spark: SparkSession, pages: str, target: str) -> DataFrame:
 def unpack(spark: SparkSession, packed: str, target: str) -> dict[str, int]:
     """Restore packed pages, byte for byte, to a new folder."""
     if Folder(spark, target).exists():
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     return {"files": PageFolder(spark, target).write(PageArchive(spark, packed).files())}
 
 

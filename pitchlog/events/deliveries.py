@@ -7,7 +7,7 @@ from pitchlog.events.headers import current_headers
 from pitchlog.functions.football import player_key
 from pitchlog.functions.qualifiers import FLAG_VALUE, OVERRIDE_NAMES, overridden, unique_keys
 from pitchlog.functions.text import leading_date
-from pitchlog.operators.skew import salted_join
+from pitchlog.operators.skew import SaltedRows
 
 # Event columns and where a delivery holds them.
 DELIVERY_PATHS = {
@@ -77,7 +77,8 @@ def resolve_names(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
     events = deliveries.select("delivery_id", "match_id", "player_id", "team_id").distinct()
     is_away, is_home = (F.col("team_id") == F.col(f"{side}_team_id") for side in ("away", "home"))
     entry = (F.array_position("player_keys", player_key(F.col("player_id"))) - 1).cast("int")
-    return salted_join(events, lookups, ["match_id"], "left", spread_by=["delivery_id"]).select(
+    by_match = SaltedRows(events, ["match_id"], ["delivery_id"], counts=deliveries.groupBy("match_id").count())
+    return by_match.join(lookups, "left").select(
         "delivery_id",
         "match_id",
         "match_date",

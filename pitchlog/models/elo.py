@@ -59,7 +59,7 @@ def _rate_by_joins(pairings: DataFrame) -> DataFrame:
         own = ratings.select("team_id", "rating")
         games = pairings.where(F.col("month_start") == month)
         rated = salted_join(games, own, ["team_id"], spread_by=["opponent_id"])
-        # Every pairing also occurs the other way round, and that row has the opponent's rating.
+        # Every pairing also occurs with its teams exchanged, and that row has the opponent's rating.
         mirrored = rated.select("opponent_id", "team_id", "rating").toDF("team_id", "opponent_id", "opposing")
         surprise = F.col("score") - F.col("matches") * _expected_score(F.col("rating"), F.col("opposing"))
         changes = (

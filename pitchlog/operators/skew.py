@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 200_000
+# Pieces are much smaller than a task, so that it does not matter when a few of them hash to the same one.
+ROWS_PER_PIECE = 20_000
 # A key outside the largest this many holds under a ten-thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4096
@@ -27,17 +28,17 @@ class SaltedRows:
         keys: Sequence[str],
         spread_by: Sequence[str],
         *,
-        rows_per_task: int | None = None,
+        rows_per_piece: int | None = None,
         counts: DataFrame | None = None,
     ):
-        rows_per_task = rows_per_task or ROWS_PER_TASK
+        rows_per_piece = rows_per_piece or ROWS_PER_PIECE
         counts = rows.groupBy(*keys).count() if counts is None else counts
         self._rows = rows
         self._keys = list(keys)
         self._spread_by = list(spread_by)
-        pieces = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_PIECES)).cast("int")
+        pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")
         self._hot_keys = (
-            counts.where(F.col("count") > rows_per_task)
+            counts.where(F.col("count") > rows_per_piece)
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
             .select(F.xxhash64(*keys).alias("_key_hash"), pieces.alias("_pieces"))

@@ -8,8 +8,8 @@ from pitchlog.operators.skew import SaltedRows
 CONTENTS_SCHEMA = "content_sha256 string, size_bytes bigint, content binary"
 PATHS_SCHEMA = "file_path string, modified_at timestamp_ntz, content_sha256 string"
 
-# Restored rows carry whole pages, so a task should get far fewer of them than of ordinary rows.
-_COPIES_PER_TASK = 2000
+# Restored rows carry whole pages, so a piece should get far fewer of them than of ordinary rows.
+_COPIES_PER_PIECE = 2000
 
 
 class PageArchive:
@@ -33,7 +33,7 @@ class PageArchive:
 
     def files(self) -> DataFrame:
         """Every packed file again, byte for byte."""
-        paths = SaltedRows(self.paths(), ["content_sha256"], ["file_path"], rows_per_task=_COPIES_PER_TASK)
+        paths = SaltedRows(self.paths(), ["content_sha256"], ["file_path"], rows_per_piece=_COPIES_PER_PIECE)
         return paths.join(self.contents()).select("file_path", "modified_at", "content")
 
     def summary(self) -> DataFrame:

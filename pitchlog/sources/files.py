@@ -51,7 +51,7 @@ class Folder:
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+            raise FileExistsError(f"{self.location}/{name} has already been written by another job")
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a subfolder with a new, random name that goes away when the application ends."""

@@ -4,10 +4,11 @@ The history is handed over in periods, oldest first. After each one the job is s
 arrived and stops, so every later period is a restart from the checkpoint.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,16 +24,15 @@ _ROWS_PER_STATE_PARTITION = 20_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def _session_with(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of the session with some settings changed. The caller's session stays as it is."""
+    copy = spark.newSession()
+    set_at_run_time = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for name, value in {**set_at_run_time, **changes}.items():
+        # A session may list settings of the whole application, which it refuses to take again.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    return copy
 
 
 def replay_tables(
@@ -43,16 +43,13 @@ def replay_tables(
     spark = times.sparkSession
     # Adaptive execution cannot merge state partitions, but a replay knows its size beforehand.
     partitions = min(int(spark.conf.get(_PARTITIONS)), times.count() // _ROWS_PER_STATE_PARTITION + 2)
-    settings = {_PARTITIONS: str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    session = _session_with(spark, {_PARTITIONS: partitions, "spark.sql.streaming.noDataMicroBatches.enabled": False})
     feeds = {name: scratch_path(spark, f"{name}-feed") for name in tables}
     for period in equal_periods(times, time, periods):
         for name, rows in tables.items():
             rows.where(period).write.parquet(feeds[name], mode="append")
-        # A stream copies the session's settings when it starts.
-        with _settings(spark, settings):
-            # The files of one period are in no order, so they have to form a single batch.
-            query = start(*(read_feed(spark, feeds[name], name, max_bytes_per_batch=None) for name in tables))
-        query.awaitTermination()
+        # The files of one period are in no order, so they have to form a single batch.
+        start(*(read_feed(session, feeds[name], name, max_bytes_per_batch=None) for name in tables)).awaitTermination()
 
 
 def replay_files(files: DataFrame, start: Callable[[DataFrame], StreamingQuery], periods: int = PERIODS) -> None:
@@ -62,11 +59,11 @@ def replay_files(files: DataFrame, start: Callable[[DataFrame], StreamingQuery],
     of their path, and the stream gets path and time back from an index.
     """
     spark = files.sparkSession
-    folder = PageFolder(spark, scratch_path(spark, "landing"))
+    session = _session_with(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
+    folder = PageFolder(session, scratch_path(spark, "landing"))
     landing_name = F.concat(F.sha1("file_path"), F.lit(".html"))
     index = materialize(files.select(landing_name.alias("landed_as"), "file_path", "modified_at"))
     for period in equal_periods(index, "modified_at", periods):
         folder.write(files.where(period).withColumn("file_path", landing_name))
         landed = folder.watch(max_bytes_per_batch=None).select(F.col("file_path").alias("landed_as"), "content")
-        with _settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
-            start(landed.join(index.where(period), "landed_as").drop("landed_as")).awaitTermination()
+        start(landed.join(index.where(period), "landed_as").drop("landed_as")).awaitTermination()

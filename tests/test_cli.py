@@ -31,6 +31,11 @@ def test_every_command_explains_itself(capsys, name):
     assert COMMANDS[name].__doc__ in capsys.readouterr().out
 
 
+def test_mistyped_table_is_a_plain_error(pitchlog, tmp_path):
+    with pytest.raises(SystemExit, match="There is no table"):
+        pitchlog("sql", tmp_path / "mistyped", "SELECT 1")
+
+
 def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
     goal = page(1, [event(qualifier("BodyPart", "Head"), kind="Goal")])
     pages, store = save_files(tmp_path / "pages", {"a.html": goal, "again.html": goal}), tmp_path / "event_store"

@@ -78,7 +78,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 16)
     rows = session.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    joined = SaltedRows(rows, ["key"], ["id"], rows_per_task=50).join(session.range(9000).toDF("key"))
+    joined = SaltedRows(rows, ["key"], ["id"], rows_per_piece=50).join(session.range(9000).toDF("key"))
     sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert sizes.total() == 9000
     assert max(sizes.values()) < 1000

@@ -13,6 +13,7 @@ from pitchlog.sources.page_folder import PageFolder
 from pitchlog.sources.quarantine import quarantined_pages
 from pitchlog.streaming import calendars, deliveries, momentum, scoreboard
 from pitchlog.streaming.pages import start_page_ingest
+from pitchlog.streaming.replay import replay_tables
 from pitchlog.streaming.runner import read_feed
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows, column, sql_rows, table_rows
@@ -75,6 +76,20 @@ def test_watched_pages_load_once_through_a_crash(spark, store, tmp_path, crash_a
     assert [row.report["files"] for row in current.reports().orderBy("version").collect()] == [3, 2]
 
 
+def test_replay_inherits_settings_and_leaves_them_alone(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    before, zones = session.conf.getAll, []
+
+    def start(stream):
+        zones.append(stream.sparkSession.conf.get("spark.sql.session.timeZone"))
+        return deliveries.start_distinct_deliveries(stream, table)
+
+    history = frame(session, "raw_events", [delivery(1, 0), delivery(2, 5)])
+    replay_tables({"raw_events": history}, "received_at", start, periods=2)
+    assert (zones, session.conf.getAll, table.newest().version) == (["Asia/Tokyo"] * 2, before, 2)
+
+
 def test_no_delivery_is_dropped_for_coming_out_of_order(table, arrive):
     new, old = delivery(1, 10**6), delivery(2, 0)
     for rows in ([new, new], [old], [old, new]):
