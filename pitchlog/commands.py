@@ -18,7 +18,7 @@ from pitchlog.pages.inventory import visible_pages
 from pitchlog.plans import corrections, repairs, staging, weekly
 from pitchlog.plans.export import export_by_team
 from pitchlog.plans.history import migrate_archive, set_up_store
-from pitchlog.plans.ingest import ingest_folder, ingest_folder_to_database, ingest_folder_wide
+from pitchlog.plans.ingest import ingest_folder, ingest_folder_to_database, ingest_folder_wide, retry_quarantine
 from pitchlog.plans.intake import IngestReport
 from pitchlog.schemas import INPUT_TABLES, ddl, no_rows
 from pitchlog.sources.database import EventDatabase
@@ -158,6 +158,12 @@ def drain(spark: SparkSession, inbox: str, store: str) -> dict[str, int]:
     return weekly.drain(Inbox.open(spark, inbox), EventStore(spark, store).match_ids()).report
 
 
+@command
+def retry(spark: SparkSession, store: str) -> dict[str, int]:
+    """Judge the quarantined pages again, and load those that now pass."""
+    return retry_quarantine(EventStore.open(spark, store))
+
+
 @command
 def migrate(spark: SparkSession, archive: str, store: str) -> dict[str, int]:
     """Append the wide archive's matches that the event table lacks."""

@@ -1,4 +1,4 @@
-"""Joins that spread the rows of a hot key over many tasks."""
+"""Joins and shuffles that spread the rows of a hot key over many tasks."""
 
 from collections.abc import Sequence
 
@@ -52,11 +52,19 @@ class SaltedRows:
         if self._hot_keys.num_rows == 0:
             return self._rows.join(partners, self._keys, how)
         key_types = {key: F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys}
-        salt = F.pmod(F.hash(*self._spread_by), F.col("_pieces"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        dealt = self._with_pieces(self._rows).withColumn("_salt", salt)
         copied = self._with_pieces(partners.withColumns(key_types)).withColumn("_salt", every_salt)
-        return dealt.drop("_pieces").join(copied.drop("_pieces"), [*self._keys, "_salt"], how).drop("_salt")
+        return self._dealt().join(copied.drop("_pieces"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def partitioned(self) -> DataFrame:
+        """The rows with each ordinary key in one partition, and each hot key in several."""
+        if self._hot_keys.num_rows == 0:
+            return self._rows.repartition(*self._keys)
+        return self._dealt().repartition(*self._keys, "_salt").drop("_salt")
+
+    def _dealt(self) -> DataFrame:
+        salt = F.pmod(F.hash(*self._spread_by), F.col("_pieces"))
+        return self._with_pieces(self._rows).withColumn("_salt", salt).drop("_pieces")
 
     def _with_pieces(self, side: DataFrame) -> DataFrame:
         hot_keys = F.broadcast(side.sparkSession.createDataFrame(self._hot_keys))

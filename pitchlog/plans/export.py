@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.events.team_names import with_canonical_name
 from pitchlog.functions.qualifiers import with_qualifier_map
+from pitchlog.operators.skew import SaltedRows
 from pitchlog.schemas import EVENT_TABLE, ddl
 from pitchlog.sources.versioned import VersionedTable
 
@@ -17,20 +18,17 @@ def _folder_name(team: Column) -> Column:
     return F.concat_ws("-", readable, F.substring(F.sha1(team), 1, 20))
 
 
-def export_by_team(events: DataFrame, aliases: DataFrame, location: str) -> str:
+def export_by_team(events: DataFrame, aliases: DataFrame, location: str, rows_per_file: int = 250_000) -> str:
     """Export under canonical team names and return the folder that holds the team folders.
 
     Every line has the exact name in ``team``. The export takes the place of an earlier one at this
     location in a single step, once it is complete.
     """
     team = F.coalesce(F.nullif(F.col("team"), F.lit("")), F.lit(UNKNOWN_TEAM))
-    rows = (
-        with_canonical_name(events, aliases, "team_name", "team")
-        .withColumn("team", team)
-        .withColumn("folder", _folder_name(F.col("team")))
-        # Small teams get one file each, while a large team is split over as many tasks as it needs.
-        .hint("rebalance", "folder")
-    )
+    named = with_canonical_name(events, aliases, "team_name", "team").withColumn("team", team)
+    # Small teams get one file each, while a large team is split over as many tasks as it needs.
+    by_team = SaltedRows(named, ["team"], ["id"], rows_per_piece=rows_per_file).partitioned()
+    rows = by_team.withColumn("folder", _folder_name(F.col("team")))
     table = VersionedTable(events.sparkSession, location)
     with table.transaction():
         table.clear("teams")

@@ -5,27 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.pages.inventory import visible_pages
-from pitchlog.pages.match_pages import flatten_events, one_page_per_match, rejected_pages
-from pitchlog.plans.intake import decode
+from pitchlog.plans.ingest import load_first_sound_pages
 from pitchlog.sources.event_store import EventStore
-from pitchlog.sources.quarantine import quarantine_pages
-from pitchlog.sources.scratch import checkpoint
 from pitchlog.streaming.runner import start_updating
 
 
 def _load_batch(store: EventStore, pages: DataFrame) -> None:
-    decoded = decode(pages)
-    earliest = one_page_per_match(decoded, first_by=F.struct("modified_at", "file_path"))
-    new = checkpoint(earliest.join(store.match_ids(), "match_id", "left_anti"))
-    files, errors = decoded.agg(F.count("*"), F.count("reason")).first()
-    new_matches, new_events = new.agg(F.count("*"), F.zeroifnull(F.sum(F.size("events")))).first()
-    with store.transaction() as report:
-        if errors:
-            quarantine_pages(store, rejected_pages(decoded))
-        if new_events:
-            store.append_events(flatten_events(new), checkpointed=True)
-        skipped = files - errors - new_matches
-        report.update(files=files, skipped=skipped, errors=errors, new_matches=new_matches, new_events=new_events)
+    load_first_sound_pages(store, pages, first_by=F.struct("modified_at", "file_path"))
 
 
 def start_page_ingest(files: DataFrame, store: EventStore, every: str | None = None) -> StreamingQuery:

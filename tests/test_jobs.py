@@ -16,7 +16,7 @@ from pitchlog.sources.database import EventDatabase, embedded_database_url
 from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.files import Folder
 from pitchlog.sources.inbox import Inbox
-from pitchlog.sources.quarantine import quarantined_pages, quarantined_rows
+from pitchlog.sources.quarantine import quarantine_pages, quarantined_pages, quarantined_rows
 from pitchlog.sources.tables import read_table, table_path
 from pitchlog.sources.wide_archive import WideArchive
 from tests.support.compare import assert_rows, column, rows_of, sql_rows
@@ -175,6 +175,17 @@ def test_inbox_is_kept_when_the_append_fails(store, inbox, monkeypatch):
     assert_rows(inbox.newest().pages(), waiting)
 
 
+def test_quarantined_pages_load_once_a_rule_is_relaxed(spark, store):
+    # The first three stand for pages that an earlier, stricter rule refused.
+    refused = [("a.html", page(1)), ("a.html", page(2)), ("b.html", page(2)), ("junk.html", b"junk")]
+    rows = spark.createDataFrame(refused, "file_path string, content binary")
+    quarantine_pages(store, rows.selectExpr("*", "NULL::BIGINT AS match_id", "'CONSTRAINT' AS reason"))
+    reports = [ingest.retry_quarantine(store) for _ in range(2)]
+    assert [(run["files"], run["new_matches"], run["errors"]) for run in reports] == [(4, 2, 1), (1, 0, 1)]
+    assert column(store.events(), "match_id") == [1, 2]
+    assert quarantined_pages(store).select("file_path", "reason").collect() == [("junk.html", "NO_ARGS")]
+
+
 def test_draining_keeps_exactly_the_sound_new_pages(spark, inbox):
     known_ids = spark.range(3, 4).toDF("match_id")
     assert [weekly.drain(inbox, known_ids).report["files_cleared"] for _ in range(2)] == [2, 0]
@@ -214,7 +225,8 @@ def test_export_round_trips_and_replaces_the_earlier_one(spark, odd_dir, store,
     store.attach_history(table_path(odd_dir, "match_events"))
     aliases = read_table(spark, odd_dir, "team_aliases")
     export.export_by_team(event_frame(spark, [{"team_name": "Gone"}]), aliases, table.location)
-    folder = Path(export.export_by_team(store.events(), aliases, table.location).removeprefix("file:"))
+    written = export.export_by_team(store.events(), aliases, table.location, rows_per_file=20)
+    folder = Path(written.removeprefix("file:"))
     assert_rows(export.read_export(spark, table.location).drop("team"), rows_of(store.events()))
     for team_folder in folder.glob("folder=*"):
         lines = [json.loads(line) for part in team_folder.glob("*.json") for line in part.read_bytes().splitlines()]
