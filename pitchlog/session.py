@@ -13,6 +13,8 @@ SETTINGS = {
     # Long streams checkpoint every batch; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     LISTING_TASKS_SETTING: "256",
+    # Lets a page that both repeats a key and has a fault get its exact reason.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

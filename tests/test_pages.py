@@ -12,6 +12,7 @@ from pitchlog.events.wide import name_columns
 from pitchlog.functions.qualifiers import unique_keys, with_qualifier_map
 from pitchlog.functions.text import plain_number, staged_file_name
 from pitchlog.pages.match_pages import parse_pages
+from pitchlog.session import SETTINGS
 from tests.support.made_up_pages import PAGE_CASES, event, page, qualifier
 from tests.support.page_rules import free_keys
 
@@ -72,6 +73,16 @@ def test_last_of_repeated_keys_counts(parsed):
     assert parsed["repeated player key"].events[0].player_name == "Later Name"
 
 
+def test_repeated_keys_beside_a_misfit_under_the_command_line_settings(spark):
+    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    session.conf.set(setting, SETTINGS[setting])
+    pages = {
+        "sound": page().replace(b'"home"', b'"home": "North", "home"'),
+        "faulty": page(events=[event(qualifier("A", 77)), 7]).replace(b"77}", b'77, "value": 2}'),
+    }
+    assert {name: row.reason for name, row in parse(session, pages).items()} == {"sound": None, "faulty": "BAD_EVENT"}
+
+
 def test_large_ids_stay_exact(spark):
     large = 2**62 + 1
     decoded = parse(spark, {"a": page(large, [event(teamId=large)], home={"teamId": large, "name": "Big"})})["a"]
