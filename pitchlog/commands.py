@@ -14,7 +14,6 @@ from pitchlog.events.browse import run_sql
 from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.calendars import DEFAULT_SITE
 from pitchlog.pages.header_table import build_header_table
-from pitchlog.pages.inventory import visible_pages
 from pitchlog.plans import corrections, repairs, staging, weekly
 from pitchlog.plans.export import export_by_team
 from pitchlog.plans.history import migrate_archive, set_up_store
@@ -176,7 +175,7 @@ def migrate(spark: SparkSession, archive: str, store: str) -> dict[str, int]:
 def refresh(spark: SparkSession, pages: str, store: str) -> dict[str, int]:
     """Replace stored matches by their newest sound page."""
     events = EventStore.open(spark, store)
-    repairs.refresh_matches(visible_pages(PageFolder(spark, pages).files()), events)
+    repairs.refresh_matches(PageFolder(spark, pages).files(only_pages=True), events)
     return _size(events)
 
 
@@ -207,7 +206,7 @@ def headers(spark: SparkSession, pages: str, *, calendars: str | None = None) ->
     """Build the table of match headers from a page folder. Competitions need the calendars."""
     name = "calendar_pages"
     weeks = read_as(spark, calendars, name) if calendars else no_rows(spark, ddl(INPUT_TABLES[name]))
-    return build_header_table(visible_pages(PageFolder(spark, pages).files()), weeks)
+    return build_header_table(PageFolder(spark, pages).files(only_pages=True), weeks)
 
 
 @command

@@ -10,7 +10,7 @@ import pytest
 from pitchlog.operators.periods import equal_periods
 from pitchlog.pages.inventory import inbox_pages
 from pitchlog.plain_sql import plain_sql
-from pitchlog.plans import corrections, export, history, ingest, repairs, staging, weekly
+from pitchlog.plans import corrections, export, history, ingest, intake, repairs, staging, weekly
 from pitchlog.plans.intake import IngestReport
 from pitchlog.sources.database import EventDatabase, embedded_database_url
 from pitchlog.sources.event_store import EventStore
@@ -76,6 +76,19 @@ def test_later_runs_open_only_new_and_changed_files(spark, pages, store):
     assert report == replace(LATER_RUN, files=4, errors=0, new_matches=2, new_events=2, total_events=5)
 
 
+def test_page_that_is_completed_during_a_run_is_not_loaded_twice(spark, store, tmp_path, monkeypatch):
+    store.copy_history(event_frame(spark, [{"match_id": 1}]))
+    pages, decode = save_files(tmp_path / "pages", {"a.html": page(1)[:99]}), intake.decode
+
+    def complete_then_decode(rows, **options):
+        save_files(Path(pages), {"a.html": page(1)})
+        return decode(rows, **options)
+
+    monkeypatch.setattr(intake, "decode", complete_then_decode)
+    report = ingest.ingest_folder(spark, pages, store.location)
+    assert (report.skipped, report.total_events) == (1, 1)
+
+
 def test_each_match_can_be_loaded_from_one_sound_page_only(spark, store, tmp_path):
     files = {"a.html": page(1, []), "b.html": page(1, [event()] * 2), "c.html": page(1), "d.html": page(2)}
     report = ingest.ingest_folder(spark, save_files(tmp_path / "pages", files), store.location, once_per_match=True)
