@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import with_qualifier_map
 from pitchlog.operators.ordered import number_as_they_stand
+from pitchlog.operators.skew import thin_out
 from pitchlog.schemas import EVENT_TABLE, INPUT_TABLES, ddl, no_rows
 from pitchlog.sources.scratch import checkpoint
 from pitchlog.sources.versioned import VersionedTable
@@ -48,8 +49,10 @@ class EventStore(VersionedTable):
         """Each stored ``match_id`` with its number of ``events``."""
         return self._index().groupBy("match_id").agg(F.sum("events").alias("events"))
 
-    def match_ids(self) -> DataFrame:
-        return self.read("matches", _INDEX_SCHEMA).select("match_id").distinct()
+    def match_ids(self, *, needed_for: DataFrame | None = None) -> DataFrame:
+        """The stored matches. Those that no row of ``needed_for`` has may be left out, which saves their shuffle."""
+        ids = self.read("matches", _INDEX_SCHEMA).select("match_id")
+        return (ids if needed_for is None else thin_out(ids, needed_for, "match_id")).distinct()
 
     def register(self, name: str) -> None:
         """Make the present version available to SQL under a name."""

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which thorough compilation never pays.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # As in a session that someone else has built.
         "spark.sql.variant.allowDuplicateKeys": "false",
         "spark.log.level": "OFF",

@@ -61,6 +61,15 @@ def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
     assert (tmp_path / "restored" / "again.html").read_bytes() == goal
 
 
+def test_ingest_watch_and_retry_share_one_table(pitchlog, tmp_path):
+    pages = save_files(tmp_path / "pages", {"a.html": page(1), "again.html": page(1), "junk.html": b"junk"})
+    assert pitchlog("ingest", pages, tmp_path / "events", "--once-per-match")["new_matches"] == 1
+    save_files(tmp_path / "pages", {"b.html": page(2)})
+    pitchlog("watch-pages", pages, tmp_path / "events")
+    assert pitchlog("retry", tmp_path / "events")["errors"] == 1
+    assert pitchlog("create", tmp_path / "events")["events"] == 2
+
+
 def test_from_older_stores_to_the_event_table(pitchlog, odd_dir, tmp_path):
     pages, archive, store = save_files(tmp_path / "pages", {"a.html": page(77)}), tmp_path / "wide", tmp_path / "events"
     created = pitchlog("create", store, "--history", table_path(odd_dir, "match_events"))

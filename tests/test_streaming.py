@@ -76,6 +76,20 @@ def test_watched_pages_load_once_through_a_crash(spark, store, tmp_path, crash_a
     assert [row.report["files"] for row in current.reports().orderBy("version").collect()] == [3, 2]
 
 
+def test_running_watch_finds_an_inbox_that_appears_later(spark, store, tmp_path):
+    folder = save_files(tmp_path / "pages", {})
+    query = start_page_ingest(PageFolder(spark, folder).watch(), store, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        Path(save_files(tmp_path / "ready", {"a.html": page(1)})).rename(Path(folder, "_inbox"))
+        # The first call may be answered by a listing that began before the page arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(store.newest().events(), "match_id") == [1]
+
+
 def test_replay_inherits_settings_and_leaves_them_alone(spark, table):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
