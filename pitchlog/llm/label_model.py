@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-STEPS = 60
+STEPS = 400
 _PSEUDO_COUNT = 0.1
+_FIRST_ODDS, _FIRST_FACTOR = 0.02, 8.0
 
 
 class LabelModel(NamedTuple):
@@ -61,9 +62,10 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
     """Fit to distinct rows of ``votes`` for class 1, given how many ``unlabelled`` documents have each.
 
     ``labelled`` has a row of such counts for each class and may be all zero. These documents keep their class, which
-    anchors the estimates. The others start as class 1 if any voter fires.
+    anchors the estimates. The others start with odds that grow by a fixed factor for each vote.
     """
-    beliefs = votes.any(axis=1).astype(float)
+    odds = _FIRST_ODDS * _FIRST_FACTOR ** votes.sum(axis=1)
+    beliefs = odds / (1 + odds)
     for _ in range(STEPS):
         model = _maximise(votes, labelled + unlabelled * np.stack([1 - beliefs, beliefs]))
         beliefs = model.posterior(votes)
