@@ -43,6 +43,8 @@ TEMPLATE_PAGES = 2
 TEMPLATE_PAGES_IN_ARTICLE = 5
 # The search for the article goes down into a part that holds this share of a page's remaining text.
 DOMINANT_SHARE = 0.6
+# There, text in lists of records counts for less, and template text and links only where there is nothing else.
+RECORD_WEIGHT, TEMPLATE_WEIGHT = 0.1, 0.001
 
 
 def _tag(term: Term) -> str:
@@ -58,6 +60,11 @@ def _is_prose(term: Term) -> bool:
     return any(map(_is_prose, term.parts)) if term.repeated else _tag(term) in _PROSE_TAGS
 
 
+def _is_record_list(term: Term) -> bool:
+    """Whether a term repeats a box with several fields, as lists of comments and teasers do."""
+    return term.repeated and all(_tag(part) in ("div", "article") and len(part.parts) > 1 for part in term.parts)
+
+
 def _holds(term: Term, *tags: str) -> bool:
     return any(_tag(inner) in tags for inner in term.walk())
 
@@ -99,14 +106,15 @@ class _Site:
 
     def _weigh(self, term: Term) -> None:
         weights, marks = Counter(), {_tag(term)} & {"article", "main", "h1"}
-        # Template text and links decide only on pages that have nothing else.
-        factor = 1 if _is_template(term, TEMPLATE_PAGES) or _is_menu(term) else 1000
+        factor = TEMPLATE_WEIGHT if _is_template(term, TEMPLATE_PAGES) or _is_menu(term) else 1
         for block in term.blocks:
             weights[block.page] += factor * len(block.text)
         for part in term.parts:
             self._weigh(part)
             weights.update(self._weights[part])
             marks |= self._marks[part]
+        if _is_record_list(term):
+            weights = Counter({page: RECORD_WEIGHT * weight for page, weight in weights.items()})
         self._weights[term], self._marks[term] = weights, frozenset(marks)
 
     def _step_down(self, term: Term, page: int) -> Term | None:
