@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     columns named like the two new ones are replaced, and an empty table gives no rows. A length that is null or
     outside 1 to ``capacity`` raises ``ValueError``.
     """
-    row = F.struct(*pieces.drop("sequence_id", "offset").columns)
+    pieces, row = pieces.drop("sequence_id", "offset"), F.struct("*")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
     pieces = materialize(pieces.select(length.alias("length"), F.xxhash64(row).alias("draw"), row.alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
