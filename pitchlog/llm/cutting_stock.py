@@ -81,22 +81,26 @@ def _balance(uses: Uses, prices: np.ndarray, counts: np.ndarray) -> Uses:
     amounts = np.fromiter(uses.values(), float)
     for _ in range(STEPS_PER_PASS):
         supply = np.bincount(lengths, amounts[owners] * times, len(counts))
-        shortage = np.clip((counts + 1e-9) / (supply + 1e-9), 0.5, 2)
+        shortage = np.minimum((counts + 1e-9) / (supply + 1e-9), 2)
         # Valuing configurations ahead of the prices, at the full shortage, keeps the two from circling each other.
         amounts *= np.bincount(owners, (prices * shortage)[lengths] * times)
-        prices *= shortage**PRICE_STEP
+        # No length is worth more than a bin of its own.
+        np.minimum(prices * shortage**PRICE_STEP, 1, out=prices)
     return {filling: amount for filling, amount in zip(uses, amounts.tolist(), strict=True) if amount > _EXTINCT}
 
 
 def solve_relaxation(counts: np.ndarray) -> Uses:
     """How often, in fractions, to use which configuration for a histogram that is not empty."""
     capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
-    uses, prices = dict(best_fit(counts, capacity)), np.arange(capacity + 1) / capacity
+    feasible = best_fit(counts, capacity)
+    uses, prices = dict(feasible), np.arange(capacity + 1) / capacity
     chance = np.random.default_rng(0)
     for _ in range(PRICING_PASSES):
         uses = _balance(uses, prices, counts)
         # A changing half of the lengths may fill up, or all proposals would lean on the same few.
-        for filling in most_valuable(prices, lengths[chance.random(len(lengths)) < 0.5], lengths):
+        proposals = most_valuable(prices, lengths[chance.random(len(lengths)) < 0.5], lengths)
+        # The first configurations stay on offer, so that no length is ever left without one.
+        for filling in chain(proposals, feasible):
             if possible := min(int(counts[length]) // times for length, times in filling):
                 uses.setdefault(filling, _TRIAL_SHARE * possible)
     return _balance(uses, prices, counts)
