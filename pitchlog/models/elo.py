@@ -1,79 +1,44 @@
 """Elo ratings, updated once a month.
 
-Each month depends on the one before, across all teams. Spark first reduces the results to one row per
-month, team and opponent. While these have a checked, small size one task walks through the months;
-beyond it every month is a distributed join whose outcome is written to the shared folder.
+Each month depends on the one before, across all teams. The results are first reduced to one row per month, team and
+opponent. Every month is then a join of its rows with the ratings, whose outcome is written to the shared folder.
 """
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.analytics.matches import team_matches
-from pitchlog.operators.skew import salted_join
+from pitchlog.operators.skew import SaltedRows
 from pitchlog.sources.scratch import materialize
-from pitchlog.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 32
 RATING_SCALE = 400
-MAX_PAIRINGS_PER_TASK = 200_000
-
-_SCHEMA = "team_id bigint, month_start date, matches bigint, rating double"
 
 
-def _expected_score(own, opposing):
-    """Works alike on numpy arrays and on Spark columns."""
+def expected_score(own: Column, opposing: Column) -> Column:
     return 1 / (1 + 10.0 ** ((opposing - own) / RATING_SCALE))
 
 
-def _rate_in_one_task(pairings: pa.Table) -> pa.Table:
-    sides = np.concatenate([pairings["team_id"].to_numpy(), pairings["opponent_id"].to_numpy()])
-    team_ids, numbers = np.unique(sides, return_inverse=True)
-    teams, opponents = np.split(numbers, 2)
-    months, matches, scores = (pairings[name].to_numpy() for name in ("month_start", "matches", "score"))
-    ratings = np.full(len(team_ids), INITIAL_RATING)
-    history = []
-    for month in np.unique(months):
-        now = months == month
-        surprise = scores[now] - matches[now] * _expected_score(ratings[teams[now]], ratings[opponents[now]])
-        active, owner = np.unique(teams[now], return_inverse=True)
-        played = np.bincount(owner, matches[now])
-        ratings[active] += K_FACTOR * np.bincount(owner, surprise) / played
-        columns = [team_ids[active], np.full(len(active), month), played.astype(np.int64), ratings[active]]
-        history.append(pa.table(columns, names=["team_id", "month_start", "matches", "rating"]))
-    return pa.concat_tables(history)
-
-
-def _rate_by_joins(pairings: DataFrame) -> DataFrame:
-    pairings = materialize(pairings.repartitionByRange("month_start", "team_id", "opponent_id"))
-    months = sorted(month for (month,) in pairings.select("month_start").distinct().collect())
-    ratings = materialize(pairings.select("team_id", F.lit(INITIAL_RATING).alias("rating")).distinct())
-    history = []
-    for month in months:
-        own = ratings.select("team_id", "rating")
-        games = pairings.where(F.col("month_start") == month)
-        rated = salted_join(games, own, ["team_id"], spread_by=["opponent_id"])
-        # Every pairing also occurs with its teams exchanged, and that row has the opponent's rating.
-        mirrored = rated.select("opponent_id", "team_id", "rating").toDF("team_id", "opponent_id", "opposing")
-        surprise = F.col("score") - F.col("matches") * _expected_score(F.col("rating"), F.col("opposing"))
-        changes = (
-            rated.join(mirrored, ["team_id", "opponent_id"])
-            .groupBy("team_id", "month_start")
-            .agg(F.sum("matches").alias("matches"), (K_FACTOR * F.sum(surprise) / F.sum("matches")).alias("change"))
-        )
-        rating = (F.col("rating") + F.zeroifnull("change")).alias("rating")
-        ratings = materialize(own.join(changes, "team_id", "left").select("team_id", "month_start", "matches", rating))
-        history.append(ratings.where(F.isnotnull("matches")))
-    return reduce(DataFrame.union, history)
+def _after_month(ratings: DataFrame, games: DataFrame, by_team: SaltedRows) -> DataFrame:
+    """All teams' ratings after a month's games. Only those that played have a ``month_start`` and ``matches``."""
+    before = ratings.select("team_id", "rating")
+    rated = by_team.over(games).join(before).withColumnsRenamed({"team_id": "own_id", "rating": "own"})
+    opposed = by_team.over(rated.withColumnRenamed("opponent_id", "team_id")).join(before)
+    surprise = F.col("score") - F.col("matches") * expected_score(F.col("own"), F.col("rating"))
+    change = F.zeroifnull(K_FACTOR * F.sum("surprise") / F.sum("matches"))
+    return (
+        opposed.select(F.col("own_id").alias("team_id"), "month_start", "matches", surprise.alias("surprise"))
+        .unionByName(before, allowMissingColumns=True)
+        .groupBy("team_id")
+        .agg(F.max("month_start"), F.sum("matches"), F.max("rating") + change)
+        .toDF(*ratings.columns)
+    )
 
 
-def monthly_ratings(match_results: DataFrame, *, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK) -> DataFrame:
+def monthly_ratings(match_results: DataFrame) -> DataFrame:
     """Each team's rating after every month in which it played.
 
     All matches of a month use the ratings from before it. A rating then moves by ``K_FACTOR`` times the
@@ -84,7 +49,15 @@ def monthly_ratings(match_results: DataFrame, *, max_pairings_per_task: int = MA
         team_matches(match_results)
         .groupBy(F.trunc("match_date", "month").alias("month_start"), "team_id", "opponent_id")
         .agg(F.count("*").alias("matches"), F.sum(score).alias("score"))
+        .withColumn("pairing", F.xxhash64("team_id", "opponent_id"))
+        .orderBy("month_start", "pairing")
     )
-    if pairings.count() <= max_pairings_per_task:
-        return pairings.groupBy().applyInArrow(_rate_in_one_task, _SCHEMA)
-    return _rate_by_joins(pairings)
+    # Every pairing also occurs with its teams exchanged, so the same teams are hot as opponents.
+    busiest = pairings.groupBy("team_id", "month_start").count().groupBy("team_id").agg(F.max("count").alias("count"))
+    by_team = SaltedRows(pairings, ["team_id"], spread_by=["pairing"], counts=busiest)
+
+    idle = ("NULL::DATE AS month_start", "NULL::BIGINT AS matches", f"{INITIAL_RATING}D AS rating")
+    states = [materialize(pairings.selectExpr("team_id", *idle).distinct())]
+    for (month,) in sorted(pairings.select("month_start").distinct().collect()):
+        states.append(materialize(_after_month(states[-1], pairings.where(F.col("month_start") == month), by_team)))
+    return reduce(DataFrame.union, states).where(F.isnotnull("matches"))

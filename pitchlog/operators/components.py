@@ -1,66 +1,43 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each step every node moves to the member of its neighbourhood with the least hash. That merges a
-constant share of the nodes whatever the graph's diameter. Once the contracted graph has a checked,
-small size, one task finishes it.
+constant share of the nodes whatever the graph's diameter, and is repeated until no edge is left.
 """
 
-from itertools import count
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.operators.skew import salted_join
+from pitchlog.operators.skew import SaltedRows, salted_join
 from pitchlog.sources.scratch import materialize
-from pitchlog.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-MAX_EDGES_PER_TASK = 200_000
-
-
-def _union_find(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
 
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
-        parents[root(a)] = root(b)
-    return pa.table({"node": list(parents), "component": [root(node) for node in parents]})
 
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it moves to and the ``count`` of its edges."""
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str):
+    def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("least"))
-    return ends.groupBy("node").agg(F.min("least")["node"].alias("component"))
+    return materialize(ends.groupBy("node").agg(F.min("least")["node"].alias("component"), F.count("*").alias("count")))
 
 
-def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in one of two columns by the nodes they move to, where they move."""
-    others = rows.drop(column).columns
-    moved = salted_join(rows, moves.toDF(column, "moved_to"), [column], "left", spread_by=others)
-    return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
+def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """The distinct edges between different components once both their ends have moved."""
+    by_node = SaltedRows(edges.toDF("node", "other"), ["node"], spread_by=["other"], counts=moves)
+    turned = by_node.join(moves).select("other", "component").toDF("node", "other").distinct()
+    moved = by_node.over(turned).join(moves).where(F.col("other") != F.col("component"))
+    ordered = moved.select(F.least("other", "component").alias("a"), F.greatest("other", "component").alias("b"))
+    return materialize(ordered.distinct())
 
 
-def connected_components(edges: DataFrame, *, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the undirected edges between the texts ``a`` and ``b`` with its ``component``."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected edges between ``a`` and ``b`` with its ``component``."""
     edges = materialize(edges.select("a", "b"))
-    steps = []
-    for seed in count():
-        if edges.count() <= max_edges_per_task:
-            break
-        steps.append(materialize(_least_neighbours(edges, seed)))
-        moved = _relabel(materialize(_relabel(edges, "a", steps[-1]).distinct()), "b", steps[-1])
-        apart = moved.where(F.col("a") != F.col("b"))
-        edges = materialize(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = edges.groupBy().applyInArrow(_union_find, "node string, component string")
+    steps = [_moves(edges, 0)]
+    while not (edges := _contract(edges, steps[-1])).isEmpty():
+        steps.append(_moves(edges, len(steps)))
+    labels = steps.pop().drop("count")
     for step in reversed(steps):
-        labels = _relabel(step, "component", materialize(labels))
+        followed = salted_join(step, labels.toDF("component", "final"), ["component"], "left", spread_by=["node"])
+        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels

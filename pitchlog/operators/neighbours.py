@@ -1,12 +1,11 @@
-"""Approximate nearest neighbours by cosine, with an inverted file whose recall is measured.
+"""Approximate nearest neighbours by cosine, with an inverted file that each vector searches as deep as it needs.
 
-Vectors are clustered into cells, and each one searches only the cells nearest to it. How many cells
-that takes depends on the data, so it is calibrated: a fixed number of vectors get their exact
-neighbours from one scan, and the search goes as deep as those neighbours lay.
+All vectors are clustered into cells. A vector first searches the cells nearest to it, which tells how far away its
+neighbours can lie at most. It then also searches every cell whose border is near enough, given that distance.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,14 +21,17 @@ from pitchlog.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CELLS = 32_768
-CALIBRATION_VECTORS = 512
+# A neighbour lies across a border only if its offset points that way. In d dimensions the part of an offset along one
+# direction deviates by 1 / sqrt(d) of its length, and borders within this many such deviations are crossed.
+REACH = 2.0
 # A task compares about this many members of a cell with this many visitors, however large the cell.
 TILE_SIZE = 4096
-_TRAINING_VECTORS_PER_CELL = 64
+_FIRST_CELLS = 2
 _ROWS_PER_PRODUCT = 512
 
 Batches = Iterator[pa.RecordBatch]
+# Marks cells for some vectors, given their cosines with all centres and their rows.
+ChooseCells = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -59,17 +61,26 @@ def _best_pairs(seekers: pa.Table, members: pa.RecordBatch | pa.Table, count: in
         yield pa.record_batch(pairs).filter(np.isfinite(found))
 
 
-def _add_nearest_cells(centres: np.ndarray, count: int, batches: Batches) -> Batches:
-    for part in (part for batch in batches for part in _slices(batch)):
-        cells = _best_columns(_matrix(part) @ centres.T, count).astype(np.int32)
-        offsets = np.arange(part.num_rows + 1, dtype=np.int32) * cells.shape[1]
-        yield part.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+def _nearest_cells(count: int, closeness: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+    chosen = np.zeros(closeness.shape, bool)
+    np.put_along_axis(chosen, _best_columns(closeness, count), True, axis=1)
+    return chosen
+
 
+def _cells_in_reach(centres: np.ndarray, reach: float, closeness: np.ndarray, seekers: pa.RecordBatch) -> np.ndarray:
+    """The cells not yet ``searched`` whose border with a seeker's own is near, for its last neighbour's ``radius``."""
+    separations = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0))
+    allowance = seekers["radius"].to_numpy()[:, None] * min(reach / math.sqrt(centres.shape[1]), 1)
+    chosen = closeness.max(axis=1, keepdims=True) - closeness < allowance * separations
+    chosen[pc.list_parent_indices(seekers["searched"]), seekers["searched"].flatten()] = False
+    return chosen
 
-def _scan_for_neighbours(seekers: pa.Table, count: int, batches: Batches) -> Batches:
-    for batch in batches:
-        if batch.num_rows:
-            yield from _best_pairs(seekers, batch, count)
+
+def _add_cells(centres: np.ndarray, choose: ChooseCells, batches: Batches) -> Batches:
+    for part in (part for batch in batches for part in _slices(batch)):
+        chosen = choose(_matrix(part) @ centres.T, part)
+        offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
+        yield part.append_column("cells", pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32)))
 
 
 def _search_tile(count: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -88,33 +99,19 @@ def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
     return pairs.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    schema = f"id {dict(vectors.dtypes)['id']}, vector array<double>, cells array<int>"
-    return vectors.select("id", "vector").mapInArrow(partial(_add_nearest_cells, centres, count), schema)
+def _with_cells(vectors: DataFrame, centres: np.ndarray, choose: ChooseCells) -> DataFrame:
+    schema = f"{vectors.schema.toDDL()}, cells array<int>"
+    return materialize(vectors.mapInArrow(partial(_add_cells, centres, choose), schema))
 
 
 def _learn_centres(members: DataFrame, size: int) -> np.ndarray:
-    """Unit-length centres of about the square root of ``size`` cells."""
-    cells = min(max(math.isqrt(size), 2), MAX_CELLS)
-    sample = members.sample(fraction=min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=1)
-    training = sample.select(array_to_vector("vector").alias("features"))
+    """Unit-length centres of about the square root of ``size`` cells, fitted on all members."""
     # Unlike the block solver, this one copes when copies leave fewer starting centres than asked for.
-    model = KMeans(k=cells, initMode="random", solver="row", maxIter=4, seed=1).fit(training)
-    centres = np.array(model.clusterCenters())
+    means = KMeans(k=max(math.isqrt(size), 2), initMode="random", solver="row", maxIter=4, seed=1)
+    centres = np.array(means.fit(members.select(array_to_vector("vector").alias("features"))).clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _cells_to_search(vectors: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of a vector's nearest cells hold the share ``recall`` of its true neighbours."""
-    seekers = vectors.orderBy(F.xxhash64("id")).limit(CALIBRATION_VECTORS).toArrow()
-    candidates = members.mapInArrow(partial(_scan_for_neighbours, seekers, count), _pair_schema(vectors))
-    homes = members.select(F.col("id").alias("neighbour"), "cell")
-    truth = homes.join(F.broadcast(_keep_best(candidates, count)), "neighbour").select("id", "cell").collect()
-    closeness = dict(zip(seekers["id"].to_pylist(), _matrix(seekers) @ centres.T, strict=True))
-    depths = [np.count_nonzero(closeness[seeker] >= closeness[seeker][cell]) for seeker, cell in truth]
-    return int(np.quantile(depths, recall, method="higher"))
-
-
 def _tile(rows: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(f"{rows}_tiles")).alias(f"{rows}_tile")
 
@@ -123,13 +120,29 @@ def _every_tile(rows: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(f"{rows}_tiles") - 1)).alias(f"{rows}_tile")
 
 
+def _search(seekers: DataFrame, members: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Each seeker's ``count`` best members from every tile of its ``cells``."""
+    visits = seekers.select("id", "vector", F.explode("cells").alias("cell"))
+
+    def tiles(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(f"{name}_tiles"))
+
+    # One row per cell, so the square root of the number of members.
+    tiling = F.broadcast(tiles(members, "member").join(tiles(visits, "visitor"), "cell"))
+    tile = ["cell", "member_tile", "visitor_tile"]
+    visitors = visits.join(tiling, "cell").select("id", "vector", "cell", _every_tile("member"), _tile("visitor"))
+    hosts = members.join(tiling, "cell").select("id", "vector", "cell", _tile("member"), _every_tile("visitor"))
+    pairs = visitors.groupBy(*tile).cogroup(hosts.groupBy(*tile))
+    return pairs.applyInArrow(partial(_search_tile, count), _pair_schema(members))
+
+
 def nearest_neighbours(
-    vectors: DataFrame, count: int, *, recall: float = 0.97, tile_size: int = TILE_SIZE
+    vectors: DataFrame, count: int, *, reach: float = REACH, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """For each numeric ``id`` with a non-zero ``vector``, ``count`` other ids, or all if there are fewer.
 
-    Returns ``id``, ``neighbour``, their true cosine ``similarity`` and its ``place`` from 1. About the
-    share ``recall`` of the rows are among the truly nearest.
+    Returns ``id``, ``neighbour``, their true cosine ``similarity`` and its ``place`` from 1. A greater
+    ``reach`` finds more of the truly nearest, and all of them from the square root of the dimension on.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: value / F.col("length")).alias("vector")
@@ -142,22 +155,17 @@ def nearest_neighbours(
         return _keep_best(vectors.sparkSession.createDataFrame([], _pair_schema(vectors)), count)
 
     centres = _learn_centres(members, size)
-    members = materialize(_with_cells(members, centres, 1).select("id", "vector", F.get("cells", 0).alias("cell")))
+    homes = _with_cells(members, centres, partial(_nearest_cells, 1))
+    members = homes.select("id", "vector", F.get("cells", 0).alias("cell"))
     population = np.zeros(len(centres), dtype=int)
     for cell, rows in members.groupBy("cell").count().collect():
         population[cell] = rows
     # Even the emptiest cells must together hold enough members for a full answer.
     enough = int(np.searchsorted(np.cumsum(np.sort(population)), count + 1)) + 1
-    depth = max(enough, _cells_to_search(vectors, members, centres, count, recall))
-    visits = materialize(_with_cells(vectors, centres, depth)).select("id", "vector", F.explode("cells").alias("cell"))
-
-    def tiles(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(f"{name}_tiles"))
+    seekers = _with_cells(vectors, centres, partial(_nearest_cells, max(enough, _FIRST_CELLS)))
+    near = materialize(_keep_best(_search(seekers, members, count, tile_size), count).drop("place"))
 
-    # One row per cell, so at most MAX_CELLS rows.
-    tiling = F.broadcast(tiles(members, "member").join(tiles(visits, "visitor"), "cell"))
-    tile = ["cell", "member_tile", "visitor_tile"]
-    visitors = visits.join(tiling, "cell").select("id", "vector", "cell", _every_tile("member"), _tile("visitor"))
-    hosts = members.join(tiling, "cell").select("id", "vector", "cell", _tile("member"), _every_tile("visitor"))
-    pairs = visitors.groupBy(*tile).cogroup(hosts.groupBy(*tile))
-    return _keep_best(pairs.applyInArrow(partial(_search_tile, count), _pair_schema(vectors)), count)
+    radii = near.groupBy("id").agg(F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(0.0))).alias("radius"))
+    seekers = seekers.withColumnRenamed("cells", "searched").join(radii, "id")
+    seekers = _with_cells(seekers, centres, partial(_cells_in_reach, centres, reach))
+    return _keep_best(near.union(_search(seekers, members, count, tile_size)), count)

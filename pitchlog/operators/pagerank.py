@@ -1,92 +1,44 @@
-"""Weighted PageRank on many graphs at once.
-
-Graphs of a checked, small size are each solved inside one task. Larger ones iterate as joins, with
-every step written to the shared folder. Both ways give the same scores.
-"""
+"""Weighted PageRank on many graphs at once, by joins that split large graphs and nodes with many edges."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.operators.skew import SaltedRows
 from pitchlog.sources.scratch import materialize
-from pitchlog.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-MAX_EDGES_PER_TASK = 200_000
-
-
-def _rank_one_graph(edges: pa.Table, graph: Sequence[str], damping: float, iterations: int) -> pa.Table:
-    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    source, target = np.split(numbers, 2)
-    weight, size = edges["weight"].to_numpy(), len(nodes)
-    sent = np.bincount(source, weight, size)
-    share, sinks = weight / sent[source], sent == 0
-    score = np.full(size, 1 / size)
-    for _ in range(iterations):
-        received = np.bincount(target, share * score[source], size) + score[sinks].sum() / size
-        score = (1 - damping) / size + damping * received
-    keys = {name: pa.repeat(edges[name][0], size) for name in graph}
-    return pa.table({**keys, "node": nodes, "weight_in": np.bincount(target, weight, size), "score": score})
 
 
-def _rank_in_tasks(edges: DataFrame, graph: Sequence[str], damping: float, iterations: int) -> DataFrame:
-    types = dict(edges.dtypes)
-    keys = ", ".join(f"{name} {types[name]}" for name in graph)
-    schema = f"{keys}, node {types['source']}, weight_in double, score double"
+def _nodes(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Every node with the ``count`` of its outgoing edges, their weight as ``sent``, and its ``weight_in``."""
+    ends = F.expr("inline(array(named_struct('node', source, 'out', 1), named_struct('node', target, 'out', 0)))")
+    out, weight = F.col("out"), F.col("weight")
+    totals = {"count": out, "sent": out * weight, "weight_in": (1 - out) * weight}
+    by_node = edges.select(*graph, "weight", ends).groupBy(*graph, "node")
+    return by_node.agg(*(F.sum(value).alias(name) for name, value in totals.items()))
 
-    def rank(one_graph: pa.Table) -> pa.Table:
-        return _rank_one_graph(one_graph, graph, damping, iterations)
 
-    return edges.groupBy(*graph).applyInArrow(rank, schema)
+def pagerank(edges: DataFrame, graph: Sequence[str], *, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """Score the nodes of each graph, given one row per ``source`` and ``target`` with a positive ``weight``.
 
+    Returns the ``graph`` columns, ``node``, ``weight_in`` and ``score``. Scores start equal and add up to
+    1 in every graph; a node without outgoing edges shares its score among all nodes. Every step is
+    written to the shared folder.
+    """
+    node, score = [*graph, "node"], F.col("score")
+    edges = materialize(edges.select(*graph, "source", "target", F.col("weight").cast("double")))
+    nodes = materialize(_nodes(edges, graph))
+    outgoing = SaltedRows(edges.withColumnRenamed("source", "node"), node, spread_by=["target"], counts=nodes)
+    members = SaltedRows(nodes.drop("count"), graph, spread_by=["node"])
 
-def _rank_by_joins(edges: DataFrame, graph: Sequence[str], damping: float, iterations: int) -> DataFrame:
-    node = [*graph, "node"]
-    weight, zero = F.col("weight").cast("double"), F.lit(0.0)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), weight.alias("sent"), zero.alias("weight_in")),
-        F.struct(F.col("target").alias("node"), zero.alias("sent"), weight.alias("weight_in")),
-    )
-    totals = (F.sum(name).alias(name) for name in ("sent", "weight_in"))
-    nodes = materialize(edges.select(*graph, F.inline(ends)).groupBy(*node).agg(*totals))
-    outgoing = SaltedRows(edges.withColumnRenamed("source", "node"), node, spread_by=["target"])
-    members = SaltedRows(nodes, graph, spread_by=["node"])
+    flow = (damping * score * F.col("weight") / F.col("sent")).alias("score")
+    unsent = F.sum(F.when(F.col("sent") == 0, score).otherwise(0))
+    base = ((1 - damping + damping * unsent) / F.count("*")).alias("score")
+    totals = [F.sum(name).alias(name) for name in ("sent", "weight_in", "score")]
 
     scores = materialize(members.join(nodes.groupBy(*graph).agg((1 / F.count("*")).alias("score"))))
     for _ in range(iterations):
-        flows = outgoing.join(scores).groupBy(*graph, F.col("target").alias("node"))
-        inflow = flows.agg(F.sum(F.col("score") * weight / F.col("sent")).alias("inflow"))
-        unsent = F.sum(F.when(F.col("sent") == 0, F.col("score")).otherwise(0))
-        bases = scores.groupBy(*graph).agg(((1 - damping + damping * unsent) / F.count("*")).alias("base"))
-        score = (F.col("base") + damping * F.zeroifnull("inflow")).alias("score")
-        scores = materialize(members.join(bases).join(inflow, node, "left").select(*nodes.columns, score))
+        flows = outgoing.join(scores).select(*graph, F.col("target").alias("node"), flow)
+        bases = members.join(scores.groupBy(*graph).agg(base))
+        scores = materialize(bases.unionByName(flows, allowMissingColumns=True).groupBy(*node).agg(*totals))
     return scores.drop("sent")
-
-
-def pagerank(
-    edges: DataFrame,
-    graph: Sequence[str],
-    *,
-    damping: float = 0.85,
-    iterations: int = 20,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
-) -> DataFrame:
-    """Score the nodes of each graph, given one row per ``source`` and ``target`` with a positive ``weight``.
-
-    Returns the ``graph`` columns, ``node``, ``weight_in`` and ``score``. Scores start equal and add up to
-    1 in every graph; a node without outgoing edges shares its score among all nodes.
-    """
-    edges = materialize(edges.select(*graph, "source", "target", "weight"))
-    large = edges.groupBy(*graph).count().where(F.col("count") > max_edges_per_task)
-    if large.isEmpty():
-        return _rank_in_tasks(edges, graph, damping, iterations)
-    by_graph = SaltedRows(edges, graph, spread_by=["source", "target"])
-    small_scores = _rank_in_tasks(by_graph.join(large, "left_anti"), graph, damping, iterations)
-    large_scores = _rank_by_joins(materialize(by_graph.join(large, "left_semi")), graph, damping, iterations)
-    return small_scores.unionByName(large_scores)

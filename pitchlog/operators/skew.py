@@ -1,6 +1,8 @@
 """Joins and shuffles that spread the rows of a hot key over many tasks."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,12 @@ class SaltedRows:
             .toArrow()
         )
 
+    def over(self, rows: DataFrame) -> Self:
+        """Other rows with the same hot keys, so that a loop need not look for these again."""
+        salted = copy(self)
+        salted._rows = rows
+        return salted
+
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join on the keys."""
         if self._hot_keys.num_rows == 0:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pitchlog.sources.files import Folder
 
@@ -33,9 +33,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return _own_folder(spark, _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder. It lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
@@ -53,6 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_with_totals(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """``materialize``, with aggregates over all rows that are taken on the way and cost no pass of their own."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(f"total_{n}") for n, value in enumerate(aggregates))))
+    totals = observation.get
+    return table, tuple(totals[f"total_{n}"] for n in range(len(aggregates)))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and freeze their partitions and their order."""
     _shared_folder(rows.sparkSession)
