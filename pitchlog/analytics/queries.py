@@ -105,6 +105,11 @@ def possession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.chains(read_table(spark, data_dir, "match_events"))
 
 
+def frequent_attack_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of moves that recur in possessions, and how often each leads to a shot."""
+    return sequences.attack_patterns(read_table(spark, data_dir, "match_events"))
+
+
 def shot_map_with_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shot with its distance, body part and the pass that set it up."""
     return sequences.shots_with_assists(read_table(spark, data_dir, "match_events"))

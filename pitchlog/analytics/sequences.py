@@ -1,13 +1,29 @@
 """Statistics that depend on the order of play, which within a match is the order of ``id``."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.functions.football import BALL_ACTIONS, SHOTS, clock, is_completed_pass, is_type, metres_to_goal, season
+from pitchlog.functions.football import (
+    BALL_ACTIONS,
+    SHOTS,
+    clock,
+    grid_index,
+    is_completed_pass,
+    is_type,
+    metres_to_goal,
+    season,
+)
 from pitchlog.functions.qualifiers import has_any_key, has_key, qualifier, where_qualifiers, with_qualifier_map
-from pitchlog.operators.ordered import look_back
+from pitchlog.operators.ordered import look_back, number_runs
 from pitchlog.operators.reach import look_ahead
-from pitchlog.sources.scratch import materialize
+from pitchlog.operators.subsequences import frequent_subsequences
+from pitchlog.sources.scratch import materialize, materialize_with_totals
+
+# A pattern of moves counts if this many chains contain it, and at least one in this many.
+MIN_CHAINS, RAREST_ONE_IN = 10, 500
+BANDS = 5
 
 ASSIST_SECONDS = 15
 SET_PIECE_SECONDS = 20
@@ -36,19 +52,21 @@ def passing_links(events: DataFrame) -> DataFrame:
     )
 
 
-def chains(events: DataFrame) -> DataFrame:
-    """Runs of consecutive ball actions by one team. A shot ends its chain."""
+def chained_actions(events: DataFrame) -> DataFrame:
+    """The ball actions, with the ``chain_no`` of their run of consecutive actions by one team. A shot ends its run."""
     actions = events.where(is_type(*BALL_ACTIONS) & F.isnotnull("team_id")).select(
         "match_id", "id", "team_id", "event_type", "start_x", clock().alias("clock")
     )
-    holder = F.struct(F.when(~is_type(*SHOTS), F.col("team_id")).alias("team_id"))
-    actions = look_back(actions, ["match_id"], latest={"holder": holder})
-    starts = (~F.col("team_id").eqNullSafe(F.col("holder.team_id"))).cast("int")
-    actions = look_back(actions, ["match_id"], totals={"chains_before": starts})
+    team = F.col("team_id")
+    return number_runs(actions, ["match_id"], "chain_no", asks=team, offers=F.when(~is_type(*SHOTS), team))
+
+
+def chains(events: DataFrame) -> DataFrame:
+    """One row for every chain of ``chained_actions``."""
     # The type is carried as its place in the list, since a text would force a sort-based aggregation.
     types = F.lit(list(BALL_ACTIONS))
     last_type = F.element_at(types, F.max_by(F.array_position(types, F.col("event_type")), "id").cast("int"))
-    return actions.groupBy("match_id", (F.col("chains_before") + starts).cast("int").alias("chain_no"), "team_id").agg(
+    return chained_actions(events).groupBy("match_id", F.col("chain_no").cast("int").alias("chain_no"), "team_id").agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("events"),
@@ -59,6 +77,26 @@ def chains(events: DataFrame) -> DataFrame:
     )
 
 
+def attack_patterns(events: DataFrame) -> DataFrame:
+    """The lists of two or more moves that many chains contain in order, and how many of these end in a shot or goal.
+
+    A move is an action other than a shot, with the fifth of the pitch's length in which it starts, as in ``Pass@3``.
+    """
+    is_move = ~is_type(*SHOTS) & F.col("start_x").between(0, 100)
+    move = F.when(is_move, F.struct("id", F.concat_ws("@", "event_type", grid_index("start_x", BANDS)).alias("text")))
+    # A shot ends its chain, so a chain has one at most.
+    sequences = chained_actions(events).groupBy("match_id", "chain_no").agg(
+        F.sort_array(F.collect_list(move))["text"].alias("items"),
+        F.lit(1).alias("chains"),
+        F.count_if(is_type(*SHOTS)).alias("with_shot"),
+        F.count_if(is_type("Goal")).alias("with_goal"),
+    )
+    sequences, (total,) = materialize_with_totals(sequences.drop("match_id", "chain_no"), F.count("*"))
+    patterns = frequent_subsequences(sequences, "chains", max(MIN_CHAINS, math.ceil(total / RAREST_ONE_IN)))
+    described = F.array_join("pattern", ">").alias("pattern_text"), F.size("pattern").alias("moves")
+    return patterns.select(*described, "chains", "with_shot", "with_goal").where(F.col("moves") >= 2)
+
+
 def shots_with_assists(events: DataFrame) -> DataFrame:
     """Every shot with its distance, body part and assist.
 

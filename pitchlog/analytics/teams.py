@@ -15,7 +15,7 @@ from pitchlog.functions.football import (
 )
 from pitchlog.functions.qualifiers import has_key, qualifier, with_qualifier_map
 from pitchlog.functions.text import plain_number
-from pitchlog.operators.ordered import look_back
+from pitchlog.operators.ordered import lead_before
 
 HEATMAP_SIZE = 10
 LENGTH_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -89,9 +89,8 @@ def by_game_state(events: DataFrame) -> DataFrame:
     """Each team's totals while leading, level and trailing. A goal belongs to the state before it."""
     swing = F.when(is_type("Goal"), 1).when(is_type("OwnGoal"), -1)
     rows = _team_events(events).select("match_id", "team_id", "id", "event_type")
-    rows = look_back(rows, ["match_id"], totals={"all_swings": swing})
-    rows = look_back(rows, ["match_id", "team_id"], totals={"own_swings": swing})
-    lead = F.col("own_swings") - (F.col("all_swings") - F.col("own_swings"))
+    rows = lead_before(rows, ["match_id"], "lead", side="team_id", points=swing)
+    lead = F.col("lead")
     state = F.when(lead > 0, "leading").when(lead < 0, "trailing").otherwise("level")
     return rows.groupBy("team_id", state.alias("game_state")).agg(
         F.count("*").alias("events"),

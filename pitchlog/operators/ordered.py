@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlog.sources.scratch import checkpoint
@@ -70,6 +70,58 @@ def look_back(
     )
 
 
+def number_runs(rows: DataFrame, keys: Sequence[str], name: str, *, asks: Column, offers: Column) -> DataFrame:
+    """Number each group's runs from 1, by the unique integer ``id``.
+
+    A row continues the run of the row before if what it ``asks`` equals what that row ``offers``. Null equals nothing.
+    """
+    block = [*keys, "_id_block"]
+    inside, across = Window.partitionBy(*block).orderBy("id"), Window.partitionBy(*keys).orderBy("_id_block")
+
+    def continues(order: WindowSpec) -> Column:
+        return (F.col("_asks") == F.lag("_offers").over(order)).eqNullSafe(True).cast("int")
+
+    numbered = (
+        rows.withColumns({"_id_block": F.shiftright("id", BLOCK_BITS), "_asks": asks, "_offers": offers})
+        .withColumn(name, 1 - continues(inside))
+        .withColumn(name, F.sum(name).over(inside))
+    )
+    ends = F.min_by("_asks", "id").alias("_asks"), F.max_by("_offers", "id").alias("_offers")
+    carried = (
+        numbered.groupBy(*block)
+        .agg(F.max(name).alias("_runs"), *ends)
+        .withColumn("_begun", F.col("_runs") - continues(across))
+        .select(*block, (F.sum("_begun").over(across) - F.col("_runs")).alias("_carry"))
+        .where(F.col("_carry") != 0)
+    )
+    number = (F.col(name) + F.zeroifnull("_carry")).alias(name)
+    return numbered.join(carried, block, "left").select(*rows.columns, number)
+
+
+def lead_before(rows: DataFrame, keys: Sequence[str], name: str, *, side: str, points: Column) -> DataFrame:
+    """Add the ``points`` that a row's ``side`` has earned earlier in its group, by ``id``, less those of all others."""
+    block = [*keys, "_id_block"]
+
+    def lead(partition: Sequence[str], order: str) -> Column:
+        def earlier(*within: str) -> Column:
+            frame = Window.partitionBy(*within).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+            return F.zeroifnull(F.sum("_points").over(frame))
+
+        return 2 * earlier(*partition, side) - earlier(*partition)
+
+    blocked = rows.withColumns({"_id_block": F.shiftright("id", BLOCK_BITS), "_points": points})
+    carried = (
+        blocked.groupBy(*block, side)
+        .agg(F.sum("_points").alias("_points"))
+        .withColumn("_lead", lead(keys, "_id_block"))
+        .where(F.col("_lead") != 0)
+        .groupBy(*block)
+        .agg(F.map_from_entries(F.collect_list(F.struct(side, "_lead"))).alias("_leads"))
+    )
+    within = blocked.repartition(*block).withColumn(name, lead(block, "id")).join(carried, block, "left")
+    return within.select(*rows.columns, (F.col(name) + F.zeroifnull(F.try_element_at("_leads", side))).alias(name))
+
+
 def trailing_sum(
     rows: DataFrame, keys: Sequence[str], *, serial: str, value: str, length: int, name: str
 ) -> DataFrame:
@@ -88,18 +140,31 @@ def trailing_sum(
     )
 
 
+def _partition_start(rows: DataFrame, amount: Column, first: int) -> Column:
+    """``first`` plus the aggregate ``amount`` of all earlier partitions. Only one number for each is collected."""
+    amounts = dict(rows.groupBy(F.spark_partition_id()).agg(amount).collect())
+    starts = accumulate((amounts.get(partition, 0) for partition in range(max(amounts, default=0))), initial=first)
+    return F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), F.spark_partition_id())
+
+
 def number_as_they_stand(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
     """Number rows without gaps in their present order, with no shuffle of the rows.
 
-    The rows are read twice, so they must come from a checkpoint by per-row steps only. Just the
-    row count of each partition is collected.
+    The rows are read twice, so they must come from a checkpoint by per-row steps only.
     """
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=first)
-    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), F.spark_partition_id())
+    start = _partition_start(rows, F.count("*"), first)
     return rows.withColumn(name, start + F.monotonically_increasing_id() % (1 << _ROW_INDEX_BITS))
 
 
 def number_in_order(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in a total order, sorting by range across the cluster."""
     return number_as_they_stand(checkpoint(rows.orderBy(*order)), name)
+
+
+def total_before(rows: DataFrame, value: str, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of the integer ``value`` over all earlier rows in a total order, sorting by range."""
+    ordered = checkpoint(rows.orderBy(*order))
+    places = {"_start": _partition_start(ordered, F.sum(value), 0), "_place": F.monotonically_increasing_id()}
+    earlier = Window.partitionBy(F.shiftright("_place", _ROW_INDEX_BITS)).orderBy("_place")
+    total = F.col("_start") + F.sum(value).over(earlier) - F.col(value)
+    return ordered.withColumns(places).select(*rows.columns, total.alias(name))

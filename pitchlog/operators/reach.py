@@ -1,11 +1,16 @@
 """Totals over the time that follows each moment, without a join of all pairs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlog.operators.skew import salted_join
+from pitchlog.sources.scratch import materialize
+
+# A slot's moments are totalled in this many blocks of time, so that a busy slot is shared by many tasks.
+BLOCKS_PER_SLOT = 4096
 
 # How a measure is totalled over rows, and how two such totals combine.
 _TOTALS = {
@@ -45,13 +50,24 @@ def look_ahead(
     marks = targets.select(*keys, F.inline(F.array(mark(0, "own"), mark(span, "next"))))
     marks = marks.unionByName(origins.select(*moment), allowMissingColumns=True)
 
-    slot = Window.partitionBy(*keys, F.col(time) - F.pmod(time, F.lit(span)))
-    from_here_on, up_to_here = slot.orderBy(F.desc(time)), slot.orderBy(time)
-    per_moment, reached = [], []
-    for name, kind in measures.items():
-        total, combine = _TOTALS[kind]
-        own, following = f"{name}_own", f"{name}_next"
-        per_moment += [total(own).alias(own), total(following).alias(following)]
-        reached.append(combine(total(own).over(from_here_on), total(following).over(up_to_here)).alias(name))
-    totals = marks.groupBy(*moment).agg(*per_moment).select(*moment, *reached)
-    return salted_join(origins, totals, moment, "left", spread_by=spread_by)
+    sides = [(f"{name}_{side}", _TOTALS[kind], side) for name, kind in measures.items() for side in ("own", "next")]
+    totals = [total(column).alias(column) for column, (total, _), _ in sides]
+
+    def running(partition: Sequence[str], order: str, last_row: int) -> list[Column]:
+        """Totals up to a row of the partition: from its end for the own slot, from its start for the next."""
+        frame = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, last_row)
+        frames = {"own": frame.orderBy(F.desc(order)), "next": frame.orderBy(order)}
+        return [total(column).over(frames[side]).alias(f"{column}_by_{order}") for column, (total, _), side in sides]
+
+    offset = F.pmod(time, F.lit(span))
+    slot, block = [*keys, "slot"], [*keys, "slot", "block"]
+    places = {"slot": F.col(time) - offset, "block": F.floor(offset * BLOCKS_PER_SLOT / span)}
+    moments = materialize(marks.where(F.isnotnull(time)).groupBy(*moment).agg(*totals)).withColumns(places)
+    carried = moments.groupBy(*block).agg(*totals).select(*block, *running(slot, "block", -1))
+    reached = (
+        reduce(_TOTALS[kind][1], (f"{name}_{side}_by_{by}" for side in ("own", "next") for by in (time, "block")))
+        for name, kind in measures.items()
+    )
+    joined = moments.select(*block, time, *running(block, time, Window.currentRow)).join(carried, block)
+    answers = joined.select(*moment, *reached).toDF(*moment, *measures)
+    return salted_join(origins, answers, moment, "left", spread_by=spread_by)

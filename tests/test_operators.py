@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.operators.components import connected_components
 from pitchlog.operators.neighbours import nearest_neighbours
-from pitchlog.operators.ordered import look_back, number_in_order, trailing_sum
+from pitchlog.operators.ordered import lead_before, look_back, number_in_order, number_runs, total_before, trailing_sum
 from pitchlog.operators.pagerank import pagerank
 from pitchlog.operators.periods import equal_periods
 from pitchlog.operators.reach import look_ahead
@@ -41,6 +41,21 @@ def test_look_back_carries_across_blocks(spark, skewed, tiny_limits):
     assert_rows(found.select("id", "total", "last"), expected)
 
 
+def test_runs_leads_and_totals_carry_across_blocks(spark, skewed, tiny_limits):
+    rows, value = spark.createDataFrame(skewed, SCHEMA).withColumn("side", F.pmod("id", F.lit(3))), F.col("value")
+    rows = number_runs(rows, ["key"], "run", asks=value > 0, offers=value > 0)
+    rows = lead_before(rows, ["key"], "lead", side="side", points=value)
+    expected = []
+    for row in skewed:
+        earlier = [e for e in skewed if e["key"] == row["key"] and e["id"] < row["id"]]
+        steps = pairwise(e["value"] for e in [*earlier, row])
+        run = 1 + sum(None in (one, other) or (one > 0) != (other > 0) for one, other in steps)
+        lead = sum((e["value"] or 0) * (1 if e["id"] % 3 == row["id"] % 3 else -1) for e in earlier)
+        keys = sum(e["key"] for e in skewed if e["id"] > row["id"])
+        expected.append({**row, "run": run, "lead": lead, "keys": keys})
+    assert_rows(total_before(rows.drop("side"), "key", "keys", [F.desc("id")]), expected)
+
+
 def test_numbering_and_trailing_sums(spark, skewed, tiny_limits):
     numbered = number_in_order(spark.createDataFrame(skewed, SCHEMA), "line", ["key", F.desc("id")])
     found = trailing_sum(numbered, ["key"], serial="line", value="value", length=6, name="recent")
@@ -91,24 +106,26 @@ def test_periods_hold_every_row_once_and_in_order(spark):
     assert all(periods)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10, 1000])
-def test_components_of_a_long_path_a_star_and_a_loop(spark, max_edges_per_task):
+def test_components_of_a_long_path_a_star_and_a_loop(spark, tiny_limits):
     path, leaves = [f"p{n}" for n in range(60)], [f"s{n}" for n in range(30)]
     edges = [*pairwise(path), *(("hub", leaf) for leaf in leaves), ("s1", "hub"), ("alone", "alone")]
     graph = spark.createDataFrame(edges, "a string, b string")
-    labels = connected_components(graph, max_edges_per_task=max_edges_per_task)
+    labels = connected_components(graph)
     groups = sorted(sorted(row["node"] for row in rows) for rows in grouped(rows_of(labels), "component").values())
     assert groups == [["alone"], sorted(["hub", *leaves]), sorted(path)]
 
 
-def test_pagerank_by_joins_equals_pagerank_in_tasks(spark, tiny_limits):
-    draw = random.Random(5)
-    pairs = {(draw.choice([0, 0, draw.randrange(8)]), draw.randrange(10)) for _ in range(50)}
-    rows = [(1, source, target, draw.randint(1, 9)) for source, target in pairs] + [(2, 1, 2, 5)]
-    edges = spark.createDataFrame(rows, "graph int, source bigint, target bigint, weight bigint")
-    in_tasks = rows_of(pagerank(edges, ["graph"], iterations=3))
-    assert_rows(pagerank(edges, ["graph"], iterations=3, max_edges_per_task=5), in_tasks)
-    assert sum(row["score"] for row in in_tasks) == pytest.approx(2)
+def test_pagerank_equals_twenty_products_with_the_full_matrix(spark, tiny_limits):
+    weights = np.random.default_rng(5).integers(-6, 9, (10, 10)).clip(min=0)
+    weights[0], weights[8:] = 3, 0
+    rows = [(1, source, target, int(weights[source, target])) for source, target in np.argwhere(weights).tolist()]
+    edges = spark.createDataFrame([*rows, (2, 1, 1, 5)], "graph int, source bigint, target bigint, weight bigint")
+    moves, scores = np.where(weights.any(axis=1, keepdims=True), weights, 1), np.full(10, 0.1)
+    for _ in range(20):
+        scores = 0.015 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
+    found = pagerank(edges, ["graph"]).orderBy("graph", "node").collect()
+    assert [row.score for row in found] == pytest.approx([*scores, 1], abs=1e-12)
+    assert [row.weight_in for row in found] == [*weights.sum(axis=0), 5]
 
 
 def neighbours_of(spark, vectors: np.ndarray, **options) -> dict:
