@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchlog.functions.reuse import bind
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_SCIENTIFIC = r"\A(-?)([1-9])\.([0-9]+)E(-?[0-9]{1,3})\z"
 # What a bare NaN turns into where the shape asks for text.
 _NAN_AS_TEXT = '"NaN"'
 
@@ -44,19 +45,70 @@ def parse_embedded(text: Column, shape: str) -> Column:
     return F.when(~infinite, parse_strictly(text, shape, allow_nan=True))
 
 
+def _hide_repeated_keys(text: Column) -> Column:
+    """Valid JSON text in which every key that comes again in its object has a name of its own that nothing reads."""
+
+    def rewrite(tokens: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            """Going backwards, keep the keys met in each open object, innermost first, and the places to hide."""
+            token, objects, hidden = F.get(tokens, place), state["objects"], state["hidden"]
+            key = F.try_parse_json(F.regexp_replace(token, r":\z", "")).try_cast("string")
+            inner, outer = F.get(objects, 0), F.slice(objects, 2, F.size(objects))
+            return (
+                F.when(token == "}", state.withField("objects", F.array_prepend(objects, F.array())))
+                .when(token == "{", state.withField("objects", outer))
+                .when(~(token.startswith('"') & token.endswith(":")), state)
+                .when(F.array_contains(inner, key), state.withField("hidden", F.array_append(hidden, place)))
+                .otherwise(state.withField("objects", F.array_prepend(outer, F.array_append(inner, key))))
+            )
+
+        start = F.struct(F.array(), F.array()).cast("struct<objects:array<array<string>>,hidden:array<int>>")
+
+        def finish(state: Column) -> Column:
+            def renamed(token: Column, place: Column) -> Column:
+                name = F.format_string('"hidden %d":', place)
+                return F.when(F.array_contains(state["hidden"], place), name).otherwise(token)
+
+            return F.array_join(F.transform(tokens, renamed), "")
+
+        return F.aggregate(F.sequence(F.size(tokens) - 1, F.lit(0)), start, step, finish)
+
+    return bind(F.regexp_extract_all(text, F.lit(rf'{_STRING_LITERAL}(?:\s*+:)?|[{{}}]|[^"{{}}]++'), 0), rewrite)
+
+
 def read_object(text: Column, shape: str) -> Column:
     """The embedded JSON object in ``text`` fitted to a struct shape, or null if it is unreadable.
 
-    The first attempt builds only what the shape asks for, and of repeated keys the last counts. It fails
+    Of repeated keys the last counts. The first attempt builds only what the shape asks for, and fails
     where a part does not fit. The whole text is then read as a variant, and such parts become null.
     """
 
     def fitted(json: Column) -> Column:
-        return F.coalesce(parse_embedded(json, shape), F.try_variant_get(parse_embedded(json, "variant"), "$", shape))
+        # Whether a variant may repeat a key depends on the session, so it is never offered one.
+        unambiguous = F.when(F.isnotnull(parse_embedded(json, "struct<>")), _hide_repeated_keys(json))
+        variant = bind(unambiguous, lambda safe: parse_strictly(safe, "variant", allow_nan=True))
+        return F.coalesce(parse_embedded(json, shape), F.try_variant_get(variant, "$", shape))
 
     return bind(text, fitted)
 
 
+def as_written(value: Column, source: Column) -> Column:
+    """A value read as text from the JSON ``source``, with plain decimals left plain.
+
+    Spark's reader turns the numbers 0.0005 and 12345678.5 into the texts 5.0E-4 and 1.23456785E7.
+    """
+
+    def plain(parts: Column) -> Column:
+        sign, digits, exponent = F.get(parts, 0), F.rtrim(F.get(parts, 1), F.lit("0")), F.get(parts, 2).cast("int")
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        large = F.overlay(F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0"), F.lit("."), exponent + 2, 0)
+        return F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+
+    rewritten = value.contains("E") & value.rlike(_SCIENTIFIC) & ~source.contains(value)
+    split = F.split(F.regexp_replace(value, _SCIENTIFIC, "$1 $2$3 $4"), " ")
+    return F.when(rewritten, bind(split, plain)).otherwise(value)
+
+
 def parse_flat_object(text: Column) -> Column:
     """A JSON object with a single closing brace and no null, as a map of texts; null for anything else.
 

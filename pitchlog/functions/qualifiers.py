@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from pitchlog.functions.json_values import has_repeated_keys, last_entry_wins, parse_flat_object, parse_strictly
+from pitchlog.functions.json_values import (
+    as_written,
+    has_repeated_keys,
+    last_entry_wins,
+    parse_flat_object,
+    parse_strictly,
+)
 from pitchlog.functions.reuse import bind, with_column_once
 from pitchlog.functions.text import plain_number
 from pitchlog.schemas import EVENT_COLUMNS, QUALIFIER_MAP
@@ -81,9 +87,12 @@ def with_qualifier_map(events: DataFrame, *wanted: str) -> DataFrame:
     if wanted:
         may_hold = reduce(or_, (text.contains(f'"{word}"') for word in wanted), text.contains("\\"))
         events = events.withColumn("qualifiers", F.when(may_hold, text))
-    # Nearly all texts are flat objects with distinct keys, and skip the general way.
-    general = _without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
-    parsed = F.when(~has_repeated_keys(flat), flat).when(F.isnotnull(text), general)
+    # Nearly all texts are flat objects with distinct keys and no exponent, and skip the general way.
+    entries = _without_nulls(bind(parse_strictly(text, QUALIFIER_MAP), last_entry_wins))
+    general = F.transform_values(entries, lambda _, value: as_written(value, text))
+    values = F.array_join(F.map_values(flat), " ")
+    has_exponent = values.contains("E") & values.rlike("[0-9]E")
+    parsed = F.when(~has_repeated_keys(flat) & ~has_exponent, flat).when(F.isnotnull(text), general)
     return (
         events.withColumn("_flat", parse_flat_object(text))
         .withColumn("qualifiers", F.coalesce(parsed, F.create_map().cast(QUALIFIER_MAP)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import player_key
-from pitchlog.functions.json_values import narrowed
+from pitchlog.functions.json_values import as_written, narrowed
 from pitchlog.functions.qualifiers import FLAG_VALUE, OVERRIDE_NAMES, overridden, unique_keys
 from pitchlog.functions.reuse import bind
 from pitchlog.schemas import EVENT_COLUMNS
@@ -63,7 +63,7 @@ def folded_qualifiers(event: Column) -> Column:
     """A typed event's qualifiers as a map with unique keys. A NaN takes its key and has a null value."""
 
     def value(given: Column) -> Column:
-        return narrowed(F.coalesce(given, F.lit(FLAG_VALUE)), "string")
+        return narrowed(F.coalesce(as_written(given, F.col("payload")), F.lit(FLAG_VALUE)), "string")
 
     return bind(
         F.filter(F.coalesce(event["qualifiers"], F.array()), lambda entry: F.isnotnull(names_of(entry))),

@@ -15,6 +15,9 @@ PAYLOAD_PATTERN = r'require\.config\.params\["args"\][^\r\n]=[^\r\n]([^;]*(?:(?<
 # The top-level keys, which pages write without quotes.
 BARE_KEYS = ("matchId", "matchCentreData", "matchCentreEventTypeJson", "formationIdNameMappings")
 
+# The reason given for a file without content, which was gone or could not be opened.
+NOT_OPENED = "NOT_OPENED"
+
 
 def page_text(content: Column) -> Column:
     """A file's bytes as text, or null unless they are valid UTF-8 throughout."""
@@ -36,7 +39,8 @@ def with_payload(pages: DataFrame) -> DataFrame:
 
 def unreadable_reason(parsed: Column) -> Column:
     """Why the ``payload`` of a page's ``content`` gave no ``parsed`` object; null if it gave one."""
-    no_payload = F.when(F.is_valid_utf8(F.col("content").cast("string")), "NO_ARGS").otherwise("BAD_UTF8")
+    is_text = F.is_valid_utf8(F.col("content").cast("string"))
+    no_payload = F.when(F.isnull("content"), NOT_OPENED).when(is_text, "NO_ARGS").otherwise("BAD_UTF8")
     return F.when(F.isnull("payload"), no_payload).when(F.isnull(parsed), "BAD_JSON")
 
 
@@ -57,7 +61,7 @@ def extract_payloads(pages: DataFrame) -> DataFrame:
     Line endings mean nothing to JSON, but would to a hash, so here they all become line feeds.
     """
     payload = F.col("payload")
-    status = F.coalesce(unreadable_reason(_top_level(payload)), F.lit("OK"))
+    status = F.coalesce(unreadable_reason(parse_embedded(payload, "struct<>")), F.lit("OK"))
     unified = with_column_once(with_payload(pages), "payload", F.regexp_replace(payload, r"\r\n?", "\n"))
     return with_column_once(unified, "status", status).select(
         "file_path",

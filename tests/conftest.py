@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
-        # As in a session that someone else has built.
-        "spark.sql.variant.allowDuplicateKeys": "false",
         "spark.log.level": "OFF",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.

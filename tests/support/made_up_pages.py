@@ -105,6 +105,9 @@ PAGE_CASES = {
     "repeated player key": (_edited(b'"12": "Bo', b'"11": "Later Name", "12": "Bo'), None),
     "repeated key hides a text": (_edited(b'"minute": 3', b'"minute": "x", "minute": 4'), None),
     "repeated qualifier key": (_with(qualifier("A", 77), x=None).replace(b"77}", b'77, "value": 2}'), None),
+    "repeated key hides a misfit": (_edited(b'"home"', b'"home": "North", "h\\u006fme"'), None),
+    "extreme decimals": (_with(*(qualifier("V", value) for value in [0.0005, -12345678.5, 2e7, "6.0E-4"])), None),
+    "fractional team and minute": (_with(teamId=1.5, minute=3.5), None),
     "odd qualifier names": (_with(*map(qualifier, ["zone", "Zone", "Off Ball", "a.b", "a`b", "é", ""])), None),
     "bad bytes after the payload": (page() + b"\xff", "BAD_UTF8"),
     "encoded surrogate": (b"\xed\xa0\x80" + page(), "BAD_UTF8"),
@@ -135,6 +138,7 @@ PAGE_CASES = {
     "no minute": (_with(minute=ABSENT), "BAD_EVENT"),
     "type is null": (_with(type=None), "BAD_EVENT"),
     "event is a number": (page(events=[event(), 7, event()]), "BAD_EVENT"),
+    "repeated key and a bad event": (page(events=[event(), 7]).replace(b'"y"', b'"y": {"}": 1}, "y"'), "BAD_EVENT"),
     "bad event before bad date": (page(events=[None], startDate="soon"), "BAD_EVENT"),
     "qualifiers is null": (_with(qualifiers=None), "BAD_QUALIFIER"),
     "null list and a repeated key": (_edited(b'"qualifiers": []', b'"y": 1, "qualifiers": null'), "BAD_QUALIFIER"),
@@ -142,6 +146,7 @@ PAGE_CASES = {
     "qualifier without a name": (_with({"type": {"value": 1}}), "BAD_QUALIFIER"),
     "qualifier is a text": (_with(qualifier("A"), "B"), "BAD_QUALIFIER"),
     "list value": (_with(qualifier("A", ["1", 2])), "LIST_VALUE"),
+    "repeated key gives a list": (_with(qualifier("A", 77)).replace(b"77}", b'77, "value": [1, 2]}'), "LIST_VALUE"),
     "no events": (page(events=[]), "EMPTY_EVENTS"),
     "reserved name": (_with(qualifier("team_name", "x")), "RESERVED_NAME"),
     "thirteenth month": (page(startDate="2025-13-01"), "BAD_DATE"),

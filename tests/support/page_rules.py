@@ -9,11 +9,30 @@ from functools import cached_property
 from html.parser import HTMLParser
 from itertools import count
 
-from pitchlog.functions.qualifiers import OVERRIDE_NAMES
-from pitchlog.pages.faults import HEADER_KEYS, RESERVED_NAMES
-from pitchlog.pages.page_events import EVENT_PATHS, NUMERIC_COLUMNS, REQUIRED_COLUMNS
-from pitchlog.pages.payload import BARE_KEYS
-from pitchlog.schemas import EVENT_COLUMNS, LENGTH_LIMITS
+# The page format, spelt out here so that a wrong entry in the library's own lists cannot pass on both sides.
+BARE_KEYS = ("matchId", "matchCentreData", "matchCentreEventTypeJson", "formationIdNameMappings")
+HEADER_KEYS = ("startDate", "events", "playerIdNameDictionary", "home.teamId", "home.name", "away.teamId", "away.name")
+RESERVED_NAMES = ("matchId", "match_date", "player_name", "team_name")
+LENGTH_LIMITS = {"player_name": 100, "team_name": 100, "event_type": 50, "outcome": 50}
+# Each column with its place in an event, its type, the qualifier that overrides it, and whether it is required.
+FIELDS = {
+    "player_id": ("playerId", "double", "Player ID", False),
+    "event_type": ("type.displayName", "string", "Event Type", True),
+    "event_value": ("type.value", "int", "Event Value", True),
+    "outcome": ("outcomeType.displayName", "string", "Outcome", True),
+    "minuto": ("minute", "int", "Minuto", True),
+    "secondo": ("second", "double", "Secondo", False),
+    "team_id": ("teamId", "bigint", "Team ID", True),
+    "start_x": ("x", "double", "Start X", True),
+    "start_y": ("y", "double", "Start Y", True),
+    "end_x": ("endX", "double", "End X", False),
+    "end_y": ("endY", "double", "End Y", False),
+}
+EVENT_PATHS = {column: field[0].split(".") for column, field in FIELDS.items()}
+EVENT_COLUMNS = {column: field[1] for column, field in FIELDS.items()}
+OVERRIDE_NAMES = {column: field[2] for column, field in FIELDS.items()}
+REQUIRED_COLUMNS = [column for column, field in FIELDS.items() if field[3]]
+NUMERIC_COLUMNS = [column for column, kind in EVENT_COLUMNS.items() if kind != "string"]
 
 MISSING = object()
 

@@ -12,7 +12,6 @@ from pitchlog.events.wide import name_columns
 from pitchlog.functions.qualifiers import unique_keys, with_qualifier_map
 from pitchlog.functions.text import plain_number, staged_file_name
 from pitchlog.pages.match_pages import parse_pages
-from pitchlog.session import SETTINGS
 from tests.support.made_up_pages import PAGE_CASES, event, page, qualifier
 from tests.support.page_rules import free_keys
 
@@ -73,14 +72,11 @@ def test_last_of_repeated_keys_counts(parsed):
     assert parsed["repeated player key"].events[0].player_name == "Later Name"
 
 
-def test_repeated_keys_beside_a_misfit_under_the_command_line_settings(spark):
-    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
-    session.conf.set(setting, SETTINGS[setting])
-    pages = {
-        "sound": page().replace(b'"home"', b'"home": "North", "home"'),
-        "faulty": page(events=[event(qualifier("A", 77)), 7]).replace(b"77}", b'77, "value": 2}'),
-    }
-    assert {name: row.reason for name, row in parse(session, pages).items()} == {"sound": None, "faulty": "BAD_EVENT"}
+def test_decimals_stay_plain_and_a_fractional_id_names_no_team(parsed):
+    values = parsed["extreme decimals"].events[1].qualifiers
+    assert values == {"V": "0.0005", "V_1": "-12345678.5", "V_2": "20000000.0", "V_3": "6.0E-4"}
+    fractional = parsed["fractional team and minute"].events[1]
+    assert (fractional.team_id, fractional.team_name, fractional.minuto) == (None, None, None)
 
 
 def test_large_ids_stay_exact(spark):
@@ -106,6 +102,7 @@ def test_stored_qualifier_text_is_read_strictly(spark, wanted):
     cases = {
         '{"k": "v", "K": ""}': {"k": "v", "K": ""},
         '{"k": 4, "b": false, "c": null, "d": [1, {"e": 2}]}': {"k": "4", "b": "false", "d": '[1,{"e":2}]'},
+        '{"k": 0.0005, "b": 12345678.5, "c": "1.0E7"}': {"k": "0.0005", "b": "12345678.5", "c": "1.0E7"},
         '{"k": "first", "k": "last"}': {"k": "last"},
         '{"k": "first", "k": null}': {},
         '{"k": "null}"}': {"k": "null}"},

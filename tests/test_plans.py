@@ -32,8 +32,8 @@ def plan_of(capsys):
 def test_pages_are_parsed_without_a_shuffle_or_python(session, data_dir, plan_of):
     plan = plan_of(flatten_events(parse_pages(read_table(session, data_dir, "match_files"))))
     assert not re.search("Exchange|Python|Arrow", plan)
-    # The typed reading, and the two that only doubtful pages reach.
-    assert plan.count("from_json(") == 3
+    # The typed reading, and the three that only doubtful pages reach.
+    assert plan.count("from_json(") == 4
 
 
 def test_plain_filters_reach_the_scan(session, data_dir, plan_of):
@@ -74,6 +74,11 @@ def test_no_window_holds_all_events_of_a_match(session, data_dir, plan_of, name)
     assert all("_id_block" in partition for partition in windows)
 
 
+@pytest.mark.parametrize("name", ["possession_chains", "game_state_splits"])
+def test_order_of_play_needs_two_scans_at_most(session, data_dir, plan_of, name):
+    assert plan_of(QUERIES[name](session, data_dir)).count("FileScan") <= 2
+
+
 def test_preview_reads_its_wide_columns_for_low_ids_only(session, data_dir, plan_of):
     assert "LessThanOrEqual(id," in plan_of(QUERIES["pass_preview"](session, data_dir))
 
