@@ -15,6 +15,7 @@ from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.calendars import DEFAULT_SITE
 from pitchlog.pages.header_table import build_header_table
 from pitchlog.plans import corrections, repairs, staging, weekly
+from pitchlog.plans.adoption import adopt_archive
 from pitchlog.plans.export import export_by_team
 from pitchlog.plans.history import migrate_archive, set_up_store
 from pitchlog.plans.ingest import ingest_folder, ingest_folder_to_database, ingest_folder_wide, retry_quarantine
@@ -32,7 +33,7 @@ from pitchlog.sources.wide_archive import WideArchive
 from pitchlog.streaming.calendars import read_fixtures, read_verdicts, start_fixture_scores, start_link_verdicts
 from pitchlog.streaming.deliveries import read_deliveries, start_distinct_deliveries
 from pitchlog.streaming.momentum import read_set_aside, read_windows, start_momentum
-from pitchlog.streaming.pages import start_page_ingest
+from pitchlog.streaming.pages import start_inbox_watch, start_page_ingest
 from pitchlog.streaming.runner import read_feed
 from pitchlog.streaming.scoreboard import read_scoreboard, start_scoreboard
 
@@ -45,7 +46,9 @@ ARGUMENTS = {
     "captures": "Parquet table or folder of captured match pages",
     "data": "folder that holds the input tables",
     "deliveries": "Parquet table or folder of delivered events",
+    "earlier": "Parquet table of the match headers so far, above whose ids the new ones are numbered",
     "every": "interval between batches, such as '5 minutes'; without it, take what has arrived and stop",
+    "foreign": "Parquet table with the columns matchId, Player ID and so on, and one for each qualifier",
     "history": "Parquet table of earlier events to start from",
     "inbox": "location of the staging inbox",
     "journal": "location for rejected pages and run reports",
@@ -117,6 +120,12 @@ def ingest_wide(spark: SparkSession, pages: str, archive: str, *, history: str |
     return ingest_folder_wide(spark, pages, archive)
 
 
+@command
+def adopt(spark: SparkSession, foreign: str, archive: str) -> dict[str, int]:
+    """Copy a wide Parquet archive written elsewhere, with whatever qualifier columns it has, into the wide archive."""
+    return adopt_archive(foreign, WideArchive(spark, archive))
+
+
 @command
 def ingest_database(
     spark: SparkSession, pages: str, url: str, journal: str, *, properties: str | None = None
@@ -145,6 +154,14 @@ def stage(
     return staging.count_links(links).first().asDict()
 
 
+@command
+def stage_folder(spark: SparkSession, pages: str, inbox: str) -> dict[str, int]:
+    """Copy the pages of a plain folder to the inbox, for the next weekly update or load."""
+    waiting = Inbox(spark, inbox)
+    staging.stage_folder(PageFolder(spark, pages), waiting)
+    return {"pages_waiting": waiting.pages().count()}
+
+
 @command
 def load_inbox(spark: SparkSession, inbox: str, store: str) -> dict[str, int]:
     """Load whatever waits in the inbox, then clear it."""
@@ -202,11 +219,13 @@ def unused(spark: SparkSession, table: str) -> dict[str, list[str]]:
 
 
 @command
-def headers(spark: SparkSession, pages: str, *, calendars: str | None = None) -> DataFrame:
+def headers(spark: SparkSession, pages: str, *, calendars: str | None = None, earlier: str | None = None) -> DataFrame:
     """Build the table of match headers from a page folder. Competitions need the calendars."""
-    name = "calendar_pages"
-    weeks = read_as(spark, calendars, name) if calendars else no_rows(spark, ddl(INPUT_TABLES[name]))
-    return build_header_table(PageFolder(spark, pages).files(only_pages=True), weeks)
+    weeks, known = (
+        read_as(spark, location, name) if location else no_rows(spark, ddl(INPUT_TABLES[name]))
+        for name, location in (("calendar_pages", calendars), ("match_headers", earlier))
+    )
+    return build_header_table(PageFolder(spark, pages).files(only_pages=True), weeks, known)
 
 
 @command
@@ -256,7 +275,13 @@ def unpack(spark: SparkSession, packed: str, target: str) -> dict[str, int]:
 @command
 def watch_pages(spark: SparkSession, pages: str, store: str, *, every: str | None = None) -> StreamingQuery:
     """Load match pages into the event table as they arrive in a folder."""
-    return start_page_ingest(PageFolder(spark, pages).watch(), EventStore.create(spark, store), every)
+    return start_page_ingest(PageFolder(spark, pages), EventStore.create(spark, store), every)
+
+
+@command
+def watch_inbox(spark: SparkSession, pages: str, store: str, *, every: str | None = None) -> StreamingQuery:
+    """Load the pages that arrive in a folder, and move the finished ones into its archive or quarantine."""
+    return start_inbox_watch(PageFolder(spark, pages), EventStore.create(spark, store), every)
 
 
 @command

@@ -1,20 +1,17 @@
 """Everyday questions to the event table: SQL text, filters and previews."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import is_completed_pass, is_type
 from pitchlog.functions.qualifiers import qualifier, where_qualifiers
-
-log = logging.getLogger(__name__)
+from pitchlog.sources.reports import report
 
 LATEST_MATCHES = """
 SELECT row_number() OVER (ORDER BY match_date DESC NULLS FIRST, match_id) AS place, *
 FROM (
     SELECT match_id, match_date, min(team_name) AS first_team, max(team_name) AS last_team
-    FROM (SELECT match_id, match_date, team_name, count(*) AS events FROM match_events GROUP BY ALL)
+    FROM (SELECT match_id, match_date, team_name, count(*) AS events FROM {events} GROUP BY ALL)
     GROUP BY match_id, match_date
     ORDER BY match_date DESC NULLS FIRST, match_id
     LIMIT :matches
@@ -23,14 +20,26 @@ FROM (
 
 
 def run_sql(events: DataFrame, sql: str, *, name: str = "match_events", **parameters) -> DataFrame:
-    """Answer SQL text in which the events go by ``name``; ``:markers`` take the parameters."""
+    """Answer SQL text in which the events go by ``name``; ``:markers`` take the parameters.
+
+    The name holds for this statement only. A temporary view that had it before has it again afterwards.
+    """
+    spark = events.sparkSession
+    is_taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    shadowed = spark.table(name) if is_taken else None
     events.createOrReplaceTempView(name)
-    return events.sparkSession.sql(sql, args=parameters)
+    try:
+        return spark.sql(sql, args=parameters)
+    finally:
+        if shadowed is None:
+            spark.catalog.dropTempView(name)
+        else:
+            shadowed.createOrReplaceTempView(name)
 
 
 def most_recent_matches(events: DataFrame, matches: int = 10) -> DataFrame:
     """The newest matches, undated ones first, each with its least and greatest team name."""
-    return run_sql(events, LATEST_MATCHES, matches=matches)
+    return events.sparkSession.sql(LATEST_MATCHES, args={"matches": matches}, events=events)
 
 
 def completed_passes(events: DataFrame, team_name: str, pass_length: str) -> DataFrame:
@@ -40,12 +49,12 @@ def completed_passes(events: DataFrame, team_name: str, pass_length: str) -> Dat
 
 
 def preview(events: DataFrame, event_type: str, rows: int = 1000) -> DataFrame:
-    """The first events of a type, by id, with all their columns. The result's shape is logged.
+    """The first events of a type, by id, with all their columns. The result's shape is reported.
 
     A scan of two columns finds the last id to show. The other columns are then read only where
     Parquet's statistics allow such low ids.
     """
     of_type = events.where(is_type(event_type))
     found, last_id = of_type.select("id").orderBy("id").limit(rows).agg(F.count("*"), F.max("id")).first()
-    log.info("Preview of %s: %d rows, %d columns", event_type, found, len(events.columns))
+    report(events.sparkSession, f"preview of {event_type}", {"rows": found, "columns": len(events.columns)})
     return of_type.where(F.col("id") <= F.lit(last_id)).orderBy("id").limit(rows)

@@ -13,9 +13,6 @@ from pitchlog.schemas import ORIGINAL_WIDE_KEYS
 
 ORIGINAL_COLUMNS = {key: f"q_{key.lower()}" for key in ORIGINAL_WIDE_KEYS}
 
-# Beyond this many columns a table is of no use to anyone; the long form has no such limit.
-MAX_COLUMNS = 10_000
-
 
 def name_columns(keys: Iterable[str], named: Mapping[str, str] | None = None) -> dict[str, str]:
     """Extend a mapping from keys to column names. Names already given never change.
@@ -35,25 +32,28 @@ def name_columns(keys: Iterable[str], named: Mapping[str, str] | None = None) ->
 
 def discover_columns(events: DataFrame, named: Mapping[str, str] | None = None) -> dict[str, str]:
     """A column name for every key in ``named`` and every key that occurs in the events."""
-    columns = name_columns(sorted(key for (key,) in distinct_keys(events).take(MAX_COLUMNS + 1)), named)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"More than {MAX_COLUMNS} qualifier keys; keep these events in the long form")
-    return columns
+    return name_columns(sorted(key for (key,) in distinct_keys(events).collect()), named)
+
+
+def _text_literal(text: str) -> str:
+    """A text as an SQL constant, whatever characters it holds and however the session reads escapes."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def to_wide(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace ``qualifiers`` by the given columns. Unlike a pivot this needs no shuffle."""
-    fixed = events.drop("qualifiers").columns
-    cells = (F.try_element_at("qualifiers", F.lit(key)) for key in columns)
-    return with_qualifier_map(events).select(*fixed, *cells).toDF(*fixed, *columns.values())
+    cells = (f"try_element_at(qualifiers, {_text_literal(key)}) AS {name}" for key, name in columns.items())
+    return with_qualifier_map(events).selectExpr(*events.drop("qualifiers").columns, *cells)
 
 
 def to_long(wide: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Collapse the given columns into a ``qualifiers`` map without nulls, and cut the date's time."""
-    entries = F.arrays_zip(F.lit(list(columns)).alias("key"), F.array(*columns.values()).alias("cell"))
-    qualifiers = F.map_from_entries(F.filter(entries, lambda entry: F.isnotnull(entry["cell"])))
-    changed = {"match_date": F.col("match_date").cast("date"), "qualifiers": qualifiers}
-    return wide.withColumns(changed).drop(*columns.values())
+    keys = F.expr(f"array({', '.join(map(_text_literal, columns))})::ARRAY<STRING>").alias("key")
+    cells = F.expr(f"array({', '.join(columns.values())})::ARRAY<STRING>").alias("cell")
+    qualifiers = F.map_from_entries(F.filter(F.arrays_zip(keys, cells), lambda entry: F.isnotnull(entry["cell"])))
+    cell_names = set(columns.values())
+    long = wide.select(*(name for name in wide.columns if name not in cell_names), qualifiers.alias("qualifiers"))
+    return long.withColumn("match_date", F.col("match_date").cast("date"))
 
 
 def union_stores(long: DataFrame, wide: DataFrame, wide_columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Conversions between zone-free UTC timestamps and instants that ignore the session's time zone."""
+"""Arithmetic on zone-free UTC timestamps that ignores the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,13 +7,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def to_instant(utc: Column) -> Column:
-    """A ``timestamp_ntz`` that means UTC as a ``timestamp``, the type that watermarks need."""
+    """A ``timestamp_ntz`` that means UTC as a ``timestamp``."""
     return F.timestamp_seconds((utc - F.expr(_EPOCH)).cast("decimal(20,6)"))
 
 
-def to_utc(instant: Column) -> Column:
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
 def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} SECONDS")

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.events.headers import current_headers
+from pitchlog.operators.ordered import number_in_order
 from pitchlog.pages.calendars import fixtures
-from pitchlog.pages.match_pages import read_headers
+from pitchlog.pages.inventory import visible_pages
+from pitchlog.pages.match_pages import parse_pages, sound_pages
 from pitchlog.schemas import INPUT_TABLES
 
 
-def build_header_table(pages: DataFrame, calendar_pages: DataFrame) -> DataFrame:
-    """One header per match, from its newest page that has one; of pages equally new, the greatest path.
+def build_header_table(files: DataFrame, calendar_pages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One new header per match, numbered above the ``earlier`` headers so that it becomes the current one.
 
-    Pages do not name their competition. It comes from the newest calendar that shows the match.
+    It comes from the match's newest visible page that an ingest would accept; of pages equally new, the
+    greatest path. Pages do not name their competition. It comes from the newest calendar that shows the
+    match, or else from the match's earlier header.
     """
     header = F.struct(
         F.col("match_date").alias("start_date"),
@@ -19,12 +24,17 @@ def build_header_table(pages: DataFrame, calendar_pages: DataFrame) -> DataFrame
         F.map_entries("players").alias("players"),
     )
     newest = (
-        read_headers(pages)
-        .where(F.isnotnull("match_id"))
+        sound_pages(parse_pages(visible_pages(files)))
         .groupBy("match_id")
         .agg(F.max_by(header, F.struct("modified_at", "file_path")).alias("header"))
-        .select(F.col("match_id").alias("header_id"), "match_id", "header.*")
+        .select("match_id", "header.*")
     )
-    competition = F.max_by("competition_id", "calendar_id").alias("competition_id")
-    headers = newest.join(fixtures(calendar_pages).groupBy("match_id").agg(competition), "match_id", "left")
-    return headers.select(*(F.col(name).cast(kind) for name, kind in INPUT_TABLES["match_headers"].items()))
+    shown_in = F.max_by("competition_id", "calendar_id").alias("shown_in")
+    headers = (
+        newest.join(fixtures(calendar_pages).groupBy("match_id").agg(shown_in), "match_id", "left")
+        .join(current_headers(earlier, "competition_id"), "match_id", "left")
+        .withColumn("competition_id", F.coalesce("shown_in", "competition_id"))
+    )
+    last_id = earlier.agg(F.zeroifnull(F.max("header_id"))).first()[0]
+    numbered = number_in_order(headers, "line", ["match_id"]).withColumn("header_id", last_id + F.col("line"))
+    return numbered.select(*(F.col(name).cast(kind) for name, kind in INPUT_TABLES["match_headers"].items()))

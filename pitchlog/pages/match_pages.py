@@ -13,9 +13,10 @@ from pitchlog.functions import json_values
 from pitchlog.functions.json_values import as_integer, as_text, as_whole_number
 from pitchlog.functions.reuse import with_column_once, with_columns_once
 from pitchlog.functions.text import leading_date
+from pitchlog.operators.skew import thin_out
 from pitchlog.pages import page_events
 from pitchlog.pages.faults import is_doubtful, lacks_header_key, page_fault
-from pitchlog.pages.payload import unreadable_reason, with_payload
+from pitchlog.pages.payload import payload_match_id, unreadable_reason, with_payload
 from pitchlog.schemas import EVENT_COLUMNS
 
 HEADER_COLUMNS = ("match_id", "match_date", "home_team_id", "home_name", "away_team_id", "away_name")
@@ -66,12 +67,17 @@ def _parsing_steps(for_wide_archive: bool) -> list[dict[str, Column]]:
     is_plain = F.forall("doubts", lambda doubt: ~doubt).eqNullSafe(True)
     verbatim = json_values.read_object(payload, _page_shape(page_events.VERBATIM_EVENT))
     suspects = F.filter(_events_of("verbatim"), lambda _, position: ~F.get("doubts", position).eqNullSafe(False))
+    # A cast would cut the fraction off a team id, and so make it another team's.
+    whole_teams = F.transform(
+        _events_of("verbatim"), lambda event: event.withField("teamId", as_whole_number(event["teamId"], "bigint"))
+    )
+    retyped = F.col("verbatim").withField("matchCentreData.events", whole_teams)
     fields = F.zip_with(_events_of("page"), "folded", page_events.event_fields)
     return [
         {"typed": json_values.parse_embedded(payload, typed_shape)},
         {"doubts": F.transform(_events_of("typed"), is_doubtful)},
         {"verbatim": F.when(~is_plain, verbatim)},
-        {"page": F.coalesce("typed", F.col("verbatim").try_cast(typed_shape)), "suspects": suspects},
+        {"page": F.coalesce("typed", retyped.try_cast(typed_shape)), "suspects": suspects},
         {**_header(), "folded": F.transform(_events_of("page"), page_events.folded_qualifiers)},
         {"events": F.transform(fields, page_events.named_event)},
         {"reason": F.coalesce(unreadable_reason(F.col("page")), page_fault(for_wide_archive=for_wide_archive))},
@@ -101,18 +107,16 @@ def rejected_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("file_path", "match_id", "reason", "content")
 
 
-def one_page_per_match(parsed: DataFrame, *, first_by: Column) -> DataFrame:
-    """Each match's sound page with the least ``first_by``. A task sends on one page per match at most."""
-    page = F.struct("file_path", "match_date", "reason", "events")
-    chosen = sound_pages(parsed).groupBy("match_id").agg(F.min_by(page, first_by).alias("page"))
-    return chosen.select("match_id", "page.*")
-
-
-def flatten_events(parsed: DataFrame) -> DataFrame:
-    """One row per event of every sound page, in page order; ``event_seq`` counts from 0."""
-    columns = (f"event.{name}" for name in (*EVENT_COLUMNS, "qualifiers"))
+def flatten_events(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per event of every sound page, with the page's ``carried`` columns; ``event_seq`` counts from 0."""
+    page = ("match_id", "match_date", *carried)
     return (
         sound_pages(parsed)
-        .select("file_path", "match_id", "match_date", F.posexplode_outer("events").alias("event_seq", "event"))
-        .select("file_path", "event_seq", "match_id", "match_date", *columns)
+        .select("file_path", *page, F.posexplode_outer("events").alias("event_seq", "event"))
+        .select("file_path", "event_seq", *page, *(f"event.{name}" for name in (*EVENT_COLUMNS, "qualifiers")))
     )
+
+
+def pages_of_stored_matches(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out, before they are decoded, pages whose match is not among the ``stored`` rows; see ``thin_out``."""
+    return thin_out(with_column_once(pages, "match_id", payload_match_id()), stored, "match_id").drop("match_id")

@@ -8,7 +8,13 @@ from pitchlog.pages import calendars, inventory
 from pitchlog.pages.archive import PageArchive
 from pitchlog.pages.captures import identify_captures
 from pitchlog.pages.header_table import build_header_table
-from pitchlog.pages.match_pages import flatten_events, parse_pages, read_headers, rejected_pages
+from pitchlog.pages.match_pages import (
+    flatten_events,
+    pages_of_stored_matches,
+    parse_pages,
+    read_headers,
+    rejected_pages,
+)
 from pitchlog.pages.payload import extract_payloads
 from pitchlog.pages.reconcile import compare_with_store
 from pitchlog.sources.scratch import scratch_path, write_table
@@ -46,7 +52,8 @@ def page_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of match headers from the pages and calendars, and list it with the squad sizes."""
     pages, weeks = (read_for_parsing(spark, data_dir, name) for name in ("match_files", "calendar_pages"))
-    headers = write_table(build_header_table(pages, weeks), scratch_path(spark, "match-headers"))
+    earlier = read_table(spark, data_dir, "match_headers")
+    headers = write_table(build_header_table(pages, weeks, earlier), scratch_path(spark, "match-headers"))
     return headers.withColumn("players", F.size("players"))
 
 
@@ -76,7 +83,9 @@ def compact_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the pages of stored matches with the store, to find revisions that were skipped."""
-    return compare_with_store(_parsed_pages(spark, data_dir), read_table(spark, data_dir, "match_events"))
+    stored = read_table(spark, data_dir, "match_events")
+    pages = pages_of_stored_matches(read_for_parsing(spark, data_dir, "match_files"), stored)
+    return compare_with_store(parse_pages(pages), stored)
 
 
 def calendar_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, newest_values
 from pitchlog.sources.scratch import checkpoint
 from pitchlog.sources.versioned import VersionedTable
 
@@ -13,9 +13,14 @@ _SCHEMA = """match_id bigint, event_seq int, delivery_id bigint, event_type stri
     player_id double, x double, y double, versions bigint, first_received timestamp_ntz"""
 
 
+def _combine(events: DataFrame) -> DataFrame:
+    history = F.sum("versions").alias("versions"), F.min("first_received").alias("first_received")
+    return events.groupBy(*_EVENT).agg(*newest_values("delivery_id", _VERSIONED), *history)
+
+
 def current_events(table: VersionedTable) -> DataFrame:
     """The current version of every merged event."""
-    return table.read("events", _SCHEMA)
+    return _combine(table.read("events", _SCHEMA))
 
 
 def merge_deliveries(table: VersionedTable, deliveries: DataFrame) -> None:
@@ -28,11 +33,10 @@ def merge_deliveries(table: VersionedTable, deliveries: DataFrame) -> None:
         *_EVENT, *_VERSIONED, F.lit(1).cast("bigint").alias("versions"), F.col("received_at").alias("first_received")
     )
     with table.transaction():
-        touched = TouchedBuckets(table, load, id_stripe("match_id"))
-        seen = touched.read("seen", like=load.select("delivery_id"))
+        touched = TouchedBuckets(table, load, "match_id")
+        seen = touched.read("seen", like=load.select("match_id", "delivery_id"))
         fresh = checkpoint(load.distinct().join(seen, "delivery_id", "left_anti"))
         if fresh.isEmpty():
             return
         touched.append("seen", fresh.select("match_id", "delivery_id"))
-        history = [F.sum("versions").alias("versions"), F.min("first_received").alias("first_received")]
-        touched.merge("events", fresh, _EVENT, [*newest_values("delivery_id", _VERSIONED), *history])
+        touched.append("events", _combine(fresh), _combine)

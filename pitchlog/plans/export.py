@@ -1,5 +1,7 @@
 """All events as JSON lines, in one folder per team."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from pitchlog.events.team_names import with_canonical_name
 from pitchlog.functions.qualifiers import with_qualifier_map
 from pitchlog.operators.skew import SaltedRows
 from pitchlog.schemas import EVENT_TABLE, ddl
-from pitchlog.sources.versioned import VersionedTable
+from pitchlog.sources.files import Folder
 
 UNKNOWN_TEAM = "unknown"
+TEAMS_FOLDER, REPLACED_FOLDER = "teams", "_replaced"
 
 
 def _folder_name(team: Column) -> Column:
@@ -22,26 +25,26 @@ def export_by_team(events: DataFrame, aliases: DataFrame, location: str, rows_pe
     """Export under canonical team names and return the folder that holds the team folders.
 
     Every line has the exact name in ``team``. The export takes the place of an earlier one at this
-    location in a single step, once it is complete.
+    location once it is complete. The earlier one moves to ``REPLACED_FOLDER``, which readers skip for its
+    leading underscore and its owner may delete.
     """
     team = F.coalesce(F.nullif(F.col("team"), F.lit("")), F.lit(UNKNOWN_TEAM))
     named = with_canonical_name(events, aliases, "team_name", "team").withColumn("team", team)
     # Small teams get one file each, while a large team is split over as many tasks as it needs.
     by_team = SaltedRows(named, ["team"], ["id"], rows_per_piece=rows_per_file).partitioned()
     rows = by_team.withColumn("folder", _folder_name(F.col("team")))
-    table = VersionedTable(events.sparkSession, location)
-    with table.transaction():
-        table.clear("teams")
-        with table.new_folder("teams") as folder:
-            with_qualifier_map(rows).write.partitionBy("folder").json(folder, ignoreNullFields=False)
-    return folder
+    target, draft = Folder(events.sparkSession, location), f"_draft-{uuid.uuid4().hex}"
+    with_qualifier_map(rows).write.partitionBy("folder").json(f"{target.location}/{draft}", ignoreNullFields=False)
+    if target.exists(TEAMS_FOLDER):
+        target.rename(TEAMS_FOLDER, f"{REPLACED_FOLDER}/{uuid.uuid4().hex}")
+    target.rename(draft, TEAMS_FOLDER)
+    return f"{target.location}/{TEAMS_FOLDER}"
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of the newest export at a location."""
-    folders = VersionedTable(spark, location).locations("teams")
+    """The rows of the export at a location."""
     reader = spark.read.schema(ddl({**EVENT_TABLE, "team": "string", "folder": "string"}))
-    return reader.json(folders, mode="FAILFAST").drop("folder")
+    return reader.json(f"{location}/{TEAMS_FOLDER}", mode="FAILFAST").drop("folder")
 
 
 def summarise_export(rows: DataFrame) -> DataFrame:

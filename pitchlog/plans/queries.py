@@ -10,12 +10,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlog.functions.football import exceeds_length_limits, is_type
+from pitchlog.functions.football import is_type
 from pitchlog.functions.qualifiers import qualifier_text, with_qualifier_map
 from pitchlog.operators.periods import equal_periods
 from pitchlog.pages.inventory import inbox_pages, visible_pages
 from pitchlog.plans import corrections, export, history, ingest, repairs, staging, weekly
-from pitchlog.schemas import EVENT_COLUMNS, LENGTH_LIMITS
+from pitchlog.schemas import EVENT_COLUMNS
 from pitchlog.sources.database import EventDatabase, embedded_database_url
 from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.inbox import Inbox
@@ -78,8 +78,8 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 class _StoreThatStops(EventStore):
     """Stops a run at the worst moment: its events are on disk, but not yet published."""
 
-    def append_events(self, events: DataFrame, *, checkpointed: bool = False) -> None:
-        super().append_events(events, checkpointed=checkpointed)
+    def append_numbered(self, events: DataFrame) -> None:
+        super().append_numbered(events)
         raise InterruptedError("Stopped for the recovery drill")
 
 
@@ -117,13 +117,11 @@ def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     is made, which only a local session can reach. An empty database first gets the stored events.
     """
     database = EventDatabase(spark, spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark))
-    database.create()
-    if not database.last_id():
-        stored = read_for_parsing(spark, data_dir, "match_events")
-        database.insert(stored.where(~exceeds_length_limits(F.struct(*LENGTH_LIMITS))))
+    journal = VersionedTable(spark, scratch_path(spark, "journal"))
+    history.set_up_database(database, read_for_parsing(spark, data_dir, "match_events"), journal)
     last_id = database.last_id()
     folder = _page_folder(spark, data_dir)
-    ingest.ingest_folder_to_database(spark, folder.location, database, scratch_path(spark, "journal"))
+    ingest.ingest_folder_to_database(spark, folder.location, database, journal.location)
     inserted = with_qualifier_map(database.events(after_id=last_id))
     return inserted.select("id", "match_id", "match_date", *EVENT_COLUMNS, qualifier_text())
 

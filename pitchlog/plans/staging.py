@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pitchlog.operators.skew import salted_join
 from pitchlog.pages.calendars import DEFAULT_SITE, choose_weeks, match_links
 from pitchlog.pages.captures import identify_captures
+from pitchlog.pages.inventory import one_file_per_name
 from pitchlog.sources.inbox import Inbox
-from pitchlog.sources.scratch import materialize
+from pitchlog.sources.page_folder import PageFolder
+from pitchlog.sources.scratch import materialize, materialize_with_totals
 
-_LINK = ["run_id", "link_pos"]
+LINK_KEY = ["run_id", "link_pos"]
 
 # The link statuses that each count of a run covers.
 RUN_COUNTS = {
@@ -47,7 +49,7 @@ def judge_links(
     first_claims = (
         followed.where(F.isnotnull("file_name"))
         .groupBy("file_name")
-        .agg(F.min(F.struct(*_LINK)).alias("link"))
+        .agg(F.min(F.struct(*LINK_KEY)).alias("link"))
         .join(staged_names.select("file_name"), "file_name", "left_anti")
         .select("link.*", F.lit(True).alias("first_claim"))
     )
@@ -60,10 +62,10 @@ def judge_links(
         .otherwise("PRESENT")
     )
     return (
-        salted_join(followed, known, ["match_id"], "left", spread_by=_LINK)
-        .join(first_claims, _LINK, "left")
+        salted_join(followed, known, ["match_id"], "left", spread_by=LINK_KEY)
+        .join(first_claims, LINK_KEY, "left")
         .select(
-            *_LINK,
+            *LINK_KEY,
             "url",
             "capture_id",
             status.alias("status"),
@@ -73,18 +75,32 @@ def judge_links(
     )
 
 
+def saved_pages(links: DataFrame, captures: DataFrame, *carried: str) -> DataFrame:
+    """The ``file_name`` and the ``content``, in UTF-8, of the pages of SAVED links, and their ``carried`` columns."""
+    saved = links.where(F.col("status") == "SAVED").select("capture_id", "file_name", *carried)
+    content = F.col("html").cast("binary").alias("content")
+    return captures.join(saved, "capture_id").select("file_name", content, *carried)
+
+
 def stage_pages(
     calendar_pages: DataFrame, captures: DataFrame, known_ids: DataFrame, inbox: Inbox, site: str = DEFAULT_SITE
 ) -> DataFrame:
     """Save the pages of SAVED links to the inbox, unchanged, and return all judged links."""
-    links = materialize(judge_links(calendar_pages, captures, known_ids, inbox.pages(), site))
-    saved = links.where(F.col("status") == "SAVED").select("capture_id", "file_name")
-    if not saved.isEmpty():
-        contents = captures.select("capture_id", F.col("html").cast("binary").alias("content"))
-        inbox.add(contents.join(saved, "capture_id"))
+    with inbox.transaction():
+        judged = judge_links(calendar_pages, captures, known_ids, inbox.pages(), site)
+        links, (saved,) = materialize_with_totals(judged, F.count_if(F.col("status") == "SAVED"))
+        if saved:
+            inbox.add(saved_pages(links, captures))
     return links
 
 
+def stage_folder(folder: PageFolder, inbox: Inbox) -> None:
+    """Copy a folder's visible pages to the inbox, one per name. A name that is already waiting keeps its page."""
+    with inbox.transaction():
+        files = inbox.unstaged(one_file_per_name(folder.list_files(), "size_bytes"))
+        inbox.add(folder.read(files).where(F.isnotnull("content")))
+
+
 def count_links(links: DataFrame, *groups: str) -> DataFrame:
     """The counts of ``RUN_COUNTS`` over judged links, per group or overall."""
     counts = (F.count_if(F.col("status").isin(*statuses)).alias(name) for name, statuses in RUN_COUNTS.items())

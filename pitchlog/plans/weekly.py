@@ -30,7 +30,7 @@ class InboxRun:
 
 
 def _examine(inbox: Inbox, known_ids: DataFrame) -> tuple[Intake, DataFrame]:
-    intake = intake_from_table(inbox.pages().withColumnRenamed("file_name", "file_path"), known_ids)
+    intake = intake_from_table(inbox.waiting().withColumnRenamed("file_name", "file_path"), known_ids)
     return intake, materialize(intake.outcomes().withColumnRenamed("file_path", "file_name"))
 
 

@@ -1,20 +1,17 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from pitchlog.sources.page_folder import LISTING_TASKS_SETTING
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Long streams checkpoint every batch; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    LISTING_TASKS_SETTING: "256",
-    # Lets a page that both repeats a key and has a fault get its exact reason.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +21,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("pitchlog").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of the session with some settings changed. The caller's session stays as it is."""
+    copy = spark.newSession()
+    set_at_run_time = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for name, value in {**set_at_run_time, **changes}.items():
+        # A session may list settings of the whole application, which it refuses to take again.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    return copy

@@ -1,10 +1,16 @@
-"""Upserts into a versioned table that read and rewrite only the buckets a load touches."""
+"""Datasets that take changes at the cost of the changes alone.
 
-from collections.abc import Sequence
+A load appends its rows to the buckets it touches, and readers combine the rows of a key. Once a bucket has many
+folders of one generation they are combined into one of the next, so a row is rewritten only a few times in its life.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.operators import skew
 from pitchlog.sources.versioned import VersionedTable
 
 # These three are part of the stored layout. Ids are handed out over time, so the ids of a load lie
@@ -13,8 +19,10 @@ IDS_PER_STRIPE = 16_384
 DAYS_PER_STRIPE = 7
 BUCKETS = 16_384
 
-# Appends are folded together once the touched buckets average this many folders.
-FOLDERS_PER_BUCKET = 32
+FOLDERS_PER_GENERATION = 16
+
+# Shrinks rows without changing what readers see. It must take its own results again, beside other rows.
+type Combine = Callable[[DataFrame], DataFrame]
 
 
 def id_stripe(column: str) -> Column:
@@ -26,33 +34,53 @@ def time_stripe(column: str) -> Column:
 
 
 class TouchedBuckets:
-    """The part of a table that shares a ``stripe`` with some row of ``load``."""
+    """The part of a table that shares the ``stripe`` of its ``key`` column with some row of ``load``."""
+
+    def __init__(self, table: VersionedTable, load: DataFrame, key: str, stripe: Callable[[str], Column] = id_stripe):
+        self._table, self._key, self._keys = table, key, load.select(key).distinct()
+        self._bucket = F.pmod(stripe(key), F.lit(BUCKETS))
+        bounds = (bound(key).cast("string") for bound in (F.min, F.max))
+        buckets, self._load_rows, *bounds = load.agg(F.collect_set(self._bucket), F.count("*"), *bounds).first()
+        self._buckets = set(buckets)
+        self._in_range = F.col(key).between(*(F.lit(bound).cast(load.schema[key].dataType) for bound in bounds))
 
-    def __init__(self, table: VersionedTable, load: DataFrame, stripe: Column):
-        self._table = table
-        self._bucket = F.pmod(stripe, F.lit(BUCKETS))
-        self._buckets = {bucket for (bucket,) in load.select(self._bucket).distinct().collect()}
+    def read_range(self, dataset: str, like: DataFrame) -> DataFrame:
+        """The rows of the touched buckets from the load's least key to its greatest."""
+        return self._table.read(dataset, like.schema, self._buckets).where(self._in_range)
 
     def read(self, dataset: str, like: DataFrame) -> DataFrame:
-        return self._table.read(dataset, like.schema, self._buckets)
-
-    def append(self, dataset: str, rows: DataFrame) -> None:
-        if len(self._table.locations(dataset, self._buckets)) < FOLDERS_PER_BUCKET * len(self._buckets):
-            self._table.append_to_buckets(dataset, rows, self._bucket)
-        else:
-            self.replace(dataset, self.read(dataset, rows).unionByName(rows))
-
-    def replace(self, dataset: str, rows: DataFrame) -> None:
-        if self._buckets:
-            with self._table.transaction():
-                self._table.clear(dataset, self._buckets)
-                self._table.append_to_buckets(dataset, rows, self._bucket)
-
-    def merge(self, dataset: str, changes: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> DataFrame:
-        """Combine stored and changed rows key by key with the ``merged`` aggregates, and read them back."""
-        rows = self.read(dataset, changes).unionByName(changes).groupBy(*keys).agg(*merged)
-        self.replace(dataset, rows)
-        return self.read(dataset, changes)
+        """The stored rows with the keys of the load. For a load too large to broadcast, their whole range."""
+        rows = self.read_range(dataset, like)
+        if self._load_rows > skew.MAX_BROADCAST_IDS:
+            return rows
+        return rows.join(F.broadcast(self._keys), self._key, "left_semi")
+
+    def append(self, dataset: str, rows: DataFrame, combine: Combine = lambda rows: rows) -> None:
+        if not self._buckets:
+            return
+        with self._table.transaction():
+            self._table.append_to_buckets(dataset, rows, self._bucket, self._key)
+            for generation in count():
+                sizes = self._table.folders_per_bucket(dataset, generation)
+                if not (full := {bucket for bucket, size in sizes.items() if size >= FOLDERS_PER_GENERATION}):
+                    return
+                combined = combine(self._table.read(dataset, rows.schema, full, generation))
+                self._table.clear(dataset, full, generation)
+                self._table.append_to_buckets(dataset, combined, self._bucket, self._key, generation + 1)
+
+    def restate(self, dataset: str, rows: DataFrame) -> None:
+        """Let these rows take the place of all earlier ones with their keys, as ``read_restated`` shows them."""
+        stated = rows.withColumn("stated_in", F.lit(self._table.version).cast("bigint"))
+        self.append(dataset, stated, lambda stored: _last_stated(stored, self._key))
+
+
+def _last_stated(rows: DataFrame, key: str) -> DataFrame:
+    last = rows.groupBy(key).agg(F.max("stated_in").alias("stated_in"))
+    return skew.salted_join(rows, last, last.columns, "left_semi", spread_by=rows.columns)
+
+
+def read_restated(table: VersionedTable, dataset: str, schema: str, key: str) -> DataFrame:
+    return _last_stated(table.read(dataset, f"{schema}, stated_in bigint"), key).drop("stated_in")
 
 
 def newest_values(version: Column | str, columns: Sequence[str]) -> list[Column]:

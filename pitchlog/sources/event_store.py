@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.functions.qualifiers import with_qualifier_map
@@ -71,14 +71,19 @@ class EventStore(VersionedTable):
             self._require_no_ids()
             self._write_by_match(events)
 
-    def append_events(self, events: DataFrame, *, checkpointed: bool = False) -> None:
-        """Add events under the next ids, without gaps, in the order in which the rows stand.
+    def append_numbered(self, events: DataFrame) -> None:
+        """Add events that have their ids. Work these out from ``last_id`` within the same transaction."""
+        # A file's pages hold one event type and a range of matches each, so Parquet's minimum and maximum
+        # values let a filter on either column skip the rest.
+        complete = no_rows(self.spark, ddl(_STORED_COLUMNS)).unionByName(events, allowMissingColumns=True)
+        typed = complete.select(*(F.col(name).cast(kind) for name, kind in _STORED_COLUMNS.items()))
+        with self.transaction():
+            self._add_to_index(self.append("events", typed.sortWithinPartitions("event_type", "match_id", "id")))
 
-        Pass ``checkpointed`` for rows that come from a checkpoint by per-row steps, to save another.
-        """
+    def append_events(self, events: DataFrame) -> None:
+        """Add events under the next ids, without gaps, in the order in which the rows stand."""
         with self.transaction():
-            settled = events if checkpointed else checkpoint(events)
-            self._write(number_as_they_stand(settled, "id", self.last_id + 1))
+            self.append_numbered(number_as_they_stand(checkpoint(events), "id", self.last_id + 1))
 
     def replace_matches(self, events: DataFrame) -> None:
         """Let these events take the place of all stored rows of their matches, in one version.
@@ -89,7 +94,7 @@ class EventStore(VersionedTable):
             settled = checkpoint(events)
             replaced = settled.select("match_id").distinct()
             self.append("retired", self._index().join(replaced, "match_id", "left_semi"))
-            self.append_events(settled, checkpointed=True)
+            self.append_numbered(number_as_they_stand(settled, "id", self.last_id + 1))
 
     def compact(self, without: DataFrame | None = None) -> None:
         """Rewrite attached history and all loads as one load, less the retired rows and the ids ``without``."""
@@ -107,20 +112,13 @@ class EventStore(VersionedTable):
             raise ValueError(f"{self.location} already holds events, whose ids could collide with the history's")
 
     def _write_by_match(self, events: DataFrame) -> None:
-        self._write(with_qualifier_map(events.repartitionByRange("match_id", "id")))
-
-    def _write(self, events: DataFrame) -> None:
-        # A file covers a range of matches and its pages one event type each, so Parquet's minimum and
-        # maximum values let a filter on either column skip the rest.
-        complete = no_rows(self.spark, ddl(_STORED_COLUMNS)).unionByName(events, allowMissingColumns=True)
-        typed = complete.select(*(F.col(name).cast(kind) for name, kind in _STORED_COLUMNS.items()))
-        self._add_to_index(self.append("events", typed.sortWithinPartitions("event_type", "match_id", "id")))
+        self.append_numbered(with_qualifier_map(events.repartitionByRange("match_id", "id")))
 
     def _add_to_index(self, events: DataFrame) -> None:
         spans = events.groupBy("match_id", F.shiftright("id", _SPAN_BITS).alias("span"))
-        index = self.append("matches", spans.agg(F.count("*").alias("events"), F.max("id").alias("last_id")))
-        highest = index.agg(F.max("last_id")).first()[0]
-        if highest is not None:
+        index, written = spans.agg(F.count("*").alias("events"), F.max("id").alias("last_id")), Observation()
+        self.append("matches", index.observe(written, F.max("last_id").alias("highest")))
+        if (highest := written.get["highest"]) is not None:
             self.state["last_id"] = max(highest, self.state.get("last_id", highest))
 
     def _index(self) -> DataFrame:

@@ -30,10 +30,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those matching a glob pattern."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name} has already been written by another job")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -44,14 +45,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once. An existing file is never replaced."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.location}/{name} has already been written by another job")
+        self.rename(draft, name)
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a subfolder with a new, random name that goes away when the application ends."""

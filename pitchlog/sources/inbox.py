@@ -1,34 +1,47 @@
 """The staging inbox: pages that have been fetched but not yet loaded, one per file name.
 
-It is a table rather than a folder. Millions of pages then take few files, and a page moves to the
-archive in the same version in which it leaves the inbox.
+It is a table rather than a folder, so millions of pages take few files. A page's bytes are written once: clearing
+the inbox only relabels its folders and notes the names that count as archived.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlog.sources.versioned import VersionedTable
 
-_SCHEMA = "file_name string, content binary"
+# A name may be staged again after it has been cleared, so a page also goes by the version that staged it.
+_PAGE = ["file_name", "staged_in"]
+_INDEX_SCHEMA = "file_name string, staged_in bigint"
+_SCHEMA = f"{_INDEX_SCHEMA}, content binary"
 
 
 class Inbox(VersionedTable):
-    def pages(self) -> DataFrame:
+    def waiting(self) -> DataFrame:
+        """The waiting pages with the version that staged them."""
         return self.read("waiting", _SCHEMA)
 
+    def pages(self) -> DataFrame:
+        return self.waiting().drop("staged_in")
+
     def archived(self) -> DataFrame:
-        return self.read("archive", _SCHEMA)
+        names = self.read("archived_names", _INDEX_SCHEMA)
+        return self.read("cleared", _SCHEMA).join(names, _PAGE, "left_semi").drop("staged_in")
 
     def add(self, pages: DataFrame) -> None:
-        """Stage pages with distinct names. A name that is already staged keeps its page."""
+        """Stage pages with distinct names that are not waiting yet, as ``unstaged`` leaves them."""
         with self.transaction():
-            unstaged = pages.join(self.pages().select("file_name"), "file_name", "left_anti")
-            self.append("waiting", unstaged.select("file_name", "content"))
+            staged_in = F.lit(self.version + 1).cast("bigint").alias("staged_in")
+            self.append("waiting", pages.select("file_name", staged_in, "content"))
+
+    def unstaged(self, names: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` is not waiting. Call this before their bytes are fetched."""
+        return names.join(self.pages().select("file_name"), "file_name", "left_anti")
 
     def clear_out(self, *, archive: DataFrame, keep: DataFrame | None = None) -> None:
-        """Copy the pages named in ``archive`` there, then leave only those named in ``keep``."""
+        """Of the ``waiting`` pages, let those in ``archive`` count as archived and only those in ``keep`` stay."""
         with self.transaction():
-            pages = self.pages()
-            self.append("archive", pages.join(archive.select("file_name"), "file_name", "left_semi"))
-            self.clear("waiting")
+            pages = self.waiting()
+            self.append("archived_names", archive.select(*_PAGE))
+            self.relabel("waiting", "cleared")
             if keep is not None:
-                self.append("waiting", pages.join(keep.select("file_name"), "file_name", "left_semi"))
+                self.add(pages.join(keep.select(*_PAGE), _PAGE, "left_semi"))

@@ -7,6 +7,7 @@ ever overwritten or deleted.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,14 @@ from pitchlog.sources.scratch import write_table
 PROGRESS_FOLDER = "progress"
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
+def _is_chosen(part: dict, buckets: Collection[int] | None, generation: int | None) -> bool:
+    return buckets is None or (part["bucket"] in buckets and generation in (None, part["generation"]))
+
+
 class VersionedTable:
     """The newest version of the table at ``location``; version 0, which is empty, if there is none.
 
@@ -34,7 +43,7 @@ class VersionedTable:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._report = None
+        self._report, self.version = None, 0
         foreign = {name for name in self._folder.names("") if not name.startswith(".")}
         if foreign - {"data", "versions", PROGRESS_FOLDER}:
             raise ValueError(f"{self.location} exists but is not a versioned table")
@@ -53,17 +62,26 @@ class VersionedTable:
         return type(self)(self.spark, self.location)
 
     def _read_newest_version(self) -> None:
-        newest = self._folder.last_name("versions/*.json")
-        manifest = {"version": 0, "datasets": {}, "state": {}}
-        if newest:
-            manifest = json.loads(self._folder.read_text(f"versions/{newest}"))
-        self.version, self._datasets, self.state = manifest["version"], manifest["datasets"], manifest["state"]
+        """Versions are numbered without gaps, so the newest is found by probing ahead in steps, not by a listing."""
+        step = 1
+        while step:
+            if self._folder.exists(_version_file(self.version + step)):
+                self.version, step = self.version + step, 2 * step
+            else:
+                step //= 2
+        manifest = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
+        self._datasets, self.state = manifest.get("datasets", {}), manifest.get("state", {})
 
     def _publish(self, report: dict) -> None:
         manifest = {"version": self.version + 1, "datasets": self._datasets, "state": self.state, "report": report}
-        self._folder.publish_text(f"versions/{self.version + 1:012d}.json", json.dumps(manifest))
+        self._folder.publish_text(_version_file(self.version + 1), json.dumps(manifest))
         self.version += 1
 
+    @property
+    def has_changes(self) -> bool:
+        """Whether the running transaction has anything to publish."""
+        return bool(self._report) or (self._datasets, self.state) != self._before
+
     @contextmanager
     def transaction(self) -> Iterator[dict]:
         """Publish the changes made in the block as one version, with the yielded report.
@@ -75,10 +93,10 @@ class VersionedTable:
             yield self._report
             return
         self._read_newest_version()
-        self._report, before = {}, deepcopy((self._datasets, self.state))
+        self._report, self._before = {}, deepcopy((self._datasets, self.state))
         try:
             yield self._report
-            if self._report or (self._datasets, self.state) != before:
+            if self.has_changes:
                 self._publish(self._report)
         except BaseException:
             self._read_newest_version()
@@ -86,17 +104,24 @@ class VersionedTable:
         finally:
             self._report = None
 
-    def locations(self, dataset: str, buckets: Collection[int] | None = None) -> list[str]:
-        """The folders that make up a dataset, or only some of its buckets."""
-        parts = self._datasets.get(dataset, [])
-        return [
-            part.get("attached") or f"{self.location}/data/{part['folder']}"
-            for part in parts
-            if buckets is None or part["bucket"] in buckets
-        ]
-
-    def read(self, dataset: str, schema: str | StructType, buckets: Collection[int] | None = None) -> DataFrame:
-        locations = self.locations(dataset, buckets)
+    def locations(
+        self, dataset: str, buckets: Collection[int] | None = None, generation: int | None = None
+    ) -> list[str]:
+        """The folders that make up a dataset, or only some of its buckets, or one generation of these."""
+        parts = (part for part in self._datasets.get(dataset, []) if _is_chosen(part, buckets, generation))
+        return [part.get("attached") or f"{self.location}/data/{part['folder']}" for part in parts]
+
+    def folders_per_bucket(self, dataset: str, generation: int) -> Counter[int]:
+        return Counter(part["bucket"] for part in self._datasets.get(dataset, []) if part["generation"] == generation)
+
+    def read(
+        self,
+        dataset: str,
+        schema: str | StructType,
+        buckets: Collection[int] | None = None,
+        generation: int | None = None,
+    ) -> DataFrame:
+        locations = self.locations(dataset, buckets, generation)
         return self.spark.read.schema(schema).parquet(*locations) if locations else no_rows(self.spark, schema)
 
     def attach(self, dataset: str, location: str) -> None:
@@ -105,15 +130,18 @@ class VersionedTable:
             self._datasets.setdefault(dataset, []).append({"attached": Folder(self.spark, location).location})
 
     @contextmanager
-    def new_folder(self, dataset: str, *, bucketed: bool = False) -> Iterator[str]:
-        """Yield a location to write to; what the block leaves there is added to the dataset."""
+    def new_folder(self, dataset: str, *, generation: int | None = None) -> Iterator[str]:
+        """Yield a location to write to; what the block leaves there is added to the dataset.
+
+        With a ``generation``, the block has to write one subfolder per bucket.
+        """
         with self.transaction():
             folder = f"{dataset}-{uuid.uuid4().hex}"
             yield f"{self.location}/data/{folder}"
             parts = [{"folder": folder}]
-            if bucketed:
+            if generation is not None:
                 parts = [
-                    {"folder": f"{folder}/{name}", "bucket": int(name.removeprefix("bucket="))}
+                    {"folder": f"{folder}/{name}", "bucket": int(name.partition("=")[2]), "generation": generation}
                     for name in self._folder.names(f"data/{folder}")
                     if name.startswith("bucket=")
                 ]
@@ -124,17 +152,22 @@ class VersionedTable:
         with self.new_folder(dataset) as location:
             return write_table(rows, location)
 
-    def append_to_buckets(self, dataset: str, rows: DataFrame, bucket: Column) -> None:
-        with self.new_folder(dataset, bucketed=True) as location:
-            rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.parquet(
-                location, partitionBy="bucket"
-            )
+    def append_to_buckets(self, dataset: str, rows: DataFrame, bucket: Column, order: str, generation: int = 0) -> None:
+        """Add rows bucket by bucket. Files are sorted by column ``order``, so that a filter on it skips the rest."""
+        placed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", order)
+        with self.new_folder(dataset, generation=generation) as location:
+            placed.write.parquet(location, partitionBy="bucket")
 
-    def clear(self, dataset: str, buckets: Collection[int] | None = None) -> None:
-        """Take a dataset, or some of its buckets, out of the table. Earlier reads stay valid."""
+    def clear(self, dataset: str, buckets: Collection[int] | None = None, generation: int | None = None) -> None:
+        """Take out of the table what ``locations`` lists for these arguments. Earlier reads stay valid."""
         with self.transaction():
             parts = self._datasets.get(dataset, [])
-            self._datasets[dataset] = [] if buckets is None else [p for p in parts if p["bucket"] not in buckets]
+            self._datasets[dataset] = [part for part in parts if not _is_chosen(part, buckets, generation)]
+
+    def relabel(self, dataset: str, as_part_of: str) -> None:
+        """Let all rows of a dataset belong to another, without touching them."""
+        with self.transaction():
+            self._datasets.setdefault(as_part_of, []).extend(self._datasets.pop(dataset, []))
 
     def consolidate(self) -> None:
         """Rewrite each unbucketed dataset that has grown by several appends as one folder."""

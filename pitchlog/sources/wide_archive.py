@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.events.wide import ORIGINAL_COLUMNS, discover_columns, to_long, to_wide
+from pitchlog.events.wide import ORIGINAL_COLUMNS, discover_columns, name_columns, to_long, to_wide
 from pitchlog.schemas import WIDE_FIXED_COLUMNS, ddl
 from pitchlog.sources.versioned import VersionedTable
 
@@ -28,8 +28,19 @@ class WideArchive(VersionedTable):
         return self.rows().groupBy("match_id").agg(F.count("*").alias("events"))
 
     def attach_history(self, location: str) -> None:
-        """Take over an existing Parquet archive with the original columns, without copying it."""
-        self.attach("rows", location)
+        """Take over a Parquet archive in this library's naming without copying it.
+
+        A column ``q_name`` that the archive does not know yet holds the key ``name``. Any other unknown
+        column raises ``ValueError``; ``adopt_archive`` takes archives with other names.
+        """
+        with self.transaction():
+            known = {*WIDE_FIXED_COLUMNS, *self.columns.values()}
+            new = [name for name in self.spark.read.parquet(location, mergeSchema=True).columns if name not in known]
+            columns = name_columns((name.removeprefix("q_") for name in new), self.columns)
+            if strange := set(new) - set(columns.values()):
+                raise ValueError(f"{location} has columns that are not named like qualifiers: {sorted(strange)}")
+            self.state["columns"] = columns
+            self.attach("rows", location)
 
     def append_events(self, events: DataFrame) -> None:
         """Add events given in the long form."""

@@ -8,7 +8,7 @@ from pitchlog.functions.instants import to_instant
 from pitchlog.operators.reach import look_ahead
 from pitchlog.pages.calendars import DEFAULT_SITE, fixtures, match_links
 from pitchlog.pages.captures import has_match_data
-from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, newest_values, read_restated
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming.runner import cached, start_updating
 
@@ -16,15 +16,19 @@ ANSWER_WITHIN_SECONDS = 600
 
 _SIGHTING = ["calendar_id", "tournament_pos", "fixture_pos"]
 _SHOWN = [*_SIGHTING, "competition_id", "home_score", "away_score"]
-_FIXTURE_SCHEMA = """match_id bigint, calendar_id bigint, competition_id bigint,
+_FIXTURE_SCHEMA = """match_id bigint, calendar_id bigint, tournament_pos int, fixture_pos int, competition_id bigint,
     home_score int, away_score int, first_scored_at timestamp_ntz"""
 _VERDICT_SCHEMA = "calendar_id bigint, url string, attempts bigint, capture_id bigint, timed_out boolean"
 
 
+def _latest_sightings(sightings: DataFrame) -> DataFrame:
+    first_scored = F.min("first_scored_at").alias("first_scored_at")
+    return sightings.groupBy("match_id").agg(*newest_values(F.struct(*_SIGHTING), _SHOWN), first_scored)
+
+
 def _merge_fixtures(table: VersionedTable, sightings: DataFrame) -> None:
-    merged = [*newest_values(F.struct(*_SIGHTING), _SHOWN), F.min("first_scored_at").alias("first_scored_at")]
     with cached(sightings):
-        TouchedBuckets(table, sightings, id_stripe("match_id")).merge("fixtures", sightings, ["match_id"], merged)
+        TouchedBuckets(table, sightings, "match_id").append("fixtures", _latest_sightings(sightings), _latest_sightings)
 
 
 def start_fixture_scores(pages: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
@@ -40,12 +44,12 @@ def start_fixture_scores(pages: DataFrame, table: VersionedTable, every: str | N
 
 def read_fixtures(table: VersionedTable) -> DataFrame:
     """Every fixture with its latest score."""
-    return table.read("fixtures", _FIXTURE_SCHEMA)
+    return _latest_sightings(table.read("fixtures", _FIXTURE_SCHEMA)).drop("tournament_pos", "fixture_pos")
 
 
 def _judge_links(table: VersionedTable, news: DataFrame) -> None:
     with cached(news):
-        touched = TouchedBuckets(table, news, id_stripe("run_id"))
+        touched = TouchedBuckets(table, news, "run_id")
         touched.append("visits", news)
     visits = touched.read("visits", news)
     verdicts = look_ahead(
@@ -57,7 +61,7 @@ def _judge_links(table: VersionedTable, news: DataFrame) -> None:
         measures={"attempts": "sum", "capture_id": "min"},
         spread_by=["calendar_id"],
     )
-    touched.replace("verdicts", verdicts.withColumn("timed_out", F.isnull("capture_id")))
+    touched.restate("verdicts", verdicts.withColumn("timed_out", F.isnull("capture_id")))
 
 
 def start_link_verdicts(
@@ -78,4 +82,4 @@ def start_link_verdicts(
 
 def read_verdicts(table: VersionedTable) -> DataFrame:
     """Every calendar link with its attempts, and whether it timed out."""
-    return table.read("verdicts", _VERDICT_SCHEMA)
+    return read_restated(table, "verdicts", f"run_id bigint, {_VERDICT_SCHEMA}", "run_id").drop("run_id")

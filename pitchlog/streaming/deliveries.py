@@ -19,17 +19,16 @@ def is_late() -> Column:
 
 
 def _append_unseen(table: VersionedTable, deliveries: DataFrame) -> None:
-    touched = TouchedBuckets(table, deliveries, time_stripe("received_at"))
-    earliest = deliveries.agg(F.min("received_at").cast("string")).first()[0]
-    recent = touched.read("deliveries", deliveries).where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    touched = TouchedBuckets(table, deliveries, "received_at", time_stripe)
+    recent = touched.read_range("deliveries", deliveries)
     touched.append("deliveries", deliveries.distinct().join(recent.select("delivery_id"), "delivery_id", "left_anti"))
 
 
 def start_distinct_deliveries(deliveries: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Append each delivery to the table the first time it comes, however late that is.
 
-    Copies agree in ``received_at``, so a batch is checked only against the stored deliveries that are
-    no older than its own. Unlike a watermark this drops nothing, and a flood of copies of one
+    Copies agree in ``received_at``, so a batch is checked only against the stored deliveries of its
+    own span of time. Unlike a watermark this drops nothing, and a flood of copies of one
     delivery is combined before the shuffle.
     """
     return start_updating(table, deliveries, _append_unseen, "deliveries", every)

@@ -1,86 +1,65 @@
 """Each team's attacking pressure in sliding windows of event time.
 
-A stream cannot count distinct values, but it can set bits. Each event owns one bit in a 64-bit word of
-its window, so the counts are exact, the state is small, and repeats combine before the shuffle.
+Distinct counts do not add up over batches, but bits do. Each event owns one bit in a 64-bit word of its window, and
+the words are kept in the table. Counts are therefore exact in any order of arrival, with no watermark to fall behind.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.functions.football import SHOTS
-from pitchlog.functions.instants import to_instant, to_utc
 from pitchlog.schemas import INPUT_TABLES, ddl
-from pitchlog.sources.buckets import TouchedBuckets, id_stripe
+from pitchlog.sources.buckets import TouchedBuckets
 from pitchlog.sources.versioned import VersionedTable
-from pitchlog.streaming.deliveries import LATE_AFTER_SECONDS, is_late
-from pitchlog.streaming.runner import cached, start_updating
+from pitchlog.streaming.deliveries import is_late
+from pitchlog.streaming.runner import start_updating
 
 WINDOW_LENGTH, WINDOW_STEP = "10 minutes", "5 minutes"
 ATTACKING_FROM_X = 70
 
 _WINDOW = ["match_id", "team_id", "window_start"]
 _MEASURES = ("events", "attacking", "shots")
-_SCHEMA = "match_id bigint, team_id bigint, window_start timestamp_ntz, events int, attacking int, shots int"
+_SCHEMA = """match_id bigint, team_id bigint, window_start timestamp_ntz, word int,
+    events bigint, attacking bigint, shots bigint"""
 
 
-def _counts() -> Column:
-    return F.isnotnull("team_id") & is_late().eqNullSafe(False)
-
-
-def _counts_per_word(deliveries: DataFrame, delay: str) -> DataFrame:
+def _event_bits(deliveries: DataFrame) -> DataFrame:
     applies = (F.lit(True), F.col("x") >= ATTACKING_FROM_X, F.col("event_kind.display_name").isin(*SHOTS))
     bit = F.expr("shiftleft(1L, event_seq & 63)")
-    counts = (F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0))) for condition in applies)
-    window = F.window("occurred", WINDOW_LENGTH, WINDOW_STEP)
-    return (
-        deliveries.where(_counts())
-        .withColumn("occurred", to_instant(F.col("occurred_at")))
-        .withWatermark("occurred", delay)
-        .groupBy("match_id", "team_id", window, F.shiftright("event_seq", 6).alias("word"))
-        .agg(*(count.alias(name) for name, count in zip(_MEASURES, counts, strict=True)))
-        .withColumn("window_start", to_utc(F.col("window.start")))
-        .drop("window")
+    return deliveries.select(
+        "match_id",
+        "team_id",
+        F.window("occurred_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"),
+        F.shiftright("event_seq", 6).alias("word"),
+        *(F.when(condition, bit).otherwise(0).alias(name) for name, condition in zip(_MEASURES, applies, strict=True)),
     )
 
 
-def _set_aside(deliveries: DataFrame, delay: str) -> DataFrame:
-    """The deliveries that do not count.
-
-    This branch also sets a watermark on the arrival of all deliveries. Spark goes by the lower of the two
-    watermarks, so an event wrongly dated in the future cannot close windows that are still filling.
-    """
-    arrivals = deliveries.withColumn("arrival", to_instant(F.col("received_at"))).withWatermark("arrival", delay)
-    # Reading the time back from the watermark's column keeps the filter from moving in front of it.
-    timed = arrivals.withColumn("received_at", to_utc(F.col("arrival")))
-    return timed.where(~_counts()).select("match_id", F.struct(*deliveries.columns).alias("delivery"))
+def _combine(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_WINDOW, "word").agg(*(F.bit_or(name).alias(name) for name in _MEASURES))
 
 
-def _apply_batch(table: VersionedTable, batch: DataFrame) -> None:
-    with cached(batch):
-        touched = TouchedBuckets(table, batch, id_stripe("match_id"))
-        grown = batch.where(F.isnull("delivery")).drop("delivery")
-        touched.merge("windows", grown, [*_WINDOW, "word"], [F.max(name).alias(name) for name in _MEASURES])
-        touched.append("set_aside", batch.where(F.isnotnull("delivery")).select("delivery.*"))
+def _apply_batch(table: VersionedTable, deliveries: DataFrame) -> None:
+    counts = F.isnotnull("team_id") & is_late().eqNullSafe(False)
+    touched = TouchedBuckets(table, deliveries, "match_id")
+    touched.append("window_words", _combine(_event_bits(deliveries.where(counts))), _combine)
+    touched.append("set_aside", deliveries.where(~counts))
 
 
-def start_momentum(
-    deliveries: DataFrame, table: VersionedTable, every: str | None = None, *, disorder_seconds: int = 3600
-) -> StreamingQuery:
+def start_momentum(deliveries: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Count the distinct events, attacking events and shots of each match, team and window.
 
-    The feed must follow ``received_at`` to within ``disorder_seconds``. Windows are written as they fill,
-    so the table always includes the last ones. Late deliveries, and those without a team or a time,
-    go to a side table.
+    Windows are written as they fill, so the table always includes the last ones. Late deliveries, and
+    those without a team or a time, go to a side table.
     """
-    delay = f"{LATE_AFTER_SECONDS + disorder_seconds} seconds"
-    both = _counts_per_word(deliveries, delay).unionByName(_set_aside(deliveries, delay), allowMissingColumns=True)
-    return start_updating(table, both, _apply_batch, "momentum", every)
+    return start_updating(table, deliveries, _apply_batch, "window_words", every)
 
 
 def read_windows(table: VersionedTable) -> DataFrame:
     """Events, attacking events and shots per match, team and window."""
-    return table.read("windows", _SCHEMA).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    words = _combine(table.read("window_words", _SCHEMA))
+    return words.groupBy(*_WINDOW).agg(*(F.sum(F.bit_count(name)).alias(name) for name in _MEASURES))
 
 
 def read_set_aside(table: VersionedTable) -> DataFrame:

@@ -1,23 +1,95 @@
-"""Load match pages into the event table as they arrive."""
+"""Load match pages into the event table as they arrive in a folder.
+
+Spark's file source would miss empty files and names that start with an underscore, and would keep every path it has
+ever seen in memory. Here each trigger lists the folder in tasks and takes what the table has not finished. That
+record changes in the same version as the events, so a batch that is repeated finds nothing left to do.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlog.pages.inventory import visible_pages
-from pitchlog.plans.ingest import load_first_sound_pages
+from pitchlog.functions.text import is_visible_page
+from pitchlog.operators.skew import salted_join
+from pitchlog.pages.payload import NOT_OPENED
+from pitchlog.plans.ingest import intake_first_sound_pages, store_intake
+from pitchlog.plans.intake import LOADED, SKIPPED, Intake, decode, unknown, verdicts
 from pitchlog.sources.event_store import EventStore
-from pitchlog.streaming.runner import start_updating
+from pitchlog.sources.page_folder import LISTING_COLUMNS, PageFolder
+from pitchlog.sources.scratch import materialize
+from pitchlog.streaming.runner import start_updating, triggers
+
+# Where an inbox's finished files go. The leading dot hides them from every ingest.
+ARCHIVE_FOLDER, QUARANTINE_FOLDER = ".archive", ".quarantine"
+
+_FINISHED = "finished_files"
+_FILE = ["file_path", "size_bytes", "modified_at", "folder"]
+
+
+def _pages_in(folder: PageFolder, *, recursive: bool) -> DataFrame:
+    listed = folder.list_files(recursive=recursive)
+    return listed.where(is_visible_page(F.col("file_path"))).withColumn("folder", F.lit(folder.location))
+
+
+def _finished(store: EventStore) -> DataFrame:
+    return store.read(_FINISHED, f"{LISTING_COLUMNS}, folder string, status string")
+
+
+def _finish(store: EventStore, intake: Intake) -> None:
+    """Store a batch. A file that could not be opened stays unfinished, and the next batch tries it again."""
+    with store.transaction() as report:
+        report.update(store_intake(store, intake))
+        store.append(_FINISHED, intake.outcomes().where(F.col("status") != NOT_OPENED).select(*_FILE, "status"))
+
+
+def _load_arrivals(folder: PageFolder, store: EventStore) -> None:
+    arrived = _pages_in(folder, recursive=True).join(_finished(store), _FILE, "left_anti")
+    if not arrived.isEmpty():
+        oldest = F.struct("modified_at", "file_path")
+        _finish(store, intake_first_sound_pages(store, folder.read(arrived), first_by=oldest))
+
+
+def start_page_ingest(folder: PageFolder, store: EventStore, every: str | None = None) -> StreamingQuery:
+    """Load each new match once, from its oldest sound page at any depth, and quarantine every faulty page.
+
+    Files stay where they are, and one that changes is read again. Each batch leaves a report in the table.
+    """
+    return start_updating(store, triggers(store.spark), lambda table, _: _load_arrivals(folder, table), "pages", every)
+
+
+def _load_inbox_files(inbox: PageFolder, store: EventStore) -> None:
+    arrived = _pages_in(inbox, recursive=False).join(_finished(store), _FILE, "left_anti")
+    if arrived.isEmpty():
+        return
+    decoded, files = decode(inbox.read(arrived))
+    pages = materialize(unknown(verdicts(decoded), store.match_ids(needed_for=decoded)))
+    turn = F.struct("modified_at", "file_path")
+    loads = pages.where(F.isnull("reason")).groupBy("match_id").agg(F.min(turn).alias("loaded_at"))
+    in_turn = salted_join(pages, loads, ["match_id"], "left", spread_by=["file_path"])
+    _finish(store, Intake(decoded, in_turn.where(F.isnull("loaded_at") | (turn <= F.col("loaded_at"))), files))
 
 
-def _load_batch(store: EventStore, pages: DataFrame) -> None:
-    load_first_sound_pages(store, pages, first_by=F.struct("modified_at", "file_path"))
+def clear_finished(inbox: PageFolder, store: EventStore) -> None:
+    """Move out the files whose events or whose reason the table holds, unless they have changed since."""
+    subfolder = F.when(F.col("status").isin(LOADED, SKIPPED), ARCHIVE_FOLDER).otherwise(QUARANTINE_FOLDER)
+    with store.transaction() as report:
+        done = _pages_in(inbox, recursive=False).join(_finished(store), _FILE)
+        if cleared := inbox.move(done.withColumn("subfolder", subfolder)):
+            report["files_cleared"] = cleared
 
 
-def start_page_ingest(files: DataFrame, store: EventStore, every: str | None = None) -> StreamingQuery:
-    """Load each new match once, from its first sound page; quarantine every faulty page.
+def start_inbox_watch(inbox: PageFolder, store: EventStore, every: str | None = None) -> StreamingQuery:
+    """Load the pages lying directly in a folder, oldest first, and keep the folder clear.
 
-    ``files`` streams ``file_path``, ``modified_at`` and ``content``, as ``PageFolder.watch`` does. Each
-    batch leaves a report in the table.
+    A page whose match is stored by its turn goes to ``ARCHIVE_FOLDER``, even if it is faulty, and so does a page that
+    adds its events. Other faulty pages go to ``QUARANTINE_FOLDER``. Files move only after their batch is published;
+    those that a stopped run has left behind move with the next batch.
     """
-    return start_updating(store, visible_pages(files), _load_batch, "pages", every)
+    return start_updating(
+        store,
+        triggers(store.spark),
+        lambda table, _: _load_inbox_files(inbox, table),
+        "inbox",
+        every,
+        afterwards=lambda table: clear_finished(inbox, table),
+    )

@@ -1,27 +1,42 @@
 """Each streaming job, replayed with restarts over the tables of a data folder, and its final table."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import is_type
+from pitchlog.functions.text import file_name
+from pitchlog.operators.ordered import number_in_order
+from pitchlog.operators.periods import equal_periods
+from pitchlog.pages.inventory import inbox_pages
+from pitchlog.plans.staging import LINK_KEY, judge_links, saved_pages
+from pitchlog.schemas import INBOX_FOLDER
 from pitchlog.sources.event_store import EventStore
-from pitchlog.sources.scratch import scratch_path
-from pitchlog.sources.tables import read_table, table_path
+from pitchlog.sources.page_folder import PageFolder
+from pitchlog.sources.scratch import materialize, scratch_path
+from pitchlog.sources.tables import read_for_parsing, read_table, table_path
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming import calendars, deliveries, momentum, scoreboard
-from pitchlog.streaming.pages import start_page_ingest
-from pitchlog.streaming.replay import replay_files, replay_tables
+from pitchlog.streaming.pages import ARCHIVE_FOLDER, QUARANTINE_FOLDER, start_inbox_watch, start_page_ingest
+from pitchlog.streaming.replay import ReplayFolder, replay_files, replay_tables
+
+_DRILL = "Stopped for the recovery drill"
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load arriving pages into the event table, each new match once, and describe the added matches."""
+def _event_store(spark: SparkSession, data_dir: str) -> EventStore:
     store = EventStore.create(spark, scratch_path(spark, "events"))
     store.attach_history(table_path(data_dir, "match_events"))
-    replay_files(read_table(spark, data_dir, "match_files"), lambda files: start_page_ingest(files, store))
+    return store
+
+
+def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load arriving pages into the event table, each new match once, and describe the added matches."""
+    store = _event_store(spark, data_dir)
+    replay_files(read_table(spark, data_dir, "match_files"), lambda folder: start_page_ingest(folder, store))
     added = store.newest().events(lineage=True).where(F.col("id") > store.last_id)
     return added.groupBy("match_id", "file_path", "match_date").agg(
         F.count("*").alias("events"),
@@ -31,6 +46,51 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _inbox_arrivals(spark: SparkSession, data_dir: str, store: EventStore) -> DataFrame:
+    """The files lying directly in the inbox and then the pages that the weekly runs save, with times in this order."""
+    files, name = read_table(spark, data_dir, "match_files"), file_name("file_path")
+    weeks, captures = (read_for_parsing(spark, data_dir, table) for table in ("calendar_pages", "page_captures"))
+    links = number_in_order(judge_links(weeks, captures, store.match_ids(), inbox_pages(files)), "turn", LINK_KEY)
+    waiting = files.where(F.col("file_path") == F.concat(F.lit(f"{INBOX_FOLDER}/"), name))
+    arrivals = waiting.select(name.alias("file_path"), "content", F.lit(0).alias("turn"))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01' + turn * INTERVAL 1 SECOND")
+    return materialize(arrivals.union(saved_pages(links, captures, "turn")).withColumn("modified_at", time))
+
+
+class _FolderThatStopsOnce(ReplayFolder):
+    """Stops a run at the worst moment: its events are published, but their files not yet cleared."""
+
+    has_stopped = False
+
+    def move(self, files: DataFrame) -> int:
+        if self.has_stopped:
+            return super().move(files)
+        self.has_stopped = True
+        raise InterruptedError(_DRILL)
+
+
+def stream_clear_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a real inbox folder, with one stop and restart, and tell where each file ends up and what it added."""
+    store = _event_store(spark, data_dir)
+    arrivals = _inbox_arrivals(spark, data_dir, store)
+    inbox = _FolderThatStopsOnce(arrivals)
+    for period in equal_periods(arrivals, "modified_at", 2):
+        inbox.write(arrivals.where(period))
+        try:
+            start_inbox_watch(inbox, store).awaitTermination()
+        except StreamingQueryException as error:
+            if _DRILL not in str(error):
+                raise
+    start_inbox_watch(inbox, store).awaitTermination()
+
+    top = F.substring_index("file_path", "/", 1)
+    found_in = F.when(top == ARCHIVE_FOLDER, "ARCHIVE").when(top == QUARANTINE_FOLDER, "QUARANTINE").otherwise("INBOX")
+    found = PageFolder(spark, inbox.location).files().select(file_name("file_path"), found_in, F.sha2("content", 256))
+    added = store.newest().events(lineage=True).where(F.col("id") > store.last_id)
+    counts = added.groupBy(F.col("file_path").alias("file_name")).agg(F.count("*").alias("events_added"))
+    return found.toDF("file_name", "found_in", "content_sha256").join(counts, "file_name", "left").fillna(0)
+
+
 def stream_distinct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each delivery once, and show every match's corrections, gaps and late arrivals."""
     table = VersionedTable(spark, scratch_path(spark, "deliveries"))

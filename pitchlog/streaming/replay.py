@@ -5,34 +5,17 @@ arrived and stops, so every later period is a restart from the checkpoint.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.operators.periods import equal_periods
-from pitchlog.sources.page_folder import LISTING_TASKS_SETTING, PageFolder
-from pitchlog.sources.scratch import materialize, scratch_path
+from pitchlog.sources.page_folder import PageFolder
+from pitchlog.sources.scratch import scratch_path
 from pitchlog.streaming.runner import read_feed
 
 PERIODS = 3
-# Every state partition writes its own files in every batch, which only pays from about this many rows on.
-_ROWS_PER_STATE_PARTITION = 20_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def _session_with(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
-    """A copy of the session with some settings changed. The caller's session stays as it is."""
-    copy = spark.newSession()
-    set_at_run_time = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-    for name, value in {**set_at_run_time, **changes}.items():
-        # A session may list settings of the whole application, which it refuses to take again.
-        with suppress(AnalysisException):
-            copy.conf.set(name, value)
-    return copy
 
 
 def replay_tables(
@@ -41,29 +24,30 @@ def replay_tables(
     """Feed input tables, given by name, in order of column ``time``. ``start`` gets a stream for each."""
     times = reduce(DataFrame.union, (rows.select(time) for rows in tables.values()))
     spark = times.sparkSession
-    # Adaptive execution cannot merge state partitions, but a replay knows its size beforehand.
-    partitions = min(int(spark.conf.get(_PARTITIONS)), times.count() // _ROWS_PER_STATE_PARTITION + 2)
-    session = _session_with(spark, {_PARTITIONS: partitions, "spark.sql.streaming.noDataMicroBatches.enabled": False})
     feeds = {name: scratch_path(spark, f"{name}-feed") for name in tables}
     for period in equal_periods(times, time, periods):
         for name, rows in tables.items():
             rows.where(period).write.parquet(feeds[name], mode="append")
-        # The files of one period are in no order, so they have to form a single batch.
-        start(*(read_feed(session, feeds[name], name, max_bytes_per_batch=None) for name in tables)).awaitTermination()
+        start(*(read_feed(spark, feeds[name], name) for name in tables)).awaitTermination()
 
 
-def replay_files(files: DataFrame, start: Callable[[DataFrame], StreamingQuery], periods: int = PERIODS) -> None:
-    """Let stored files arrive in a watched folder in order of ``modified_at``.
+class ReplayFolder(PageFolder):
+    """A new folder in which stored ``files`` land under their own paths.
 
-    Not every file system can set a file's time or hold every name. Files therefore land under a hash
-    of their path, and the stream gets path and time back from an index.
+    Not every file system can set a file's time, so listings show the stored ``modified_at``.
     """
-    spark = files.sparkSession
-    session = _session_with(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})
-    folder = PageFolder(session, scratch_path(spark, "landing"))
-    landing_name = F.concat(F.sha1("file_path"), F.lit(".html"))
-    index = materialize(files.select(landing_name.alias("landed_as"), "file_path", "modified_at"))
-    for period in equal_periods(index, "modified_at", periods):
-        folder.write(files.where(period).withColumn("file_path", landing_name))
-        landed = folder.watch(max_bytes_per_batch=None).select(F.col("file_path").alias("landed_as"), "content")
-        start(landed.join(index.where(period), "landed_as").drop("landed_as")).awaitTermination()
+
+    def __init__(self, files: DataFrame):
+        super().__init__(files.sparkSession, scratch_path(files.sparkSession, "landing"))
+        self._times = files.select("file_path", "modified_at")
+
+    def list_files(self, *, recursive: bool = True) -> DataFrame:
+        return super().list_files(recursive=recursive).drop("modified_at").join(self._times, "file_path", "left")
+
+
+def replay_files(files: DataFrame, start: Callable[[PageFolder], StreamingQuery], periods: int = PERIODS) -> None:
+    """Let stored files arrive in a watched folder in order of ``modified_at``."""
+    folder = ReplayFolder(files)
+    for period in equal_periods(files, "modified_at", periods):
+        folder.write(files.where(period))
+        start(folder).awaitTermination()

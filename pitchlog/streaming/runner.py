@@ -17,27 +17,37 @@ def read_feed(spark: SparkSession, location: str, table: str, max_bytes_per_batc
     return spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**limit).parquet(location)
 
 
+def triggers(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for jobs that look for their input themselves."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def start_updating[Table: VersionedTable](
-    table: Table, stream: DataFrame, apply_batch: Callable[[Table, DataFrame], None], name: str, every: str | None
+    table: Table,
+    stream: DataFrame,
+    apply_batch: Callable[[Table, DataFrame], None],
+    name: str,
+    every: str | None,
+    afterwards: Callable[[Table], None] = lambda table: None,
 ) -> StreamingQuery:
-    """Start a stream whose every batch becomes one version of the table.
+    """Start a stream in which every batch that changes the table becomes one version of it.
 
     That version also records the batch number. When Spark offers the batch again after a crash, it
     is recognised and changes nothing. The checkpoint lives inside the table's folder. ``every`` is the
-    interval between batches; without one the stream takes what has arrived and stops.
+    interval between batches; without one the stream takes what has arrived and stops. ``afterwards``
+    runs once a batch is published, and again if that batch is repeated.
     """
     query_id: Future[str] = Future()
 
     def handle(batch: DataFrame, number: int) -> None:
         current = type(table)(batch.sparkSession, table.location)
         mark = f"last_batch:{query_id.result()}"
-        if number <= current.state.get(mark, -1):
-            # Stateful steps upstream still have to see the rows to rebuild their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with current.transaction():
-            apply_batch(current, batch)
-            current.state[mark] = number
+        if number > current.state.get(mark, -1):
+            with current.transaction():
+                apply_batch(current, batch)
+                if current.has_changes:
+                    current.state[mark] = number
+        afterwards(current)
 
     query = (
         stream.writeStream.trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlog.functions.football import SHOTS, is_type
-from pitchlog.sources.buckets import TouchedBuckets, id_stripe, newest_values
+from pitchlog.sources.buckets import TouchedBuckets, newest_values, read_restated
 from pitchlog.sources.versioned import VersionedTable
 from pitchlog.streaming.runner import start_updating
 
@@ -19,11 +19,16 @@ _SCHEMA = """match_id bigint, team_id bigint, events bigint, goals bigint, own_g
     shots bigint, passes bigint, last_minute int"""
 
 
+def _current_versions(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(*_EVENT).agg(*newest_values("delivery_id", _VERSIONED))
+
+
 def _apply_batch(table: VersionedTable, deliveries: DataFrame) -> None:
-    touched = TouchedBuckets(table, deliveries, id_stripe("match_id"))
-    current = touched.merge("events", deliveries, _EVENT, newest_values("delivery_id", _VERSIONED))
+    touched = TouchedBuckets(table, deliveries, "match_id")
+    touched.append("events", _current_versions(deliveries), _current_versions)
+    # Events without a team are totalled too, so that a match which is left with no others still has a newest row.
     scores = (
-        current.where(F.isnotnull("team_id"))
+        _current_versions(touched.read("events", deliveries))
         .groupBy("match_id", "team_id")
         .agg(
             F.count("*").alias("events"),
@@ -34,7 +39,7 @@ def _apply_batch(table: VersionedTable, deliveries: DataFrame) -> None:
             F.max("event_minute").alias("last_minute"),
         )
     )
-    touched.replace("scoreboard", scores)
+    touched.restate("scoreboard", scores)
 
 
 def start_scoreboard(deliveries: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
@@ -45,4 +50,4 @@ def start_scoreboard(deliveries: DataFrame, table: VersionedTable, every: str |
 
 def read_scoreboard(table: VersionedTable) -> DataFrame:
     """Goals, shots and passes per match and team, as of the last batch."""
-    return table.read("scoreboard", _SCHEMA)
+    return read_restated(table, "scoreboard", _SCHEMA, "match_id").where(F.isnotnull("team_id"))

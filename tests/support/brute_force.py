@@ -9,9 +9,9 @@ from statistics import mean
 
 from pitchlog.pages.reconcile import COMPARED_COLUMNS
 from pitchlog.plain_sql import plain_sql
-from pitchlog.schemas import LENGTH_LIMITS, ORIGINAL_WIDE_KEYS
+from pitchlog.schemas import ORIGINAL_WIDE_KEYS
 from tests.support.compare import sql_rows, table_rows
-from tests.support.page_rules import MISSING, Calendar, Page
+from tests.support.page_rules import LENGTH_LIMITS, MISSING, Calendar, Page
 
 
 def grouped(rows, key) -> dict:
@@ -84,17 +84,18 @@ class BruteForce:
                 }
 
     def rebuild_match_headers(self):
-        times = {row["file_path"]: row["modified_at"] for row in self._files}
-        competitions = {row["match_id"]: row["competition_id"] for row in self._sightings()}
-        for match_id, rows in grouped(self.page_match_headers(), "match_id").items():
-            newest = max(rows, key=lambda row: (times[row["file_path"]], row["file_path"]))
-            if match_id is not None:
-                yield {
-                    "header_id": match_id,
-                    "competition_id": competitions.get(match_id),
-                    "start_date": newest["match_date"] and newest["match_date"].isoformat(),
-                    **without(newest, "file_path", "match_date", "events"),
-                }
+        times = {row["file_path"]: row["modified_at"] for row in self._visible if not row["reason"]}
+        earlier = sorted(table_rows(self._data_dir, "match_headers"), key=itemgetter("header_id"))
+        competitions = {row["match_id"]: row["competition_id"] for row in earlier + self._sightings()}
+        matches = grouped((row for row in self.page_match_headers() if row["file_path"] in times), "match_id")
+        for header_id, match_id in enumerate(sorted(matches), earlier[-1]["header_id"] + 1 if earlier else 1):
+            newest = max(matches[match_id], key=lambda row: (times[row["file_path"]], row["file_path"]))
+            yield {
+                "header_id": header_id,
+                "competition_id": competitions.get(match_id),
+                "start_date": newest["match_date"].isoformat(),
+                **without(newest, "file_path", "match_date", "events"),
+            }
 
     def page_player_directory(self):
         listings = [
@@ -410,3 +411,50 @@ class BruteForce:
                 expected = mean(1 / (1 + 10 ** ((before[game["opponent_id"]] - before[team_id]) / 400)) for game in own)
                 ratings[team_id] += 32 * (actual - expected)
                 yield {"team_id": team_id, "month_start": month, "matches": len(own), "rating": ratings[team_id]}
+
+    def stream_clear_inbox(self):
+        html = {row["capture_id"]: row["html"] for row in self._captures}
+        waiting = [row for row in self._files if row["file_path"] == f"_inbox/{row['file_name']}"]
+        saved = [link for link in self.stage_new_pages() if link["status"] == "SAVED"]
+        files = [(row["file_name"], row["content"]) for row in waiting]
+        files += [(link["file_name"], html[link["capture_id"]].encode()) for link in saved]
+        stored = set(self._stored)
+        for name, content in (file for file in files if len(file[0].encode()) <= 255):
+            page, found_in, added = Page(content), "ARCHIVE", 0
+            if name.startswith(".") or not name.endswith(".html"):
+                found_in = "INBOX"
+            elif page.match_id not in stored and page.reason():
+                found_in = "QUARANTINE"
+            elif page.match_id not in stored:
+                stored.add(page.match_id)
+                added = len(page.events)
+            digest = hashlib.sha256(content).hexdigest()
+            yield {"file_name": name, "found_in": found_in, "content_sha256": digest, "events_added": added}
+
+    def frequent_attack_patterns(self):
+        kinds = "Pass TakeOn Tackle Interception Clearance BallRecovery Aerial Save".split()
+        chains = sql_rows(self._data_dir, plain_sql("analytics", "possession_chains"))
+        for chain in chains:
+            rows = sorted(self._stored[chain["match_id"]], key=itemgetter("id"))
+            between = (row for row in rows if chain["first_id"] <= row["id"] <= chain["last_id"])
+            own = (row for row in between if row["team_id"] == chain["team_id"])
+            placed = (row for row in own if row["start_x"] is not None and 0 <= row["start_x"] <= 100)
+            moves = ((row["event_type"], min(int(row["start_x"] // 20), 4)) for row in placed)
+            chain["moves"] = [f"{kind}@{band}" for kind, band in moves if kind in kinds]
+
+        def contains(chain: dict, pattern: list[str]) -> bool:
+            remaining = iter(chain["moves"])
+            return all(move in remaining for move in pattern)
+
+        waiting = [([], chains)]
+        while waiting:
+            prefix, holders = waiting.pop()
+            for pattern in ([*prefix, move] for move in {move for chain in holders for move in chain["moves"]}):
+                found = [chain for chain in holders if contains(chain, pattern)]
+                if len(found) < 10 or 500 * len(found) < len(chains):
+                    continue
+                waiting.append((pattern, found))
+                if prefix:
+                    ends = Counter(chain["last_type"] for chain in found)
+                    counts = {"chains": len(found), "with_shot": ends["Shot"] + ends["Goal"], "with_goal": ends["Goal"]}
+                    yield {"pattern_text": ">".join(pattern), "moves": len(pattern), **counts}

@@ -55,7 +55,7 @@ def test_from_pages_to_answers(pitchlog, odd_dir, tmp_path):
     pitchlog("query", "match_results", tmp_path, "--output", tmp_path / "results")
     assert pq.read_table(tmp_path / "results")["home_goals"].to_pylist() == [3]
     assert "files -> 2" in pitchlog("show", "reports", store)
-    assert "/teams-" in pitchlog("export", store, table_path(odd_dir, "team_aliases"), tmp_path / "export")["folder"]
+    assert "/teams" in pitchlog("export", store, table_path(odd_dir, "team_aliases"), tmp_path / "export")["folder"]
     assert "revised.html" in pitchlog("pack", pages, tmp_path / "packed")
     assert pitchlog("unpack", tmp_path / "packed", tmp_path / "restored") == {"files": 3}
     assert (tmp_path / "restored" / "again.html").read_bytes() == goal
@@ -85,6 +85,15 @@ def test_database_takes_its_properties_from_a_file(spark, pitchlog, tmp_path):
     assert pitchlog("ingest-database", pages, url, tmp_path / "journal", "--properties", properties)["new_events"] == 1
 
 
+def test_plain_folder_loads_through_the_inbox_or_is_one(pitchlog, tmp_path):
+    pages, store = save_files(tmp_path / "pages", {"a.html": page(1), "junk.html": b"junk"}), tmp_path / "events"
+    assert [pitchlog("stage-folder", pages, tmp_path / "inbox") for _ in range(2)] == [{"pages_waiting": 2}] * 2
+    assert pitchlog("load-inbox", tmp_path / "inbox", store) == {"files_cleared": 2}
+    save_files(tmp_path / "pages", {"b.html": page(2)})
+    pitchlog("watch-inbox", pages, store)
+    assert (pitchlog("create", store)["events"], list(tmp_path.glob("pages/*.html"))) == (2, [])
+
+
 def test_staging_and_loading_apart(pitchlog, odd_dir, tmp_path):
     captured = [table_path(odd_dir, name) for name in ("calendar_pages", "page_captures")]
     tables = tmp_path / "inbox", tmp_path / "event_store"

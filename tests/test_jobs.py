@@ -3,14 +3,19 @@
 import json
 import os
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from pitchlog.analytics.matches import results
 from pitchlog.operators.periods import equal_periods
+from pitchlog.pages.header_table import build_header_table
 from pitchlog.pages.inventory import inbox_pages
 from pitchlog.plain_sql import plain_sql
-from pitchlog.plans import corrections, export, history, ingest, intake, repairs, staging, weekly
+from pitchlog.plans import adoption, corrections, export, history, ingest, intake, repairs, staging, weekly
 from pitchlog.plans.intake import IngestReport
 from pitchlog.sources.database import EventDatabase, embedded_database_url
 from pitchlog.sources.event_store import EventStore
@@ -89,6 +94,19 @@ def test_page_that_is_completed_during_a_run_is_not_loaded_twice(spark, store, t
     assert (report.skipped, report.total_events) == (1, 1)
 
 
+def test_file_that_vanishes_after_the_listing_is_one_error(spark, store, pages, monkeypatch):
+    decode = intake.decode
+
+    def move_away_then_decode(rows, **options):
+        Path(pages, "a.html").rename(Path(pages, "a.moved"))
+        return decode(rows, **options)
+
+    monkeypatch.setattr(intake, "decode", move_away_then_decode)
+    report = ingest.ingest_folder(spark, pages, store.location)
+    assert report == replace(FIRST_RUN, errors=2, new_matches=1, new_events=2, total_events=2)
+    assert column(quarantined_pages(store.newest()), "file_path") == ["junk.html"]
+
+
 def test_each_match_can_be_loaded_from_one_sound_page_only(spark, store, tmp_path):
     files = {"a.html": page(1, []), "b.html": page(1, [event()] * 2), "c.html": page(1), "d.html": page(2)}
     report = ingest.ingest_folder(spark, save_files(tmp_path / "pages", files), store.location, once_per_match=True)
@@ -120,6 +138,46 @@ def test_wide_archive_gains_columns_once(spark, pages, tmp_path):
     assert rows.select("q_zone", "q_zone__2").dropna().collect() == [("Back", "é")]
 
 
+def test_page_with_over_ten_thousand_keys_loads_beside_a_plain_one(spark, tmp_path):
+    crowded = page(1, [event(*(qualifier(f"K{row}x{n}", "v") for n in range(91))) for row in range(110)])
+    pages, location = save_files(tmp_path / "pages", {"a.html": crowded, "b.html": page(2)}), str(tmp_path / "wide")
+    assert ingest.ingest_folder_wide(spark, pages, location).new_matches == 2
+    assert WideArchive(spark, location).rows().select("match_id", "q_k109x90").dropna().collect() == [(1, "v")]
+
+
+def test_attached_archive_has_no_column_ignored(spark, tmp_path):
+    rows, archive = frame(spark, "wide_events", [{"match_id": 1}]), WideArchive(spark, str(tmp_path / "wide"))
+    for name in ("q_extra", "Extra"):
+        rows.selectExpr("*", f"'v' AS {name}").write.parquet(str(tmp_path / name))
+    archive.attach_history(str(tmp_path / "q_extra"))
+    with pytest.raises(ValueError, match="Extra"):
+        archive.attach_history(str(tmp_path / "Extra"))
+    assert column(archive.events(), "qualifiers") == [{"extra": "v"}]
+
+
+def test_foreign_archive_is_adopted_once_and_its_matches_are_known(spark, pages, tmp_path):
+    fixed = dict.fromkeys(adoption.FOREIGN_NAMES.values(), [1.0])
+    fixed["match_date"] = pa.array([START], pa.timestamp("ns"))
+    cells = {"Zone": ["a"], "zone": [""], "Off.Ball é": ["b"], "q_zone": [4], "Unused": pa.array([None], pa.string())}
+    whole, lacking = str(tmp_path / "whole.parquet"), str(tmp_path / "lacking.parquet")
+    pq.write_table(pa.table(cells | fixed), whole)
+    pq.write_table(pa.table(fixed).drop_columns("End X"), lacking)
+    archive = WideArchive(spark, str(tmp_path / "wide"))
+    for _ in range(2):
+        assert adoption.adopt_archive(whole, archive) == {"rows": 1, "matches": 1, "qualifier_columns": 5}
+    with pytest.raises(ValueError, match="End X"):
+        adoption.adopt_archive(lacking, archive)
+    kept = {"Zone": "a", "zone": "", "Off.Ball é": "b", "q_zone": "4"}
+    assert archive.events().select("match_date", "minuto", "qualifiers").collect() == [(START.date(), 1, kept)]
+    assert ingest.ingest_folder_wide(spark, pages, archive.location).skipped == 1
+
+
+def test_rows_too_long_for_the_database_are_quarantined(spark, table):
+    database = EventDatabase(spark, embedded_database_url(spark))
+    history.set_up_database(database, event_frame(spark, [{}, {"outcome": "x" * 51}]), table)
+    assert (column(database.events(), "id"), column(quarantined_rows(table), "id")) == ([1], [2])
+
+
 def test_database_gets_each_match_once_and_no_partial_load(spark, pages, table):
     database = EventDatabase(spark, embedded_database_url(spark))
     reports = [ingest.ingest_folder_to_database(spark, pages, database, table.location) for _ in range(2)]
@@ -175,6 +233,8 @@ def test_weekly_update_archives_or_quarantines_every_page(store, inbox, captured
     assert sorted(kept) == column(run.files, "file_name")
     assert run.report["files_cleared"] == len(kept)
     assert inbox.reports().first().report == run.report
+    parts = map(pq.read_table, Path(inbox.location.removeprefix("file:")).rglob("*.parquet"))
+    assert sum(part.num_rows for part in parts if "content" in part.column_names) == len(kept)
     assert store.last_id == sum(column(run.files, "events_added")) > 0
     weekly.run_weekly_update(*captured, inbox, store)
     assert store.events().count() == sum(column(run.files, "events_added"))
@@ -182,7 +242,7 @@ def test_weekly_update_archives_or_quarantines_every_page(store, inbox, captured
 
 def test_inbox_is_kept_when_the_append_fails(store, inbox, monkeypatch):
     waiting = rows_of(inbox.pages())
-    monkeypatch.setattr(EventStore, "append_events", lose_connection)
+    monkeypatch.setattr(EventStore, "append_numbered", lose_connection)
     with pytest.raises(ConnectionError):
         weekly.load_inbox(inbox, store)
     assert_rows(inbox.newest().pages(), waiting)
@@ -241,7 +301,25 @@ def test_export_round_trips_and_replaces_the_earlier_one(spark, odd_dir, store,
     written = export.export_by_team(store.events(), aliases, table.location, rows_per_file=20)
     folder = Path(written.removeprefix("file:"))
     assert_rows(export.read_export(spark, table.location).drop("team"), rows_of(store.events()))
+    plainly_read = spark.read.schema("id bigint").json(table.location, recursiveFileLookup=True)
+    assert column(plainly_read, "id") == column(store.events(), "id")
     for team_folder in folder.glob("folder=*"):
         lines = [json.loads(line) for part in team_folder.glob("*.json") for line in part.read_bytes().splitlines()]
         assert len({line["team"] for line in lines}) == 1
         assert all(isinstance(line["qualifiers"], dict) for line in lines)
+
+
+def test_rebuilt_headers_ignore_hidden_and_faulty_pages_and_become_current(spark):
+    swapped = {"home": {"teamId": 2, "name": "South"}, "away": {"teamId": 1, "name": "North"}}
+    saved = {"a.html": page(1), ".b.html": page(1, **swapped), "c.html": page(1, [], **swapped)}
+    rows = [
+        {"file_path": path, "modified_at": START + timedelta(days=days), "content": content}
+        for days, (path, content) in enumerate(saved.items())
+    ]
+    headers = frame(spark, "match_headers", [{"header_id": 9, "match_id": 1, "home_team_id": 2, "away_team_id": 1}])
+    for _ in range(2):
+        rebuilt = build_header_table(frame(spark, "match_files", rows), frame(spark, "calendar_pages", []), headers)
+        headers = headers.union(rebuilt)
+    assert column(headers, "header_id") == [9, 10, 11]
+    goal = event_frame(spark, [{"match_id": 1, "team_id": 1, "event_type": "Goal"}])
+    assert column(results(goal, headers), "winner") == ["home"]

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlog.events.browse import run_sql
 from pitchlog.events.queries import known_match_ids
 from pitchlog.pages.archive import PageArchive
-from pitchlog.sources.buckets import TouchedBuckets, id_stripe
+from pitchlog.sources.buckets import TouchedBuckets
 from pitchlog.sources.event_store import EventStore
+from pitchlog.sources.files import Folder
 from pitchlog.sources.page_folder import PageFolder
 from pitchlog.sources.scratch import materialize
 from pitchlog.sources.tables import read_table
@@ -57,23 +59,27 @@ def test_absent_and_foreign_folders_are_not_tables(spark, tmp_path):
         EventStore.create(spark, save_files(tmp_path / "other", {"part-0.parquet": b""}))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, table, tiny_limits):
-    def merge(rows):
-        counted = rows.withColumn("n", F.lit(1).cast("bigint"))
-        TouchedBuckets(table, counted, id_stripe("id")).merge("numbers", counted, ["id"], [F.sum("n").alias("n")])
+def test_changes_are_combined_generation_by_generation(spark, table, tiny_limits):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    merge(spark.range(12))
-    before = set(table.locations("numbers"))
-    merge(spark.range(4, 6))
-    assert (len(before), len(before & set(table.locations("numbers")))) == (3, 2)
-    assert column(table.read("numbers", "id bigint, n bigint").where("n = 2"), "id") == [4, 5]
+    folders = []
+    for ids in ([0, 5], [0], [0, 1], [0], [1]):
+        rows = spark.createDataFrame([(number, 1) for number in ids], "id bigint, n bigint")
+        TouchedBuckets(table, rows, "id").append("numbers", rows, add_up)
+        folders.append(len(table.locations("numbers")))
+    assert folders == [2, 2, 3, 2, 3]
+    assert sorted(table.read("numbers", "id bigint, n bigint").collect()) == [(0, 4), (1, 1), (1, 1), (5, 1)]
 
 
-def test_appends_to_a_bucket_are_folded_together(spark, table, tiny_limits):
-    for number in range(4):
-        rows = spark.range(number, number + 1)
-        TouchedBuckets(table, rows, id_stripe("id")).append("numbers", rows)
-    assert (numbers(table), len(table.locations("numbers"))) == ([0, 1, 2, 3], 2)
+def test_newest_version_is_found_without_a_listing(table, monkeypatch):
+    behind = table.newest()
+    for number in range(37):
+        with table.transaction():
+            table.state["mark"] = number
+    monkeypatch.delattr(Folder, "names")
+    with behind.transaction():
+        assert (behind.version, behind.state) == (37, {"mark": 36})
 
 
 def test_replacing_and_compacting_never_reuse_an_id(spark, store):
@@ -109,7 +115,7 @@ def test_absent_store_is_empty_but_a_damaged_one_is_an_error(spark, tmp_path):
         known_match_ids(spark, str(tmp_path)).collect()
 
 
-def test_page_folder_sees_every_file(spark, tmp_path):
+def test_page_folder_sees_every_file(spark, tmp_path, tiny_limits):
     files = {"_inbox/_a.html": b"", ".hid/den.gz": b"\xff", "a [1]/b/c/100%20 é:*.html": b"x" * (9 << 20), "top": b"1"}
     location = save_files(tmp_path / "pages {1}", files)
     moment = datetime(2025, 10, 5, 2, 15, 0, 250000)
@@ -125,6 +131,23 @@ def test_page_folder_refuses_paths_that_lead_out(spark, tmp_path):
         PageFolder(spark, str(tmp_path / "pages")).write(files)
 
 
+def test_writing_and_moving_replace_no_file(spark, tmp_path):
+    folder = PageFolder(spark, save_files(tmp_path, {"a": b"first", "done/a": b"older"}))
+    offered = [{"file_path": name, "content": b"new"} for name in ("a", "b", "x" * 300)]
+    assert folder.write(frame(spark, "match_files", offered)) == 1
+    assert folder.move(spark.createDataFrame([("a", "done"), ("gone", "done")], ["file_path", "subfolder"])) == 1
+    assert column(folder.files(), "content") == [b"first", b"new", b"older"]
+    assert column(folder.list_files(recursive=False), "file_path") == ["b"]
+
+
+def test_sql_leaves_the_views_of_its_caller_alone(spark):
+    session = spark.newSession()
+    session.range(3).createTempView("match_events")
+    answers = [run_sql(session.range(7), f"SELECT * FROM {name}", name=name) for name in ("match_events", "other")]
+    assert [rows.count() for rows in (*answers, session.table("match_events"))] == [7, 7, 3]
+    assert not session.catalog.tableExists("other")
+
+
 def test_packed_pages_come_back_byte_for_byte(spark, odd_dir, tmp_path):
     files, archive = read_table(spark, odd_dir, "match_files"), PageArchive(spark, str(tmp_path / "packed"))
     archive.pack(files)

@@ -1,23 +1,27 @@
 """Restarts, replayed batches and disorder in the streaming jobs. All input is made up."""
 
 import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pitchlog.plain_sql import plain_sql
+from pitchlog.plans import corrections
 from pitchlog.sources.files import Folder
 from pitchlog.sources.page_folder import PageFolder
 from pitchlog.sources.quarantine import quarantined_pages
 from pitchlog.streaming import calendars, deliveries, momentum, scoreboard
-from pitchlog.streaming.pages import start_page_ingest
+from pitchlog.streaming.pages import start_inbox_watch, start_page_ingest
 from pitchlog.streaming.replay import replay_tables
 from pitchlog.streaming.runner import read_feed
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows, column, sql_rows, table_rows
-from tests.support.made_up_pages import event, page, save_files
+from tests.support.made_up_pages import calendar, event, page, save_files, url
 from tests.support.made_up_tables import START, frame
 
 
@@ -50,9 +54,16 @@ def crash_after_publishing(monkeypatch):
     return run
 
 
+def wait_until(condition, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def delivery(number: int, minute: float, **fields) -> dict:
-    time = START + timedelta(minutes=minute)
-    usual = {"match_id": 1, "event_seq": number, "team_id": 1, "occurred_at": time, "received_at": time}
+    moment = START + timedelta(minutes=minute)
+    usual = {"match_id": 1, "event_seq": number, "team_id": 1, "occurred_at": moment, "received_at": moment}
     return {"delivery_id": number, **usual, **fields}
 
 
@@ -62,32 +73,56 @@ def test_watched_pages_load_once_through_a_crash(spark, store, tmp_path, crash_a
     os.utime(Path(folder, "b/first 100%.html"), (0, 1_000_000))
 
     def start():
-        return start_page_ingest(PageFolder(spark, folder).watch(), store)
+        return start_page_ingest(PageFolder(spark, folder), store)
 
     crash_after_publishing(start)
-    save_files(Path(folder), {"_inbox/late.html": page(2), "_inbox/again.html": page(1)})
+    save_files(Path(folder), {"_inbox/late.html": page(2), "_inbox/again.html": page(1), "empty.html": b""})
+    save_files(Path(folder), {"_old/deep/b.html": page(3), "_c.html": page(4)})
     start().awaitTermination()
     start().awaitTermination()
 
     current = store.newest()
     stored = current.events(lineage=True).orderBy("id").select("id", "file_path")
-    assert stored.collect() == [(1, "b/first 100%.html"), (2, "b/first 100%.html"), (3, "_inbox/late.html")]
-    assert column(quarantined_pages(current), "file_path") == ["junk.html"]
-    assert [row.report["files"] for row in current.reports().orderBy("version").collect()] == [3, 2]
+    paths = ["b/first 100%.html", "b/first 100%.html", "_inbox/late.html", "_old/deep/b.html", "_c.html"]
+    assert stored.collect() == list(enumerate(paths, 1))
+    rejected = quarantined_pages(current).select("file_path", "reason")
+    assert sorted(rejected.collect()) == [("empty.html", "NO_ARGS"), ("junk.html", "NO_ARGS")]
+    assert [row.report["files"] for row in current.reports().orderBy("version").collect()] == [3, 5]
 
 
 def test_running_watch_finds_an_inbox_that_appears_later(spark, store, tmp_path):
     folder = save_files(tmp_path / "pages", {})
-    query = start_page_ingest(PageFolder(spark, folder).watch(), store, every="200 milliseconds")
+    query = start_page_ingest(PageFolder(spark, folder), store, every="200 milliseconds")
     try:
-        query.processAllAvailable()
+        wait_until(lambda: len(query.recentProgress) > 1)
         Path(save_files(tmp_path / "ready", {"a.html": page(1)})).rename(Path(folder, "_inbox"))
-        # The first call may be answered by a listing that began before the page arrived.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        wait_until(lambda: store.newest().last_id)
     finally:
         query.stop()
-    assert column(store.newest().events(), "match_id") == [1]
+    assert (column(store.newest().events(), "match_id"), store.newest().version) == ([1], store.version + 1)
+
+
+def test_inbox_is_cleared_after_a_crash_but_not_of_a_file_that_will_not_open(
+    spark, store, tmp_path, crash_after_publishing, monkeypatch
+):
+    files = {"1.html": page(1, []), "2.html": page(1), "3.html": page(1, []), "4.html": b""}
+    files |= {"5.html": page(5), "x": b""}
+    inbox, read = PageFolder(spark, save_files(tmp_path / "inbox", files)), PageFolder.read
+    # Stands in for a file without read permission, which a superuser could open all the same.
+    locked = "IF(file_path = '5.html', NULL, content)"
+    monkeypatch.setattr(PageFolder, "read", lambda *arguments: read(*arguments).withColumn("content", F.expr(locked)))
+
+    crash_after_publishing(lambda: start_inbox_watch(inbox, store))
+    assert column(inbox.list_files(), "file_path") == list(files)
+    monkeypatch.undo()
+    start_inbox_watch(inbox, store).awaitTermination()
+
+    moved = [".archive/2.html", ".archive/3.html", ".archive/5.html", ".quarantine/1.html", ".quarantine/4.html"]
+    assert column(inbox.list_files(), "file_path") == [*moved, "x"]
+    assert column(store.newest().events(), "match_id") == [1, 5]
+    first, cleared, *_ = (row.report for row in store.reports().orderBy("version").collect())
+    assert first == {"files": 5, "skipped": 1, "errors": 3, "new_matches": 1, "new_events": 1}
+    assert cleared == {"files_cleared": 4}
 
 
 def test_replay_inherits_settings_and_leaves_them_alone(spark, table):
@@ -119,21 +154,19 @@ def test_scoreboard_ignores_versions_that_come_after_their_correction(odd_dir, t
     assert_rows(scoreboard.read_scoreboard(table.newest()), expected)
 
 
-def test_momentum_survives_a_crash_and_a_future_date_and_frees_its_state(table, arrive, crash_after_publishing):
+def test_momentum_survives_a_crash_a_future_date_and_any_disorder(table, arrive, crash_after_publishing):
     def start(*rows):
         return momentum.start_momentum(arrive("raw_events", list(rows)), table)
 
     misdated = delivery(2, 0, occurred_at=START + timedelta(days=400))
     crash_after_publishing(lambda: start(delivery(1, 0), misdated, delivery(3, 0, team_id=None)))
     correction = delivery(4, 1, event_seq=1, x=80.0)
+    start(delivery(7, 6000)).awaitTermination()
     start(correction, delivery(5, 1, event_seq=65), delivery(6, 1, event_seq=-1)).awaitTermination()
-    last = start(delivery(7, 600))
-    last.awaitTermination()
 
     windows = {row.window_start: (row.events, row.attacking) for row in momentum.read_windows(table.newest()).collect()}
     assert (len(windows), windows[START], windows[START - timedelta(minutes=5)]) == (6, (3, 1), (3, 1))
     assert column(momentum.read_set_aside(table.newest()), "delivery_id") == [3]
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 4
 
 
 @pytest.mark.parametrize("order", [("calendar_pages", "page_captures"), ("page_captures", "calendar_pages")])
@@ -142,3 +175,34 @@ def test_either_stream_may_finish_before_the_other_begins(odd_dir, table, arrive
         feeds = (arrive(name, table_rows(odd_dir, name) if name == turn else []) for name in sorted(order))
         calendars.start_link_verdicts(*feeds, table).awaitTermination()
     assert_rows(calendars.read_verdicts(table.newest()), BruteForce(odd_dir).stream_link_captures())
+
+
+def rows_written(table) -> int:
+    parts = Path(table.location.removeprefix("file:")).rglob("*.parquet")
+    return sum(pq.read_metadata(part).num_rows for part in parts)
+
+
+@pytest.mark.parametrize("job", ["corrections", "scoreboard", "momentum"])
+def test_one_delivery_writes_only_the_rows_of_its_match(spark, table, arrive, job):
+    def merge(rows: list[dict]) -> int:
+        if job == "corrections":
+            corrections.merge_deliveries(table, frame(spark, "raw_events", rows))
+        else:
+            start = scoreboard.start_scoreboard if job == "scoreboard" else momentum.start_momentum
+            start(arrive("raw_events", rows), table).awaitTermination()
+        return rows_written(table)
+
+    before = merge([delivery(number, 0, match_id=number % 500) for number in range(2000)])
+    assert merge([delivery(2000, 0)]) - before == 2
+
+
+def test_one_capture_has_only_its_run_judged_again(table, arrive):
+    weeks = [{"calendar_id": run, "run_id": run, "captured_at": START, "html": calendar(1, 2)} for run in range(200)]
+    capture = {"capture_id": 1, "run_id": 7, "url": url(1), "captured_at": START, "html": page().decode()}
+    written = []
+    for pages, captures in ((weeks, []), ([], [capture])):
+        feeds = arrive("calendar_pages", pages), arrive("page_captures", captures)
+        calendars.start_link_verdicts(*feeds, table).awaitTermination()
+        written.append(rows_written(table))
+    assert written == [800, 803]
+    assert column(calendars.read_verdicts(table.newest()), "timed_out") == [False] + [True] * 399
