@@ -1,8 +1,7 @@
 """Logistic models that learn from earlier seasons and are judged on later ones."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.sources.reports import report
 from pitchlog.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FIRST_TEST_DATE = date(2024, 7, 1)
 
 # Log odds are held within this bound, which keeps every chance strictly between 0 and 1.
@@ -80,7 +78,7 @@ def learn_chances(
 ) -> tuple[list[Column], Evaluation]:
     """The chance of each of a label's ``outcomes``, from rows that each stand for ``count`` examples.
 
-    The model is fitted on the rows not marked ``is_test``; its loss on the others is logged and returned.
+    The model is fitted on the rows not marked ``is_test``; its loss on the others is reported and returned.
     A ridge penalty weighs like ``prior_examples`` in which the features made no difference. If training
     lacks one of the outcomes, all get the same chance.
     """
@@ -93,5 +91,5 @@ def learn_chances(
         chances = _fit(training, features, prior_examples / rows)
         shares = [F.lit(seen[outcome] / rows) for outcome in outcomes]
     evaluation = _evaluate(numbered.where("is_test"), chances, shares)
-    log.info("%s: %s", label, evaluation)
+    report(counted.sparkSession, f"model of {label}", asdict(evaluation))
     return chances, evaluation

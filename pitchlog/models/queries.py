@@ -1,9 +1,9 @@
-"""Ratings and models over the tables of a data folder. Learned models log their test loss."""
+"""Ratings and models over the tables of a data folder. Learned models report their test loss."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlog.analytics.queries import match_results, pass_network
-from pitchlog.models import action_values, chances, elo, forecast, networks, scouting, threat
+from pitchlog.analytics.queries import match_results, pass_network, player_minutes
+from pitchlog.models import action_values, chances, elo, forecast, networks, plus_minus, scouting, season_odds, threat
 from pitchlog.sources.tables import read_table
 
 
@@ -34,6 +34,16 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.monthly_ratings(match_results(spark, data_dir))
 
 
+def season_finish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's expected points and its chance of each final place, as of its season's 1 January."""
+    return season_odds.finish_odds(match_results(spark, data_dir), team_elo_ratings(spark, data_dir))
+
+
+def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's effect on the goal margin, adjusted for team-mates, opponents and home advantage."""
+    return plus_minus.rate_by_margin(match_results(spark, data_dir), player_minutes(spark, data_dir))
+
+
 def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shot with its learned chance of becoming a goal."""
     shots = chances.expected_goals(read_table(spark, data_dir, "match_events")).rows

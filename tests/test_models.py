@@ -3,15 +3,18 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 
 from pitchlog.analytics import queries as analytics
+from pitchlog.events.queries import pass_preview
 from pitchlog.functions.football import BALL_ACTIONS
-from pitchlog.models import action_values, chances, elo, forecast, scouting
+from pitchlog.models import action_values, chances, forecast, scouting, season_odds
 from pitchlog.models import queries as models
 from pitchlog.plain_sql import plain_sql
+from pitchlog.sources.reports import REPORT_FOLDER_SETTING, read_reports
 from pitchlog.sources.tables import read_table
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, rows_of, sql_rows
@@ -143,9 +146,80 @@ def test_fewer_distinct_players_than_roles(spark, places):
     assert (len(roles), len(set(roles))) == (len(places), len(set(places)))
 
 
-def test_elo_by_joins_equals_elo_in_one_task(spark, odd_dir):
-    results = analytics.match_results(spark, odd_dir)
-    assert_rows(elo.monthly_ratings(results, max_pairings_per_task=0), rows_of(elo.monthly_ratings(results)))
+def test_models_and_previews_report_their_figures(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(REPORT_FOLDER_SETTING, str(tmp_path))
+    shots = models.expected_goals_model(session, data_dir).where("is_test").toArrow().to_pandas()
+    pass_preview(session, data_dir)
+    reported = dict(read_reports(session).select("subject", "figures").collect())
+    assert reported["preview of Pass"] == {"rows": 1000, "columns": 17}
+    assert reported["model of is_goal"]["loss"] == pytest.approx(log_loss(shots.is_goal, shots.xg))
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+def test_plus_minus_solves_the_normal_equations(request, spark, tables):
+    tables = request.getfixturevalue(tables)
+    results = sql_rows(tables, plain_sql("analytics", "match_results"))
+    minutes = grouped(sql_rows(tables, plain_sql("analytics", "player_minutes")), "match_id")
+    spells = [
+        {**spell, "row": row, "sign": sign}
+        for row, result in enumerate(results)
+        for spell in minutes.get(result["match_id"], [])
+        for side, sign in (("home", 1), ("away", -1))
+        if spell["team_id"] == result[f"{side}_team_id"] and spell["minutes_played"]
+    ]
+    players = sorted(grouped(spells, "player_id").items())
+    design = np.column_stack([np.zeros((len(results), len(players))), np.ones(len(results))])
+    for number, (_, own) in enumerate(players):
+        for spell in own:
+            design[spell["row"], number] += spell["sign"] * min(spell["minutes_played"], 90) / 90
+    margins = np.array([result["home_goals"] - result["away_goals"] for result in results])
+    *ratings, edge = np.linalg.solve(design.T @ design + np.diag([10] * len(players) + [1e-12]), design.T @ margins)
+
+    found = sorted(models.player_plus_minus(spark, tables).collect())
+    records = [(player, len(grouped(own, "row")), sum(s["minutes_played"] for s in own)) for player, own in players]
+    assert [row[:3] for row in found] == records
+    assert [row.rating for row in found] == pytest.approx(ratings, abs=1e-3)
+    assert [row.home_edge for row in found] == pytest.approx([edge] * len(found), abs=1e-3)
+
+
+def test_finish_odds_equal_the_sum_over_all_outcomes(spark, tiny_limits):
+    def result(day: date, home: int, away: int) -> tuple:
+        return 1, 5, day, home, away, 1, 0, "home"
+
+    open_matches = [(1, 2), (1, 2), (2, 1), (3, 1), (2, 3)]
+    results = [result(date(2024, 12, 31), 3, 4), *(result(date(2025, 1, 1), *sides) for sides in open_matches)]
+    columns = "match_id competition_id match_date home_team_id away_team_id home_goals away_goals winner".split()
+    history = [(1, date(2023, 5, 1), 900.0), (1, date(2024, 12, 1), 1700.0), (2, date(2025, 1, 1), 900.0)]
+    ratings = spark.createDataFrame(history, "team_id bigint, month_start date, rating double")
+
+    exact, expected_points = np.zeros((5, 5)), np.zeros(5)
+    for outcomes in product([(3, 0), (1, 1), (0, 3)], repeat=len(open_matches)):
+        points, chance = np.array([-1, 0, 0, 3, 0]), 1.0
+        for (home, away), earned in zip(open_matches, outcomes, strict=True):
+            share = 1 / (1 + 10 ** (((away == 1) - (home == 1)) / 2))
+            chance *= {3: 0.75 * share, 1: 0.25, 0: 0.75 * (1 - share)}[earned[0]]
+            points[[home, away]] += earned
+        expected_points += chance * points
+        for team in range(1, 5):
+            ahead, level = sum(points > points[team]), sum(points == points[team])
+            exact[team, ahead + 1 : ahead + level + 1] += chance / level
+
+    found = season_odds.finish_odds(spark.createDataFrame(results, columns), ratings).toArrow().to_pandas()
+    assert len(found) == 16
+    assert found.chance.to_numpy() == pytest.approx(exact[found.team_id, found.place], abs=0.015)
+    assert not found.chance[exact[found.team_id, found.place] == 0].any()
+    assert found.expected_points.to_numpy() == pytest.approx(expected_points[found.team_id])
+    assert found.points_so_far.tolist() == (3 * (found.team_id == 3)).tolist()
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_finish_odds_add_up_for_every_team_and_place(request, spark, tables):
+    tables = request.getfixturevalue(tables)
+    found = models.season_finish_odds(spark, tables).toArrow().to_pandas()
+    teams = len(sql_rows(tables, plain_sql("analytics", "league_standings")))
+    for key in ("team_id", "place"):
+        assert found.groupby(["competition_id", "season", key]).chance.sum().tolist() == pytest.approx([1] * teams)
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
