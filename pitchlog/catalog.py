@@ -3,18 +3,25 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = ("pages", "plans", "events", "analytics", "models", "streaming")
 
+type Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (import_module(f"pitchlog.{package}.queries") for package in PACKAGES)
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of every package in ``PACKAGES``."""
+    modules = (import_module(f"pitchlog.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
