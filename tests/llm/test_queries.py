@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from pitchlog.llm import queries
+from pitchlog.llm.__main__ import main
 from pitchlog.plain_sql import plain_sql
 from tests.support.compare import assert_rows
 
@@ -16,3 +17,9 @@ def test_query_agrees_with_plain_sql(spark, data_dir, name):
         answer = database.sql(plain_sql("llm", name))
         expected = [dict(zip(answer.columns, row, strict=True)) for row in answer.fetchall()]
     assert_rows(getattr(queries, name)(spark, data_dir), expected)
+
+
+def test_command_line_writes_the_result(spark, data_dir, tmp_path):
+    main(["document_licenses", data_dir, str(tmp_path / "found")], spark)
+    written, given = (spark.read.parquet(path) for path in (str(tmp_path / "found"), f"{data_dir}/documents.parquet"))
+    assert written.count() == given.count()
