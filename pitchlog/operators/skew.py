@@ -21,7 +21,7 @@ class SaltedRows:
     Rows of a hot key are dealt into pieces by a hash of ``spread_by``, and only the partner rows
     of hot keys are copied to each piece. Null counts as a key, since outer joins send all nulls
     to one task. Where no key is hot the join is left as it is. A caller that already has each key's
-    ``count`` passes these ``counts`` and saves a pass over the rows.
+    ``count`` passes these ``counts`` and saves a pass over the rows; so may one that knows their ``size``.
     """
 
     def __init__(
@@ -32,12 +32,15 @@ class SaltedRows:
         *,
         rows_per_piece: int | None = None,
         counts: DataFrame | None = None,
+        size: int | None = None,
     ):
         rows_per_piece = rows_per_piece or ROWS_PER_PIECE
         counts = rows.groupBy(*keys).count() if counts is None else counts
         self._rows = rows
         self._keys = list(keys)
         self._spread_by = list(spread_by)
+        if size is not None and size <= rows_per_piece:
+            counts = counts.limit(0)
         pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")
         self._hot_keys = (
             counts.where(F.col("count") > rows_per_piece)

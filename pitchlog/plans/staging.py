@@ -45,7 +45,7 @@ def judge_links(
     A file name that is not staged yet goes to the first link, by run and position, that asks for it.
     """
     followed = materialize(_followed_links(calendar_pages, captures, site))
-    known = known_ids.select("match_id", F.lit(True).alias("known"))
+    known = known_ids.select("match_id", F.lit(True).alias("known")).distinct()
     first_claims = (
         followed.where(F.isnotnull("file_name"))
         .groupBy("file_name")

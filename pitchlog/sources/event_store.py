@@ -50,9 +50,9 @@ class EventStore(VersionedTable):
         return self._index().groupBy("match_id").agg(F.sum("events").alias("events"))
 
     def match_ids(self, *, needed_for: DataFrame | None = None) -> DataFrame:
-        """The stored matches. Those that no row of ``needed_for`` has may be left out, which saves their shuffle."""
+        """The stored matches, some more than once. Those that no row of ``needed_for`` has may be left out."""
         ids = self.read("matches", _INDEX_SCHEMA).select("match_id")
-        return (ids if needed_for is None else thin_out(ids, needed_for, "match_id")).distinct()
+        return ids if needed_for is None else thin_out(ids, needed_for, "match_id")
 
     def register(self, name: str) -> None:
         """Make the present version available to SQL under a name."""

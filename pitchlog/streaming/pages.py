@@ -62,7 +62,7 @@ def _load_inbox_files(inbox: PageFolder, store: EventStore) -> None:
     if arrived.isEmpty():
         return
     decoded, files = decode(inbox.read(arrived))
-    pages = materialize(unknown(verdicts(decoded), store.match_ids(needed_for=decoded)))
+    pages = materialize(unknown(verdicts(decoded), files, store.match_ids(needed_for=decoded)))
     turn = F.struct("modified_at", "file_path")
     loads = pages.where(F.isnull("reason")).groupBy("match_id").agg(F.min(turn).alias("loaded_at"))
     in_turn = salted_join(pages, loads, ["match_id"], "left", spread_by=["file_path"])
