@@ -61,6 +61,8 @@ def map_texts(
             found = describe(chunk["text"].cast(pa.string()))
             kept = {name: chunk[name] for name in chunk.schema.names[:-1]}
             yield pa.record_batch(kept | {name: pa.array(found[name], kind) for name, kind in types.items()})
+        # Workers outlive their tasks, and Arrow would keep the peak memory of each for good.
+        pa.default_memory_pool().release_unused()
 
     return given.mapInArrow(run, StructType([*given.schema.fields[:-1], *added.fields]))
 

@@ -1,6 +1,9 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import os
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +23,10 @@ ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 
 REMEMBERED_WORDS = 1 << 20
-_CHUNK_BYTES = 8 << 20
-_STRINGS_PER_CALL = 256
+_CHUNK_BYTES = 4 << 20
+# Words go to the tokenizer in lines, each followed by a rare word that shows where its ids end.
+_WORDS_PER_LINE = 32
+_DIVIDER = " ` "
 _SPACING_PROBE = " It's  two\twords,\n\n42 \r\n été\v!\f"
 
 
@@ -34,23 +39,40 @@ class Encoder:
     """A tokenizer over Arrow arrays. One that drops white space is asked only once for each distinct word."""
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, parted = self._ask(pa.array([_SPACING_PROBE])), self._ask(pa.array(_SPACING_PROBE.split()))
-        self._by_words = whole.flatten().equals(parted.flatten())
-        self._known_words, self._known_ids = pa.array([], pa.string()), whole.slice(0, 0)
-
-    def _ask(self, strings: pa.StringArray) -> pa.ListArray:
-        groups = (strings.slice(start, _STRINGS_PER_CALL) for start in range(0, len(strings), _STRINGS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(group.to_pylist(), add_special_tokens=False) for group in groups)
-        lists = [pa.array([encoding.ids for encoding in group], _ID_LISTS) for group in encoded]
-        return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
+        self._divider = self._ask(_DIVIDER)
+        parted = [token for word in _SPACING_PROBE.split() for token in self._ask(word)]
+        self._by_words = self._ask(_SPACING_PROBE) == parted and len(self._divider) == 1
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def _ask(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _divided_ids(self, words: pa.StringArray) -> Iterator[list[int]]:
+        """The words' ids, with the divider's after each word. Where a word has that id itself, it stands as -1."""
+        (divider,) = self._divider
+        for start in range(0, len(words), _WORDS_PER_LINE):
+            line = words.slice(start, _WORDS_PER_LINE).to_numpy(zero_copy_only=False)
+            if (ids := self._ask(_DIVIDER.join(line) + _DIVIDER)).count(divider) == len(line):
+                yield ids
+                continue
+            for word in line:
+                yield [-1 if token == divider else token for token in self._ask(word)] + self._divider
+
+    def _ask_for_words(self, words: pa.StringArray) -> pa.ListArray:
+        ids = np.fromiter(chain.from_iterable(self._divided_ids(words)), np.int64)
+        ends = np.flatnonzero(ids == self._divider)
+        ids = np.where(ids < 0, self._divider, ids)[ids != self._divider]
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids.astype(ID_TYPE))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""
         if not self._by_words:
-            ids = self._ask(texts)
+            ids = pa.array(map(self._ask, texts.to_pylist()), _ID_LISTS)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
@@ -63,7 +85,7 @@ class Encoder:
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(met) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._known_ids, self._ask(new_words)])
+        all_ids = pa.concat_arrays([self._known_ids, self._ask_for_words(new_words)])
         if len(met) < REMEMBERED_WORDS:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
         return all_ids.take(places)
