@@ -3,11 +3,13 @@
 In each of several tables a vector's bucket is the pattern of its signs against some random hyperplanes. Tasks compute
 the exact cosines within buckets, large ones tile by tile. A pair counts only in the first table where it meets, so
 tasks can pass on link counts and a spanning forest, and pairs are never written out.
+
+Vectors within half the threshold's angle of the same *pivot* are all linked, by the triangle inequality. They are
+counted and not compared, so a huge group of near copies does not cost its square.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.llm.batches import lists_as_matrix, matrix_as_lists
-from pitchlog.llm.grouping import TILE, deal_into_tiles, least_reachable, tile_sides, union_find, with_component
+from pitchlog.llm.examples import least_by_hash
+from pitchlog.llm.grouping import (
+    TILE,
+    deal_into_tiles,
+    least_reachable,
+    slice_layouts,
+    tile_sides,
+    union_find,
+    with_component,
+)
 from pitchlog.llm.joins import lookup
 from pitchlog.sources.scratch import materialize
 from pitchlog.tasks import ship_with_tasks
@@ -27,6 +38,8 @@ MISS_CHANCE = 1e-4
 # Tables get enough hyperplanes for buckets of about this many vectors.
 BUCKET_VECTORS = 512
 SLICE_VECTORS = 1024
+# This many vectors, chosen by hash, serve as pivots. They only save work.
+PIVOTS = 1024
 
 _BUCKET = ("table", "signs", "dimensions")
 
@@ -44,47 +57,70 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _add_signs(tables: int, planes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dimensions in batch["dimensions"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
-            matrix = _matrix(rows["vector"])
-            normals = np.random.default_rng(seed).standard_normal((tables, dimensions, planes))
-            signs = np.column_stack([(matrix @ table > 0) @ (1 << np.arange(planes)) for table in normals])
-            yield rows.append_column("all_signs", matrix_as_lists(signs.astype(np.int32)))
+def _cosines(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return rows @ others.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(others, axis=1))
+
+
+def _first_near_pivot(matrix: np.ndarray, pivots: pa.Table, threshold: float) -> pa.Array:
+    """For each vector, the id of the first pivot safely within half the threshold's angle; null if there is none."""
+    pivots = pivots.filter(pc.equal(pivots["dimensions"], matrix.shape[1]))
+    if not pivots.num_rows:
+        return pa.nulls(len(matrix), pa.int64())
+    near = _cosines(matrix, _matrix(pivots["vector"])) > math.sqrt((1 + threshold) / 2) + 1e-9
+    return pa.array(pivots["node"].to_numpy()[near.argmax(axis=1)], mask=~near.any(axis=1))
+
+
+def _sign_patterns(matrix: np.ndarray, tables: int, planes: int, seed: int) -> pa.ListArray:
+    normals = np.random.default_rng(seed).standard_normal((tables, matrix.shape[1], planes))
+    patterns = [(matrix @ table > 0) @ (1 << np.arange(planes)) for table in normals]
+    return matrix_as_lists(np.column_stack(patterns).astype(np.int32))
+
+
+def _index(vectors: DataFrame, threshold: float, miss_chance: float, seed: int) -> DataFrame:
+    """Give each vector its pivot as ``group``, and its sign pattern in every table as ``all_signs``."""
+    plan = hashing_plan(size := vectors.count(), threshold, miss_chance)
+    vectors = vectors.select("node", "copies", "vector", F.size("vector").alias("dimensions"))
+    pivots = least_by_hash(vectors, size, PIVOTS, "node").toArrow()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, SLICE_VECTORS) for batch in batches for at in range(0, len(batch), SLICE_VECTORS))
+        for part in parts:
+            for dimensions in part["dimensions"].unique():
+                rows = part.filter(pc.equal(part["dimensions"], dimensions))
+                matrix = _matrix(rows["vector"])
+                rows = rows.append_column("group", _first_near_pivot(matrix, pivots, threshold))
+                yield rows.append_column("all_signs", _sign_patterns(matrix, *plan, seed))
+
+    return materialize(vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, group bigint, all_signs array<int>"))
+
+
+def _link_groups(indexed: DataFrame) -> DataFrame:
+    members = indexed.where(F.isnotnull("group"))
+    sizes = F.broadcast(members.groupBy("group").agg(F.sum("copies").alias("size")))
+    return members.join(sizes, "group").selectExpr("node", "group AS parent", "size - copies AS links")
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """Each vector with a link that no earlier table has found: how many it gains, and a ``parent`` in its group."""
+    """Each vector with a link that is not known yet: how many it gains, and a ``parent`` that it is connected with."""
     left, right = tile_sides(tile)
     matrix, ids, copies = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
-    lengths = np.linalg.norm(matrix, axis=1)
-    linked = matrix[left] @ matrix[right].T / np.outer(lengths[left], lengths[right]) >= threshold
+    linked = _cosines(matrix[left], matrix[right]) >= threshold
     rows, columns = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
     ends, other_ends = left[rows], right[columns]
-    for signs in lists_as_matrix(tile["earlier_signs"]).T:
-        new = signs[ends] != signs[other_ends]
+    for met_in in (pc.coalesce(tile["group"], tile["node"]).to_numpy(), *lists_as_matrix(tile["earlier_signs"]).T):
+        new = met_in[ends] != met_in[other_ends]
         ends, other_ends = ends[new], other_ends[new]
     links = np.bincount(ends, copies[other_ends], len(ids)) + np.bincount(other_ends, copies[ends], len(ids))
     parents = ids[union_find(ends, other_ends, len(ids))]
     return pa.table({"node": ids, "parent": parents, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _link_distinct(vectors: DataFrame, threshold: float, miss_chance: float, seed: int) -> DataFrame:
-    add_signs = partial(_add_signs, *hashing_plan(vectors.count(), threshold, miss_chance), seed)
-    vectors = vectors.select("node", "copies", "vector", F.size("vector").alias("dimensions"))
-    schema = f"{vectors.schema.toDDL()}, all_signs array<int>"
-    signed = materialize(vectors.mapInArrow(add_signs, schema))
-    entries = signed.select("*", F.posexplode("all_signs").alias("table", "signs"))
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / SLICE_VECTORS).alias("slices"))
-    crowded = materialize(sizes.where(F.col("slices") > 1))
-    members = (
-        lookup(entries, crowded, _BUCKET, "left", spread_by=["node"])
-        .fillna({"slices": 1})
-        .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("earlier_signs", F.slice("all_signs", 1, F.col("table")))
-    )
-    tiles = deal_into_tiles(members, F.col("slices")).drop("all_signs", "slices").groupBy(*_BUCKET, *TILE)
+def _link_buckets(indexed: DataFrame, threshold: float) -> DataFrame:
+    entries = indexed.select("*", F.posexplode("all_signs").alias("table", "signs"))
+    layouts = slice_layouts(entries.withColumn("load", F.lit(1 / SLICE_VECTORS)), _BUCKET)
+    entries = entries.withColumn("earlier_signs", F.slice("all_signs", 1, F.col("table"))).drop("all_signs")
+    members = lookup(entries, layouts, _BUCKET, "left", spread_by=["node"])
+    tiles = deal_into_tiles(members, F.xxhash64("node")).groupBy(*_BUCKET, *TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(threshold, tile), "node bigint, parent bigint, links bigint")
 
 
@@ -115,7 +151,8 @@ def embedding_groups(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    found = materialize(_link_distinct(distinct, threshold, miss_chance, seed))
+    indexed = _index(distinct, threshold, miss_chance, seed)
+    found = materialize(_link_groups(indexed).union(_link_buckets(indexed, threshold)))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = materialize(
         with_component(distinct.join(totals, "node", "left"), "node", least_reachable(found)).select(

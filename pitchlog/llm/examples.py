@@ -1,8 +1,10 @@
-"""The labelled documents that classifiers learn from."""
+"""Bounded samples, and the labelled documents that classifiers learn from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.sources.scratch import materialize_with_totals
+
 FOLDS = 5
 
 
@@ -11,20 +13,29 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 
+def least_by_hash(rows: DataFrame, size: int, limit: int, *columns: str) -> DataFrame:
+    """Of ``size`` rows, the at most ``limit`` with the least hash of these columns.
+
+    A filter first leaves about twice as many. Without it, every partition would send ``limit`` rows to one task.
+    """
+    draw = F.xxhash64(*columns)
+    return rows.where(draw / 2.0**64 + 0.5 < (2 * limit + 100) / max(size, 1)).orderBy(draw).limit(limit)
+
+
 def sample_labels(labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most ``max_examples`` rows of ``doc_id`` and ``label``, chosen by a hash of the id.
 
     Rows without an id or without a label of 0 or 1 are left out, and so are ids whose labels disagree.
     """
     value = F.col(label).cast("int")
-    return (
+    usable = (
         labels.where(F.isnotnull("doc_id") & value.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.when(F.min(value) == F.max(value), F.min(value)).alias("label"))
         .where(F.isnotnull("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    usable, (size,) = materialize_with_totals(usable, F.count("*"))
+    return least_by_hash(usable, size, max_examples, "doc_id")
 
 
 def labelled_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From buckets of candidates to groups: tiles that bound a task's comparisons, and a distributed union-find."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,39 @@ LINK_COLUMNS = "node bigint, parent bigint"
 TILE = ("low_slice", "high_slice")
 
 
-def deal_into_tiles(members: DataFrame, partner_slices: Column) -> DataFrame:
-    """Copy each member to the tiles that pair its ``slice`` of the bucket with slices 0 to ``partner_slices`` - 1."""
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partner_slices - 1)))
-    tile = dict(zip(TILE, (F.least("slice", "partner"), F.greatest("slice", "partner")), strict=True))
-    return paired.withColumns(tile).drop("partner")
+def slice_layouts(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """How to slice each bucket whose members' ``load`` adds up to more than one slice.
+
+    Members of one ``group`` are known to belong together; null is no group. The bucket's ``largest`` group gets
+    ``inner`` slices of its own, and all other members share ``outer`` slices.
+    """
+    load, grouped = F.col("load"), F.when(F.isnotnull("group"), F.col("load"))
+    groups = members.groupBy(*bucket, "group").agg(F.sum(load).alias("load"))
+    layouts = groups.groupBy(*bucket).agg(
+        F.max_by("group", grouped).alias("largest"),
+        F.ceil(F.zeroifnull(F.max(grouped))).alias("inner"),
+        F.ceil(F.sum(load) - F.zeroifnull(F.max(grouped))).alias("outer"),
+        F.sum(load).alias("load"),
+    )
+    return materialize(layouts.where(load > 1).drop("load"))
+
+
+def deal_into_tiles(members: DataFrame, draw: Column) -> DataFrame:
+    """Give members a ``slice`` by their layout and a ``draw``, and copy them to the tiles that pair it with another.
+
+    Inner slices are paired with outer ones only, so a group costs work in proportion to its size, however large.
+    Members without a layout form a single slice.
+    """
+    inside, inner, outer = F.col("group") == F.col("largest"), F.col("inner"), F.col("outer")
+    own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    return (
+        members.fillna({"inner": 0, "outer": 1})
+        .where(outer > 0)
+        .select("*", own.alias("slice"), F.explode(partners).alias("partner"))
+        .withColumns(dict(zip(TILE, (F.least("slice", "partner"), F.greatest("slice", "partner")), strict=True)))
+        .drop("partner", "largest", "inner", "outer", "load")
+    )
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +85,9 @@ def _unite_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _unite(links: DataFrame) -> DataFrame:
     """Unite the links of each batch, and give every node the sorted ``roots`` it got, one per batch at most."""
-    united = links.select("node", "parent").mapInArrow(_unite_batches, LINK_COLUMNS)
+    # Sorted, a task that is run again forms the same batches, and so agrees with what others have read from it.
+    ordered = links.select("node", "parent").sortWithinPartitions("node", "parent")
+    united = ordered.mapInArrow(_unite_batches, LINK_COLUMNS)
     roots = united.groupBy("node").agg(F.sort_array(F.collect_set("parent")).alias("roots"))
     return materialize(roots.withColumn("parent", F.get("roots", 0)))
 

@@ -5,7 +5,8 @@
 3. Every bucket of a band is handed to its least id, the *leader*. The buckets of one leader overlap heavily, so a
    text travels once per leader and not once per band.
 4. Tasks confirm links on the full sets, within slices of bounded size, and pass on only a spanning forest.
-5. Where a leader has several slices, the members outside its largest group are then compared with all members.
+5. Where a leader has several slices, members with too many shingles of their own to have any partner are set aside,
+   which disposes of texts that only share a passage. Those outside the largest group are then compared with all.
 """
 
 from fractions import Fraction
@@ -16,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlog.llm.batches import map_texts, matrix_as_lists
+from pitchlog.llm.batches import as_lists, map_texts, matrix_as_lists
 from pitchlog.llm.grouping import (
     LINK_COLUMNS,
     TILE,
     deal_into_tiles,
     least_reachable,
+    slice_layouts,
     spanning_links,
     tile_sides,
     with_component,
 )
-from pitchlog.llm.joins import broadcast_if_small, lookup
+from pitchlog.llm.joins import broadcast_if_small, document_key, lookup
 from pitchlog.llm.superminhash import ShingleSets, band_keys, slots_per_band
 from pitchlog.sources.scratch import materialize
 from pitchlog.tasks import ship_with_tasks
@@ -47,6 +49,11 @@ def _sketch(shingle_words: int, band_width: int, texts: pa.StringArray) -> dict:
     return {"n_shingles": sets.sizes, "digest": sets.digests(), "buckets": buckets}
 
 
+def _list_shingles(shingle_words: int, texts: pa.StringArray) -> dict:
+    sets = ShingleSets(texts, shingle_words)
+    return {"shingles": as_lists(sets.shingles.view(np.int64), sets.owners, len(texts))}
+
+
 def _link(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
     sets = ShingleSets(tile["text"].combine_chunks().cast(pa.string()), shingle_words)
     left, right = tile_sides(tile)
@@ -64,42 +71,49 @@ def _followers(distinct_sets: DataFrame) -> DataFrame:
     return materialize(lookup(entries, shared, ["bucket"], spread_by=["doc_id"]).drop("bucket").distinct())
 
 
-def _slice_among(slices: Column) -> Column:
+def _draw() -> Column:
     """Every leader slices differently, so a large group of near copies is mostly united within slices."""
-    return F.pmod(F.xxhash64("leader", "doc_id"), slices)
+    return F.xxhash64("leader", "doc_id")
+
+
+def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(materialize(members.select("doc_id").distinct()))
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    return texts.join(wanted, "doc_id", "left_semi").dropna().distinct()
+
+
+def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The links as a table: united in the same task, they would need a second Python worker for every core."""
+    by_tile = tiles.join(texts, "doc_id").groupBy("leader", *TILE)
+    return materialize(by_tile.applyInArrow(lambda tile: _link(tile, shingle_words, threshold), LINK_COLUMNS))
 
 
 def _tiles_within_slices(followers: DataFrame, crowded: DataFrame) -> DataFrame:
     sliced = lookup(followers, crowded, ["leader"], "left", spread_by=["doc_id"])
-    own = _slice_among(F.coalesce("slices", F.lit(1)))
+    own = F.pmod(_draw(), F.coalesce("slices", F.lit(1)))
     return sliced.select("leader", "doc_id", *(own.alias(name) for name in ("slice", *TILE)))
 
 
-def _tiles_across_slices(followers: DataFrame, crowded: DataFrame, stars: DataFrame) -> DataFrame:
-    """Tiles for all pairs under crowded leaders, except those inside the largest group, which add nothing."""
-    members = lookup(followers, crowded, ["leader"], "left_semi", spread_by=["doc_id"])
-    members = materialize(with_component(members, "doc_id", stars))
-    groups = members.groupBy("leader", "component_id").agg(F.sum("load").alias("load"))
-    layouts = groups.groupBy("leader").agg(
-        F.count("*").alias("groups"),
-        F.max_by("component_id", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+def _may_have_partner(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The ids of the texts that share enough shingles with all others together to be similar to one of them."""
+    sets = map_texts(texts, partial(_list_shingles, shingle_words), "shingles array<bigint>", keep=document_key())
+    holder, size = ["doc_id", "text_hash", "size"], F.col("size")
+    loners = (
+        sets.select("doc_id", "text_hash", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in holder))
+        .where(F.col("holders") == 1)
+        .groupBy(*holder)
+        .count()
+        .where(threshold.denominator * (size - F.col("count")) < threshold.numerator * size.cast("bigint"))
     )
-    members = lookup(members, materialize(layouts.where(F.col("groups") > 1)), ["leader"], spread_by=["doc_id"])
-    inside, inner, outer = F.col("component_id") == F.col("largest"), F.col("inner"), F.col("outer")
-    sliced = members.withColumn("slice", F.when(inside, outer + _slice_among(inner)).otherwise(_slice_among(outer)))
-    tiles = deal_into_tiles(sliced, F.when(inside, outer).otherwise(outer + inner))
-    return tiles.select("leader", "doc_id", "slice", *TILE)
+    return texts.select(*document_key()).join(loners, ["doc_id", "text_hash"], "left_anti").select("doc_id")
 
 
-def _confirm(documents: DataFrame, tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Fetch the texts of the tiles' members, and link those that are similar enough."""
-    wanted = broadcast_if_small(materialize(tiles.select("doc_id").distinct()))
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    members = tiles.join(texts.join(wanted, "doc_id", "left_semi").dropna().distinct(), "doc_id")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    return members.groupBy("leader", *TILE).applyInArrow(lambda tile: _link(tile, shingle_words, exact), LINK_COLUMNS)
+def _tiles_across_slices(members: DataFrame, stars: DataFrame) -> DataFrame:
+    members = materialize(with_component(members, "doc_id", stars).withColumnRenamed("component_id", "group"))
+    laid_out = lookup(members, slice_layouts(members, ["leader"]), ["leader"], "left", spread_by=["doc_id"])
+    return deal_into_tiles(laid_out, _draw())
 
 
 def near_duplicate_groups(
@@ -135,10 +149,14 @@ def near_duplicate_groups(
     followers = _followers(distinct_sets)
     sizes = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("slices"))
     crowded = materialize(sizes.where(F.col("slices") > 1))
-    confirm = partial(_confirm, documents, shingle_words=shingle_words, threshold=threshold)
-    stars = least_reachable(copy_links.union(confirm(_tiles_within_slices(followers, crowded))))
+    rule = shingle_words, Fraction(threshold).limit_denominator(1_000_000)
+    links = _confirm(_tiles_within_slices(followers, crowded), _texts_of(documents, followers), *rule)
+    stars = least_reachable(copy_links.union(links))
     if not crowded.isEmpty():
-        stars = least_reachable(stars.union(confirm(_tiles_across_slices(followers, crowded, stars))))
+        members = lookup(followers, crowded, ["leader"], "left_semi", spread_by=["doc_id"])
+        texts = materialize(_texts_of(documents, members))
+        members = members.join(_may_have_partner(texts, *rule), "doc_id", "left_semi")
+        stars = least_reachable(stars.union(_confirm(_tiles_across_slices(members, stars), texts, *rule)))
 
     groups = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", stars)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -34,6 +34,15 @@ def test_links_around_the_threshold_in_a_hot_cluster_with_copies(spark, monkeypa
     assert groups_of(spark, enumerate(vectors.tolist())) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("pivots", [0, 4, 300])
+def test_pivots_change_no_count_in_tight_groups_that_touch(spark, monkeypatch, pivots):
+    monkeypatch.setattr(embedding_duplicates, "SLICE_VECTORS", 40)
+    monkeypatch.setattr(embedding_duplicates, "PIVOTS", pivots)
+    vectors = np.random.default_rng(4).standard_normal((300, 3))
+    vectors[:100] = vectors[0] + 0.001 * vectors[100:200]
+    assert groups_of(spark, enumerate(vectors.tolist())) == brute_force(vectors)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (10, None), (11, [1e300, 1e300]), (12, [1e-300, 1e-300])]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from pitchlog.llm import near_duplicates
+from pitchlog.llm.grouping import deal_into_tiles
 from pitchlog.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from pitchlog.llm.superminhash import SIGNATURE_SLOTS, ShingleSets
 from pitchlog.llm.words import GOLDEN_RATIO, scramble
@@ -52,6 +53,21 @@ def test_no_link_is_lost_in_a_large_family(spark, monkeypatch, request, percent,
     assert bag(found, *COLUMNS) == brute_force(rows, percent)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_TEXTS", 4)
+    draw, dealt = random.Random(5), []
+
+    def count_and_deal(members, *arguments):
+        dealt.extend(members.select("doc_id").distinct().collect())
+        return deal_into_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", count_and_deal)
+    rows = [(number, " ".join([PROSE, *random_words(draw, 15, 10**9)])) for number in range(100)]
+    rows.append((100, f"{rows[0][1]} more"))
+    assert bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == brute_force(rows, 80)
+    assert sorted(dealt) == [(0,), (100,)]
+
+
 def test_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     words, others = PROSE.split(), LONG_TEXT[:999].split()
     texts = [words[:24], words[:21], others[:24], others[:20], ["a", "B"], ["A\x0bb"], ["a", "b", "c"], ["É"], ["é"]]
