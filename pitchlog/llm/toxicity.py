@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.llm.batches import as_lists, map_texts
-from pitchlog.llm.examples import labelled_texts, sample_labels
+from pitchlog.llm.examples import labelled_texts, least_by_hash, sample_labels
 from pitchlog.llm.joins import document_key
 from pitchlog.llm.label_model import LabelModel, fit_label_model
 from pitchlog.llm.toxic_cues import LEXICONS, PATTERNS, candidate_terms, mine_lexicon, text_terms, word_terms
-from pitchlog.sources.scratch import materialize
+from pitchlog.sources.scratch import materialize_with_totals
 from pitchlog.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -156,20 +156,21 @@ def score_toxicity(
     voters = len(lexicons) + len(patterns) + MINED_LEXICONS + len(REPEATS) + len(DENSITIES)
     if voters > MAX_VOTERS:
         raise ValueError(f"{voters} voters are more than {MAX_VOTERS}; join some lexicons or patterns")
-    sample = materialize(sample_labels(labels, label, max_examples))
+    sample, (toxic_share,) = materialize_with_totals(sample_labels(labels, label, max_examples), F.avg("label"))
     given = [word_terms(words.split()) for words in lexicons.values()]
-    proposed = candidate_terms(labelled_texts(documents, sample), sample.agg(F.avg("label")).first()[0] or 0)
+    proposed = candidate_terms(labelled_texts(documents, sample), toxic_share or 0)
     terms = np.unique(np.concatenate([proposed, *given]))
     cue_numbers = np.arange(len(terms) + len(patterns))
 
     find_cues = partial(_find_cues, terms, list(patterns.values()))
-    described = materialize(map_texts(documents, find_cues, _CUE_COLUMNS, keep=document_key()))
-    if described.isEmpty():
+    described = map_texts(documents, find_cues, _CUE_COLUMNS, keep=document_key())
+    described, (size,) = materialize_with_totals(described, F.count("*"))
+    if not size:
         return described.select("doc_id", "text_hash", F.lit(0.0).alias("score"))
     described = described.withColumn("cues", F.sort_array(F.array_distinct("mentions.cue")))
-    labelled, by_chance = described.join(F.broadcast(sample), "doc_id", "left"), F.xxhash64("text_hash", "doc_id")
+    labelled = described.join(F.broadcast(sample), "doc_id", "left")
 
-    examples = labelled.where(F.isnotnull("label")).orderBy(by_chance).limit(max_examples)
+    examples = labelled.where(F.isnotnull("label")).orderBy("text_hash", "doc_id").limit(max_examples)
     members = [
         *_mine_lexicons(examples.select("cues", "n_words", "label").toArrow(), len(cue_numbers)),
         *(np.isin(cue_numbers, np.searchsorted(terms, words)) for words in given),
@@ -178,7 +179,8 @@ def score_toxicity(
     voted = labelled.withColumn("votes", _votes(np.array(members)))
     label_model = _learn_voters(voted, voters)
 
-    training = voted.orderBy(by_chance).limit(max_training_rows).select("cues", "n_words", "votes").toArrow()
+    training = least_by_hash(voted, size, max_training_rows, "text_hash", "doc_id")
+    training = training.select("cues", "n_words", "votes").toArrow()
     posterior = label_model.posterior(_vote_matrix(training["votes"], voters))
     weights, bias = _fit_linear(Features.of(training), posterior, len(cue_numbers))
     margin = F.aggregate("cues", F.lit(bias), lambda total, cue: total + F.get(_array_literal(weights, "double"), cue))
