@@ -69,6 +69,10 @@ def _holds(term: Term, *tags: str) -> bool:
     return any(_tag(inner) in tags for inner in term.walk())
 
 
+def _headlines(term: Term) -> set[Term]:
+    return {slot for inner in term.walk() if _tag(inner) == "h1" for slot in inner.walk() if slot.blocks}
+
+
 def _length(term: Term) -> int:
     return sum(len(block.text) for inner in term.walk() for block in inner.blocks)
 
@@ -138,14 +142,15 @@ class _Site:
             while inner := self._step_down(region, page):
                 region = inner
             pages_by_region[region].add(page)
+        titles = {slot for slot in _headlines(self._wrapper) if not _is_template(slot, TEMPLATE_PAGES)}
         for region, pages in pages_by_region.items():
-            slots = [slot for slot in region.walk() if slot.blocks]
-            headline = {slot for term in region.walk() if _tag(term) == "h1" for slot in term.walk()}
+            # A headline may stand in a box of its own, apart from the text.
+            headlines = _headlines(region) or titles
             # Copies of one article are no evidence that its texts belong to the template.
             varied = len({self._weights[region][page] for page in pages}) >= TEMPLATE_PAGES_IN_ARTICLE
-            for slot in slots:
+            for slot in headlines.union(region.walk()):
                 is_fixed = varied and _is_template(slot, TEMPLATE_PAGES_IN_ARTICLE)
-                if slot in headline or not (is_fixed or _is_menu(slot)):
+                if slot in headlines or not (is_fixed or _is_menu(slot)):
                     yield from (block for block in slot.blocks if block.page in pages)
 
 
