@@ -15,14 +15,16 @@ from pitchlog.plans import corrections
 from pitchlog.sources.files import Folder
 from pitchlog.sources.page_folder import PageFolder
 from pitchlog.sources.quarantine import quarantined_pages
+from pitchlog.sources.tables import read_table
 from pitchlog.streaming import calendars, deliveries, momentum, scoreboard
 from pitchlog.streaming.pages import start_inbox_watch, start_page_ingest
-from pitchlog.streaming.replay import replay_tables
+from pitchlog.streaming.replay import replay_files, replay_tables
 from pitchlog.streaming.runner import read_feed
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows, column, sql_rows, table_rows
 from tests.support.made_up_pages import calendar, event, page, save_files, url
 from tests.support.made_up_tables import START, frame
+from tests.support.page_rules import Page
 
 
 @pytest.fixture
@@ -90,6 +92,15 @@ def test_watched_pages_load_once_through_a_crash(spark, store, tmp_path, crash_a
     assert [row.report["files"] for row in current.reports().orderBy("version").collect()] == [3, 5]
 
 
+def test_replay_quarantines_exactly_the_visible_faulty_files(spark, large_dir, store):
+    files = read_table(spark, large_dir, "match_files")
+    replay_files(files, lambda folder: start_page_ingest(folder, store), periods=2)
+    visible = (row for row in table_rows(large_dir, "match_files") if "/." not in f"/{row['file_path']}")
+    reasons = {row["file_path"]: Page(row["content"]).reason() for row in visible if row["file_path"].endswith(".html")}
+    rejected = quarantined_pages(store.newest()).select("file_path", "reason").collect()
+    assert sorted(rejected) == sorted((path, reason) for path, reason in reasons.items() if reason)
+
+
 def test_running_watch_finds_an_inbox_that_appears_later(spark, store, tmp_path):
     folder = save_files(tmp_path / "pages", {})
     query = start_page_ingest(PageFolder(spark, folder), store, every="200 milliseconds")
