@@ -40,7 +40,7 @@ MISS_CHANCE = 1e-6
 
 # A slice holds about this many bytes of text, and about this many texts at most.
 SLICE_BYTES = 2 << 20
-SLICE_TEXTS = 512
+SLICE_TEXTS = 192
 
 
 def _sketch(shingle_words: int, band_width: int, texts: pa.StringArray) -> dict:
