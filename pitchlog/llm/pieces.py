@@ -64,7 +64,7 @@ class Encoder:
                 yield [-1 if token == divider else token for token in self._ask(word)] + self._divider
 
     def _ask_for_words(self, words: pa.StringArray) -> pa.ListArray:
-        ids = np.fromiter(chain.from_iterable(self._divided_ids(words)), np.int64)
+        ids = np.fromiter(chain.from_iterable(self._divided_ids(words)), np.int32)
         ends = np.flatnonzero(ids == self._divider)
         ids = np.where(ids < 0, self._divider, ids)[ids != self._divider]
         return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids.astype(ID_TYPE))
@@ -80,15 +80,15 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
     def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
-        met = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(met) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._known_ids, self._ask_for_words(new_words)])
-        if len(met) < REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
-        return all_ids.take(places)
+        found = pc.index_in(self._known_words, words)
+        old_places = found.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), old_places)
+        new_words = words.take(new_places)
+        old_ids, new_ids = self._known_ids.filter(found.is_valid()), self._ask_for_words(new_words)
+        if len(self._known_words) < REMEMBERED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([old_ids, new_ids]).take(np.argsort(np.append(old_places, new_places)))
 
 
 def _cut(encoder: PerWorker, capacity: int, end_id: int, texts: pa.StringArray) -> dict:
