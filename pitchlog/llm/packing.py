@@ -17,7 +17,7 @@ from pitchlog.llm.pieces import SEQUENCE_TOKENS
 from pitchlog.sources.scratch import materialize
 
 # Pieces of one length are numbered in parts, about this many to a shuffle partition.
-_PARTS_PER_PARTITION = 4
+_PARTS_PER_PARTITION = 16
 
 
 def _broadcast(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
@@ -42,8 +42,10 @@ def _seat_blocks(spark: SparkSession, plan: Plan) -> DataFrame:
 def _number_by_length(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
     """Give the pieces of each length a ``seat`` from 0. A frequent length is numbered in parts, by many tasks."""
     spark = pieces.sparkSession
-    part_size = counts.sum() // (_PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    parts = _broadcast(spark, list(enumerate(counts // part_size + 1)), "length", "parts")
+    # A length gets parts for its share of the rows or, as rows may carry their tokens, of the tokens.
+    shares = np.maximum(*(sizes / max(sizes.sum(), 1) for sizes in (counts, counts * np.arange(len(counts)))))
+    wanted = shares * _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _broadcast(spark, list(enumerate(wanted.astype(int) + 1)), "length", "parts")
     parted = pieces.join(parts, "length").withColumn("part", F.pmod("draw", "parts"))
     starts, taken = [], Counter()
     for length, part, size in sorted(parted.groupBy("length", "part").count().collect()):
