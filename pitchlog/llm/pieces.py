@@ -22,7 +22,8 @@ SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 
-REMEMBERED_WORDS = 1 << 20
+# A worker remembers the ids of the first words it meets, up to this many bytes of words.
+REMEMBERED_BYTES = 16 << 20
 _CHUNK_BYTES = 4 << 20
 # Words go to the tokenizer in lines, each followed by a rare word that shows where its ids end.
 _WORDS_PER_LINE = 32
@@ -85,7 +86,7 @@ class Encoder:
         new_places = np.delete(np.arange(len(words)), old_places)
         new_words = words.take(new_places)
         old_ids, new_ids = self._known_ids.filter(found.is_valid()), self._ask_for_words(new_words)
-        if len(self._known_words) < REMEMBERED_WORDS:
+        if self._known_words.nbytes < REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return pa.concat_arrays([old_ids, new_ids]).take(np.argsort(np.append(old_places, new_places)))

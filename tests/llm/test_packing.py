@@ -44,10 +44,10 @@ def count_gapless_sequences(packed, capacity: int) -> int:
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 1500)
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(7)
     encoder = Encoder(tokenizer.to_str())
-    parts = [*" \t\n\r\v\f\x1c\x85\xa0 ́\0", "'s", "It", "ΟΔΟΣ", "İ", "e", "42", "?!", "`", "𝄞", "<|endoftext|>"]
+    parts = [*" \t\n\r\v\f\x1c\x85\xa0\u2003\u0301\0İe`𝄞", "'s", "It", "ΟΔΟΣ", "42", "?!", "<|endoftext|>"]
     for _ in range(30):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20)]
         ids, ends = encoder.encode(pa.array(texts))
