@@ -36,6 +36,7 @@ FURNITURE_WORDS = frozenset(
 )
 # Class names that start like this describe the layout or the topic, not the element itself.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-", "overflow-")
+_ARTICLE_TAGS = ("article", "main")
 _PROSE_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
 # A slot is the template's own if it has the same text on all of at least this many different pages.
@@ -77,12 +78,17 @@ def _length(term: Term) -> int:
     return sum(len(block.text) for inner in term.walk() for block in inner.blocks)
 
 
+def _is_frame(term: Term, page_length: int) -> bool:
+    """Whether a term surrounds the article, whatever its name suggests."""
+    return _holds(term, "h1", "main") and (_tag(term) in _ARTICLE_TAGS or 2 * _length(term) > page_length)
+
+
 def _strip_furniture(term: Term, page_length: int, in_article: bool = False) -> None:
-    """Take marked parts out, but not an article's own headline, nor a frame around the headline and most text."""
-    in_article |= _tag(term) in ("article", "main")
+    """Take marked parts out, but not an article's own headline, nor a frame."""
+    in_article |= _tag(term) in _ARTICLE_TAGS
     kept = []
     for part in term.parts:
-        if not _is_furniture(part) or (_holds(part, "h1", "main") and 2 * _length(part) > page_length):
+        if not _is_furniture(part) or _is_frame(part, page_length):
             _strip_furniture(part, page_length, in_article)
             kept.append(part)
         elif in_article and "header" in part.label:
@@ -109,7 +115,7 @@ class _Site:
         self._weigh(wrapper)
 
     def _weigh(self, term: Term) -> None:
-        weights, marks = Counter(), {_tag(term)} & {"article", "main", "h1"}
+        weights, marks = Counter(), {_tag(term)} & {*_ARTICLE_TAGS, "h1"}
         factor = TEMPLATE_WEIGHT if _is_template(term, TEMPLATE_PAGES) or _is_menu(term) else 1
         for block in term.blocks:
             weights[block.page] += factor * len(block.text)

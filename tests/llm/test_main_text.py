@@ -19,9 +19,9 @@ from tests.support.compare import table_rows
 
 SITES = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-notice">{noise}</div>
-        <main><article class="post tag-social"><header><h1>{title}</h1></header>{body}<div class=ad-slot>{noise}</div>
-        <section id="comments">{comments}</section></article><aside>{noise}</aside></main>
-        <form><label>{noise}</label></form><footer>{noise}</footer>""",
+        <main><article class="post comments-open"><header><h1>{title}</h1></header>{body}
+        <div class=ad-slot>{noise}</div><section id="comments">{comments}</section></article>
+        <aside>{noise}</aside></main><form><label>{noise}</label></form><footer>{noise}</footer>""",
     "classes": """<div class="page has-sidebar"><div id=menu>{menu}</div><div class="story-{number}"><h2>{title}</h2>
         {body}<div class=tell>Tell a friend about this story</div></div><div class=sidebar>{noise}</div>
         <div class=comment-list>{comments}</div></div>""",
