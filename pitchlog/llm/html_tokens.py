@@ -98,7 +98,7 @@ class _Stream:
 
 def tokenize(html: str) -> list[str]:
     """The page's tokens, without comments, scripts and styles, and with references decoded and spaces collapsed."""
-    stream, done = _Stream(), int(html.startswith("﻿"))
+    stream, done = _Stream(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             stream.add_text(html[done : markup.start()])

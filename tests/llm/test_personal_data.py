@@ -49,7 +49,8 @@ def found_in(spark, *texts: str) -> list[list[tuple]]:
 
 def test_spans_and_masks_in_a_jumble_of_fragments(spark):
     draw = random.Random(12)
-    parts = [*"@@..-+ (_aé𝄞﻿019", "255", "256", "0001", "a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 555 010 9999"]
+    parts = [*"@@..-+ (_aé𝄞\ufeff019", "255", "256", "0001", "a@b.c", "10.0.0.1"]
+    parts += ["4111 1111 1111 1111", "+1 555 010 9999"]
     texts = ["".join(draw.choices(parts, k=size)) for size in [*range(40)] * 10 + [6000]]
     table = documents(spark, enumerate(texts))
     spans = {row.doc_id: [span[:3] for span in row.spans] for row in find_personal_data(table, CERTAIN).collect()}

@@ -39,5 +39,5 @@ def test_texts_reach_their_function_whole_and_valid(spark, odd_documents, odd_ro
     # The last text is broken on purpose.
     rows = odd_documents.select("doc_id", "text").union(spark.sql("SELECT 8L, string(X'61FF')"))
     echoed = map_texts(rows, lambda texts: {"seen": texts}, "seen string", keep=["doc_id"], chunk_bytes=600)
-    expected = [(doc_id, text or "") for doc_id, text in [*odd_rows, (8, "a�")]]
+    expected = [(doc_id, text or "") for doc_id, text in [*odd_rows, (8, "a\ufffd")]]
     assert sorted(bag(echoed, "doc_id", "seen").elements(), key=repr) == sorted(expected, key=repr)
