@@ -34,7 +34,6 @@ PATTERNS = {
 }
 
 STEM_BYTES = range(3, 9)
-MAX_CANDIDATES = 16_384
 # A mined cue needs this much evidence, as a log-likelihood ratio, and at least this share of toxic examples.
 MIN_EVIDENCE = 9.0
 MIN_PRECISION = 0.5
@@ -82,7 +81,7 @@ def _evidence[Counts](toxic: Counts, clean: Counts, base_rate: float, log: Calla
 
 
 def candidate_terms(examples: DataFrame, base_rate: float) -> np.ndarray:
-    """The terms that lean most clearly towards ``label`` 1 in the examples, ``MAX_CANDIDATES`` at most."""
+    """All terms that lean clearly towards ``label`` 1 in the examples, in no particular order."""
     if not 0 < base_rate < 1:
         return np.array([], np.uint64)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -93,8 +92,6 @@ def candidate_terms(examples: DataFrame, base_rate: float) -> np.ndarray:
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .withColumn("evidence", _evidence(toxic, clean, base_rate, F.log))
         .where((toxic > max(MIN_PRECISION, base_rate) * (toxic + clean)) & (F.col("evidence") >= MIN_EVIDENCE / 2))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_CANDIDATES)
     )
     return candidates.select("term").toArrow()["term"].to_numpy().view(np.uint64)
 
@@ -105,7 +102,7 @@ def mine_lexicon(
     """Mark a few ``allowed`` cues that together explain the ``toxic`` examples, given which example has which cue.
 
     Each cue must be significant on the examples that the cues before it leave unexplained. So the harmless words of a
-    toxic text with many copies stay out: its true cues, which other texts share, explain all the copies first.
+    toxic text with many near copies stay out: its true cues, which other texts share, explain all of these first.
     """
     chosen, unexplained = np.zeros(len(allowed), bool), np.ones(len(toxic), bool)
     while (toxic & unexplained).any() and (~toxic & unexplained).any() and allowed.any():

@@ -4,6 +4,8 @@
 2. Voters fire on them: one per lexicon, given or mined, one per pattern, and some for repeated or dense cues.
 3. A label model learns the voters' accuracies and correlations from the votes on all documents.
 4. A logistic regression on the cues learns from its posterior labels, and so also weighs cues that no voter uses.
+
+Copies of a text are no further evidence, so every step that learns counts them once.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,7 +23,7 @@ from pitchlog.llm.examples import labelled_texts, least_by_hash, sample_labels
 from pitchlog.llm.joins import document_key
 from pitchlog.llm.label_model import LabelModel, fit_label_model
 from pitchlog.llm.toxic_cues import LEXICONS, PATTERNS, candidate_terms, mine_lexicon, text_terms, word_terms
-from pitchlog.sources.scratch import materialize_with_totals
+from pitchlog.sources.scratch import materialize, materialize_with_totals
 from pitchlog.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -106,8 +108,9 @@ def _vote_matrix(votes: pa.ChunkedArray, voters: int) -> np.ndarray:
 
 
 def _learn_voters(voted: DataFrame, voters: int) -> LabelModel:
-    kinds = {"unlabelled": F.isnull("label"), "clean": F.col("label") == 0, "toxic": F.col("label") == 1}
-    patterns = voted.groupBy("votes").agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
+    texts = voted.groupBy("text_hash", "votes").agg(F.min("label").alias("least"), F.max("label").alias("greatest"))
+    kinds = {"unlabelled": F.isnull("least"), "clean": F.col("least") == 0, "toxic": F.col("greatest") == 1}
+    patterns = texts.groupBy("votes").agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
     patterns = patterns.toArrow().sort_by("votes")
     unlabelled, *labelled = (patterns[name].to_numpy() for name in kinds)
     return fit_label_model(_vote_matrix(patterns["votes"], voters), unlabelled, np.array(labelled))
@@ -148,7 +151,8 @@ def score_toxicity(
 
     ``lexicons`` are words parted by spaces and ``patterns`` are RE2 expressions, each under a name. At most
     ``max_examples`` of the ``labels``, as ``sample_labels`` chooses them, supply more lexicons and anchor the label
-    model; it also works with none. The classifier is fitted on at most ``max_training_rows`` documents.
+    model; it also works with none. The classifier is fitted on at most ``max_training_rows`` distinct texts. A text
+    whose copies have both labels is one example of each.
 
     Null and empty texts get the least score, that of a text without cues. Rows with a null or repeated id are each
     scored by their own text, and equal texts tie. An empty table gives no rows, and other columns are ignored.
@@ -156,9 +160,11 @@ def score_toxicity(
     voters = len(lexicons) + len(patterns) + MINED_LEXICONS + len(REPEATS) + len(DENSITIES)
     if voters > MAX_VOTERS:
         raise ValueError(f"{voters} voters are more than {MAX_VOTERS}; join some lexicons or patterns")
-    sample, (toxic_share,) = materialize_with_totals(sample_labels(labels, label, max_examples), F.avg("label"))
+    sample = materialize(sample_labels(labels, label, max_examples))
+    known = labelled_texts(documents, sample).select("text", "label").distinct()
+    known, (toxic_share,) = materialize_with_totals(known, F.avg("label"))
     given = [word_terms(words.split()) for words in lexicons.values()]
-    proposed = candidate_terms(labelled_texts(documents, sample), toxic_share or 0)
+    proposed = candidate_terms(known, toxic_share or 0)
     terms = np.unique(np.concatenate([proposed, *given]))
     cue_numbers = np.arange(len(terms) + len(patterns))
 
@@ -170,7 +176,8 @@ def score_toxicity(
     described = described.withColumn("cues", F.sort_array(F.array_distinct("mentions.cue")))
     labelled = described.join(F.broadcast(sample), "doc_id", "left")
 
-    examples = labelled.where(F.isnotnull("label")).orderBy("text_hash", "doc_id").limit(max_examples)
+    examples = labelled.where(F.isnotnull("label")).dropDuplicates(["text_hash", "label"])
+    examples = examples.orderBy("text_hash", "label").limit(max_examples)
     members = [
         *_mine_lexicons(examples.select("cues", "n_words", "label").toArrow(), len(cue_numbers)),
         *(np.isin(cue_numbers, np.searchsorted(terms, words)) for words in given),
@@ -179,7 +186,8 @@ def score_toxicity(
     voted = labelled.withColumn("votes", _votes(np.array(members)))
     label_model = _learn_voters(voted, voters)
 
-    training = least_by_hash(voted, size, max_training_rows, "text_hash", "doc_id")
+    texts = described.select("text_hash").distinct().count()
+    training = least_by_hash(voted.dropDuplicates(["text_hash"]), texts, max_training_rows, "text_hash")
     training = training.select("cues", "n_words", "votes").toArrow()
     posterior = label_model.posterior(_vote_matrix(training["votes"], voters))
     weights, bias = _fit_linear(Features.of(training), posterior, len(cue_numbers))

@@ -7,6 +7,7 @@ import pytest
 
 from pitchlog.llm.label_model import fit_label_model
 from pitchlog.llm.queries import document_toxicity
+from pitchlog.llm.toxic_cues import candidate_terms, word_terms
 from pitchlog.llm.toxicity import score_toxicity
 from tests.llm.support import LONG_TEXT, bag, documents, held_out_outcomes, random_words, with_clashing_columns
 
@@ -61,6 +62,31 @@ def test_mined_stems_catch_new_forms_and_copies_teach_no_harmless_word(spark):
     assert rejected(score_toxicity(documents(spark, rows), known)) == {*range(0, 900, 6), 1000}
 
 
+def test_every_term_with_enough_evidence_is_a_candidate(spark):
+    shared = random_words(random.Random(12), 20_000, vocabulary=10**9)
+    rows = [(f"{' '.join(shared)} {number}", 1) for number in range(8)]
+    rows += [(f"zörk {number}", 1) for number in range(5)] + [(f"fine {number}", 0) for number in range(87)]
+    found = candidate_terms(spark.createDataFrame(rows, "text string, label int"), 0.13)
+    assert np.isin(word_terms([*shared, "zörk"]), found).all()
+    assert not np.isin(word_terms(["fine"]), found).any()
+
+
+def test_copies_of_a_long_toxic_text_hide_no_insult_and_change_no_score(spark):
+    # Made up for the test: insults of no real language, and a long rant that uses three of them.
+    insults = ["zörk", "блюмп", "grümpf", "ñakko", "švrk"]
+    rant = " ".join([*random_words(random.Random(13), 6000, vocabulary=10**9), *insults[:3]])
+
+    def scores(copies: int) -> dict[int, float]:
+        rows = [*corpus(insults), *((600 + 6 * number, rant) for number in range(copies))]
+        known = labels(spark, ((doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows if doc_id >= 200))
+        return dict(score_toxicity(documents(spark, rows), known).select("doc_id", "score").collect())
+
+    flooded = scores(100)
+    assert {doc_id for doc_id, score in flooded.items() if score >= 0.5} == set(range(0, 1200, 6))
+    single = scores(1)
+    assert {doc_id: flooded[doc_id] for doc_id in single} == pytest.approx(single)
+
+
 @pytest.mark.parametrize("known", [[], [(5, 0), (5, 0), (None, 1), (6, None), (99, 1)]])
 def test_odd_documents_without_any_cue_are_all_kept(spark, odd_documents, odd_rows, known):
     scores = bag(score_toxicity(odd_documents, labels(spark, known)), "score")
