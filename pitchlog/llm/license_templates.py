@@ -2,7 +2,7 @@
 
 from itertools import product
 
-# The operative paragraphs of short licenses, and the file headers that long ones prescribe.
+# The opening paragraphs of short licenses, and the file headers that long ones prescribe.
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -35,6 +35,37 @@ modify, publish, use, compile, sell, or distribute this software, either in sour
 for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+# All that follows the opening in each short license.
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_AS_IS_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ENDINGS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.""",
+    "MIT": _AS_IS_DISCLAIMER.format(parties="AUTHORS OR COPYRIGHT HOLDERS"),
+    "Unlicense": f"""In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+{_AS_IS_DISCLAIMER.format(parties="AUTHORS")} For more information, please refer to https://unlicense.org/""",
+}
+_WHOLE_TEXTS = {spdx: f"{_TEXTS[spdx]} {ending}" for spdx, ending in _ENDINGS.items()}
+# For each whole text its opening, which is often quoted alone and suffices to name the license.
+OPENINGS = {text: _TEXTS[spdx] for spdx, text in _WHOLE_TEXTS.items()}
+
 # The names by which one-line notices refer to licenses.
 _NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
@@ -60,7 +91,7 @@ _LEADS = ("licensed under", "released under", "distributed under", "available un
 
 def default_templates() -> list[tuple[str, str]]:
     """Pairs of a license and one of its wordings."""
-    templates = [*_TEXTS.items(), ("LicenseRef-All-Rights-Reserved", "All rights reserved")]
+    templates = [*(_TEXTS | _WHOLE_TEXTS).items(), ("LicenseRef-All-Rights-Reserved", "All rights reserved")]
     names = dict(_NAMES)
     for spdx, (name, version) in _GNU_LICENSES.items():
         templates.append((spdx, _GNU_HEADER.format(name=name, version=version)))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pitchlog.llm.batches import PerWorker, map_texts
-from pitchlog.llm.license_templates import default_templates
+from pitchlog.llm.license_templates import OPENINGS, default_templates
 from pitchlog.llm.words import Words, winnow
 from pitchlog.tasks import ship_with_tasks
 
@@ -95,9 +95,14 @@ class TemplateIndex:
         chosen = winnow(grams, begins, widths[begins])
 
         self._words = [own.tolist() for own in np.split(words.hashes, words.firsts[1:])]
-        self._needed_words = np.where(is_notice, words.counts, np.ceil(min_coverage * words.counts)).tolist()
+        # A template is recognised by its opening, which for most is all of it, and then measured as a whole.
+        openings = pa.array([OPENINGS.get(text, text) for _, text in templates], pa.string())
+        opening_words = Words(pc.ascii_lower(openings), _WORD_CLASS).counts
+        self._opening_words = opening_words.tolist()
+        self._needed_words = np.where(is_notice, words.counts, np.ceil(min_coverage * opening_words)).tolist()
+        in_opening = words.places[chosen] + GRAM_WORDS <= opening_words[words.owners[chosen]]
         # If changes fall at random, a gram survives with the coverage to the power of its length. Half that suffices.
-        self._needed_hits = (np.bincount(words.owners[chosen]) * min_coverage**GRAM_WORDS / 2).tolist()
+        self._needed_hits = (np.bincount(words.owners[chosen], in_opening) * min_coverage**GRAM_WORDS / 2).tolist()
         self._sieve = np.bincount((grams[chosen] % _SIEVE_SIZE).astype(int), minlength=_SIEVE_SIZE) > 0
         self._postings = defaultdict(list)
         for gram, *posting in zip(*(values[chosen].tolist() for values in (grams, words.owners, words.places))):
@@ -110,16 +115,19 @@ class TemplateIndex:
                 hits[template].append((place - own_place, own_place))
         for template, own_hits in hits.items():
             wording, needed = self._words[template], self._needed_words[template]
-            margin = min(BAND_WORDS, len(wording) // 2)
+            opening, margin = wording[: self._opening_words[template]], min(BAND_WORDS, len(wording) // 2)
             for low, high, places_hit in _bands(own_hits, int(needed)):
                 if places_hit < self._needed_hits[template]:
                     continue
                 start = max(low - margin, 0)
                 near = text[start : high + margin + len(wording)].tolist()
-                if sum(map(set(near).__contains__, wording)) < needed:
+                if sum(map(set(near).__contains__, opening)) < needed:
                     continue
-                found = align(wording, near, low - margin - start, high + margin - start)
+                band = low - margin - start, high + margin - start
+                found = align(opening, near, *band)
                 if found.matched >= needed:
+                    if len(opening) < len(wording):
+                        found = align(wording, near, *band)
                     yield found._replace(first=found.first + start, end=found.end + start), template
 
     def _matches(self, words: Words, owner: int, grams: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
@@ -162,7 +170,8 @@ def scan_licenses(
     of ASCII letters and digits are compared, whatever their case. A match is a struct of ``license``, ``start`` and
     exclusive ``end`` in code points, and ``coverage``, the share of the template's words found there in order.
     Matches are ordered by start. Of overlapping ones the best aligned stays, then the one with the shorter, then with
-    the earlier template.
+    the earlier template. A match needs ``min_coverage`` of its template. Of the built-in short licenses it needs that
+    share of the opening only, while span and coverage refer to the whole text.
 
     Null and empty texts have no matches. Rows with a null or repeated id are each scanned on their own. An empty
     table gives no rows, and other columns are ignored.

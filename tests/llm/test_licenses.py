@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,6 +51,26 @@ def test_altered_text_reports_its_coverage_and_a_fragment_nothing():
     assert scan(text, MIT_TEXT[:200], "Released under the Other License") == [expected, [], []]
 
 
+@pytest.mark.parametrize(
+    ("name", "opening_ends", "text_ends"),
+    [
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "prior written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "appear in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("MIT", "portions of the Software", "DEALINGS IN THE SOFTWARE"),
+        ("Unlicense", "by any means", "unlicense.org"),
+    ],
+)
+def test_short_licenses_are_measured_against_their_whole_text(name, opening_ends, text_ends):
+    whole = max((text for spdx, text in TEMPLATES if spdx == name), key=len).rstrip("./")
+    assert whole.endswith(text_ends)
+    cut = whole.index(opening_ends) + len(opening_ends)
+    for part in (whole, whole[:cut], whole[: whole.index(" ", cut + 10)]):
+        share = len(re.findall(r"\w+", part)) / len(re.findall(r"\w+", whole))
+        assert scan(f"{part} {PROSE}") == [[(name, 0, len(part), share)]]
+    assert scan(whole[cut:]) == [[]]
+
+
 def test_every_one_of_many_adjacent_notices_is_found():
     (matches,) = scan("All rights reserved. " * 500 + "é Released under the MIT License. " * 50)
     assert [start for _, start, _, _ in matches] == [*range(0, 10_500, 21), *range(10_502, 12_200, 34)]
