@@ -125,6 +125,17 @@ def test_page_folder_sees_every_file(spark, tmp_path, tiny_limits):
     assert found["top"].modified_at == moment
 
 
+def test_page_folder_spreads_the_files_of_one_directory_over_tasks(spark, tmp_path):
+    files = {f"{size}.html": b"x" * size for size in range(40)}
+    location = save_files(tmp_path / "inbox", files)
+    Path(location, "dangling.html").symlink_to("gone")
+    Path(location, "loop.html").symlink_to("loop.html")
+    listed = PageFolder(spark, location).list_files(recursive=False)
+    assert dict(listed.select("file_path", "size_bytes").collect()) == {path: len(files[path]) for path in files}
+    # Each task that fetches sizes and times writes one file.
+    assert len(listed.inputFiles()) == spark.sparkContext.defaultParallelism > 1
+
+
 def test_page_folder_refuses_paths_that_lead_out(spark, tmp_path):
     files = frame(spark, "match_files", [{"file_path": "../x", "content": b""}])
     with pytest.raises(Exception, match="leads out"):
