@@ -4,6 +4,8 @@ All vectors are tables with a row per feature. The steps are arranged as by Chro
 writes one table and gets its few sums on the way.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +21,53 @@ def ridge(entries: DataFrame, targets: DataFrame, *, penalty: float, tolerance:
     ``penalty`` times their own squares.
     """
     targets, (examples, mean) = materialize_with_totals(targets, F.count("*"), F.zeroifnull(F.avg("target")))
-    entries = materialize(entries.select("example", "feature", "value"))
-    by_feature = SaltedRows(entries, ["feature"], spread_by=["example"])
-    by_example = SaltedRows(entries, ["example"], spread_by=["feature"])
-    value, residual, total, guess = (F.col(name) for name in ("value", "residual", "total", "guess"))
-    state = materialize(
-        by_example.join(targets)
-        .groupBy("feature")
-        .agg(
-            F.sum(value).alias("total"),
-            (F.sum(value * value) + penalty).alias("scale"),
-            F.sum(value * (F.col("target") - mean)).alias("residual"),
-            *(F.lit(0.0).alias(name) for name in ("coefficient", "direction", "effect")),
+    entries = materialize(entries.select("example", "feature", "value").where(F.isnotnull("feature")))
+    value = F.col("value")
+    with (
+        SaltedRows(entries, ["feature"], spread_by=["example"]).repeated_join() as by_feature,
+        SaltedRows(entries, ["example"], spread_by=["feature"]).repeated_join() as by_example,
+    ):
+
+        def with_image(guessed: DataFrame) -> DataFrame:
+            terms = by_feature(guessed.select("feature", "guess"))
+            fitted = terms.groupBy("example").agg(F.sum(value * F.col("guess")).alias("fitted"))
+            shares = by_example(fitted).select("feature", (value * F.col("fitted")).alias("image"))
+            both = guessed.unionByName(shares, allowMissingColumns=True)
+            totals = (F.sum(name).alias(name) for name in both.columns if name != "feature")
+            return both.groupBy("feature").agg(*totals).where(F.isnotnull("guess"))
+
+        start = materialize(
+            by_example(targets)
+            .groupBy("feature")
+            .agg(
+                F.sum(value).alias("total"),
+                (F.sum(value * value) + penalty).alias("scale"),
+                F.sum(value * (F.col("target") - mean)).alias("residual"),
+                *(F.lit(0.0).alias(name) for name in ("coefficient", "direction", "effect")),
+            )
         )
-    )
+        coefficients, explained = _descend(start, with_image, examples, penalty, tolerance)
+    return coefficients, mean - explained / max(examples, 1)
+
+
+def _descend(
+    state: DataFrame, with_image: Callable[[DataFrame], DataFrame], examples: int, penalty: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The coefficients, and the sum of what they predict for all examples.
+
+    ``with_image`` adds the ``image`` of a ``guess``: its product with the entries and then with their transpose.
+    """
+    residual, total, guess = (F.col(name) for name in ("residual", "total", "guess"))
     earlier_energy = step = float("inf")
     while True:
         guessed = state.withColumn("guess", residual / F.col("scale"))
-        fitted = by_feature.join(guessed).groupBy("example").agg(F.sum(value * guess).alias("fitted"))
-        images = by_example.join(fitted).groupBy("feature").agg(F.sum(value * F.col("fitted")).alias("image"))
         image = F.col("image") + penalty * guess
         products = residual * residual, residual * guess, image * guess, total * guess, total * F.col("coefficient")
-        table, sums = materialize_with_totals(guessed.join(images, "feature"), *map(F.sum, products))
+        table, sums = materialize_with_totals(with_image(guessed), *map(F.sum, products))
         error, energy, curvature, shift, explained = (amount or 0.0 for amount in sums)
         # No eigenvalue of the system is below the penalty, which bounds the distance to the solution.
         if error <= (penalty * tolerance) ** 2:
-            return table.select("feature", "coefficient"), mean - explained / max(examples, 1)
+            return table.select("feature", "coefficient"), explained
         # Leaving the intercept free is the same as centring every feature.
         image, curvature = image - total * shift / examples, curvature - shift * shift / examples
         carried = energy / earlier_energy
