@@ -36,9 +36,10 @@ def pagerank(edges: DataFrame, graph: Sequence[str], *, damping: float = 0.85, i
     base = ((1 - damping + damping * unsent) / F.count("*")).alias("score")
     totals = [F.sum(name).alias(name) for name in ("sent", "weight_in", "score")]
 
-    scores = materialize(members.join(nodes.groupBy(*graph).agg((1 / F.count("*")).alias("score"))))
-    for _ in range(iterations):
-        flows = outgoing.join(scores).select(*graph, F.col("target").alias("node"), flow)
-        bases = members.join(scores.groupBy(*graph).agg(base))
-        scores = materialize(bases.unionByName(flows, allowMissingColumns=True).groupBy(*node).agg(*totals))
+    with outgoing.repeated_join() as to_edges, members.repeated_join() as to_members:
+        scores = materialize(to_members(nodes.groupBy(*graph).agg((1 / F.count("*")).alias("score"))))
+        for _ in range(iterations):
+            flows = to_edges(scores).select(*graph, F.col("target").alias("node"), flow)
+            bases = to_members(scores.groupBy(*graph).agg(base))
+            scores = materialize(bases.unionByName(flows, allowMissingColumns=True).groupBy(*node).agg(*totals))
     return scores.drop("sent")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pitchlog.operators.least_squares import ridge
+from pitchlog.operators.pagerank import pagerank
 from pitchlog.operators.skew import SaltedRows
 from pitchlog.sources import scratch
 
@@ -52,3 +53,11 @@ def test_ridge_broadcasts_nothing(spark, step_plans):
     assert [*(row.coefficient for row in sorted(coefficients.collect())), intercept] == pytest.approx(exact, abs=1e-8)
     assert len(step_plans) > 3
     assert not any("Broadcast" in plan for plan in step_plans)
+
+
+def test_pagerank_broadcasts_nothing(spark, step_plans):
+    edges = spark.createDataFrame([(1, 1.0, 2.0, 4)], "graph int, source double, target double, weight bigint")
+    found = pagerank(edges, ["graph"], damping=0.5, iterations=2).orderBy("node").collect()
+    assert [tuple(row) for row in found] == [(1, 1.0, 0, 13 / 32), (1, 2.0, 4, 19 / 32)]
+    assert len(step_plans) > 2
+    assert not any("Broadcast" in plan for plan in step_plans)
