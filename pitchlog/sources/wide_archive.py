@@ -1,11 +1,29 @@
 """The wide event archive, which gains a column for every new qualifier key."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.events.wide import ORIGINAL_COLUMNS, discover_columns, name_columns, to_long, to_wide
 from pitchlog.schemas import WIDE_FIXED_COLUMNS, ddl
 from pitchlog.sources.versioned import VersionedTable
+from pitchlog.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_SUMMARY_KEY = ["match_id", "qualifier_key"]
+_SUMMARY_COLUMNS = "match_id bigint, qualifier_key string, filled bigint, max_value string"
+
+
+def _summarise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of cells, match and key: their number and greatest ``value``. Arrow orders texts as Spark does."""
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(_SUMMARY_KEY, use_threads=False)
+        totals = groups.aggregate([("value", "count"), ("value", "max")])
+        summary = totals.select([*_SUMMARY_KEY, "value_count", "value_max"])
+        yield from summary.rename_columns([*_SUMMARY_KEY, "filled", "max_value"]).to_batches()
 
 
 class WideArchive(VersionedTable):
@@ -50,13 +68,20 @@ class WideArchive(VersionedTable):
             self.append("rows", to_wide(events.select(*fixed, "qualifiers"), self.columns))
 
     def cell_summary(self) -> DataFrame:
-        """Per match and key: the filled cells and their greatest value, beside the match's rows."""
+        """Per match and key: the filled cells and their greatest value, beside the match's rows.
+
+        To find a greatest text, Spark sorts all that a task reads, and one split of the archive holds millions of
+        cells. So these are summarised batch by batch, and only the summaries are sorted, after the shuffle.
+        """
         cells = (
             self.events()
             .where(F.isnotnull("match_id"))
             .select("match_id", F.explode_outer("qualifiers").alias("qualifier_key", "value"))
             .where(F.isnotnull("qualifier_key"))
-            .groupBy("match_id", "qualifier_key")
-            .agg(F.count("*").alias("filled"), F.max("value").alias("max_value"))
+            .mapInArrow(_summarise_batches, _SUMMARY_COLUMNS)
+            .repartition(*_SUMMARY_KEY)
+            .groupBy(*_SUMMARY_KEY)
+            .agg(F.sum("filled").alias("filled"), F.max("max_value").alias("max_value"))
         )
-        return cells.join(self.matches().withColumnRenamed("events", "match_rows"), "match_id")
+        # Spark takes the exploded cells for far fewer than they are, and might broadcast their whole summary.
+        return cells.join(self.matches().withColumnRenamed("events", "match_rows").hint("shuffle_hash"), "match_id")
