@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlog.llm.batches import as_lists, map_texts, matrix_as_lists
@@ -77,9 +77,18 @@ def _draw() -> Column:
 
 
 def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' distinct texts, partitioned by id. After ``distinct``, a join by id would shuffle them again."""
     wanted = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.join(wanted, "doc_id", "left_semi").dropna().distinct()
+    previous = F.lag("text").over(Window.partitionBy("doc_id").orderBy("text"))
+    return (
+        documents.select(F.col("doc_id").cast("bigint"), "text")
+        .dropna()
+        .join(wanted, "doc_id", "left_semi")
+        .withColumn("text", F.make_valid_utf8("text"))
+        .withColumn("is_repeat", previous.eqNullSafe(F.col("text")))
+        .where(~F.col("is_repeat"))
+        .drop("is_repeat")
+    )
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -140,9 +149,9 @@ def near_duplicate_groups(
     sketches = materialize(map_texts(documents, sketch, columns, keep=[F.col("doc_id").cast("bigint"), load]))
 
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    first = F.min(F.struct("doc_id", "load", "buckets")).alias("first")
-    distinct_sets = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-    originals = distinct_sets.select("digest", F.col("doc_id").alias("parent"))
+    first, holders = F.min(F.struct("doc_id", "load", "buckets")).alias("first"), F.count("*").alias("holders")
+    distinct_sets = materialize(linkable.groupBy("digest").agg(first, holders).select("digest", "first.*", "holders"))
+    originals = distinct_sets.where(F.col("holders") > 1).select("digest", F.col("doc_id").alias("parent"))
     copies = lookup(linkable.select("digest", F.col("doc_id").alias("node")), originals, ["digest"], spread_by=["node"])
     copy_links = copies.where(F.col("node") != F.col("parent")).select("node", "parent")
 

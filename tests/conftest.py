@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from pitchlog.session import build_session
+from pitchlog.sources import scratch
 from pitchlog.sources.event_store import EventStore
 from pitchlog.sources.versioned import VersionedTable
 from tests.support.limits import shrink_limits
@@ -56,6 +57,20 @@ def tiny_limits(monkeypatch):
     shrink_limits(monkeypatch)
 
 
+@pytest.fixture
+def step_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every intermediate table that is written during the test."""
+    plans, write_table = [], scratch.write_table
+
+    def explain_and_write(rows, location):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write_table(rows, location)
+
+    monkeypatch.setattr(scratch, "write_table", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> EventStore:
     return EventStore.create(spark, str(tmp_path / "event_store"))

@@ -86,6 +86,49 @@ def test_odd_documents(spark, odd_rows):
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter([1, 2, 3, 4, 5, 6, 9, None, None])
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_repeated_rows_are_compared_once_and_every_text_of_an_id_counts(spark, monkeypatch, request, salted):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    compared, confirm = [], near_duplicates._confirm
+
+    def note_and_confirm(tiles, texts, *rule):
+        compared.extend(texts.collect())
+        return confirm(tiles, texts, *rule)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", note_and_confirm)
+    other = " ".join(random_words(random.Random(7), 90))
+    rows = [(1, PROSE), (2, f"{PROSE} more"), (2, other), (2, None), (3, f"{other} more"), (4, f" {PROSE}")]
+    rows = [*rows, (5, "alone"), (5, "Alone "), (6, ""), (None, other)] * 3
+    assert bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == brute_force(rows, 80)
+    assert set(Counter(compared).values()) == {1}
+
+
+@pytest.mark.parametrize(("salted", "shuffles_of_ids"), [(False, 1), (True, 4)])
+def test_texts_are_shuffled_once_by_id_and_once_to_their_tiles(spark, step_plans, request, salted, shuffles_of_ids):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    near_duplicate_groups(documents(session, [(1, PROSE), (2, f"{PROSE} more")]))
+    (plan,) = (plan for plan in step_plans if "FlatMapGroupsInArrow" in plan)
+    assert plan.count("Exchange hashpartitioning") == 2 + shuffles_of_ids
+
+
+def test_only_sets_that_have_copies_are_looked_up(spark, monkeypatch):
+    originals, lookup = [], near_duplicates.lookup
+
+    def note_and_look_up(rows, table, keys, *how, **options):
+        if keys == ["digest"]:
+            originals.extend(row.parent for row in table.collect())
+        return lookup(rows, table, keys, *how, **options)
+
+    monkeypatch.setattr(near_duplicates, "lookup", note_and_look_up)
+    rows = [(1, "alone"), (2, PROSE), (3, PROSE), (4, "also alone")]
+    assert bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == brute_force(rows, 80)
+    assert originals == [2]
+
+
 def test_empty_table(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
 

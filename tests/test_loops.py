@@ -6,21 +6,6 @@ import pytest
 from pitchlog.operators.least_squares import ridge
 from pitchlog.operators.pagerank import pagerank
 from pitchlog.operators.skew import SaltedRows
-from pitchlog.sources import scratch
-
-
-@pytest.fixture
-def step_plans(monkeypatch, capsys) -> list[str]:
-    """The plan of every intermediate table that is written during the test."""
-    plans, write_table = [], scratch.write_table
-
-    def explain_and_write(rows, location):
-        rows.explain()
-        plans.append(capsys.readouterr().out)
-        return write_table(rows, location)
-
-    monkeypatch.setattr(scratch, "write_table", explain_and_write)
-    return plans
 
 
 @pytest.mark.parametrize("rows_per_piece", [3, 1000])
