frequent_attack_patterns: shuffle only the moves that mining needs

Symptom: Mining attack patterns wrote and read 66 MB of shuffle for 33 MB of events.
Evidence: Moves travelled as texts and more often than needed: 19.6 MB to number the chains, 16.5 MB to regroup chains that already lay in one task, and 20.6 MB for the rests of every candidate pattern, rare ones included.
Fix: Carry a move as its place in the list of moves, collect each chain where it was numbered and regroup only those that cross a block, and count patterns before their rests are shuffled. No broadcast is added and the patterns are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 344 s, shuffle 0.59 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 750 -> 714 s, shuffle 3.20 -> 1.53 GB, spill 0.00 -> 0.65 GB, read 0.80 -> 0.85 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 471 -> 503 MB; with hot keys, at 1 GB of input CPU 341 -> 281 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlog.functions.football import (
@@ -24,6 +24,9 @@ from pitchlog.sources.scratch import materialize, materialize_with_totals
 # A pattern of moves counts if this many chains contain it, and at least one in this many.
 MIN_CHAINS, RAREST_ONE_IN = 10, 500
 BANDS = 5
+MOVE_TYPES = sorted(set(BALL_ACTIONS) - set(SHOTS))
+# A move is carried as its place in this list, which takes a fraction of the room of its text and sorts alike.
+MOVES = [f"{event_type}@{band}" for event_type in MOVE_TYPES for band in range(BANDS)]
 
 ASSIST_SECONDS = 15
 SET_PIECE_SECONDS = 20
@@ -52,13 +55,17 @@ def passing_links(events: DataFrame) -> DataFrame:
     )
 
 
-def chained_actions(events: DataFrame) -> DataFrame:
-    """The ball actions, with the ``chain_no`` of their run of consecutive actions by one team. A shot ends its run."""
+def chained_actions(events: DataFrame, *more: Column) -> DataFrame:
+    """The ball actions, with the ``chain_no`` of their run of consecutive actions by one team. A shot ends its run.
+
+    ``more`` columns are worked out ahead of the shuffle. The result has the block columns of ``number_runs``.
+    """
     actions = events.where(is_type(*BALL_ACTIONS) & F.isnotnull("team_id")).select(
-        "match_id", "id", "team_id", "event_type", "start_x", clock().alias("clock")
+        "match_id", "id", "team_id", "event_type", "start_x", clock().alias("clock"), *more
     )
     team = F.col("team_id")
-    return number_runs(actions, ["match_id"], "chain_no", asks=team, offers=F.when(~is_type(*SHOTS), team))
+    offers = F.when(~is_type(*SHOTS), team)
+    return number_runs(actions, ["match_id"], "chain_no", asks=team, offers=offers, with_blocks=True)
 
 
 def chains(events: DataFrame) -> DataFrame:
@@ -77,23 +84,45 @@ def chains(events: DataFrame) -> DataFrame:
     )
 
 
+def _move_lists(events: DataFrame) -> DataFrame:
+    """For every chain its moves in order as ``items``, and its shots and goals, of which it has one at most."""
+    is_move = ~is_type(*SHOTS) & F.col("start_x").between(0, 100)
+    place = (F.array_position(F.lit(MOVE_TYPES), F.col("event_type")) - 1) * BANDS + grid_index("start_x", BANDS)
+    actions = chained_actions(
+        events,
+        F.when(is_move, place.cast("tinyint")).alias("move"),
+        is_type(*SHOTS).alias("is_shot"),
+        is_type("Goal").alias("is_goal"),
+    )
+    parts = materialize(
+        actions.groupBy("match_id", "_id_block", "chain_no", "_is_split").agg(
+            F.sort_array(F.collect_list(F.when(F.isnotnull("move"), F.struct("id", "move"))))["move"].alias("items"),
+            F.count_if("is_shot").alias("with_shot"),
+            F.count_if("is_goal").alias("with_goal"),
+        )
+    )
+    # Only the chains that cross the edge of a block are shuffled again.
+    rejoined = parts.where("_is_split").groupBy("match_id", "chain_no").agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("_id_block", "items")))["items"]).alias("items"),
+        F.sum("with_shot").alias("with_shot"),
+        F.sum("with_goal").alias("with_goal"),
+    )
+    columns = ["items", "with_shot", "with_goal"]
+    return parts.where(~F.col("_is_split")).select(columns).union(rejoined.select(columns))
+
+
 def attack_patterns(events: DataFrame) -> DataFrame:
     """The lists of two or more moves that many chains contain in order, and how many of these end in a shot or goal.
 
     A move is an action other than a shot, with the fifth of the pitch's length in which it starts, as in ``Pass@3``.
     """
-    is_move = ~is_type(*SHOTS) & F.col("start_x").between(0, 100)
-    move = F.when(is_move, F.struct("id", F.concat_ws("@", "event_type", grid_index("start_x", BANDS)).alias("text")))
-    # A shot ends its chain, so a chain has one at most.
-    sequences = chained_actions(events).groupBy("match_id", "chain_no").agg(
-        F.sort_array(F.collect_list(move))["text"].alias("items"),
-        F.lit(1).alias("chains"),
-        F.count_if(is_type(*SHOTS)).alias("with_shot"),
-        F.count_if(is_type("Goal")).alias("with_goal"),
+    sequences = _move_lists(events).groupBy("items").agg(
+        F.count("*").alias("chains"), F.sum("with_shot").alias("with_shot"), F.sum("with_goal").alias("with_goal")
     )
-    sequences, (total,) = materialize_with_totals(sequences.drop("match_id", "chain_no"), F.count("*"))
+    sequences, (total,) = materialize_with_totals(sequences, F.zeroifnull(F.sum("chains")))
     patterns = frequent_subsequences(sequences, "chains", max(MIN_CHAINS, math.ceil(total / RAREST_ONE_IN)))
-    described = F.array_join("pattern", ">").alias("pattern_text"), F.size("pattern").alias("moves")
+    texts = F.transform("pattern", lambda place: F.get(F.lit(MOVES), place))
+    described = F.array_join(texts, ">").alias("pattern_text"), F.size("pattern").alias("moves")
     return patterns.select(*described, "chains", "with_shot", "with_goal").where(F.col("moves") >= 2)
 
 

@@ -7,7 +7,9 @@ from block to block.
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -70,10 +72,15 @@ def look_back(
     )
 
 
-def number_runs(rows: DataFrame, keys: Sequence[str], name: str, *, asks: Column, offers: Column) -> DataFrame:
+def number_runs(
+    rows: DataFrame, keys: Sequence[str], name: str, *, asks: Column, offers: Column, with_blocks: bool = False
+) -> DataFrame:
     """Number each group's runs from 1, by the unique integer ``id``.
 
     A row continues the run of the row before if what it ``asks`` equals what that row ``offers``. Null equals nothing.
+
+    ``with_blocks`` adds each row's ``_id_block``, and ``_is_split`` for runs that may have rows in another block too.
+    The rows are partitioned by their keys and block, so all other runs can be aggregated without a shuffle.
     """
     block = [*keys, "_id_block"]
     inside, across = Window.partitionBy(*block).orderBy("id"), Window.partitionBy(*keys).orderBy("_id_block")
@@ -90,12 +97,18 @@ def number_runs(rows: DataFrame, keys: Sequence[str], name: str, *, asks: Column
     carried = (
         numbered.groupBy(*block)
         .agg(F.max(name).alias("_runs"), *ends)
-        .withColumn("_begun", F.col("_runs") - continues(across))
-        .select(*block, (F.sum("_begun").over(across) - F.col("_runs")).alias("_carry"))
-        .where(F.col("_carry") != 0)
+        .withColumn("_enters", continues(across))
+        .withColumn("_leaves", F.lead("_enters", default=0).over(across))
+        .withColumn("_carry", F.sum(F.col("_runs") - F.col("_enters")).over(across) - F.col("_runs"))
+        .where((F.col("_carry") != 0) | (F.col("_enters") == 1) | (F.col("_leaves") == 1))
+        .select(*block, "_runs", "_enters", "_leaves", "_carry")
     )
-    number = (F.col(name) + F.zeroifnull("_carry")).alias(name)
-    return numbered.join(carried, block, "left").select(*rows.columns, number)
+    run = F.col(name)
+    crosses = (run == 1) & (F.col("_enters") == 1) | (run == F.col("_runs")) & (F.col("_leaves") == 1)
+    # A null key gets no carry, so its numbers recur in every block.
+    is_split = reduce(or_, map(F.isnull, keys), crosses.eqNullSafe(True)).alias("_is_split")
+    added = [(run + F.zeroifnull("_carry")).alias(name), *(["_id_block", is_split] if with_blocks else [])]
+    return numbered.join(carried, block, "left").select(*rows.columns, *added)
 
 
 def lead_before(rows: DataFrame, keys: Sequence[str], name: str, *, side: str, points: Column) -> DataFrame:

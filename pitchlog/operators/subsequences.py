@@ -21,14 +21,15 @@ def frequent_subsequences(sequences: DataFrame, support: str, min_support: int)
     # For each pattern, what follows its first occurrence in each sequence. Equal rests are counted together.
     rests, found = sequences.withColumn("pattern", F.slice("items", 1, 0)), []
     while True:
-        grown = materialize(
-            rests.withColumn("item", F.explode(F.array_distinct("items")))
-            .groupBy(F.array_append("pattern", F.col("item")).alias("pattern"), rest.alias("items"))
-            .agg(*sums)
+        grown = rests.withColumn("item", F.explode(F.array_distinct("items"))).select(
+            F.array_append("pattern", F.col("item")).alias("pattern"), rest.alias("items"), *counts
         )
         patterns = grown.groupBy("pattern").agg(*sums, F.count("*").alias("count"))
         frequent, (size,) = materialize_with_totals(patterns.where(F.col(support) >= min_support), F.count("*"))
         found.append(frequent.drop("count"))
         if not size:
             return reduce(DataFrame.union, found)
-        rests = SaltedRows(grown, ["pattern"], ["items"], counts=frequent).join(frequent.select("pattern"), "left_semi")
+        # Patterns are counted first, so that only the rests that can still grow one are shuffled.
+        growing = SaltedRows(grown.where(F.size("items") > 0), ["pattern"], ["items"], counts=frequent)
+        kept = growing.join(frequent.select("pattern"), "left_semi")
+        rests = materialize(kept.groupBy("pattern", "items").agg(*sums))
