@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlog.events.team_names import with_canonical_name
 from pitchlog.functions.qualifiers import with_qualifier_map
 from pitchlog.operators.skew import SaltedRows
-from pitchlog.schemas import EVENT_TABLE, ddl
+from pitchlog.schemas import EVENT_TABLE, ddl, no_rows
 from pitchlog.sources.files import Folder
 
 UNKNOWN_TEAM = "unknown"
@@ -30,11 +30,13 @@ def export_by_team(events: DataFrame, aliases: DataFrame, location: str, rows_pe
     """
     team = F.coalesce(F.nullif(F.col("team"), F.lit("")), F.lit(UNKNOWN_TEAM))
     named = with_canonical_name(events, aliases, "team_name", "team").withColumn("team", team)
-    # Small teams get one file each, while a large team is split over as many tasks as it needs.
-    by_team = SaltedRows(named, ["team"], ["id"], rows_per_piece=rows_per_file).partitioned()
-    rows = by_team.withColumn("folder", _folder_name(F.col("team")))
+    # The shuffle itself splits a large team over as many tasks as it needs, so the events are not counted first.
+    no_counts = no_rows(events.sparkSession, "team string, count bigint")
+    by_team = SaltedRows(named, ["team"], ["id"], counts=no_counts).partitioned()
+    rows = with_qualifier_map(by_team.withColumn("folder", _folder_name(F.col("team"))))
     target, draft = Folder(events.sparkSession, location), f"_draft-{uuid.uuid4().hex}"
-    with_qualifier_map(rows).write.partitionBy("folder").json(f"{target.location}/{draft}", ignoreNullFields=False)
+    writer = rows.write.partitionBy("folder").option("maxRecordsPerFile", rows_per_file)
+    writer.json(f"{target.location}/{draft}", ignoreNullFields=False)
     if target.exists(TEAMS_FOLDER):
         target.rename(TEAMS_FOLDER, f"{REPLACED_FOLDER}/{uuid.uuid4().hex}")
     target.rename(draft, TEAMS_FOLDER)
